@@ -1,0 +1,43 @@
+"""Output folders that a rerun replaces as a whole.
+
+Each run writes a new, numbered edition and marks it complete when it has finished. The latest
+complete edition is the output: it holds nothing from earlier runs, and a run that fails leaves the
+previous one in force. Superseded editions stay until their owner removes them.
+"""
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+from searoom.storage.folders import Folder
+
+_EDITION = re.compile(r"edition-(\d+)")
+_COMPLETE = "_COMPLETE"
+
+
+@contextmanager
+def new_edition(spark: SparkSession, output: str) -> Iterator[Folder]:
+    """An empty folder that becomes the current edition if the `with` block ends without error."""
+    root = Folder(spark, output)
+    edition = _edition(root, max(_numbers(root), default=0) + 1).create()
+    yield edition
+    edition.create_text(_COMPLETE)
+
+
+def current_edition(spark: SparkSession, output: str) -> Folder:
+    """The folder that holds the output of the last complete run."""
+    root = Folder(spark, output)
+    for number in sorted(_numbers(root), reverse=True):
+        if _COMPLETE in _edition(root, number).names():
+            return _edition(root, number)
+    raise FileNotFoundError(f"No run has completed in {root.path}")
+
+
+def _numbers(root: Folder) -> list[int]:
+    return [int(match[1]) for name in root.names() if (match := _EDITION.fullmatch(name))]
+
+
+def _edition(root: Folder, number: int) -> Folder:
+    return root / f"edition-{number:06d}"
