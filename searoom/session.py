@@ -1,8 +1,19 @@
 """The Spark session of the command line. The library itself works with any session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Settings that must be known before Spark starts.
+_AT_STARTUP = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and micro-batches repeat the same plans, which can then share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# Settings that apply unless the cluster has chosen its own.
 _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # The live jobs hold two days of pings in state, which belongs on disk rather than on the heap.
@@ -16,12 +27,9 @@ _RECOMMENDED = {
 
 
 def build_session(app_name: str = "searoom", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, where the cluster has not chosen its own."""
-    conf = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false")
-    # Recording the Python call site of every column expression doubles the time to build a plan.
-    conf.set("spark.python.sql.dataFrameDebugging.enabled", "false")
-    conf.setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session that suits these jobs. `settings` take precedence."""
+    builder = SparkSession.builder.appName(app_name).config(map=_AT_STARTUP | (settings or {}))
+    spark = builder.getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in _RECOMMENDED.items():
         if not chosen.contains(key):

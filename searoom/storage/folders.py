@@ -1,7 +1,5 @@
 """Folders and small files on any file system that the Spark session can reach."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,21 +28,6 @@ class Folder:
         self._files.mkdirs(self._path)
         return self
 
-    def temporary_child(self, prefix: str) -> "Folder":
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        child = (self / f"{prefix}-{uuid4().hex}").create()
-        self._files.deleteOnExit(child._path)
-        return child
-
-    @contextmanager
-    def borrowed_child(self, prefix: str) -> Iterator["Folder"]:
-        """Make a new, uniquely named subfolder that is removed after the `with` block."""
-        child = (self / f"{prefix}-{uuid4().hex}").create()
-        try:
-            yield child
-        finally:
-            self._files.delete(child._path, True)
-
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         path = self._new_path(self._path, subfolder)
@@ -72,3 +55,17 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+
+class TemporaryFolder(Folder):
+    """A newly made, uniquely named folder, which is removed when the application ends."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)

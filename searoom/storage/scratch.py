@@ -1,40 +1,47 @@
-"""Intermediate results, kept on shared storage so that they outlive any executor."""
+"""Intermediate results, kept on shared storage so that they outlive any executor.
+
+Scratch folders are made under spark.checkpoint.dir. They are removed when the application ends or,
+if they were made inside a `scratch_scope`, when that ends. The library removes nothing else.
+"""
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.storage.folders import Folder
+from searoom.storage.folders import Folder, TemporaryFolder
+
+_current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under the session's checkpoint folder, removed when the application ends."""
-    return Folder(spark, _shared_root(spark)).temporary_child(f"searoom-{purpose}").path
+    """A new, empty folder that every executor can reach."""
+    folder = TemporaryFolder(Folder(spark, _shared_root(spark)), f"searoom-{purpose}")
+    if scope := _current_scope.get():
+        scope.callback(folder.remove)
+    return folder.path
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once, now, and return them as a scan of a scratch table.
+def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, now, and return a scan of them, in the session `spark` if given.
 
     Besides cutting the lineage, this gives Spark the true size of the rows, so whether later joins
     broadcast them depends on a measurement and not on an estimate.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def temporary_table(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like `materialize`, but read through `spark` and removed after the `with` block.
-
-    This suits jobs that never end, and whose scratch tables would otherwise pile up.
-    """
-    with Folder(spark, _shared_root(spark)).borrowed_child("searoom-batch") as folder:
-        rows.write.mode("append").parquet(folder.path)
-        yield spark.read.schema(rows.schema).parquet(folder.path)
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the `with` block after it, so that long jobs hoard none."""
+    with ExitStack() as scope:
+        scope.callback(_current_scope.reset, _current_scope.set(scope))
+        yield
 
 
 def _shared_root(spark: SparkSession) -> str:

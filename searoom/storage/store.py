@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from searoom.storage.folders import Folder
+from searoom.storage.scratch import scratch_scope
 
 # Tables are divided by days only. A partition maps each dividing column to its day.
 Partition = dict[str, date]
@@ -117,9 +118,13 @@ class Store:
 
     @contextmanager
     def load(self, load_id: str) -> Iterator[Load]:
-        """Change tables within a `with` block; the changes count only if it ends without error."""
+        """Change tables within a `with` block; the changes count only if it ends without error.
+
+        Scratch tables made within the block last as long as the block.
+        """
         state = self._latest_state()
-        yield Load(self._root, state)
+        with scratch_scope():
+            yield Load(self._root, state)
         state["loads"].append(load_id)
         self._log.create_text(f"{len(state['loads']):010d}.json", json.dumps(state))
 

@@ -11,7 +11,7 @@ from searoom.feed.pings import PING_COLUMNS, to_pings
 from searoom.feed.screening import screen
 from searoom.functions.clock import MINUTE, clock_minute
 from searoom.operators.copies import unfold_copies
-from searoom.storage.scratch import temporary_table
+from searoom.storage.scratch import materialize
 from searoom.storage.store import Load
 from searoom.streaming.feed import is_timely
 from searoom.streaming.jobs import OrderedJob, fold_in_windows, with_ts_restored
@@ -74,19 +74,21 @@ class EncounterAlerts(ScreenedMinutes):
 
     def _judge_episodes(self, rows: DataFrame, load: Load, open_minute: int | None) -> None:
         """Episodes that reach `open_minute` may yet go on, so their minutes wait for the next batch."""
-        spark, study = self.store.spark, self.study
-        with temporary_table(_continue_tracks(rows, load, study), spark) as tracks:
-            new = pairs.pair_minutes(pairs.close_frames(tracks, study.close_m))
-            minutes = pairs.with_episodes(load.read(OPEN_EPISODE_TABLE, like=new).unionByName(new))
-            last_minute = F.max("t_min").over(Window.partitionBy(*PAIR, "episode_no"))
-            with temporary_table(minutes.withColumn("last_minute", last_minute), spark) as minutes:
-                is_open = F.col("last_minute").eqNullSafe(open_minute)
-                # One minute more than the limit is enough to remember that an episode is too long.
-                matters = F.col("last_minute") - F.col("t_min") <= study.max_close_minutes
-                load.replace(OPEN_EPISODE_TABLE, minutes.where(is_open & matters).select(*new.columns))
-                finished = pairs.episodes(minutes.where(~is_open), study)
-                alerts = finished.where(F.col("qualifies") & (F.col("min_dist_m") < study.collision_m))
-                load.append(self.result_table, alerts.drop("episode_no", "qualifies"))
+        study = self.study
+        tracks = materialize(_continue_tracks(rows, load, study), "tracks")
+        new = pairs.pair_minutes(pairs.close_frames(tracks, study.close_m))
+        minutes = pairs.with_episodes(load.read(OPEN_EPISODE_TABLE, like=new).unionByName(new))
+        last_minute = F.max("t_min").over(Window.partitionBy(*PAIR, "episode_no"))
+        minutes = materialize(minutes.withColumn("last_minute", last_minute), "pair-minutes")
+
+        is_open = F.col("last_minute").eqNullSafe(open_minute)
+        # One minute more than the limit is enough to remember that an episode is too long.
+        matters = F.col("last_minute") - F.col("t_min") <= study.max_close_minutes
+        load.replace(OPEN_EPISODE_TABLE, minutes.where(is_open & matters).select(*new.columns))
+
+        finished = pairs.episodes(minutes.where(~is_open), study)
+        alerts = finished.where(F.col("qualifies") & (F.col("min_dist_m") < study.collision_m))
+        load.append(self.result_table, alerts.drop("episode_no", "qualifies"))
 
 
 def _continue_tracks(rows: DataFrame, load: Load, study: Study) -> DataFrame:

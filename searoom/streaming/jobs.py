@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searoom.config import DEFAULT_STUDY, Study
-from searoom.storage.scratch import temporary_table
+from searoom.storage.scratch import materialize, scratch_scope
 from searoom.storage.store import Load, Store
 from searoom.streaming.feed import MAX_DELAY_DAYS, is_timely
 
@@ -78,8 +78,8 @@ class OrderedJob(LiveJob):
         if not self.store.has_load(_FINAL_LOAD):
             state = self.store.spark.read.format("statestore").load(self.checkpoint)
             held = state.select("key.*", "value.*").toDF(*self.stream().columns)
-            with temporary_table(held, self.store.spark) as rows, self.store.load(_FINAL_LOAD) as load:
-                self.absorb_last(rows, load)
+            with self.store.load(_FINAL_LOAD) as load:
+                self.absorb_last(materialize(held, "batch"), load)
 
     def absorb_last(self, rows: DataFrame, load: Load) -> None:
         """Take in the windows after which nothing more will come."""
@@ -93,7 +93,8 @@ class OrderedJob(LiveJob):
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The state advances only if the batch is computed, so even a replayed one is. It is read
         # back through the store's session, in which adaptive execution is not switched off.
-        with temporary_table(batch, self.store.spark) as rows:
+        with scratch_scope():
+            rows = materialize(batch, "batch", self.store.spark)
             if not rows.isEmpty():
                 super()._take_batch(rows, batch_id)
 
@@ -101,7 +102,8 @@ class OrderedJob(LiveJob):
 def in_windows(pings: DataFrame, seconds: int, keys: list, *measures: Column) -> DataFrame:
     """Aggregate timely pings by `window` and keys, for an OrderedJob.
 
-    Measures must be counts, minima or maxima, whose state is also their result.
+    The measures may be one count, one minimum and one maximum: their state is also their result,
+    and is stored under the name of the function.
     """
     # The newest ping can be a day younger than its delivery's start, and the oldest to come a delay
     # older than that start.

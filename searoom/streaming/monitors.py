@@ -9,7 +9,7 @@ from searoom.feed.areas import assign_areas
 from searoom.feed.pings import to_pings
 from searoom.functions.clock import HOUR, MINUTE, seconds_between
 from searoom.functions.geo import is_located
-from searoom.storage.scratch import temporary_table
+from searoom.storage.scratch import materialize
 from searoom.storage.store import Load, Store
 from searoom.streaming.jobs import LiveJob, OrderedJob, fold_in_windows, in_windows, with_ts_restored
 from searoom.tracks.segments import SIGNAL_GAP_S
@@ -30,14 +30,14 @@ class SilenceAlerts(OrderedJob):
         is_under_way = screening.passes(screening.ALL_RULES, self.study) & (
             F.col("sog") >= self.study.min_mean_knots
         )
+        under_way = F.when(is_under_way, F.struct("lat", "lon", "sog"))
         # No silence fits inside a window as long as the shortest one.
         return in_windows(
             to_pings(self.messages),
             SIGNAL_GAP_S,
             ["mmsi"],
             F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.max(F.when(is_under_way, F.struct("ts", "lat", "lon", "sog"))).alias("under_way"),
+            F.max(F.struct("ts", under_way.alias("under_way"))).alias("last"),
         )
 
     def absorb(self, rows: DataFrame, load: Load) -> None:
@@ -49,7 +49,7 @@ class SilenceAlerts(OrderedJob):
 
         unheard = chained.where(F.col("resumed_ts").isNull()).drop("resumed_ts")
         last_heard = load.replace(self.last_heard_table, unheard)
-        now = last_heard.agg(F.unix_seconds(F.max("last_ts"))).first()[0]
+        now = last_heard.agg(F.unix_seconds(F.max("last.ts"))).first()[0]
         waiting = last_heard.withColumn("resumed_ts", F.lit(None).cast("timestamp"))
         load.replace(self.open_table, self._silent_until(waiting, F.timestamp_seconds(F.lit(now))))
 
@@ -60,9 +60,9 @@ class SilenceAlerts(OrderedJob):
     @staticmethod
     def _silent_until(windows: DataFrame, time: Column) -> DataFrame:
         """The alerts for windows that end under way more than ten minutes before the given time."""
-        ends_under_way = F.col("under_way.ts") == F.col("last_ts")
-        return windows.where(ends_under_way & (seconds_between("last_ts", time) > SIGNAL_GAP_S)).select(
-            "mmsi", "last_ts", "resumed_ts", "under_way.lat", "under_way.lon", "under_way.sog"
+        is_silent = seconds_between("last.ts", time) > SIGNAL_GAP_S
+        return windows.where(F.col("last.under_way").isNotNull() & is_silent).select(
+            "mmsi", F.col("last.ts").alias("last_ts"), "resumed_ts", "last.under_way.*"
         )
 
 
@@ -121,11 +121,11 @@ class AreaTraffic(OrderedJob):
             .groupBy("area_id", sliding["start"].alias("window_start"), "mmsi")
             .agg(F.count("*").alias("reports"))
         )
-        pending = load.read(self.open_table, like=new).unionByName(new)
-        with temporary_table(pending, self.store.spark) as counts:
-            load.replace(self.open_table, counts.where(~is_complete))
-            hours = counts.where(is_complete).groupBy("area_id", "window_start")
-            load.append(
-                self.result_table,
-                hours.agg(F.sum("reports").alias("reports"), F.count_distinct("mmsi").alias("vessels")),
-            )
+        counts = materialize(load.read(self.open_table, like=new).unionByName(new), "area-counts")
+        load.replace(self.open_table, counts.where(~is_complete))
+        hours = (
+            counts.where(is_complete)
+            .groupBy("area_id", "window_start")
+            .agg(F.sum("reports").alias("reports"), F.count_distinct("mmsi").alias("vessels"))
+        )
+        load.append(self.result_table, hours)

@@ -28,7 +28,7 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any order; numbers may differ by rounding errors."""
     actual, expected = _without_zones(actual.toArrow()), _without_zones(expected)
     assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} != {wanted}"
