@@ -31,6 +31,7 @@ LARGE_MEMBER_BYTES = 256 << 20
 
 # What a damaged, encrypted or strangely compressed archive makes the zip reader raise.
 _DAMAGE = (BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, RuntimeError)
+_BZIP2_DAMAGE = "Invalid data stream"
 
 _INSPECTION = pa.schema(
     [
@@ -120,7 +121,9 @@ def _inspect(source: TaskFolder, name: str) -> list[dict]:
                     raise BadZipFile("A member starts outside the file")
                 if damaged := archive.testzip():
                     raise BadZipFile(f"Bad header or checksum in {damaged}")
-        except _DAMAGE as error:
+        except (*_DAMAGE, OSError) as error:
+            if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
+                raise
             return [{"archive_name": name, "reason": f"{type(error).__name__}: {error}"}]
     return [
         {
