@@ -1,10 +1,11 @@
 """Pings: the messages that have a transmitter id and a real time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import parse_report_time
 from searoom.functions.columns import finite
+from searoom.operators.once import compute_once
 
 PING_COLUMNS = (
     "ts",
@@ -22,9 +23,7 @@ PING_COLUMNS = (
 
 def with_report_time(messages: DataFrame) -> DataFrame:
     """Add ts, the UTC time of the report, which is null where ts_text names none."""
-    # Spark would parse the text again for every later filter on a plain column. It does not look
-    # through a generator, so this parses once, after the filters on other columns.
-    return messages.withColumn("ts", F.explode(F.array(parse_report_time("ts_text"))))
+    return compute_once(messages, {"ts": parse_report_time("ts_text")})
 
 
 def to_pings(messages: DataFrame) -> DataFrame:
@@ -33,5 +32,9 @@ def to_pings(messages: DataFrame) -> DataFrame:
     All other fields stay; Spark reads only those that a job goes on to use.
     """
     timed = with_report_time(messages.where(F.col("mmsi").isNotNull())).drop("ts_text")
-    numbers = {name: finite(name) for name in ("lat", "lon", "sog")}
-    return timed.where(F.col("ts").isNotNull()).withColumns(numbers)
+    return timed.where(F.col("ts").isNotNull()).withColumns(finite_numbers())
+
+
+def finite_numbers() -> dict[str, Column]:
+    """A ping's position and speed, with null for NaN and infinity."""
+    return {name: finite(name) for name in ("lat", "lon", "sog")}

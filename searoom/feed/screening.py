@@ -14,6 +14,7 @@ from searoom.feed.pings import to_pings
 from searoom.functions.clock import DAY, add_seconds, day_start
 from searoom.functions.columns import all_of, contains_any, holds
 from searoom.functions.geo import distance_km, is_located
+from searoom.operators.once import compute_once
 
 Rule = Callable[[Study], Column]
 
@@ -104,5 +105,8 @@ def screen(
     and before any time has to be parsed.
     """
     rules = list(rules)
-    pings = to_pings(messages.where(passes((rule for rule in rules if rule is not period), study)))
+    on_words = [rule for rule in rules if rule in (ship_type, vessel_name)]
+    plain = [rule for rule in rules if rule is not period and rule not in on_words]
+    checked = compute_once(messages.where(passes(plain, study)), {"_passes": passes(on_words, study)})
+    pings = to_pings(checked.where("_passes").drop("_passes"))
     return pings.where(period(study)) if period in rules else pings

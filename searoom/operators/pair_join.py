@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from searoom.functions.columns import all_of
 from searoom.functions.geo import distance_m, earth_centred
+from searoom.operators.once import compute_once
 from searoom.operators.range_join import SLACK_M
 from searoom.storage.scratch import materialize
 
@@ -68,7 +69,7 @@ def pairs_within(
 ) -> DataFrame:
     """The `nearby_pairs` that are strictly under `limit_m` apart, with their dist_m."""
     pairs = nearby_pairs(points, [*further_axes, *space_axes(limit_m)], keys, crowding)
-    measured = pairs.withColumn("dist_m", distance_m("lat_a", "lon_a", "lat_b", "lon_b"))
+    measured = compute_once(pairs, {"dist_m": distance_m("lat_a", "lon_a", "lat_b", "lon_b")})
     return measured.where(F.col("dist_m") < limit_m)
 
 
@@ -138,9 +139,12 @@ def _has_crowded_cell(placed: DataFrame, grid: _Grid, crowding: Crowding) -> boo
     return not sizes.where(F.col("count") > crowding.rows_per_cell * _PROBE_SHARE).isEmpty()
 
 
-def _meet(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def _meet(left: DataFrame, right: DataFrame, cell: Sequence[str]) -> DataFrame:
+    # Spark sorts fastest when the first key alone tells rows apart.
+    left, right = (side.withColumn("_hash", F.xxhash64(*cell)) for side in (left, right))
+    on = ["_hash", *cell]
     # The work is in the matches and not in the input, so even a small input is shuffled to all tasks.
-    joined = as_side(left, "a", on).join(as_side(right, "b", on).hint("merge"), list(on))
+    joined = as_side(left, "a", on).join(as_side(right, "b", on).hint("merge"), on)
     in_lowest_shared_cell = F.col("_away_a").bitwiseAND(F.col("_away_b")) == 0
     return joined.where((F.col("mmsi_a") < F.col("mmsi_b")) & in_lowest_shared_cell)
 

@@ -56,17 +56,17 @@ def ablate_rules(messages: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
 
     The box always applies, and a ping always needs a speed.
     """
-    met = screening.judge(study)
-    optional = [rule for rule in met if rule is not screening.box]
+    optional = {rule.__name__: met for rule, met in screening.judge(study).items() if rule is not screening.box}
     pings = (
         screening.screen(messages, study, [screening.box])
         .where(F.col("sog").isNotNull())
-        .withColumn("failures", sum((~met[rule]).cast("int") for rule in optional))
+        .withColumns({f"fails_{name}": (~met).cast("int") for name, met in optional.items()})
+        .withColumn("failures", sum(F.col(f"fails_{name}") for name in optional))
     )
     failures = F.col("failures")
     by_pings = {
         "none": Variant(failures == 0),
-        **{rule.__name__: Variant(failures == (~met[rule]).cast("int")) for rule in optional},
+        **{name: Variant(failures == F.col(f"fails_{name}")) for name in optional},
         "gps_jumps": Variant(failures == 0, removes_jumps=False),
     }
     by_limits = {

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from searoom.config import Study
 from searoom.encounters import pairs
+from searoom.operators.once import compute_once
 from searoom.storage.scratch import materialize
 from searoom.tracks.steps import TRACK_COLUMNS, is_jump, to_tracks, with_steps
 
@@ -46,7 +47,7 @@ def _shared_tracks(pings: DataFrame, variants: Sequence[Variant], study: Study)
     bits = {1 << index: variant for index, variant in enumerate(variants)}
     admitted_by, group = F.col("admitted_by"), F.col("variants")
     admissions = sum(F.when(variant.admits, bit).otherwise(0) for bit, variant in bits.items())
-    marked = pings.withColumn("admitted_by", F.explode(F.array(admissions))).where(admitted_by != 0)
+    marked = compute_once(pings, {"admitted_by": admissions}).where(admitted_by != 0)
     tracks = materialize(to_tracks(marked, ["admitted_by"]), "admitted")
 
     # The group of a variant: those that admit a vessel's ping whenever it does, and only then.
@@ -66,11 +67,11 @@ def _shared_tracks(pings: DataFrame, variants: Sequence[Variant], study: Study)
 
     # The copy that a jump removes lives on in the variants that do not remove jumps.
     lenient = sum(bit for bit, variant in bits.items() if not variant.removes_jumps)
-    jumped = is_jump(study).cast("long")
+    jumped = F.col("jumped")
     shares = F.array(
         F.struct(group, (F.col("copies") - jumped).alias("copies")),
         F.struct(group.bitwiseAND(lenient).alias("variants"), jumped.alias("copies")),
     )
     steps = with_steps(grouped, scope=["variants"], tie_break=["admitted_by"])
-    clean = steps.select(*TRACK_COLUMNS, F.inline(shares)).where((group != 0) & (F.col("copies") > 0))
-    return materialize(clean, "tracks")
+    shared = steps.withColumn("jumped", is_jump(study).cast("long")).select(*TRACK_COLUMNS, F.inline(shares))
+    return materialize(shared.where((group != 0) & (F.col("copies") > 0)), "tracks")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from searoom.functions.columns import contains_any
+from searoom.operators.once import compute_once
 from searoom.sources.schema import RECORD_FIELDS
 from searoom.storage.folders import Folder
 from searoom.storage.named_files import source_file_name
@@ -45,35 +45,35 @@ def is_data_line() -> Column:
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add the 26 fields of line_text as text columns."""
-    return lines.select("*", F.inline(F.array(F.from_csv("line_text", _TEXT_SCHEMA, _DIALECT))))
+    split = compute_once(lines, {"fields": F.from_csv("line_text", _TEXT_SCHEMA, _DIALECT)})
+    return split.select(*lines.columns, "fields.*")
 
 
-def typed_field(name: str) -> Column:
+def with_types(fields: DataFrame) -> DataFrame:
+    """Give the text fields their types, and name the first essential one that is `malformed`, if any."""
+    essential = {name: _typed(name) for name in ESSENTIAL_FIELDS}
+    malformed = F.coalesce(
+        *(F.when(F.col(name).isNotNull() & typed.isNull(), name) for name, typed in essential.items())
+    )
+    others = {name: _typed(name) for name in RECORD_FIELDS if name not in essential}
+    return compute_once(fields, {**essential, "malformed": malformed}).withColumns(others)
+
+
+def to_records(fields: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """Drop the malformed lines and type the others, keeping the columns that tell their origin."""
+    return with_types(fields).where(F.col("malformed").isNull()).select(*origin, *RECORD_FIELDS)
+
+
+def _typed(name: str) -> Column:
     """A text field as its proper type; null if it does not fit."""
     text, kind = F.col(name), RECORD_FIELDS[name]
     if kind == StringType():
         return text
     if kind == DoubleType():
         # The cast alone would also take Java's spellings 1.5d, 1.5f and 0x1p3 for numbers.
-        return F.when(~contains_any(text, "dDfFxX"), text.try_cast(kind))
+        return F.when(~text.rlike("[dDfFxX]"), text.try_cast(kind))
     return text.try_cast("int").cast(kind)
 
 
-def malformed_field() -> Column:
-    """The name of the first essential text field that does not fit its type; null if all do."""
-    return F.coalesce(
-        *(
-            F.when(F.col(name).isNotNull() & typed_field(name).isNull(), name)
-            for name in ESSENTIAL_FIELDS
-        )
-    )
-
-
-def to_records(fields: DataFrame, origin: Sequence[str]) -> DataFrame:
-    """Drop the malformed lines and type the others, keeping the columns that tell their origin."""
-    sound = fields.where(malformed_field().isNull())
-    return sound.select(*origin, *(typed_field(name).alias(name) for name in RECORD_FIELDS))
-
-
 def _file_records(fields: DataFrame) -> DataFrame:
     return to_records(fields.withColumn("file_name", source_file_name()), ["file_name"])

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.feed.pings import PING_COLUMNS, to_pings, with_report_time
-from searoom.sources.csv_files import is_data_line, malformed_field, split_fields, typed_field
+from searoom.feed.pings import PING_COLUMNS, finite_numbers, with_report_time
+from searoom.sources.csv_files import is_data_line, split_fields, with_types
 from searoom.storage.scratch import materialize
 from searoom.storage.store import Store
 
@@ -15,6 +15,8 @@ logger = logging.getLogger(__name__)
 PING_TABLE = "pings"
 QUARANTINE_TABLE = "quarantine"
 
+_LINE = ("file_name", "line_no")
+
 
 def validate_lines(lines: DataFrame, store: Store, load_id: str) -> None:
     """Add sound lines to the store's pings and all others, with a reason, to its quarantine.
@@ -24,27 +26,24 @@ def validate_lines(lines: DataFrame, store: Store, load_id: str) -> None:
     """
     if store.has_load(load_id):
         return
+    with store.load(load_id) as load:
+        judged = materialize(_judge(lines.where(is_data_line())), "judged")
+        is_sound = F.col("reason").isNull()
+        accepted = judged.where(is_sound).withColumns(finite_numbers()).select(*_LINE, *PING_COLUMNS)
+        rejected = judged.where(~is_sound).select(*_LINE, "reason", "line_text")
+        _check_balance(lines, load.append(PING_TABLE, accepted), load.append(QUARANTINE_TABLE, rejected))
+
+
+def _judge(data_lines: DataFrame) -> DataFrame:
+    """Each line's ping columns and the reason for rejecting it. Only rejected lines keep their text."""
     reason = F.coalesce(
-        F.concat(F.lit("malformed_"), malformed_field()),
+        F.concat(F.lit("malformed_"), "malformed"),
         F.when(F.col("ts").isNull(), "bad_timestamp").when(F.col("mmsi").isNull(), "missing_mmsi"),
     )
-    is_rejected = F.col("reason").isNotNull()
-    judged = (
-        with_report_time(split_fields(lines.where(is_data_line())))
-        .withColumn("reason", reason)
-        .select(
-            "file_name",
-            "line_no",
-            "reason",
-            F.when(is_rejected, F.col("line_text")).alias("line_text"),
-            *(typed_field(name).alias(name) for name in ("ts_text", *PING_COLUMNS[1:])),
-        )
+    rejected_text = F.when(reason.isNotNull(), F.col("line_text"))
+    return with_report_time(with_types(split_fields(data_lines))).select(
+        *_LINE, *PING_COLUMNS, reason.alias("reason"), rejected_text.alias("line_text")
     )
-    judged = materialize(judged, "judged")
-    with store.load(load_id) as load:
-        accepted = to_pings(judged.where(~is_rejected)).select("file_name", "line_no", *PING_COLUMNS)
-        rejected = judged.where(is_rejected).select("file_name", "line_no", "reason", "line_text")
-        _check_balance(lines, load.append(PING_TABLE, accepted), load.append(QUARANTINE_TABLE, rejected))
 
 
 def _check_balance(lines: DataFrame, stored: DataFrame, quarantined: DataFrame) -> None:

@@ -5,6 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searoom.feed.pings import PING_COLUMNS, to_pings
 from searoom.sources.csv_files import watch_csv
+from searoom.sources.schema import RECORD_FIELDS
+
+_TABLE_SCHEMA = "file_name string, ts timestamp, " + ", ".join(
+    f"{name} {RECORD_FIELDS[name].simpleString()}" for name in PING_COLUMNS if name != "ts"
+)
 
 
 def start_csv_ingest(spark: SparkSession, folder: str, output: str, **trigger) -> StreamingQuery:
@@ -20,4 +25,4 @@ def start_csv_ingest(spark: SparkSession, folder: str, output: str, **trigger) -
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The pings of all batches that the ingest has completed."""
-    return spark.read.parquet(f"{output}/pings")
+    return spark.read.schema(_TABLE_SCHEMA).parquet(f"{output}/pings")

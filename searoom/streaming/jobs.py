@@ -52,7 +52,8 @@ class LiveJob(ABC):
                 query.stop()
 
     def finish(self) -> None:
-        """Declare the feed ended, once the job has caught up."""
+        """Process what is left, and declare the feed ended."""
+        self.catch_up()
 
     def result(self) -> DataFrame:
         """What the job has published so far."""
@@ -74,8 +75,9 @@ class OrderedJob(LiveJob):
     """
 
     def finish(self) -> None:
-        """Release the windows that the watermark still holds back. The job cannot run afterwards."""
+        """Also release the windows that the watermark holds back. The job cannot run afterwards."""
         if not self.store.has_load(_FINAL_LOAD):
+            super().finish()
             state = self.store.spark.read.format("statestore").load(self.checkpoint)
             held = state.select("key.*", "value.*").toDF(*self.stream().columns)
             with self.store.load(_FINAL_LOAD) as load:

@@ -14,6 +14,7 @@ from searoom.functions.clock import HOUR, seconds_between
 from searoom.functions.columns import finite
 from searoom.functions.geo import KM_PER_NM, distance_km
 from searoom.operators.copies import fold_copies
+from searoom.operators.once import compute_once
 from searoom.operators.range_join import broadcast_if_small
 from searoom.operators.sequences import with_previous
 
@@ -70,8 +71,8 @@ def without_jumps(
     Only a row's first copy can jump; the others follow it in no time. Rows of no copies, which
     callers add to supply predecessors, vanish here.
     """
-    remaining = (F.col("copies") - is_jump(study).cast("long")).alias("copies")
-    return steps.select(*also, *TRACK_COLUMNS, remaining).where(F.col("copies") > 0)
+    remaining = compute_once(steps, {"copies": F.col("copies") - is_jump(study).cast("long")})
+    return remaining.where(F.col("copies") > 0).select(*also, *TRACK_COLUMNS, "copies")
 
 
 def clean_tracks(
