@@ -9,6 +9,7 @@ from searoom.functions.clock import HOUR, MINUTE, clock_minute, seconds_between
 from searoom.functions.columns import sum_if
 from searoom.functions.geo import METRES_PER_NM, distance_m, grid_cells, plane_offset
 from searoom.operators.nearest import nearest_neighbours
+from searoom.operators.once import compute_once
 from searoom.operators.pair_join import Axis, nearby_pairs, pairs_within
 from searoom.storage.scratch import materialize
 
@@ -102,8 +103,7 @@ def collision_courses(pings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFra
         "tcpa_s": F.try_divide(-(x * vx + y * vy), vx * vx + vy * vy),
     }
     return (
-        pairs_within(states, LOOKOUT_M, ["t_min"])
-        .withColumns(relative)
+        compute_once(pairs_within(states, LOOKOUT_M, ["t_min"]), relative)
         .where(closing >= MIN_CLOSING_M_PER_S)
         .withColumns(approach)
         .where(F.col("tcpa_s").between(1, LOOKAHEAD_S) & (F.col("cpa_m") < study.collision_m))

@@ -12,7 +12,6 @@ from searoom.operators.copies import unfold_copies
 from searoom.operators.ranking import top_ranked
 from searoom.plans.detection import Detection
 from searoom.sources.tables import read_messages
-from searoom.storage.scratch import materialize
 
 SHORTLIST_LENGTH = 100
 
@@ -39,7 +38,7 @@ def closest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     qualifying = detection.qualifying_pairs.select(*SUMMARY_COLUMNS)
     shortlist = top_ranked(qualifying, ["min_dist_m", *PAIR], SHORTLIST_LENGTH, "pair_rank")
     return (
-        detection.with_names(materialize(shortlist, "shortlist"))
+        detection.with_names(shortlist)
         .fillna(UNKNOWN, ["name_a", "name_b"])
         .withColumn("is_collision", F.col("min_dist_m") < detection.study.collision_m)
     )
@@ -73,7 +72,7 @@ def close_pairs_any_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each moving ship's nearest neighbour in every minute, however far away it is."""
-    return proximity.nearest_vessels(Detection.of_data_set(spark, data_dir).tracks)
+    return proximity.nearest_vessels(Detection.of_data_set(spark, data_dir).unstored_tracks)
 
 
 def predicted_closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,12 @@ from searoom.storage.named_files import read_lines, write_lines
 from searoom.tracks.steps import TRACK_ORDER
 
 _TRACK = (*PAIR, "mmsi")
-_LINE_SCHEMA = "ts timestamp, lat double, lon double, sog double"
-_LINE_OPTIONS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
 
 
 def write_track_files(encounter_tracks: DataFrame, folder: Folder) -> None:
     """Write the tracks under the header ts,lat,lon,sog, with a line for every copy of a ping."""
     lines = unfold_copies(encounter_tracks).select(
-        F.format_string("track_%d_%d_%d.csv", *_TRACK).alias("file_name"),
+        F.concat(F.concat_ws("_", F.lit("track"), *_TRACK), F.lit(".csv")).alias("file_name"),
         F.concat_ws(",", utc_text("ts"), "lat", "lon", "sog").alias("line_text"),
         *TRACK_ORDER,
     )
@@ -28,9 +26,10 @@ def write_track_files(encounter_tracks: DataFrame, folder: Folder) -> None:
 def read_track_files(folder: Folder) -> DataFrame:
     """The data lines of a folder of track files, with seq, their place in the file from 1."""
     lines = read_lines(folder.spark, folder.path, glob="track_*.csv").where(F.col("line_no") > 1)
-    ids = F.split("file_name", "[_.]")
+    ids, fields = F.split(F.substring_index("file_name", ".", 1), "_"), F.split("line_text", ",")
     return lines.select(
         *(ids[place].cast("long").alias(name) for place, name in enumerate(_TRACK, start=1)),
         (F.col("line_no") - 1).alias("seq"),
-        F.inline(F.array(F.from_csv("line_text", _LINE_SCHEMA, _LINE_OPTIONS))),
+        F.concat(fields[0], F.lit("Z")).cast("timestamp").alias("ts"),
+        *(fields[place].cast("double").alias(name) for place, name in enumerate(TRACK_ORDER[1:], start=1)),
     )

@@ -71,13 +71,7 @@ def halfway(first: ColumnOrName, second: ColumnOrName) -> Column:
 
 def utc_text(ts: ColumnOrName) -> Column:
     """The time as yyyy-MM-dd HH:mm:ss, with six decimals only if it is not a whole second."""
-    second = F.pmod(F.unix_seconds(ts), F.lit(DAY))
-    fraction = F.pmod(F.unix_micros(ts), F.lit(MICROS))
-    return F.format_string(
-        "%s %02d:%02d:%02d%s",
-        utc_day(ts).cast("string"),
-        F.floor(second / HOUR),
-        F.floor(second % HOUR / MINUTE),
-        second % MINUTE,
-        F.when(fraction > 0, F.format_string(".%06d", fraction)).otherwise(""),
-    )
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    text = F.timestamp_add("microsecond", F.unix_micros(ts), epoch).cast("string")
+    with_decimals = F.rpad(text, len("yyyy-MM-dd HH:mm:ss.SSSSSS"), "0")
+    return F.when(F.unix_micros(ts) % MICROS == 0, text).otherwise(with_decimals)

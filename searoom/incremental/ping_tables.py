@@ -19,7 +19,7 @@ def ingest_days(messages: DataFrame, store: Store, days: DayRange, run_no: int)
     stored = [partition["file_day"] for partition in store.snapshot().partitions(BY_DELIVERY)]
     pending = messages.where(delivered_in(days) & ~F.col("file_day").isin(stored))
     pings = to_pings(pending).select(*PING_COLUMNS, F.lit(run_no).alias("loaded_by_run"), "file_day")
-    with store.load(f"run {run_no}") as load:
+    with store.load("ingest", run_no) as load:
         load.append(BY_DELIVERY, pings, by=["file_day"])
 
 
@@ -42,7 +42,7 @@ def merge_deliveries(messages: DataFrame, store: Store) -> None:
     """
     delivered = {row.file_day for row in messages.select("file_day").distinct().collect()}
     pings = to_pings(messages).select(*PING_COLUMNS, utc_day("ts").alias("ping_day"), "file_day")
-    with store.load(f"merge of {len(delivered)} deliveries") as load:
+    with store.load("merge") as load:
         load.replace(
             BY_REPORT_DAY,
             pings,

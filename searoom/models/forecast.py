@@ -25,6 +25,7 @@ from searoom.functions.geo import (
     plane_offset,
 )
 from searoom.models.quality import report_quality
+from searoom.operators.once import compute_once
 from searoom.storage.editions import new_edition
 from searoom.storage.folders import Folder
 from searoom.storage.scratch import materialize
@@ -133,12 +134,14 @@ def _with_motion(positions: DataFrame, study: Study) -> DataFrame:
         nearest_first = sorted(SPANS, key=lambda other: abs(other - span))
         return F.coalesce(*(f"pace_{other}.{axis}" for other in nearest_first), F.lit(0.0))
 
-    return (
+    surrounded = (
         positions.withColumn("t_min", clock_minute("ts"))
         .withColumn("block", F.explode(F.sequence(*blocks)))
         .withColumns(neighbours)
         .where(F.col("block") == F.floor(minute / _BLOCK_MINUTES))
-        .withColumns(paces)
+    )
+    return (
+        compute_once(surrounded, paces)
         .withColumns({axis: F.array(*(usable(axis, span) for span in SPANS)) for axis in _AXES})
         .withColumn("has_history", all_of(F.col(pace).isNotNull() for pace in paces))
     )

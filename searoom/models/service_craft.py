@@ -54,7 +54,7 @@ def vessel_features(pings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
     """Per mmsi, its size and habits. Each ten-minute spell counts once, however many pings it has."""
     sog = F.when(F.col("sog") != NO_SPEED, F.col("sog"))
     course = F.radians(F.when(F.col("cog").between(0, 359.99), F.col("cog")))
-    size = {name: F.when(finite(name) > 0, F.col(name)) for name in ("length_m", "width_m", "draught_m")}
+    size = {name: F.when(finite(name) > 0, F.col(name)) for name in ("length_m", "width_m")}
     shares = [
         *(holds(sog < step) for step in _SPEED_STEPS),
         *(holds(F.col("nav_status") == status) for status in _STATUSES),

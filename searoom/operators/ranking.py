@@ -28,20 +28,19 @@ def with_rank(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
     return in_order.withColumn(name, F.lit(list(first_ranks))[partition] + place)
 
 
-def top_ranked(
-    rows: DataFrame,
-    order: Sequence[ColumnOrName],
-    count: int,
-    name: str,
-    per: Sequence[str] = (),
+def top_ranked(rows: DataFrame, order: Sequence[ColumnOrName], count: int, name: str) -> DataFrame:
+    """The first `count` rows, numbered from 1. Each task sends on only its own first rows."""
+    return with_rank(rows.orderBy(*order).limit(count), order, name)
+
+
+def top_ranked_per(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, name: str
 ) -> DataFrame:
-    """The first `count` rows, overall or per group, numbered from 1.
+    """The first few rows of each group, numbered from 1.
 
     Spark applies the limit in each task before the shuffle, so no group is gathered in full.
     """
-    if not per:
-        rows = rows.orderBy(*order).limit(count)
-    place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     leaders = rows.withColumn(name, place).where(F.col(name) <= count)
     return leaders.withColumn(name, F.col(name).cast("long"))
 

@@ -45,10 +45,15 @@ class Detection:
         """The detection on the message table of a data set."""
         return cls.of_messages(read_messages(spark, data_dir), study)
 
+    @property
+    def unstored_tracks(self) -> DataFrame:
+        """The track table without GPS jumps, for a job that reads it only once."""
+        return clean_tracks(self.pings, self.study, self.scope)
+
     @cached_property
     def tracks(self) -> DataFrame:
         """The track table without GPS jumps."""
-        return materialize(clean_tracks(self.pings, self.study, self.scope), "tracks")
+        return materialize(self.unstored_tracks, "tracks")
 
     @cached_property
     def frames(self) -> DataFrame:

@@ -12,7 +12,7 @@ from searoom.config import DEFAULT_STUDY, Study
 from searoom.encounters import pairs
 from searoom.encounters.pairs import PAIR
 from searoom.feed import screening
-from searoom.operators.ranking import top_ranked
+from searoom.operators.ranking import top_ranked_per
 from searoom.plans.variants import Variant, pairs_by_variant
 from searoom.sources.tables import literal_rows
 
@@ -56,7 +56,8 @@ def ablate_rules(messages: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
 
     The box always applies, and a ping always needs a speed.
     """
-    optional = {rule.__name__: met for rule, met in screening.judge(study).items() if rule is not screening.box}
+    verdicts = screening.judge(study)
+    optional = {rule.__name__: met for rule, met in verdicts.items() if rule is not screening.box}
     pings = (
         screening.screen(messages, study, [screening.box])
         .where(F.col("sog").isNotNull())
@@ -118,7 +119,7 @@ def replay_refinement(
     pings = screening.screen(messages, study, basic)
     summary = pairs_by_variant(pings, [Variant(admits) for admits in admitted], study)
     qualifying = _qualifying(summary, "round_no", runs)
-    ranked = top_ranked(qualifying, ["min_dist_m", *PAIR], leaders, "pair_rank", per=["round_no"])
+    ranked = top_ranked_per(qualifying, ["round_no"], ["min_dist_m", *PAIR], leaders, "pair_rank")
     return ranked.select("round_no", "pair_rank", *PAIR, "min_dist_m", "close_minutes")
 
 

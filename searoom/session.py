@@ -1,4 +1,7 @@
-"""The Spark session of the command line. The library itself works with any session."""
+"""Spark settings that suit these jobs. The library gives the same results with any session."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +38,16 @@ def build_session(app_name: str = "searoom", settings: dict[str, str] | None = N
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a `with` block."""
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)

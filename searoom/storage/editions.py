@@ -30,7 +30,7 @@ def current_edition(spark: SparkSession, output: str) -> Folder:
     """The folder that holds the output of the last complete run."""
     root = Folder(spark, output)
     for number in sorted(_numbers(root), reverse=True):
-        if _COMPLETE in _edition(root, number).names():
+        if _edition(root, number).has(_COMPLETE):
             return _edition(root, number)
     raise FileNotFoundError(f"No run has completed in {root.path}")
 

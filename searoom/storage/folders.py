@@ -23,6 +23,10 @@ class Folder:
         """Whether the path names a folder, rather than a file or nothing."""
         return self._files.isDirectory(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of this name."""
+        return self._files.exists(self._new_path(self._path, name))
+
     def create(self) -> "Folder":
         """Make the folder and its parents unless they exist."""
         self._files.mkdirs(self._path)

@@ -5,10 +5,11 @@ make up each table. Readers therefore see all of a load or nothing of it, and a
 midway can simply be run again. No file is ever changed or removed. One job writes at a time.
 
     <root>/<table>/write=<id>/[<column>=<day>/...]   the data
-    <root>/_loads/<number>.json                      the tables after each load
+    <root>/_loads/<version>.json                     the tables after each load
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -36,10 +37,6 @@ class Snapshot:
         self._root = root
         self._state = state
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether a load of this name was completed."""
-        return load_id in self._state["loads"]
-
     def partitions(self, table: str) -> list[Partition]:
         """The partitions of a table that hold rows."""
         return [_partition_of(folder) for folder in self._folders(table)]
@@ -112,12 +109,12 @@ class Store:
         """The current rows of a table."""
         return self.snapshot().read(table)
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether a load of this name was completed."""
-        return self.snapshot().has_load(load_id)
+    def has_load(self, load_id: str, serial: int = 0) -> bool:
+        """Whether a load was completed. The loads of a stream share an id and have rising serials."""
+        return self._latest_state()["loads"].get(load_id, -1) >= serial
 
     @contextmanager
-    def load(self, load_id: str) -> Iterator[Load]:
+    def load(self, load_id: str, serial: int = 0) -> Iterator[Load]:
         """Change tables within a `with` block; the changes count only if it ends without error.
 
         Scratch tables made within the block last as long as the block.
@@ -125,14 +122,26 @@ class Store:
         state = self._latest_state()
         with scratch_scope():
             yield Load(self._root, state)
-        state["loads"].append(load_id)
-        self._log.create_text(f"{len(state['loads']):010d}.json", json.dumps(state))
+        state["loads"][load_id] = serial
+        state["version"] += 1
+        self._log.create_text(_record_name(state["version"]), json.dumps(state))
 
     def _latest_state(self) -> dict:
-        records = [name for name in self._log.names() if name.endswith(".json")]
-        if not records:
-            return {"loads": [], "tables": {}}
-        return json.loads(self._log.read_text(records[-1]))
+        # Versions have no gaps, so the last is found without listing a long-lived job's many records.
+        def is_missing(version: int) -> bool:
+            return not self._log.has(_record_name(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        version = bisect_left(range(1, beyond), True, key=is_missing)
+        if version == 0:
+            return {"version": 0, "loads": {}, "tables": {}}
+        return json.loads(self._log.read_text(_record_name(version)))
+
+
+def _record_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _partition_of(folder: str) -> Partition:

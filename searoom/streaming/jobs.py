@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searoom.config import DEFAULT_STUDY, Study
+from searoom.session import overridden
 from searoom.storage.scratch import materialize, scratch_scope
 from searoom.storage.store import Load, Store
 from searoom.streaming.feed import MAX_DELAY_DAYS, is_timely
 
+BATCH_LOAD = "micro-batch"
 _FINAL_LOAD = "end of feed"
 
 
@@ -18,6 +20,7 @@ class LiveJob(ABC):
     """Keeps the table `result_table` of a store up to date from a stream of messages.
 
     Each micro-batch is one load of the store, so a batch that is replayed after a stop counts once.
+    `stream_settings` are Spark settings for this job's stream alone.
     """
 
     result_table: str
@@ -27,6 +30,7 @@ class LiveJob(ABC):
         self.store = store
         self.study = study
         self.checkpoint = f"{store.path}/_checkpoint"
+        self.stream_settings: dict[str, str] = {}
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -39,7 +43,9 @@ class LiveJob(ABC):
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start or resume the job. `trigger` is as for DataStreamWriter.trigger."""
         writer = self.stream().writeStream.trigger(**trigger)
-        return [writer.foreachBatch(self._take_batch).start(checkpointLocation=self.checkpoint)]
+        # A stream keeps a copy of the settings that it was started with.
+        with overridden(self.store.spark, self.stream_settings):
+            return [writer.foreachBatch(self._take_batch).start(checkpointLocation=self.checkpoint)]
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and stop."""
@@ -60,9 +66,8 @@ class LiveJob(ABC):
         return self.store.read(self.result_table)
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        load_id = f"batch {batch_id}"
-        if not self.store.has_load(load_id):
-            with self.store.load(load_id) as load:
+        if not self.store.has_load(BATCH_LOAD, batch_id):
+            with self.store.load(BATCH_LOAD, batch_id) as load:
                 self.absorb(batch, load)
 
 
@@ -107,8 +112,7 @@ def in_windows(pings: DataFrame, seconds: int, keys: list, *measures: Column) ->
     The measures may be one count, one minimum and one maximum: their state is also their result,
     and is stored under the name of the function.
     """
-    # The newest ping can be a day younger than its delivery's start, and the oldest to come a delay
-    # older than that start.
+    # Deliveries come in order, and the timely pings of one span its own day and the days of delay.
     timely = pings.where(is_timely()).withWatermark("ts", f"{MAX_DELAY_DAYS + 1} days")
     return timely.groupBy(F.window("ts", f"{seconds} seconds"), *keys).agg(*measures)
 

@@ -74,6 +74,12 @@ def backtest(
     spark = messages.sparkSession
     feed = scratch_folder(spark, "feed")
     job = make_job(watch_feed(spark, feed), Store(spark, scratch_folder(spark, "live")))
+    # Streaming state is not coalesced, so it gets one partition per core. Nobody is waiting for the
+    # results, so finished windows can leave with the next instalment and need no batch of their own.
+    job.stream_settings = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
     for _ in replay(messages, feed, instalments):
         job.catch_up()
     job.finish()

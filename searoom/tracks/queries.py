@@ -7,11 +7,11 @@ from searoom.feed.screening import AREA_RULES, screen
 from searoom.operators.copies import unfold_copies
 from searoom.plans.detection import Detection
 from searoom.sources.tables import read_messages, read_table
+from searoom.storage.scratch import materialize
 from searoom.tracks import extracts, reliability, resampling, segments, steps
 from searoom.tracks.last_kept import clean_to_last_kept
 from searoom.tracks.simplification import simplify
 from searoom.tracks.untangling import untangle_shared_ids
-from searoom.storage.scratch import materialize
 
 
 def implied_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def implied_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean pings: screened ones that are within 60 knots' reach of the ping before."""
-    return unfold_copies(_clean(spark, data_dir))
+    return unfold_copies(_stored_tracks(spark, data_dir))
 
 
 def speed_ceiling_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +60,12 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def trajectory_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean pings that answer each analyst's request for a vessel's track around a time."""
     requests = read_table(spark, data_dir, "track_requests")
-    return unfold_copies(extracts.answer_requests(requests, _clean(spark, data_dir)))
+    return unfold_copies(extracts.answer_requests(requests, _stored_tracks(spark, data_dir)))
 
 
 def track_polyline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's clean pings of a day as one time-ordered line, ready for drawing."""
-    return extracts.daily_lines(_clean(spark, data_dir))
+    return extracts.daily_lines(steps.clean_tracks(_screened(spark, data_dir)))
 
 
 def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def voyage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voyages between silences of over half an hour, with their times, length and speed."""
-    return segments.voyages(_clean(spark, data_dir))
+    return segments.voyages(steps.clean_tracks(_screened(spark, data_dir)))
 
 
 def stop_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,17 +85,17 @@ def stop_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean tracks interpolated to whole minutes, so that vessels can be compared at one instant."""
-    return resampling.resample(_clean(spark, data_dir))
+    return resampling.resample(steps.clean_tracks(_screened(spark, data_dir)))
 
 
 def track_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few fixes per voyage that give every other position to within 25 metres."""
-    return simplify(_clean(spark, data_dir))
+    return simplify(_stored_tracks(spark, data_dir))
 
 
 def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen(read_messages(spark, data_dir))
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return Detection.of_data_set(spark, data_dir).tracks

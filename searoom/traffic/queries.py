@@ -13,12 +13,12 @@ from searoom.traffic import clusters, density
 
 def neighbor_cell_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """How crowded each 0.01-degree cell, and its neighbourhood, is in each minute."""
-    return density.neighbourhood_density(Detection.of_data_set(spark, data_dir).tracks)
+    return density.neighbourhood_density(Detection.of_data_set(spark, data_dir).unstored_tracks)
 
 
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map of the period's traffic on the 0.01-degree grid, with each cell's busiest minute."""
-    return density.density_grid(Detection.of_data_set(spark, data_dir).tracks)
+    return density.density_grid(Detection.of_data_set(spark, data_dir).unstored_tracks)
 
 
 def approx_vessels_per_cell(

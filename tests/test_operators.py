@@ -16,6 +16,7 @@ from searoom.operators.pair_join import Crowding, pairs_within
 from searoom.operators.range_join import broadcast_if_small, range_join, time_span
 from searoom.operators.ranking import exact_median, top_ranked, with_rank
 from searoom.operators.sequences import number_runs, with_previous
+from searoom.session import overridden
 from tests.fleet import at, great_circle_m, records, values
 
 # Mid latitudes, where a fixed grid of degrees works, and the places where it loses pairs.
@@ -53,9 +54,8 @@ def apart(one: dict, other: dict) -> float:
 @pytest.fixture
 def uncoalesced(spark):
     """Keep several shuffle partitions even for tiny input."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.mark.parametrize("crowding", [NEVER_CROWDED, ALWAYS_CROWDED])

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from searoom.session import overridden
 from searoom.storage.editions import current_edition, new_edition
 from searoom.storage.folders import Folder
 from searoom.storage.named_files import TaskFolder, read_lines, write_lines
@@ -98,11 +99,8 @@ def test_lines_keep_their_order_and_numbers_across_blocks(spark, tmp_path):
         F.when(F.col("id") % 100 == 1, "").otherwise(F.col("id").cast("string")).alias("line_text"),
     )
     write_lines(lines, ["place"], Folder(spark, tmp_path), header="top")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         found = values(read_lines(spark, str(tmp_path)), "file_name", "line_no", "line_text")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert (tmp_path / "a b+%20.txt").read_text().startswith("top\n2997\n2994\n")
     assert found == [
         (file.name, *line)

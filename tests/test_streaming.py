@@ -9,6 +9,7 @@ from searoom.storage.store import Store
 from searoom.streaming.csv_ingest import read_ingested, start_csv_ingest
 from searoom.streaming.detection import EncounterAlerts, JumpFilter
 from searoom.streaming.feed import watch_feed
+from searoom.streaming.jobs import BATCH_LOAD
 from searoom.streaming.monitors import LatestPositions, SilenceAlerts
 from tests.fleet import ALFA, BRAVO, CHARLIE, DELTA, at, csv_text, meeting, message, messages, values
 
@@ -40,7 +41,7 @@ def stopping_after_a_load(job_class):
     class Stopping(job_class):
         def _take_batch(self, batch, batch_id):
             super()._take_batch(batch, batch_id)
-            if self.store.has_load(f"batch {batch_id}"):
+            if self.store.has_load(BATCH_LOAD, batch_id):
                 raise InterruptedError
 
     return Stopping

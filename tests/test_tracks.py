@@ -6,6 +6,7 @@ from operator import itemgetter
 
 import pytest
 
+from searoom.session import overridden
 from searoom.tracks import queries
 from tests.comparing import plain_result
 from tests.fleet import ALFA, BRAVO, at, great_circle_m, message, records, values, write_data_set
@@ -16,9 +17,8 @@ TRACK = ("mmsi", "ts", "lat", "lon", "sog")
 @pytest.fixture
 def tiny_batches(spark):
     """Make groups span several Arrow batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        yield
 
 
 def knots(one: dict, other: dict) -> float:
