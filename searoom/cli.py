@@ -5,18 +5,21 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from searoom.catalog import all_queries
 from searoom.config import DEFAULT_STUDY, Area, DayRange, Study
+from searoom.incremental import pair_table, ping_tables, vessel_table
 from searoom.plans import jobs
 from searoom.session import build_session
 from searoom.sources.data_folder import complete_folder
+from searoom.sources.deliveries import delivered_in
 from searoom.storage.store import Store
 from searoom.streaming.detection import EncounterAlerts, JumpFilter, PairMinutes
 from searoom.streaming.feed import watch_feed
-from searoom.streaming.monitors import LatestPositions, SilenceAlerts
+from searoom.streaming.monitors import AreaTraffic, LatestPositions, SilenceAlerts
 
 _LIVE_JOBS = {
     "clean-pings": JumpFilter,
@@ -24,8 +27,11 @@ _LIVE_JOBS = {
     "encounter-alerts": EncounterAlerts,
     "silence-alerts": SilenceAlerts,
     "latest-positions": LatestPositions,
+    "area-traffic": AreaTraffic,
 }
 
+_STORED_TABLES = ("pings-by-delivery", "pings-by-report-day", "vessels", "pair-summary")
+
 # The thresholds of a study that have an option of the same name.
 _THRESHOLDS = (
     "min_sog",
@@ -59,19 +65,36 @@ def _detect(arguments: argparse.Namespace) -> int:
 
 
 def _unpack(arguments: argparse.Namespace) -> None:
-    days = DEFAULT_STUDY.period
-    if arguments.first:
-        days = DayRange(arguments.first, arguments.last or arguments.first)
-    completion = complete_folder(_session(), arguments.folder, days)
+    completion = complete_folder(_session(), arguments.folder, _days(arguments))
     completion.by_day().orderBy("file_day").show(len(completion.outcomes))
     if completion.bad_archives:
         completion.unreadable.orderBy("archive_name").show(arguments.rows, truncate=False)
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    spark, days = _session(), _days(arguments)
+    messages = spark.read.parquet(arguments.input).where(delivered_in(days))
+    store = Store(spark, arguments.store)
+    match arguments.table:
+        case "pings-by-delivery":
+            ping_tables.ingest_days(messages, store, days)
+        case "pings-by-report-day":
+            ping_tables.merge_deliveries(messages, store)
+        case "vessels":
+            vessel_table.upsert_vessels(messages, store)
+        case "pair-summary":
+            pair_table.update_pair_summary(messages, store, _study(arguments))
+
+
 def _watch(arguments: argparse.Namespace) -> None:
     spark = _session()
     messages, store = watch_feed(spark, arguments.feed), Store(spark, arguments.store)
-    job = _LIVE_JOBS[arguments.job](messages, store, _study(arguments))
+    make_job = _LIVE_JOBS[arguments.job]
+    if make_job is AreaTraffic:
+        if not arguments.areas:
+            raise SystemExit("area-traffic needs --areas")
+        make_job = partial(AreaTraffic, areas=spark.read.parquet(arguments.areas))
+    job = make_job(messages, store, study=_study(arguments))
     if arguments.every:
         job.start(processingTime=arguments.every)
         spark.streams.awaitAnyTermination()
@@ -100,6 +123,12 @@ def _session() -> SparkSession:
     return spark
 
 
+def _days(arguments: argparse.Namespace) -> DayRange:
+    if arguments.first is None:
+        return DEFAULT_STUDY.period
+    return DayRange(arguments.first, arguments.last) if arguments.last else DayRange.single(arguments.first)
+
+
 def _study(arguments: argparse.Namespace) -> Study:
     study = replace(DEFAULT_STUDY, **{name: getattr(arguments, name) for name in _THRESHOLDS})
     if arguments.area:
@@ -137,14 +166,23 @@ def _parser() -> argparse.ArgumentParser:
 
     unpack = commands.add_parser("unpack", parents=[shown], help="complete a data folder")
     unpack.add_argument("folder")
-    unpack.add_argument("first", nargs="?", type=day, help="one day; the study month if left out")
-    unpack.add_argument("last", nargs="?", type=day, help="the last day of a range")
     unpack.set_defaults(run=_unpack)
 
+    load = commands.add_parser("load", parents=[study], help="take deliveries into a stored table")
+    load.add_argument("table", choices=_STORED_TABLES)
+    load.add_argument("--input", required=True, help="the Parquet table of messages")
+    load.add_argument("--store", required=True, help="the folder of the stored table")
+    load.set_defaults(run=_load)
+
+    for command in (unpack, load):
+        command.add_argument("first", nargs="?", type=day, help="one day; the study month if left out")
+        command.add_argument("last", nargs="?", type=day, help="the last day of a range")
+
     watch = commands.add_parser("watch", parents=[study], help="run a job on a live feed")
     watch.add_argument("job", choices=_LIVE_JOBS)
     watch.add_argument("--feed", required=True, help="the folder in which Parquet messages appear")
     watch.add_argument("--store", required=True, help="the folder of the job's tables and state")
+    watch.add_argument("--areas", help="the Parquet table of study areas, for area-traffic")
     pace = watch.add_mutually_exclusive_group()
     pace.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     pace.add_argument("--finish", action="store_true", help="the feed has ended: release everything")

@@ -42,7 +42,13 @@ def timed_frames(encounters: DataFrame, frames: DataFrame) -> DataFrame:
 def dropout_asymmetry(
     encounters: DataFrame, pings: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Rank encounters by how differently the two vessels' signals held up after the moment.
+    """The `signal_retention` of each encounter, ranked with the most one-sided first."""
+    order = [F.round("asymmetry", COMPARED_DECIMALS).desc_nulls_last(), "dist_m", *PAIR]
+    return with_rank(signal_retention(encounters, pings, study), order, "pair_rank")
+
+
+def signal_retention(encounters: DataFrame, pings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Each vessel's pings after the moment as a share of those before, and the `asymmetry` of the two.
 
     The pings must be unscreened, or a ship that merely stops would seem to have gone silent.
     """
@@ -59,15 +65,13 @@ def dropout_asymmetry(
         for side in "ab"
     }
     counted = heard.groupBy(*PAIR).agg(*(count.alias(name) for name, count in counts.items()))
-    scored = (
+    return (
         encounters.select(*PAIR, "dist_m")
         .join(counted, PAIR, "left")
         .fillna(0, list(counts))
         .withColumns(retentions)
         .withColumn("asymmetry", F.abs(F.col("retention_a") - F.col("retention_b")))
     )
-    most_one_sided = F.round("asymmetry", COMPARED_DECIMALS).desc_nulls_last()
-    return with_rank(scored, [most_one_sided, "dist_m", *PAIR], "pair_rank")
 
 
 def manoeuvres(encounter_tracks: DataFrame) -> DataFrame:

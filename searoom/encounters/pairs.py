@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from searoom.config import DEFAULT_STUDY, Study
 from searoom.functions.clock import clock_minute, halfway, minute_start, seconds_between
-from searoom.functions.columns import ColumnOrName, as_column, weighted_mean
+from searoom.functions.columns import ColumnOrName, as_column, literal_rows, weighted_mean
 from searoom.functions.geo import mid_latitude, mid_longitude
 from searoom.operators.pair_join import pairs_within
-from searoom.sources.tables import literal_rows
 
 PAIR = ["mmsi_a", "mmsi_b"]
 FRAME_PINGS = ("ts_a", "ts_b", "lat_a", "lon_a", "lat_b", "lon_b")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from searoom.encounters.pairs import PAIR, by_vessel, of_side
 from searoom.functions.clock import utc_text
-from searoom.sources.tables import literal_rows
+from searoom.functions.columns import literal_rows
 from searoom.storage.folders import Folder
 from searoom.storage.named_files import write_lines
 from searoom.tracks.extracts import polyline

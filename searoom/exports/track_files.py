@@ -25,7 +25,7 @@ def write_track_files(encounter_tracks: DataFrame, folder: Folder) -> None:
 
 def read_track_files(folder: Folder) -> DataFrame:
     """The data lines of a folder of track files, with seq, their place in the file from 1."""
-    lines = read_lines(folder.spark, folder.path, glob="track_*.csv").where(F.col("line_no") > 1)
+    lines = read_lines(folder.spark, folder.path).where(F.col("line_no") > 1)
     ids, fields = F.split(F.substring_index("file_name", ".", 1), "_"), F.split("line_text", ",")
     return lines.select(
         *(ids[place].cast("long").alias(name) for place, name in enumerate(_TRACK, start=1)),

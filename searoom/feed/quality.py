@@ -7,10 +7,9 @@ from searoom.config import DEFAULT_STUDY, Study
 from searoom.feed import screening
 from searoom.feed.pings import with_report_time
 from searoom.functions.clock import utc_day
-from searoom.functions.columns import holds, sum_if, total
+from searoom.functions.columns import holds, literal_rows, sum_if, total
 from searoom.functions.geo import distance_m, is_located
 from searoom.operators.copies import fold_copies
-from searoom.sources.tables import literal_rows
 from searoom.storage.scratch import materialize
 
 
@@ -59,7 +58,7 @@ def repeated_seconds(pings: DataFrame) -> DataFrame:
 
 def audit_rules(pings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per screening rule, the pings that fail it at all, first and alone, and their vessels."""
-    verdicts = screening.judge(study)
+    verdicts = screening.verdicts(study)
     bits = {rule: 1 << index for index, rule in enumerate(verdicts)}
     failures = sum(F.when(verdicts[rule], 0).otherwise(bit) for rule, bit in bits.items())
     patterns = fold_copies(pings.withColumn("failures", failures), ["mmsi", "failures"])

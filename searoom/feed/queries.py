@@ -1,7 +1,6 @@
 """Ready-made queries on the feed of a data set, with the default study."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from searoom.feed import areas, identity, quality, screening
 from searoom.feed.pings import PING_COLUMNS, to_pings, with_report_time
@@ -31,7 +30,7 @@ def screen_moving_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screening_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ping with the verdict of each screening rule, to explain why a vessel is missing."""
-    verdicts = [met.alias(f"passes_{rule.__name__}") for rule, met in screening.judge().items()]
+    verdicts = [met.alias(f"passes_{rule.__name__}") for rule, met in screening.verdicts().items()]
     return to_pings(read_messages(spark, data_dir)).select("mmsi", "ts", "lat", "lon", *verdicts)
 
 

@@ -1,7 +1,7 @@
 """The nine rules that narrow the feed to moving commercial ships in the study area.
 
 Each rule is a function from a study to the condition that a ping must meet. A condition that is
-null fails, as in any filter; `judge` turns the rules into plain true or false.
+null fails, as in any filter; `verdicts` turns the rules into plain true or false.
 """
 
 from collections.abc import Callable, Iterable
@@ -86,7 +86,7 @@ def passes(rules: Iterable[Rule], study: Study = DEFAULT_STUDY) -> Column:
     return all_of(rule(study) for rule in rules)
 
 
-def judge(study: Study = DEFAULT_STUDY) -> dict[Rule, Column]:
+def verdicts(study: Study = DEFAULT_STUDY) -> dict[Rule, Column]:
     """Whether a ping meets each of the nine rules, never null."""
     return {rule: holds(rule(study)) for rule in ALL_RULES}
 

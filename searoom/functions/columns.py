@@ -1,7 +1,7 @@
 """Small helpers shared by the other column expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -55,3 +55,9 @@ def total(amount: ColumnOrName) -> Column:
 def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """Aggregate: the mean of a value over rows that each count `weight` times."""
     return F.try_divide(F.sum(as_column(value) * as_column(weight)), F.sum(weight))
+
+
+def literal_rows(names: Sequence[str], rows: Iterable[Sequence]) -> Column:
+    """A generator of a few fixed rows, such as the settings to compare. Values may be columns."""
+    records = (F.struct(*(F.lit(value).alias(name) for name, value in zip(names, row))) for row in rows)
+    return F.inline(F.array(*records))

@@ -43,8 +43,8 @@ def bearing(lat1: Degrees, lon1: Degrees, lat2: Degrees, lon2: Degrees) -> Colum
 
 
 def wrap_degrees(angle: Column) -> Column:
-    """The same direction or longitude, brought into [-180, 180)."""
-    return F.pmod(angle + 180.0, F.lit(360.0)) - 180.0
+    """The same direction or longitude from -180 to 180. Values in that range stay exactly as they are."""
+    return angle - F.rint(angle / 360) * 360
 
 
 def angle_between(course1: ColumnOrName, course2: ColumnOrName) -> Column:
@@ -85,8 +85,8 @@ def plane_offset(
     lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName
 ) -> tuple[Column, Column]:
     """Metres east and north from the first position to a nearby second one, on a flat chart."""
-    swing = as_column(lon2) - as_column(lon1)
-    east = (swing - F.rint(swing / 360) * 360) * metres_per_degree_east(mid_latitude(lat1, lat2))
+    swing = wrap_degrees(as_column(lon2) - as_column(lon1))
+    east = swing * metres_per_degree_east(mid_latitude(lat1, lat2))
     return east, (as_column(lat2) - as_column(lat1)) * METRES_PER_DEGREE
 
 

@@ -16,8 +16,9 @@ from searoom.encounters.pairs import MINUTE_COLUMNS, PAIR, SUMMARY_COLUMNS
 from searoom.feed.screening import screen
 from searoom.functions.clock import clock_minute, minute_start, utc_day
 from searoom.functions.columns import holds
+from searoom.sources.deliveries import pending_deliveries
 from searoom.storage.scratch import materialize
-from searoom.storage.store import Load, Store
+from searoom.storage.store import Load, Partition, Store
 from searoom.tracks.steps import TRACK_ORDER, to_tracks, with_steps, without_jumps
 
 SUMMARY_TABLE = "pair_summary"
@@ -27,15 +28,14 @@ DAY_END_TABLE = "day_ends"
 MINUTE_TABLE = "pair_minutes"
 
 
-def update_pair_summary(
-    messages: DataFrame, store: Store, load_id: str, study: Study = DEFAULT_STUDY
-) -> None:
-    """Take in a load of messages, however late they are. A load counts only once."""
-    if store.has_load(load_id):
+def update_pair_summary(messages: DataFrame, store: Store, study: Study = DEFAULT_STUDY) -> None:
+    """Take in whole deliveries, however late their pings are. A delivery counts once."""
+    pending = pending_deliveries(messages, store)
+    if pending is None:
         return
     before = store.snapshot()
-    with store.load(load_id) as load:
-        arrived = to_tracks(screen(messages, study)).withColumn("ping_day", utc_day("ts"))
+    with store.load(*pending.load_ids) as load:
+        arrived = to_tracks(screen(pending.messages, study)).withColumn("ping_day", utc_day("ts"))
         arrived = load.append(TRACK_TABLE, arrived, by=["ping_day"])
         day_ends = _update_day_ends(load, arrived)
         days = _affected_days(day_ends)
@@ -95,7 +95,7 @@ def _update_minutes(
 ) -> DataFrame:
     """Pair the affected minutes again. Returns the pairs that had, or now have, a row in them."""
 
-    def is_affected(partition: dict) -> bool:
+    def is_affected(partition: Partition) -> bool:
         return partition["ping_day"] in days
 
     fresh = pairs.pair_minutes(pairs.close_frames(tracks, study.close_m)).select(

@@ -7,19 +7,21 @@ from searoom.config import DayRange
 from searoom.feed.pings import PING_COLUMNS, to_pings
 from searoom.functions.clock import utc_day
 from searoom.functions.columns import sum_if
-from searoom.sources.tables import delivered_in
+from searoom.sources.deliveries import delivered_in, delivery_days
 from searoom.storage.store import Store
 
 BY_DELIVERY = "pings_by_delivery"
 BY_REPORT_DAY = "pings_by_report_day"
 
 
-def ingest_days(messages: DataFrame, store: Store, days: DayRange, run_no: int) -> None:
-    """Store the pings of those deliveries of the range that are not stored yet."""
-    stored = [partition["file_day"] for partition in store.snapshot().partitions(BY_DELIVERY)]
+def ingest_days(messages: DataFrame, store: Store, days: DayRange) -> None:
+    """Store the pings of those deliveries of the range that are not stored yet. Runs count from 1."""
+    before = store.snapshot()
+    run_no = (before.last_serial("ingest") or 0) + 1
+    stored = [partition["file_day"] for partition in before.partitions(BY_DELIVERY)]
     pending = messages.where(delivered_in(days) & ~F.col("file_day").isin(stored))
     pings = to_pings(pending).select(*PING_COLUMNS, F.lit(run_no).alias("loaded_by_run"), "file_day")
-    with store.load("ingest", run_no) as load:
+    with store.load("ingest", serial=run_no) as load:
         load.append(BY_DELIVERY, pings, by=["file_day"])
 
 
@@ -40,7 +42,7 @@ def merge_deliveries(messages: DataFrame, store: Store) -> None:
 
     Each report day is subdivided by delivery, so a few late rows never make a day be rewritten.
     """
-    delivered = {row.file_day for row in messages.select("file_day").distinct().collect()}
+    delivered = set(delivery_days(messages))
     pings = to_pings(messages).select(*PING_COLUMNS, utc_day("ts").alias("ping_day"), "file_day")
     with store.load("merge") as load:
         load.replace(

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searoom.config import DEFAULT_STUDY, DayRange
 from searoom.incremental import pair_table, ping_tables, vessel_table
-from searoom.sources.tables import delivered_in, read_messages
+from searoom.sources.deliveries import delivered_in
+from searoom.sources.tables import read_messages
 from searoom.storage.scratch import scratch_folder
 from searoom.storage.store import Store
 
@@ -36,8 +37,8 @@ def ingest_pending_days(
 ) -> DataFrame:
     """Loads ranges of deliveries, skipping stored days, and tells which run stored each day."""
     store = Store(spark, output or scratch_folder(spark, "pings"))
-    for run_no, days in enumerate(schedule, start=1):
-        ping_tables.ingest_days(read_messages(spark, data_dir), store, days, run_no)
+    for days in schedule:
+        ping_tables.ingest_days(read_messages(spark, data_dir), store, days)
     return ping_tables.describe_deliveries(store, DEFAULT_STUDY.period)
 
 
@@ -63,7 +64,7 @@ def vessel_table_upsert(
     """The table of vessels, with usual name, type and IMO number, kept current load by load."""
     store = Store(spark, output or scratch_folder(spark, "vessels"))
     for days in schedule:
-        vessel_table.upsert_vessels(_deliveries(spark, data_dir, days), store, load_id=str(days))
+        vessel_table.upsert_vessels(_deliveries(spark, data_dir, days), store)
     return store.read(vessel_table.VESSEL_TABLE)
 
 
@@ -76,7 +77,7 @@ def incremental_pair_summary(
     """The pair summary, kept current by redoing only the minutes that each load affects."""
     store = Store(spark, output or scratch_folder(spark, "pairs"))
     for days in schedule:
-        pair_table.update_pair_summary(_deliveries(spark, data_dir, days), store, load_id=str(days))
+        pair_table.update_pair_summary(_deliveries(spark, data_dir, days), store)
     return store.read(pair_table.SUMMARY_TABLE)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from searoom.feed.pings import to_pings
 from searoom.operators.ranking import most_frequent
+from searoom.sources.deliveries import pending_deliveries
 from searoom.storage.store import Store
 
 VESSEL_TABLE = "vessels"
@@ -17,16 +18,17 @@ TALLY_TABLE = "declarations"
 DECLARED_FIELDS = ("vessel_name", "ship_type", "imo")
 
 
-def upsert_vessels(messages: DataFrame, store: Store, load_id: str) -> None:
-    """Insert the load's new vessels and update its known ones. A load counts only once."""
-    if store.has_load(load_id):
+def upsert_vessels(messages: DataFrame, store: Store) -> None:
+    """Insert the new vessels of whole deliveries and update the known ones. A delivery counts once."""
+    pending = pending_deliveries(messages, store)
+    if pending is None:
         return
-    sightings = to_pings(messages).withColumns(
+    sightings = to_pings(pending.messages).withColumns(
         {"pings": F.lit(1), "first_ts": F.col("ts"), "last_ts": F.col("ts")}
     )
     declaration = ["mmsi", *DECLARED_FIELDS]
     new = _add_up(sightings, declaration)
-    with store.load(load_id) as load:
+    with store.load(*pending.load_ids) as load:
         known = load.read(TALLY_TABLE, like=new)
         tally = load.replace(TALLY_TABLE, _add_up(known.unionByName(new), declaration))
         load.replace(VESSEL_TABLE, _vessels(tally))

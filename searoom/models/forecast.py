@@ -23,6 +23,7 @@ from searoom.functions.geo import (
     distance_m,
     metres_per_degree_east,
     plane_offset,
+    wrap_degrees,
 )
 from searoom.models.quality import report_quality
 from searoom.operators.once import compute_once
@@ -88,7 +89,7 @@ class Forecaster:
             "lat",
             "lon",
             (F.col("lat") + north / METRES_PER_DEGREE).alias("pred_lat"),
-            (F.col("lon") + east / metres_per_degree_east("lat")).alias("pred_lon"),
+            wrap_degrees(F.col("lon") + east / metres_per_degree_east("lat")).alias("pred_lon"),
             F.col("ahead.lat").alias("true_lat"),
             F.col("ahead.lon").alias("true_lon"),
         )

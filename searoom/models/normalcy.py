@@ -13,8 +13,8 @@ from searoom.config import COARSE_CELL, DEFAULT_STUDY, UNKNOWN, Study
 from searoom.encounters.evidence import around_moments
 from searoom.encounters.pairs import PAIR, by_vessel
 from searoom.functions.clock import MINUTE
+from searoom.functions.columns import literal_rows
 from searoom.functions.geo import grid_cells
-from searoom.sources.tables import literal_rows
 from searoom.storage.editions import new_edition
 from searoom.storage.scratch import materialize
 from searoom.tracks.movements import to_movements

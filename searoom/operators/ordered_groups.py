@@ -1,7 +1,7 @@
 """Python steps that read each group in order, a batch at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
+_ROWS_PER_BATCH = 5000
+
 
 def map_ordered_groups(
     rows: DataFrame,
@@ -26,8 +28,9 @@ def map_ordered_groups(
     """
 
     def run(batches: Batches) -> Batches:
-        for key, pieces in groupby(_cut_at_keys(batches, keys), key=itemgetter(0)):
-            yield from step(key, (piece for _, piece in pieces))
+        groups = groupby(_cut_at_keys(batches, keys), key=itemgetter(0))
+        results = (step(key, map(itemgetter(1), pieces)) for key, pieces in groups)
+        return _bundled(chain.from_iterable(results))
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
@@ -38,3 +41,16 @@ def _cut_at_keys(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple,
         changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
         for start, end in pairwise([0, *changes, len(batch)]):
             yield tuple(values[start].tolist()), batch.slice(start, end - start)
+
+
+def _bundled(batches: Batches) -> Batches:
+    """Join the results of small groups, since every batch costs a transfer to the JVM."""
+    pending, rows = [], 0
+    for batch in batches:
+        pending.append(batch)
+        rows += len(batch)
+        if rows >= _ROWS_PER_BATCH:
+            yield pa.concat_batches(pending)
+            pending, rows = [], 0
+    if pending:
+        yield pa.concat_batches(pending)

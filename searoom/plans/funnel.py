@@ -7,9 +7,8 @@ from searoom.config import DEFAULT_STUDY, Study
 from searoom.encounters.pairs import by_vessel
 from searoom.feed import screening
 from searoom.feed.pings import with_report_time
-from searoom.functions.columns import total
+from searoom.functions.columns import literal_rows, total
 from searoom.plans.detection import Detection
-from searoom.sources.tables import literal_rows
 
 STAGES = (
     "messages",

@@ -5,7 +5,7 @@ Queries that publish files write them to `output`, or to a scratch folder if non
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.plans import funnel, jobs, sensitivity, wider
+from searoom.plans import dossier, funnel, jobs, sensitivity, wider
 from searoom.plans.detection import Detection
 from searoom.sources.restore import restore_data_folder
 from searoom.sources.tables import read_messages, read_table
@@ -33,6 +33,11 @@ def acquire_and_detect(spark: SparkSession, data_dir: str, output: str | None =
     return jobs.unpack_and_detect(spark, folder, output or scratch_folder(spark, "collision")).encounters
 
 
+def incident_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspected collisions ranked by their signs of impact: contact, silence, lost way and rescue."""
+    return dossier.incident_dossiers(read_messages(spark, data_dir))
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and vessels left after each of the detection's nine stages."""
     return funnel.count_stages(read_messages(spark, data_dir))

@@ -12,9 +12,9 @@ from searoom.config import DEFAULT_STUDY, Study
 from searoom.encounters import pairs
 from searoom.encounters.pairs import PAIR
 from searoom.feed import screening
+from searoom.functions.columns import literal_rows
 from searoom.operators.ranking import top_ranked_per
 from searoom.plans.variants import Variant, pairs_by_variant
-from searoom.sources.tables import literal_rows
 
 # Transmitters that are no vessels at all, which even the loosest rules leave out.
 FIXED_STATIONS = ("Base Station", "AtoN", "Search and Rescue Transponder")
@@ -56,7 +56,7 @@ def ablate_rules(messages: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
 
     The box always applies, and a ping always needs a speed.
     """
-    verdicts = screening.judge(study)
+    verdicts = screening.verdicts(study)
     optional = {rule.__name__: met for rule, met in verdicts.items() if rule is not screening.box}
     pings = (
         screening.screen(messages, study, [screening.box])

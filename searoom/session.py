@@ -24,6 +24,8 @@ _RECOMMENDED = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Messages compress so well that even a few megabytes are worth spreading over tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Split a skewed join even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

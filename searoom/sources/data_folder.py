@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from searoom.config import DEFAULT_STUDY, DayRange
 from searoom.sources.archives import BLOCK_BYTES, Inspection, inspect_archives, open_members
 from searoom.storage.folders import Folder
-from searoom.storage.named_files import TaskFolder, source_file_name
+from searoom.storage.named_files import TaskFolder, for_each_task, source_file_name
 
 logger = logging.getLogger(__name__)
 
@@ -125,15 +125,14 @@ def _extract(inspection: Inspection) -> None:
     """Write each member beside its archive, unless an earlier attempt already has."""
     folder = inspection.folder
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> None:
         for member, content in open_members(folder, batches):
             name = _extracted_name(member["archive_name"], member["member_no"], member["member_name"])
             if not folder.has(name):
                 with folder.create(name) as file:
                     shutil.copyfileobj(content, file, BLOCK_BYTES)
-            yield pa.record_batch({"file_name": [name]})
 
-    inspection.members.mapInArrow(extract, "file_name string").count()
+    for_each_task(inspection.members, extract)
 
 
 def _extracted_name(archive_name: str, member_no: int, member_name: str) -> str:

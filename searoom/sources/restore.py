@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searoom.sources.tables import read_table
 from searoom.storage.folders import Folder
-from searoom.storage.named_files import TaskFolder, write_lines
+from searoom.storage.named_files import TaskFolder, for_each_task, write_lines
 from searoom.storage.scratch import scratch_folder
 
 
@@ -20,14 +20,13 @@ def restore_archives(archives: DataFrame, folder: Folder) -> None:
     """Write rows of archive_name and zip_bytes as the files that they came from."""
     target = TaskFolder.of(folder.create())
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
         for batch in batches:
             for name, content in zip(batch["archive_name"].to_pylist(), batch["zip_bytes"]):
                 with target.create(name) as file:
                     file.write(content.as_buffer())
-            yield batch.select(["archive_name"])
 
-    archives.mapInArrow(write, "archive_name string").count()
+    for_each_task(archives, write)
 
 
 def restore_data_folder(

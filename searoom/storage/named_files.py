@@ -4,10 +4,10 @@ Python tasks have no Hadoop client, so they reach shared storage through Arrow's
 """
 
 import posixpath
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 from uuid import uuid4
@@ -20,7 +20,11 @@ from pyspark.sql import functions as F
 from searoom.storage.folders import Folder
 from searoom.storage.scratch import materialize
 
+# Files of up to this size may be read in one piece.
+SMALL_FILE_BYTES = 16 << 20
+
 _LINES_PER_WRITE = 10_000
+_TASKS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -80,26 +84,46 @@ def write_lines(lines: DataFrame, order: Sequence[str], folder: Folder, header:
     """
     target = TaskFolder.of(folder.create())
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
+        columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
+        rows = (row for names, texts in columns for row in zip(names, texts))
         for name, file_rows in groupby(rows, key=itemgetter(0)):
+            texts = chain([header] if header else [], map(itemgetter(1), file_rows))
             with target.create(name) as stream:
-                if header:
-                    stream.write(f"{header}\n".encode())
-                for block in batched(file_rows, _LINES_PER_WRITE):
-                    stream.write("".join(f"{text}\n" for _, text in block).encode())
-            yield pa.record_batch({"file_name": [name]})
+                for block in batched(texts, _LINES_PER_WRITE):
+                    stream.write(("\n".join(block) + "\n").encode())
 
-    in_order = lines.repartition("file_name").sortWithinPartitions("file_name", *order)
-    in_order.select("file_name", "line_text").mapInArrow(write, "file_name string").count()
+    # File names tend to begin alike, so their hash is much quicker to sort by.
+    in_order = lines.repartition("file_name").sortWithinPartitions(F.hash("file_name"), "file_name", *order)
+    for_each_task(in_order.select("file_name", "line_text"), write)
 
 
-def read_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """The lines of a text file, or of a folder's files, as file_name, line_no and line_text.
+def for_each_task(rows: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """Like foreachPartition, but the action receives Arrow batches. It must be safe to repeat."""
 
-    Large files are read in parallel blocks; only each block's line count is gathered per file.
-    """
-    lines = spark.read.text(path, pathGlobFilter=glob).select(
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(batches)
+        return iter(())
+
+    rows.mapInArrow(run, "nothing boolean").write.format("noop").mode("append").save()
+
+
+def read_lines(spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """The lines of a text file, or of a folder's files, as file_name, line_no and line_text."""
+    # Spark would start a task for every few dozen files, however small they are.
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    files = spark.read.format("binaryFile").load(path).withColumn("file_name", source_file_name())
+    files = files.coalesce(tasks)
+    if files.where(F.col("length") > small_file_bytes).count():
+        return _read_lines_in_blocks(spark, path)
+    text = F.regexp_replace(F.col("content").cast("string"), r"\r?\n\z", "")
+    lines = files.select("file_name", F.posexplode(F.split(text, r"\r?\n")).alias("place", "line_text"))
+    return lines.select("file_name", (F.col("place").cast("long") + 1).alias("line_no"), "line_text")
+
+
+def _read_lines_in_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Read large files in parallel. Only each block's line count is gathered per file."""
+    lines = spark.read.text(path).select(
         source_file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),

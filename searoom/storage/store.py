@@ -37,6 +37,10 @@ class Snapshot:
         self._root = root
         self._state = state
 
+    def last_serial(self, load_id: str) -> int | None:
+        """The serial of the latest complete load under an id; None if there was none."""
+        return self._state["loads"].get(load_id)
+
     def partitions(self, table: str) -> list[Partition]:
         """The partitions of a table that hold rows."""
         return [_partition_of(folder) for folder in self._folders(table)]
@@ -111,18 +115,19 @@ class Store:
 
     def has_load(self, load_id: str, serial: int = 0) -> bool:
         """Whether a load was completed. The loads of a stream share an id and have rising serials."""
-        return self._latest_state()["loads"].get(load_id, -1) >= serial
+        last = self.snapshot().last_serial(load_id)
+        return last is not None and last >= serial
 
     @contextmanager
-    def load(self, load_id: str, serial: int = 0) -> Iterator[Load]:
+    def load(self, *load_ids: str, serial: int = 0) -> Iterator[Load]:
         """Change tables within a `with` block; the changes count only if it ends without error.
 
-        Scratch tables made within the block last as long as the block.
+        The load is recorded under each of the ids. Scratch tables made in the block end with it.
         """
         state = self._latest_state()
         with scratch_scope():
             yield Load(self._root, state)
-        state["loads"][load_id] = serial
+        state["loads"] |= dict.fromkeys(load_ids, serial)
         state["version"] += 1
         self._log.create_text(_record_name(state["version"]), json.dumps(state))
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from searoom.config import DayRange
 from searoom.functions.clock import utc_day
+from searoom.sources.deliveries import delivered_in, delivery_days
 from searoom.sources.schema import MESSAGE_SCHEMA
-from searoom.sources.tables import delivered_in
 
 # A ping is timely if it is delivered on the day of its report or at most this many days later.
 MAX_DELAY_DAYS = 1
@@ -29,7 +29,7 @@ def is_timely() -> Column:
 
 def replay(messages: DataFrame, folder: str, instalments: int) -> Iterator[DayRange]:
     """Feed stored deliveries into a watched folder in their order, pausing after each instalment."""
-    days = sorted(row.file_day for row in messages.select("file_day").distinct().collect())
+    days = delivery_days(messages)
     groups = batched(days, max(1, ceil(len(days) / instalments)))
     for instalment in [DayRange(group[0], group[-1]) for group in groups] or [DayRange()]:
         messages.where(delivered_in(instalment)).write.mode("append").parquet(folder)

@@ -67,7 +67,7 @@ class LiveJob(ABC):
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self.store.has_load(BATCH_LOAD, batch_id):
-            with self.store.load(BATCH_LOAD, batch_id) as load:
+            with self.store.load(BATCH_LOAD, serial=batch_id) as load:
                 self.absorb(batch, load)
 
 

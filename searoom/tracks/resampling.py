@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import MINUTE
+from searoom.functions.geo import wrap_degrees
 from searoom.operators.sequences import with_previous
 
 # Fixes further apart than this say nothing about the time between them.
@@ -36,10 +37,14 @@ def to_legs(fixes: DataFrame) -> DataFrame:
 
 
 def value_at(leg: Column, name: str, second: Column) -> Column:
-    """The lat, lon or sog at one of a leg's seconds."""
+    """The lat, lon or sog at one of a leg's seconds. A leg over the date line takes the short way."""
     start, end, start_s = leg[f"prev_{name}"], leg[name], leg["first_s"] - 1
     progress = (second - start_s) / (leg["last_s"] - start_s)
-    return F.when(second == leg["last_s"], end).otherwise(start + (end - start) * progress)
+    if name == "lon":
+        between = wrap_degrees(start + wrap_degrees(end - start) * progress)
+    else:
+        between = start + (end - start) * progress
+    return F.when(second == leg["last_s"], end).otherwise(between)
 
 
 def resample(tracks: DataFrame, step_s: int = MINUTE) -> DataFrame:

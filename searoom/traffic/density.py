@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.config import COARSE_CELL, FINE_CELL
+from searoom.feed.pings import to_pings
 from searoom.functions.clock import clock_minute, minute_start, utc_day
-from searoom.functions.columns import sum_if
+from searoom.functions.columns import literal_rows, sum_if
 from searoom.functions.geo import grid_cells, is_located
-from searoom.sources.tables import literal_rows
+from searoom.sources.deliveries import pending_deliveries
 from searoom.storage.store import Store
 
 CELL = ["lat_cell", "lon_cell"]
@@ -75,17 +76,18 @@ def density_grid(tracks: DataFrame) -> DataFrame:
     )
 
 
-def store_vessel_sketches(pings: DataFrame, store: Store, load_id: str) -> None:
-    """Add a ping count and a sketch of the transmitters per coarse cell and day, once per load."""
-    if store.has_load(load_id):
+def store_vessel_sketches(messages: DataFrame, store: Store) -> None:
+    """Add a ping count and a sketch of the ids per coarse cell and day. A delivery counts once."""
+    pending = pending_deliveries(messages, store)
+    if pending is None:
         return
     sketches = (
-        pings.where(is_located())
+        to_pings(pending.messages.where(is_located()))
         .withColumns({"ping_day": utc_day("ts"), **grid_cells(COARSE_CELL)})
         .groupBy(*CELL, "ping_day")
         .agg(F.count("*").alias("pings"), F.hll_sketch_agg("mmsi", SKETCH_BITS).alias("sketch"))
     )
-    with store.load(load_id) as load:
+    with store.load(*pending.load_ids) as load:
         load.append(SKETCH_TABLE, sketches)
 
 

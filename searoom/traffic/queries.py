@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.feed.pings import to_pings
 from searoom.feed.screening import AREA_RULES, screen
 from searoom.plans.detection import Detection
 from searoom.sources.tables import read_messages
@@ -26,7 +25,7 @@ def approx_vessels_per_cell(
 ) -> DataFrame:
     """Distinct transmitters per 0.1-degree cell, by day and overall, from sketches kept in `output`."""
     store = Store(spark, output or scratch_folder(spark, "sketches"))
-    density.store_vessel_sketches(to_pings(read_messages(spark, data_dir)), store, load_id=data_dir)
+    density.store_vessel_sketches(read_messages(spark, data_dir), store)
     return density.estimate_vessels(store.read(density.SKETCH_TABLE))
 
 

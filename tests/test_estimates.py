@@ -27,7 +27,7 @@ def test_vessels_per_cell(spark, rough_data):
 
 
 def test_daily_sketches_stay_small_and_count_a_returning_vessel_once(spark, tmp_path):
-    rows = [message(ALFA + n, day * 86400) for day in (0, 1) for n in range(10_000 * day, 20_000 + 10_000 * day)]
+    rows = [message(ALFA + n + 10_000 * day, day * 86400) for day in (0, 1) for n in range(20_000)]
     data_dir, output = write_data_set(tmp_path, rows), str(tmp_path / "sketches")
     approx_vessels_per_cell(spark, data_dir, output)
     *_, overall = records(approx_vessels_per_cell(spark, data_dir, output), "day_label")

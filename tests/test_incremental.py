@@ -4,13 +4,14 @@ from datetime import date
 
 import pytest
 
+from searoom.cli import main
 from searoom.config import DayRange
 from searoom.incremental import pair_table, ping_tables, vessel_table
 from searoom.storage.store import Store
-from tests.fleet import ALFA, BRAVO, CHARLIE, DELTA, meeting, message, messages, values
+from tests.fleet import ALFA, BRAVO, CHARLIE, DELTA, meeting, message, messages, values, write_data_set
 
 DAY = 86400
-DEC_13, DEC_14, DEC_15 = (date(2021, 12, day) for day in (13, 14, 15))
+DEC_13, DEC_14, DEC_15, DEC_16 = (date(2021, 12, day) for day in (13, 14, 15, 16))
 
 
 @pytest.fixture
@@ -20,12 +21,13 @@ def store(spark, tmp_path):
 
 def test_stored_deliveries_are_left_untouched(spark, store):
     feed = messages(spark, [message(ALFA), message(ALFA), message(ALFA, DAY), message(None, 2 * DAY)])
-    ping_tables.ingest_days(feed, store, DayRange.single(DEC_13), run_no=1)
+    ping_tables.ingest_days(feed, store, DayRange.single(DEC_13))
     first_files = set(store.read(ping_tables.BY_DELIVERY).inputFiles())
-    for run_no in (2, 3):
-        ping_tables.ingest_days(feed, store, DayRange(DEC_13, DEC_15), run_no)
+    for _ in range(2):
+        ping_tables.ingest_days(feed, store, DayRange(DEC_13, DEC_15))
     days = ping_tables.describe_deliveries(store, DayRange(DEC_13, DEC_15))
-    assert values(days, "file_day", "loaded_by_run", "pings") == [(DEC_13, 1, 2), (DEC_14, 2, 1), (DEC_15, None, 0)]
+    expected = [(DEC_13, 1, 2), (DEC_14, 2, 1), (DEC_15, None, 0)]
+    assert values(days, "file_day", "loaded_by_run", "pings") == expected
     assert first_files < set(store.read(ping_tables.BY_DELIVERY).inputFiles())
 
 
@@ -42,15 +44,18 @@ def test_a_redelivery_replaces_all_that_it_brought_before(spark, store):
     assert stored() == [(DEC_13, ALFA)]
 
 
-def test_a_name_can_win_without_leading_any_load(spark, store):
-    for load_id, names in (("one", "AAABB"), ("two", "CCCBB"), ("two", "CCCBB")):
-        vessel_table.upsert_vessels(messages(spark, [message(ALFA, vessel_name=n) for n in names]), store, load_id)
+def test_overlapping_loads_count_once_and_a_name_can_win_without_leading_any(spark, store, tmp_path):
+    sent = {DEC_13: "AAABB", DEC_14: "CCCBB"}
+    rows = [message(ALFA, vessel_name=name, file_day=day) for day, names in sent.items() for name in names]
+    table = f"{write_data_set(tmp_path / 'data', rows)}/ais_messages.parquet"
+    for days in (["2021-12-13"], ["2021-12-12", "2021-12-14"], []):
+        assert main(["load", "vessels", *days, "--input", table, "--store", store.path]) == 0
     assert values(store.read(vessel_table.VESSEL_TABLE), "vessel_name", "imo", "pings") == [("B", None, 10)]
 
 
 def test_a_late_ping_removes_and_restores_a_pair_of_the_next_day(spark, store, monkeypatch):
-    def load(load_id: str, rows: list[dict]) -> list:
-        pair_table.update_pair_summary(messages(spark, rows), store, load_id)
+    def load(rows: list[dict]) -> list:
+        pair_table.update_pair_summary(messages(spark, rows), store)
         return values(store.read(pair_table.SUMMARY_TABLE), "mmsi_a", "close_minutes")
 
     def files_of_other_days() -> set[str]:
@@ -61,14 +66,14 @@ def test_a_late_ping_removes_and_restores_a_pair_of_the_next_day(spark, store, m
 
     midnight = 22 * 3600
     rows = meeting(ALFA, BRAVO, 10, minutes=1, start=midnight) + meeting(CHARLIE, DELTA, 10, start=-5 * DAY)
-    assert load("first", rows) == [(ALFA, 1), (CHARLIE, 3)]
+    assert load(rows) == [(ALFA, 1), (CHARLIE, 3)]
     untouched = files_of_other_days()
 
-    spike = [message(ALFA, midnight - 20, east=9000)]
+    spike = [message(ALFA, midnight - 20, east=9000, file_day=DEC_15)]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(pair_table, "_update_summary", stop)
-        load("spike", spike)
-    assert load("first", rows) == [(ALFA, 1), (CHARLIE, 3)]
-    assert load("spike", spike) == [(CHARLIE, 3)]
-    assert load("return", [message(ALFA, midnight - 10)]) == [(ALFA, 1), (CHARLIE, 3)]
+        load(spike)
+    assert load(rows) == [(ALFA, 1), (CHARLIE, 3)]
+    assert load(spike) == [(CHARLIE, 3)]
+    assert load([message(ALFA, midnight - 10, file_day=DEC_16)]) == [(ALFA, 1), (CHARLIE, 3)]
     assert untouched and files_of_other_days() == untouched

@@ -4,8 +4,6 @@ import json
 from datetime import date
 from pathlib import Path
 
-import pytest
-
 from searoom.catalog import all_queries
 from searoom.cli import main
 from searoom.exports import maps, reports
@@ -21,6 +19,7 @@ from tests.fleet import (
     DELTA,
     csv_text,
     meeting,
+    message,
     messages,
     records,
     write_data_set,
@@ -59,7 +58,8 @@ def test_detection_publishes_report_tracks_and_map_and_a_rerun_replaces_them(spa
         "Close-approach duration: 2 minutes\n"
     )
     assert files["summary.txt"].startswith("Missing days: 2021-12-01, ")
-    assert files["summary.txt"].endswith("Screened pings: 10\nClose frames: 5\nQualifying pairs: 2\n" + report)
+    counts = "Screened pings: 10\nClose frames: 5\nQualifying pairs: 2\n"
+    assert files["summary.txt"].endswith(counts + report)
     assert [text for name, text in files.items() if name.startswith("report/")] == [report + "\n"]
     track = files[f"tracks/track_{CHARLIE}_{DELTA}_{DELTA}.csv"]
     assert track.startswith("ts,lat,lon,sog\n2021-12-13 04:00:01,55.2001,14.2,10.0\n")
@@ -115,7 +115,8 @@ def test_map_features_follow_the_tracks(spark, small_data, tmp_path):
         expected = {"incident": ("black", title, 1, [encounter["mid_lon"], encounter["mid_lat"]])}
         for side, mmsi, colour in zip("ab", pair, ("blue", "red")):
             label = f"{names[mmsi] or mmsi} (MMSI {mmsi})"
-            line = [[p["lon"], p["lat"]] for p in pings if (p["mmsi_a"], p["mmsi_b"], p["side"]) == (*pair, side)]
+            track = (p for p in pings if (p["mmsi_a"], p["mmsi_b"], p["side"]) == (*pair, side))
+            line = [[ping["lon"], ping["lat"]] for ping in track]
             expected[f"track_{side}"] = (colour, label, len(line), line * 2 if len(line) == 1 else line)
             expected[f"start_{side}"] = (colour, f"{label} — start", 1, line[0])
             expected[f"end_{side}"] = (colour, f"{label} — end", 1, line[-1])
@@ -156,3 +157,15 @@ def test_the_command_line_unpacks_one_day(spark, tmp_path, capsys):
     assert main(["unpack", str(tmp_path), "2021-12-13"]) == 0
     printed = capsys.readouterr().out
     assert "2021-12-13|extracted" in printed and "ais-2021-12-13-b.zip" in printed
+
+
+def test_dossiers_put_a_real_collision_ahead_of_closer_routine_work(spark, tmp_path):
+    hull = {"heading": 0, "size_a": 60.0, "size_b": 20.0, "size_c": 6.0, "size_d": 6.0}
+    impact = meeting(ALFA, BRAVO, 300, minutes=3, start=-180, **hull)
+    impact += meeting(ALFA, BRAVO, 50, minutes=1, **hull)
+    drifting = [message(BRAVO, 60 * minute, north=60, sog=1.0) for minute in range(1, 9)]
+    rescue = message(DELTA + 1, 3000, ship_type="Search and Rescue vessel")
+    alongside = meeting(CHARLIE, DELTA, 1, minutes=9, start=86400)
+    data_dir = write_data_set(tmp_path, [*impact, *drifting, rescue, *alongside])
+    dossiers = queries.incident_dossiers(spark, data_dir)
+    assert values(dossiers, "pair_rank", "mmsi_a", "signs") == [(1, ALFA, 4), (2, CHARLIE, 0)]

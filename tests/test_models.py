@@ -112,12 +112,12 @@ def test_a_forecast_uses_nothing_later(spark, rough_data):
     assert in_hindsight == values(model.predict(positions.where(is_past)), *columns)
 
 
-def passage(mmsi: int, start: int, course: float, aside_m: float, sog: float = 12.0, minutes: int = 60) -> list:
-    """A straight run whose middle lies `aside_m` to the right of the tests' origin."""
+def passage(mmsi: int, start: int, course: float, aside_m: float, sog: float = 12.0) -> list:
+    """An hour's straight run whose middle lies `aside_m` to the right of the tests' origin."""
     along, across = math.cos(math.radians(course)), math.sin(math.radians(course))
     rows = []
-    for second in range(0, 60 * minutes, 30):
-        sailed = (second - 30 * minutes) * sog * 1852 / 3600
+    for second in range(0, 3600, 30):
+        sailed = (second - 1800) * sog * 1852 / 3600
         north, east = sailed * along - aside_m * across, sailed * across + aside_m * along
         rows.append(message(mmsi, start + second, north, east, sog=sog))
     return rows

@@ -6,7 +6,7 @@ import pytest
 
 from searoom.config import DEFAULT_STUDY, Area
 from searoom.feed.pings import to_pings
-from searoom.feed.screening import judge, screen
+from searoom.feed.screening import screen, verdicts
 from searoom.plans.detection import Detection
 from tests.fleet import ALFA, BRAVO, meeting, message, messages, records, values
 
@@ -52,9 +52,9 @@ def cases(spark):
 
 
 def test_each_rule_fails_exactly_its_cases(cases):
-    verdicts = {rule.__name__: met for rule, met in judge().items()}
-    judged = records(to_pings(cases).withColumns(verdicts), "heading")
-    failures = [" ".join(name for name in verdicts if not row[name]) for row in judged]
+    rules = {rule.__name__: met for rule, met in verdicts().items()}
+    judged = records(to_pings(cases).withColumns(rules), "heading")
+    failures = [" ".join(name for name in rules if not row[name]) for row in judged]
     assert failures == [failed for _, failed in CASES]
 
 

@@ -92,7 +92,8 @@ def test_a_scratch_scope_removes_its_own_tables_only(spark):
     assert outside.count() == 3
 
 
-def test_lines_keep_their_order_and_numbers_across_blocks(spark, tmp_path):
+@pytest.mark.parametrize("small_file_bytes", [100, 100_000])
+def test_lines_keep_their_order_and_numbers(spark, tmp_path, small_file_bytes):
     lines = spark.range(3000).select(
         F.when(F.col("id") % 3 == 0, "a b+%20.txt").otherwise("ø.txt").alias("file_name"),
         (-F.col("id")).alias("place"),
@@ -100,7 +101,8 @@ def test_lines_keep_their_order_and_numbers_across_blocks(spark, tmp_path):
     )
     write_lines(lines, ["place"], Folder(spark, tmp_path), header="top")
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        found = values(read_lines(spark, str(tmp_path)), "file_name", "line_no", "line_text")
+        numbered = read_lines(spark, str(tmp_path), small_file_bytes)
+        found = values(numbered, "file_name", "line_no", "line_text")
     assert (tmp_path / "a b+%20.txt").read_text().startswith("top\n2997\n2994\n")
     assert found == [
         (file.name, *line)

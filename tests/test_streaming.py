@@ -95,7 +95,9 @@ def test_latest_position_ignores_older_pings_and_counts_a_replay_once(spark, del
 def test_each_csv_file_is_ingested_once(spark, tmp_path):
     watched, output = tmp_path / "watched", str(tmp_path / "table")
     watched.mkdir()
-    for name, rows in (("b.csv", [message(ALFA)] * 2), ("notes.txt", [message(DELTA)]), ("a.csv", [message(BRAVO)])):
+    arrivals = {"b.csv": [message(ALFA)] * 2, "notes.txt": [message(DELTA)], "a.csv": [message(BRAVO)]}
+    for name, rows in arrivals.items():
         (watched / name).write_text(csv_text(rows))
         start_csv_ingest(spark, str(watched), output, availableNow=True).awaitTermination()
-    assert values(read_ingested(spark, output), "file_name", "mmsi") == [("a.csv", BRAVO), *[("b.csv", ALFA)] * 2]
+    ingested = values(read_ingested(spark, output), "file_name", "mmsi")
+    assert ingested == [("a.csv", BRAVO), ("b.csv", ALFA), ("b.csv", ALFA)]

@@ -6,10 +6,13 @@ from operator import itemgetter
 
 import pytest
 
+from searoom.feed.pings import to_pings
 from searoom.session import overridden
 from searoom.tracks import queries
+from searoom.tracks.resampling import resample
+from searoom.tracks.steps import to_tracks
 from tests.comparing import plain_result
-from tests.fleet import ALFA, BRAVO, at, great_circle_m, message, records, values, write_data_set
+from tests.fleet import ALFA, BRAVO, at, great_circle_m, message, messages, records, values, write_data_set
 
 TRACK = ("mmsi", "ts", "lat", "lon", "sog")
 
@@ -88,7 +91,8 @@ def test_simplified_tracks_are_within_tolerance_and_short(spark, request, tiny_b
     rows = records(queries.track_simplification(spark, data_dir))
     kept = {(row["mmsi"], row["ts"].replace(tzinfo=None)): row for row in rows}
     unchanged = itemgetter("voyage_no", "lat", "lon")
-    assert len(kept) == len(rows) and all(unchanged(row) == unchanged(fixes[key]) for key, row in kept.items())
+    assert len(kept) == len(rows)
+    assert all(unchanged(row) == unchanged(fixes[key]) for key, row in kept.items())
 
     yardstick = 0
     for _, voyage in groupby(fixes.values(), key=itemgetter("mmsi", "voyage_no")):
@@ -129,3 +133,9 @@ def test_untangled_tracks_are_possible_and_lose_nothing(spark, large_data):
     assert {row["mmsi"] for row in placed if row["track_no"] == 2} == shared
     for _, track in groupby(placed, key=itemgetter("track_no", "mmsi")):
         assert all(knots(*step) <= 60 for step in pairwise(track))
+
+
+def test_resampling_crosses_the_date_line_the_short_way(spark):
+    rows = [message(ALFA, 30, lon=179.999), message(ALFA, 150, lon=-179.997)]
+    positions = values(resample(to_tracks(to_pings(messages(spark, rows)))), "ts", "lon")
+    assert [abs(lon) for _, lon in positions] == pytest.approx([180, 179.998])
