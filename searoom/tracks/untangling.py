@@ -1,12 +1,15 @@
 """Separate tracks for the ships that transmit under one id.
 
 Within each hour, a ping continues the nearest of the *strands* so far that can reach it, or starts a
-new one. The strands of an id, a handful per hour, are then joined into tracks in the same way, where
-a name helps to recognise a ship after a silence. Every step of a track is physically possible.
+new one. The strands of an id, a handful per hour, are then joined into tracks. After a silence, position
+says little, so a ship is recognised by its name. Every step of a track is physically possible.
 """
 
-from dataclasses import dataclass
+import math
+from collections import defaultdict
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +25,11 @@ from searoom.tracks.arrays import POINT_COLUMNS, can_sail, metres_between, to_po
 from searoom.tracks.reliability import shared_id_hours
 from searoom.tracks.steps import TRACK_ORDER, to_tracks
 
-# A strand of fewer positions is taken for GPS noise, unless it goes on from a track within this time
-# and distance.
+# A strand directly continues a track if it starts within this time and distance of its end.
+CONTINUATION_S = 600
+CONTINUATION_M = 4000
+# A strand of fewer positions that continues no track is taken for GPS noise.
 MIN_STRAND_POSITIONS = 3
-SHORT_STRAND_GAP_S = 300
-SHORT_STRAND_GAP_M = 2000
 
 _STRAND = ["mmsi", "hour", "strand"]
 
@@ -55,7 +58,7 @@ def untangle(pings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
         F.min(point).alias("start"),
         F.max(point).alias("end"),
         F.count_distinct("second").alias("positions"),
-        F.mode("vessel_name", deterministic=True).alias("name"),
+        F.mode(F.upper(F.trim("vessel_name")), deterministic=True).alias("name"),
     )
     numbers = map_ordered_groups(
         strands,
@@ -84,33 +87,55 @@ def _spin_strands(key: tuple, batches: Batches, max_knots: float) -> Batches:
 
 
 @dataclass
-class _Ships:
-    """The last point and the name of each track of one id."""
-
-    max_knots: float
-    ends: np.ndarray
-    names: list[str | None]
-
-    def take(self, strand: dict) -> int | None:
-        """Add the strand to the track it fits best or to a new one, and give that track's number."""
-        start, name = np.array(strand["start"]), strand["name"]
-        gap_s, gap_m = start[0] - self.ends[:, 0], metres_between(self.ends, start)
-        fits = (gap_s > 0) & can_sail(self.ends, start, self.max_knots)
-        if strand["positions"] < MIN_STRAND_POSITIONS:
-            fits &= (gap_s <= SHORT_STRAND_GAP_S) & (gap_m <= SHORT_STRAND_GAP_M)
-            if not fits.any():
-                return None
-        if fits.any():
-            track = min(np.flatnonzero(fits), key=lambda t: (not name or self.names[t] != name, gap_m[t]))
-            self.ends[track], self.names[track] = strand["end"], name or self.names[track]
-            return int(track) + 1
-        self.ends = np.vstack([self.ends, strand["end"]])
-        self.names.append(name)
-        return len(self.names)
+class _Track:
+    """One ship as known so far: its last point, the names it has used and how often it was heard."""
+
+    number: int
+    end: list[float]
+    names: set[str] = field(default_factory=set)
+    positions: int = 0
 
 
 def _join_strands(key: tuple, batches: Batches, max_knots: float) -> Batches:
-    ships = _Ships(max_knots, np.empty((0, len(POINT_COLUMNS))), [])
-    for batch in batches:
-        numbers = pa.array([ships.take(strand) for strand in batch.to_pylist()], pa.int64())
-        yield batch.select(_STRAND).append_column("track_no", numbers)
+    table = pa.Table.from_batches(batches)
+    strands = table.to_pylist()
+    rivals, tracks, numbers = _rival_names(strands), [], []
+    for strand in strands:
+        eligible = [track for track in tracks if track.names.isdisjoint(rivals[strand["name"]])]
+        track = _best_track(strand, eligible, max_knots)
+        if track is None and strand["positions"] >= MIN_STRAND_POSITIONS:
+            tracks.append(track := _Track(len(tracks) + 1, strand["end"]))
+        if track is not None:
+            track.end = strand["end"]
+            track.names |= {strand["name"]} - {None}
+            track.positions += strand["positions"]
+        numbers.append(track and track.number)
+    yield from table.select(_STRAND).append_column("track_no", pa.array(numbers, pa.int64())).to_batches()
+
+
+def _rival_names(strands: list[dict]) -> dict[str | None, set[str]]:
+    """For each name, the others that were in use at the same time and so belong to other ships."""
+    rivals, running = defaultdict(set), {}
+    for strand in strands:
+        if (name := strand["name"]) and strand["positions"] >= MIN_STRAND_POSITIONS:
+            running = {other: end for other, end in running.items() if end > strand["start"][0]}
+            for other in running.keys() - {name}:
+                rivals[name].add(other)
+                rivals[other].add(name)
+            running[name] = max(strand["end"][0], running.get(name, -math.inf))
+    return rivals
+
+
+def _best_track(strand: dict, tracks: list[_Track], max_knots: float) -> _Track | None:
+    """The nearest track that the strand directly continues; after a silence, the likeliest to return."""
+    ends = np.array([track.end for track in tracks]).reshape(-1, len(POINT_COLUMNS))
+    start = np.array(strand["start"])
+    gap_s, gap_m = start[0] - ends[:, 0], metres_between(ends, start)
+    is_possible = (gap_s > 0) & can_sail(ends, start, max_knots)
+    continued = np.flatnonzero(is_possible & (gap_s <= CONTINUATION_S) & (gap_m <= CONTINUATION_M))
+    if len(continued):
+        return tracks[continued[gap_m[continued].argmin()]]
+    if strand["positions"] < MIN_STRAND_POSITIONS:
+        return None
+    returning = compress(tracks, is_possible)
+    return max(returning, key=lambda track: (strand["name"] in track.names, track.positions), default=None)

@@ -114,11 +114,13 @@ def test_two_ships_under_one_id_get_a_track_each(spark, tmp_path, tiny_batches):
         for ship in (0, 1)
     ]
     spike = message(ALFA, 1000, north=-50_000, vessel_name="TWIN 0")
-    data_dir = write_data_set(tmp_path, [*rows, rows[5], spike, message(BRAVO)])
+    alone = [message(ALFA, second - 86400, vessel_name="Twin 1 ") for second in (0, 60, 120)]
+    data_dir = write_data_set(tmp_path, [*alone, *rows, rows[5], spike, message(BRAVO)])
     found = queries.split_shared_mmsi_tracks(spark, data_dir)
     assert values(found.groupBy("track_no", "vessel_name").count(), "track_no", "vessel_name", "count") == [
-        (1, "TWIN 0", len(rows) // 2),
-        (2, "TWIN 1", len(rows) // 2 + 1),
+        (1, "TWIN 1", len(rows) // 2 + 1),
+        (1, "Twin 1 ", 3),
+        (2, "TWIN 0", len(rows) // 2),
         (None, "TWIN 0", 1),
     ]
 
