@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 # Settings that must be known before Spark starts.
 _AT_STARTUP = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and micro-batches repeat the same plans, which can then share their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",

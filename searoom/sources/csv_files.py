@@ -1,7 +1,8 @@
 """Raw AIS CSV: 26 fields that bind by position, whatever the header calls them.
 
 Fields are read as text and typed afterwards. Spark's own way of dropping malformed lines looks only
-at the columns that a query uses, so different queries would see different lines.
+at the columns that a query uses, so different queries would see different lines. In a file, the
+header is the first line that is not blank.
 """
 
 from collections.abc import Sequence

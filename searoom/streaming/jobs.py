@@ -1,5 +1,6 @@
 """The two shapes of a live job: one that takes rows as they come, and one that waits for stragglers."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from searoom.storage.scratch import materialize, scratch_scope
 from searoom.storage.store import Load, Store
 from searoom.streaming.feed import MAX_DELAY_DAYS, is_timely
 
+logger = logging.getLogger(__name__)
+
 BATCH_LOAD = "micro-batch"
 _FINAL_LOAD = "end of feed"
 
@@ -53,6 +56,7 @@ class LiveJob(ABC):
         try:
             for query in queries:
                 query.awaitTermination()
+                _warn_of_dropped_rows(query)
         finally:
             for query in queries:
                 query.stop()
@@ -126,3 +130,9 @@ def fold_in_windows(pings: DataFrame, seconds: int, columns: list[str]) -> DataF
 def with_ts_restored(folded: DataFrame) -> DataFrame:
     """A batch of `fold_in_windows` with ts in place of window and second."""
     return folded.withColumn("ts", F.timestamp_seconds("second")).drop("window", "second")
+
+
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        logger.warning("A delivery came out of order, and %d of its rows were too old to count", dropped)

@@ -43,6 +43,7 @@ class SilenceAlerts(OrderedJob):
     def absorb(self, rows: DataFrame, load: Load) -> None:
         new = rows.drop("window")
         windows = load.read(self.last_heard_table, like=new).unionByName(new)
+        # A vessel has one row per ten minutes here, however often it reports.
         next_heard = F.lead("first_ts").over(Window.partitionBy("mmsi").orderBy("first_ts"))
         chained = windows.withColumn("resumed_ts", next_heard)
         load.append(self.result_table, self._silent_until(chained, F.col("resumed_ts")))

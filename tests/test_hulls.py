@@ -3,10 +3,12 @@
 import cmath
 import math
 import random
+from operator import itemgetter
 
 import pytest
 
 from searoom.encounters.queries import hull_clearance
+from tests.comparing import plain_result
 from tests.fleet import ALFA, message, records, write_data_set
 
 
@@ -75,3 +77,23 @@ def test_random_layouts(spark, tmp_path):
     expected = [gap_between(outline(one, 0), outline(other, at)) for (one,), other, at in layouts]
     assert 10 < expected.count(0) < 50
     assert clearances(spark, tmp_path, layouts) == pytest.approx(expected, abs=0.01)
+
+
+def test_the_encounters_of_a_data_set(spark, small_data):
+    declarations = {}
+    for ping in plain_result("screened_pings", small_data).to_pylist():
+        heading, *sizes = itemgetter("heading", "size_a", "size_b", "size_c", "size_d")(ping)
+        if heading in range(360) and all(size and size > 0 for size in sizes):
+            key = itemgetter("mmsi", "ts", "lat", "lon")(ping)
+            declarations.setdefault(key, []).append((heading, *sizes))
+
+    expected = {}
+    for row in plain_result("closest_moment", small_data).to_pylist():
+        pings = (tuple(row[f"{name}_{side}"] for name in ("mmsi", "ts", "lat", "lon")) for side in "ab")
+        one, other = map(declarations.get, pings)
+        east = (row["lon_b"] - row["lon_a"]) * math.cos(math.radians(row["mid_lat"]))
+        antenna = complex(east, row["lat_b"] - row["lat_a"]) * 111_195.08
+        gap = one and other and gap_between(outline(hull(*min(one)), 0), outline(hull(*min(other)), antenna))
+        expected[row["mmsi_a"], row["mmsi_b"]] = gap
+    found = {(r["mmsi_a"], r["mmsi_b"]): r["clearance_m"] for r in records(hull_clearance(spark, small_data))}
+    assert found == pytest.approx(expected, abs=1e-6)

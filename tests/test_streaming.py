@@ -7,7 +7,7 @@ import pytest
 from searoom.cli import main
 from searoom.storage.store import Store
 from searoom.streaming.csv_ingest import read_ingested, start_csv_ingest
-from searoom.streaming.detection import EncounterAlerts, JumpFilter
+from searoom.streaming.detection import EncounterAlerts, JumpFilter, PairMinutes
 from searoom.streaming.feed import watch_feed
 from searoom.streaming.jobs import BATCH_LOAD
 from searoom.streaming.monitors import LatestPositions, SilenceAlerts
@@ -64,6 +64,16 @@ def test_jump_filter_waits_for_predecessors_and_survives_a_replay(spark, deliver
         job.catch_up()
 
 
+def test_a_delivery_may_be_cut_anywhere_but_must_not_come_out_of_order(deliver, caplog):
+    midnight, next_day = -2 * 3600, date(2021, 12, 14)
+    deliver(PairMinutes, [message(ALFA, midnight), tick(midnight + 2 * DAY - 1)])
+    job = deliver(PairMinutes, [message(BRAVO, midnight, file_day=next_day), tick(9 * DAY)])
+    assert values(job.result(), "mmsi_a", "mmsi_b", "frames") == [(ALFA, BRAVO, 1)]
+    assert "out of order" not in caplog.text
+    deliver(PairMinutes, [message(CHARLIE, midnight)])
+    assert "out of order" in caplog.text
+
+
 def test_episodes_are_judged_whole_across_batches(deliver):
     brief = meeting(ALFA, BRAVO, 10, minutes=5, start=38 * 60, east=9000)
     too_long = meeting(CHARLIE, DELTA, 10, minutes=45)
