@@ -30,9 +30,12 @@ def delivery_days(messages: DataFrame) -> list[date]:
 
 
 def pending_deliveries(messages: DataFrame, store: Store) -> Pending | None:
-    """Those of some whole deliveries that the store has not taken in yet, if there are any."""
+    """Those of some whole deliveries that the store has not taken in yet; None if no load is due.
+
+    A new store is always due a load, even an empty one, which creates its tables.
+    """
     loaded = store.snapshot()
     days = [day for day in delivery_days(messages) if loaded.last_serial(f"delivery {day}") is None]
-    if not days:
+    if not days and loaded.version > 0:
         return None
     return Pending(messages.where(F.col("file_day").isin(days)), [f"delivery {day}" for day in days])

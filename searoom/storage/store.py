@@ -37,6 +37,11 @@ class Snapshot:
         self._root = root
         self._state = state
 
+    @property
+    def version(self) -> int:
+        """The number of complete loads so far."""
+        return self._state["version"]
+
     def last_serial(self, load_id: str) -> int | None:
         """The serial of the latest complete load under an id; None if there was none."""
         return self._state["loads"].get(load_id)

@@ -21,6 +21,8 @@ from searoom.streaming.jobs import LiveJob
 from searoom.streaming.monitors import AreaTraffic, LatestPositions, SilenceAlerts
 
 INSTALMENTS = 3
+# A larger data set is replayed in more instalments, down to single deliveries, which bounds the state.
+MESSAGES_PER_CORE = 1_000_000
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,19 +67,17 @@ def stream_area_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(partial(AreaTraffic, areas=areas), read_messages(spark, data_dir))
 
 
-def backtest(
-    make_job: Callable[[DataFrame, Store], LiveJob],
-    messages: DataFrame,
-    instalments: int = INSTALMENTS,
-) -> DataFrame:
+def backtest(make_job: Callable[[DataFrame, Store], LiveJob], messages: DataFrame) -> DataFrame:
     """What a live job would have published by the end, had it been running on these messages."""
     spark = messages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    instalments = max(INSTALMENTS, messages.count() // (cores * MESSAGES_PER_CORE))
     feed = scratch_folder(spark, "feed")
     job = make_job(watch_feed(spark, feed), Store(spark, scratch_folder(spark, "live")))
     # Streaming state is not coalesced, so it gets one partition per core. Nobody is waiting for the
     # results, so finished windows can leave with the next instalment and need no batch of their own.
     job.stream_settings = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
     for _ in replay(messages, feed, instalments):

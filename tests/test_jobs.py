@@ -22,6 +22,7 @@ from tests.fleet import (
     message,
     messages,
     records,
+    values,
     write_data_set,
     zip_bytes,
 )
