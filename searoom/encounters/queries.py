@@ -8,7 +8,6 @@ from searoom.encounters import bystanders, evidence, hulls, pairs, proximity, st
 from searoom.encounters.pairs import FRAME_COLUMNS, MINUTE_COLUMNS, PAIR, SUMMARY_COLUMNS
 from searoom.feed.identity import usual_value
 from searoom.feed.pings import to_pings
-from searoom.operators.copies import unfold_copies
 from searoom.operators.ranking import top_ranked
 from searoom.plans.detection import Detection
 from searoom.sources.tables import read_messages
@@ -18,8 +17,8 @@ SHORTLIST_LENGTH = 100
 
 def close_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frame: two clean pings of different vessels, under 500 m apart in one clock minute."""
-    frames = Detection.of_data_set(spark, data_dir).frames
-    return unfold_copies(frames.select(*FRAME_COLUMNS, "copies"))
+    detection = Detection.of_data_set(spark, data_dir)
+    return detection.unfold_frames(detection.frames.select(*FRAME_COLUMNS, "copies"))
 
 
 def pair_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def closest_moment(spark: SparkSession, data_dir: str) -> DataFrame:
 def encounter_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full evidence for each qualifying pair: all its frames, timed from its closest moment."""
     detection = Detection.of_data_set(spark, data_dir)
-    return unfold_copies(evidence.timed_frames(detection.encounters, detection.frames))
+    return detection.unfold_frames(evidence.timed_frames(detection.encounters, detection.frames))
 
 
 def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

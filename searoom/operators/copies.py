@@ -5,6 +5,7 @@ fold repeats into a `copies` column before their first shuffle, weigh by it, and
 for output.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,18 +20,19 @@ def fold_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
-def unfold_copies(rows: DataFrame, block: int = BLOCK_COPIES) -> DataFrame:
-    """Repeat each row `copies` times. Only rows with very many copies are shuffled, in blocks."""
+def unfold_copies(rows: DataFrame, known_bound: float = math.inf, block: int = BLOCK_COPIES) -> DataFrame:
+    """Repeat each row `copies` times.
+
+    Rows with very many copies are first dealt out to all tasks in blocks, which takes a second pass
+    over the input. A caller that knows a low bound on the copies can spare that pass.
+    """
     copies = F.col("copies")
-    floods = (
-        rows.where(copies > block)
-        .withColumn("copies", F.explode(F.sequence(copies, F.lit(1), F.lit(-block))))
-        .withColumn("copies", F.least(copies, F.lit(block)))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    )
-    return (
-        rows.where(copies <= block)
-        .unionByName(floods)
-        .withColumn("copies", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
-        .drop("copies")
-    )
+    if known_bound > block:
+        floods = (
+            rows.where(copies > block)
+            .withColumn("copies", F.explode(F.sequence(copies, F.lit(1), F.lit(-block))))
+            .withColumn("copies", F.least(copies, F.lit(block)))
+            .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        )
+        rows = rows.where(copies <= block).unionByName(floods)
+    return rows.withColumn("copies", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop("copies")

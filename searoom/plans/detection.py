@@ -11,6 +11,7 @@ from searoom.encounters import pairs
 from searoom.encounters.evidence import around_moments
 from searoom.feed.identity import usual_value
 from searoom.feed.screening import screen
+from searoom.operators.copies import unfold_copies
 from searoom.operators.pair_join import as_side
 from searoom.sources.tables import read_messages
 from searoom.storage.scratch import materialize
@@ -86,6 +87,11 @@ class Detection:
         """The encounters that were close enough to have been collisions."""
         return self.encounters.where(F.col("dist_m") < self.study.collision_m)
 
+    def unfold_frames(self, frames: DataFrame) -> DataFrame:
+        """Some of the frames with a row for each copy."""
+        most_per_ping = self.tracks.agg(F.max("copies")).first()[0] or 0
+        return unfold_copies(frames, known_bound=most_per_ping**2)
+
     def with_names(self, chosen: DataFrame) -> DataFrame:
         """Add name_a and name_b to a stored table of pairs; null for a vessel without a name."""
         involved = self.pings.join(pairs.by_vessel(chosen).select("mmsi"), "mmsi", "left_semi")

@@ -16,8 +16,7 @@ from searoom.tracks.untangling import untangle_shared_ids
 
 def implied_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each screened ping with its predecessor, and the time, distance and speed between the two."""
-    tracks = steps.to_tracks(_screened(spark, data_dir))
-    return unfold_copies(steps.split_repeats(steps.with_steps(tracks)))
+    return unfold_copies(steps.every_step(steps.to_tracks(_screened(spark, data_dir))))
 
 
 def drop_gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from searoom.operators.copies import fold_copies
 from searoom.operators.once import compute_once
 from searoom.operators.range_join import broadcast_if_small
 from searoom.operators.sequences import with_previous
+from searoom.storage.scratch import materialize
 
 # Track order. Ordering by all four makes results independent of the order of arrival.
 TRACK_ORDER = ("ts", "lat", "lon", "sog")
@@ -46,16 +47,14 @@ def with_steps(
     return _measure(with_previous(tracks, [*scope, "mmsi"], order, [*_POSITION, *look_back]))
 
 
-def split_repeats(steps: DataFrame) -> DataFrame:
-    """Give the later copies of each ping a row of their own, whose step starts at the ping itself."""
-    copies, is_repeat = F.col("copies"), F.col("_repeat") == 1
-    parts = steps.withColumn("_repeat", F.explode(F.sequence(F.lit(0), (copies > 1).cast("int"))))
-    origins = {
-        f"prev_{name}": F.when(is_repeat, F.col(name)).otherwise(F.col(f"prev_{name}"))
-        for name in _POSITION
-    }
-    parts = parts.withColumns({**origins, "copies": F.when(is_repeat, copies - 1).otherwise(1)})
-    return _measure(parts.drop("_repeat"))
+def every_step(tracks: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
+    """Like `with_steps`, but a ping's later copies get a row of their own, with a step from itself."""
+    tracks = materialize(tracks, "tracks")
+    first_copies = with_steps(tracks, tie_break=tie_break).withColumn("copies", F.lit(1).cast("long"))
+    repeats = tracks.where(F.col("copies") > 1).withColumns(
+        {"copies": F.col("copies") - 1, **{f"prev_{name}": F.col(name) for name in _POSITION}}
+    )
+    return first_copies.unionByName(_measure(repeats))
 
 
 def is_jump(study: Study = DEFAULT_STUDY) -> Column:
@@ -88,7 +87,7 @@ def clean_tracks(
 
 def steps_by_type(pings: DataFrame) -> DataFrame:
     """The step of every ping together with its declared ship_type, repeats in rows of their own."""
-    return split_repeats(with_steps(to_tracks(pings, ["ship_type"]), tie_break=["ship_type"]))
+    return every_step(to_tracks(pings, ["ship_type"]), tie_break=["ship_type"])
 
 
 def within_type_ceilings(

@@ -3,10 +3,12 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from searoom.config import DEFAULT_STUDY, Area
 from searoom.feed.pings import to_pings
 from searoom.feed.screening import screen, verdicts
+from searoom.operators.copies import BLOCK_COPIES
 from searoom.plans.detection import Detection
 from tests.fleet import ALFA, BRAVO, meeting, message, messages, records, values
 
@@ -87,3 +89,11 @@ def test_mean_speed_weighs_minutes_equally(spark):
     rows = [*[message(ALFA, sog=1.0)] * 3, message(BRAVO), message(ALFA, 60, sog=3.0), message(BRAVO, 60)]
     pairs = Detection.of_messages(messages(spark, rows)).pairs
     assert values(pairs, "frames", "mean_sog_a", "qualifies") == [(4, 2.0, True)]
+
+
+def test_a_flood_of_one_message_is_kept_whole(spark):
+    flood = spark.range(BLOCK_COPIES * 2 + 1).select(*(F.lit(v).alias(n) for n, v in message(ALFA).items()))
+    rows = messages(spark, [message(BRAVO)] * 2).unionByName(flood, allowMissingColumns=True)
+    detection = Detection.of_messages(rows)
+    assert detection.frames.count() == 1
+    assert detection.unfold_frames(detection.frames).count() == 2 * flood.count()
