@@ -4,12 +4,13 @@ An archive counts only if all its members unpack completely with correct checksu
 twice: once to verify it and once for its content. Neither pass holds a member in memory.
 """
 
+import io
 import lzma
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import IO
-from zipfile import BadZipFile, ZipFile
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -115,12 +116,7 @@ def _inspect(source: TaskFolder, name: str) -> list[dict]:
     """A row per CSV member, or one with the reason. Errors of the storage itself fail the task."""
     with source.open(name) as file:
         try:
-            with ZipFile(file) as archive:
-                members = archive.infolist()
-                if any(not 0 <= member.header_offset < file.size() for member in members):
-                    raise BadZipFile("A member starts outside the file")
-                if damaged := archive.testzip():
-                    raise BadZipFile(f"Bad header or checksum in {damaged}")
+            members = _verified_members(file)
         except (*_DAMAGE, OSError) as error:
             if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
                 raise
@@ -135,3 +131,16 @@ def _inspect(source: TaskFolder, name: str) -> list[dict]:
         for number, member in enumerate(members)
         if member.filename.endswith(".csv")
     ]
+
+
+def _verified_members(file: pa.NativeFile) -> list[ZipInfo]:
+    """Read every member to its end, where the zip reader compares its checksum."""
+    # In a tiny archive the zip reader seeks to before the start, which Arrow's files do not allow.
+    with ZipFile(io.BytesIO(file.read()) if file.size() < BLOCK_BYTES else file) as archive:
+        for member in archive.infolist():
+            if not 0 <= member.header_offset < file.size():
+                raise BadZipFile(f"{member.filename!r} starts outside the file")
+            with archive.open(member) as content:
+                while content.read(BLOCK_BYTES):
+                    pass
+        return archive.infolist()

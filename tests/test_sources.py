@@ -14,7 +14,7 @@ from searoom.storage.named_files import read_lines
 from searoom.storage.store import Store
 from tests.comparing import assert_same_rows, plain_result
 from tests.fleet import ALFA, BRAVO, HEADER, csv_line, csv_text, message, records, values, zip_bytes
-from tests.unpacking import archive_members, as_csv_data_set
+from tests.unpacking import archive_members, as_csv_data_set, unzip
 
 DAYS = DayRange(date(2021, 12, 1), date(2021, 12, 4))
 ONE_PING = csv_text([message(ALFA)])
@@ -80,10 +80,21 @@ def test_broken_archives_give_a_reason_and_no_rows(spark, tmp_path):
     assert list(reasons) == list(broken) and all(reasons.values())
 
 
+def test_any_damage_is_judged_as_unpacking_in_memory_would(spark, tmp_path):
+    sound = zip_bytes({"a.csv": ONE_PING, "readme.txt": "notes"})
+    variants = [zip_bytes({}), *(sound[:length] for length in range(0, len(sound), 9))]
+    variants += [sound[:at] + bytes([byte ^ 0xFF]) + sound[at + 1 :] for at, byte in enumerate(sound)]
+    for number, content in enumerate(variants):
+        (tmp_path / f"{number:04d}.zip").write_bytes(content)
+    broken = [(f"{number:04d}.zip",) for number, content in enumerate(variants) if unzip(content) is None]
+    assert 0 < len(broken) < len(variants)
+    assert values(archives.inspect_archives(Folder(spark, tmp_path)).unreadable, "archive_name") == broken
+
+
 def test_a_large_member_is_cut_between_lines(spark, tmp_path):
     rows = [message(ALFA, second, destination="Ø" * 500) for second in range(9000)]
     assert len(csv_text(rows).encode()) > 2 * archives.BLOCK_BYTES
-    (tmp_path / "large.zip").write_bytes(zip_bytes({"large.csv": csv_text(rows)}))
+    (tmp_path / "large.zip").write_bytes(zip_bytes({"large.csv": csv_text(rows)}, zipfile.ZIP_STORED))
     found = archives.read_members(archives.inspect_archives(Folder(spark, tmp_path)), large_member_bytes=1)
     assert values(found, "ts_text", "destination") == [(row["ts_text"], "Ø" * 500) for row in rows]
 

@@ -11,15 +11,20 @@ import pyarrow.parquet as pq
 from tests.fleet import write_data_set
 
 
+def unzip(content: bytes) -> dict[str, str] | None:
+    """The text of each member, or None if anything is wrong with the archive."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        return {name: archive.read(name).decode() for name in archive.namelist()}
+    except (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError):
+        return None
+
+
 def archive_members(data_dir: str) -> list[tuple[str, str, str]]:
     """The archive name, member name and text of each CSV member of a readable archive."""
     members = []
     for row in pq.read_table(f"{data_dir}/ais_archives.parquet").to_pylist():
-        try:
-            archive = zipfile.ZipFile(io.BytesIO(row["zip_bytes"]))
-            texts = {name: archive.read(name).decode() for name in archive.namelist()}
-        except (zipfile.BadZipFile, zlib.error):
-            continue
+        texts = unzip(row["zip_bytes"]) or {}
         members += [(row["archive_name"], *member) for member in texts.items() if member[0].endswith(".csv")]
     return members
 
