@@ -36,6 +36,12 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the files of a materialized table are within the session's broadcast threshold."""
+    threshold = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made in the `with` block after it, so that long jobs hoard none."""
