@@ -57,9 +57,10 @@ class PrefixCounter:
 
     def _extend(self, counts: list[int], text: str) -> None:
         """Append the counts for ordinary text, whose pieces are encoded separately."""
-        previous, previous_start = "", 0
+        previous, previous_start, before, total = "", 0, 0, counts[-1]
         for piece, (start, end) in self._split(text):
-            before, table = counts[-1], self._table(piece)
+            table = self._table(piece)
+            before_previous, before, total = before, total, total + table[-1]
             if len(piece) == end - start:
                 counts += [before + count for count in table[1:]]
             else:
@@ -72,7 +73,7 @@ class PrefixCounter:
             elif previous and _WHITE_SPACE.fullmatch(text, previous_start, start + 1):
                 # A run of white space gives up its last character only if something follows it.
                 run = previous + piece[: len(text[start].encode())]
-                counts[start - end] = counts[previous_start - end - 1] + self._table(run)[-1]
+                counts[start - end] = before_previous + self._table(run)[-1]
             previous, previous_start = piece, start
 
     def _table(self, piece: str) -> list[int]:
