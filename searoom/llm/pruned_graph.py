@@ -13,6 +13,8 @@ NONE = -1
 # Searches start from this many nodes, so that no single cluster can trap them.
 _ENTRIES = 32
 _SEARCHES_IN_STEP = 256
+# Inverting a tiny vector must not overflow single precision.
+_FURTHEST = 1e6
 
 
 def build_graph(vectors: np.ndarray, degree: int, beam: int, slack: float) -> np.ndarray:
@@ -21,7 +23,7 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, slack: float) -> np
     Pruning leaves a node `degree` links, and links back to it may add half as many again. One more
     link chains each node to the next, so that every node can be reached.
     """
-    points = _on_sphere(vectors)
+    points = _inverted(vectors)
     half_squares = np.square(points).sum(axis=1) / 2
     links = np.full((len(points), degree + degree // 2), NONE, np.int32)
     done = 1
@@ -70,12 +72,14 @@ def robust_prune(
     return kept
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """Give all vectors one length with a further coordinate, so that nearest means largest product."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.square(scaled).sum(axis=1)
-    lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-    return (lifted - np.median(lifted, axis=0)).astype(np.float32)
+def _inverted(vectors: np.ndarray) -> np.ndarray:
+    """Each vector divided by its squared length, after Zhou et al., "Moebius Transformation for Fast Inner
+    Product Search on Graph" (2019). Long vectors, which win most searches, become the graph's hubs.
+    """
+    peaks = np.abs(vectors).max(axis=1, keepdims=True)
+    lengths = peaks * np.linalg.norm(vectors / peaks, axis=1, keepdims=True)
+    inverted = vectors / lengths * np.minimum(np.median(lengths) / lengths, _FURTHEST)
+    return (inverted - np.median(inverted, axis=0)).astype(np.float32)
 
 
 def _beam_search(
