@@ -39,12 +39,13 @@ def fit_ordinal(features: Presence, grades: np.ndarray, penalty: float) -> tuple
     """The weights and thresholds of greatest likelihood, for grades 0, 1, ... that all occur.
 
     Every grade counts equally, however rare. Weights are not negative and cost `penalty` each, which
-    leaves most at zero. The search is Adam, projected onto those bounds and onto rising thresholds.
+    leaves most at zero. Thresholds rise from zero, so an example without features gets the lowest grade.
+    The search is Adam, projected onto those bounds.
     """
     n_features, sizes = features.shape[1], np.bincount(grades)
     importance = (len(grades) / len(sizes) / sizes)[grades]
     # The parameters are the weights, the first threshold and the gaps to the further ones.
-    lowest = np.concatenate([np.zeros(n_features), [-np.inf], np.full(len(sizes) - 2, _SMALLEST_GAP)])
+    lowest = np.concatenate([np.zeros(n_features + 1), np.full(len(sizes) - 2, _SMALLEST_GAP)])
     parameters = np.concatenate([np.zeros(n_features + 1), np.ones(len(sizes) - 2)])
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):

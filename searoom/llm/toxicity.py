@@ -26,10 +26,10 @@ class Training:
     max_examples: int = 30_000
     # At most this many words become features.
     max_terms: int = 2000
-    # A word must occur in this many different examples.
-    min_examples_per_term: int = 2
+    # A word's lean to higher grades must have this log-likelihood ratio against mere chance.
+    min_evidence: float = 6.0
     # The cost of a unit of weight, in units of log-likelihood.
-    penalty: float = 0.5
+    penalty: float = 1.5
 
 
 @dataclass(frozen=True)
@@ -67,10 +67,11 @@ def train_severity(
     model gives every text the one grade seen, or 0, and calls none toxic.
     """
     examples = materialize(_examples(docs, labels, grade, training.max_examples), "examples")
-    grades = tuple(sorted(row.grade for row in examples.select("grade").distinct().collect()))
+    sizes = dict(examples.groupBy("grade").count().collect())
+    grades = tuple(sorted(sizes))
     if len(grades) < 2:
         return SeverityModel({}, grades or (0,), ())
-    terms = _telling_terms(examples, training)
+    terms = _telling_terms(examples, sizes, training)
     features, given = _feature_matrix(examples, terms)
     ranks = np.searchsorted(grades, given)
     weights, thresholds = fit_ordinal(features, ranks, training.penalty)
@@ -88,9 +89,9 @@ def train_severity(
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Per input row: doc_id, toxic, toxic_probability, expected_severity and the median grade.
 
-    Texts of any length are read whole, and a null text scores like an empty one. Each row is scored on
-    its own, whatever its id. A margin exactly on a threshold takes the lower grade. Other columns are
-    ignored, and no rows give no rows.
+    Probabilities take all grades as equally common. Texts of any length are read whole, and a null text
+    scores like an empty one. Each row is scored on its own, whatever its id. A margin exactly on a
+    threshold takes the lower grade. Other columns are ignored, and no rows give no rows.
     """
     margins = compute_once(docs.select("doc_id", "text"), {"margin": model.margin(text_or_empty())})
     margin = F.col("margin")
@@ -137,16 +138,21 @@ def _examples(docs: DataFrame, labels: DataFrame, grade: str, max_examples: int)
     )
 
 
-def _telling_terms(examples: DataFrame, training: Training) -> list[str]:
-    """The terms whose examples lie the most standard errors above the mean grade."""
-    mean_grade = examples.agg(F.avg("grade")).first()[0]
-    trend = (F.avg("grade") - mean_grade) * F.sqrt(F.count("*"))
+def _telling_terms(examples: DataFrame, sizes: dict[int, int], training: Training) -> list[str]:
+    """The terms whose examples lie above some grade far more often than chance would have it (a G-test)."""
+
+    def evidence(grade: int) -> Column:
+        usual = sum(size for other, size in sizes.items() if other > grade) / sum(sizes.values())
+        share = F.count_if(F.col("grade") > grade) / F.count("*")
+        rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+        return F.when(share > usual, F.count("*") * (share * F.log(share / usual) + rest))
+
     leaders = (
         examples.select("grade", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(trend.alias("trend"), F.count("*").alias("examples"))
-        .where((F.col("examples") >= training.min_examples_per_term) & (F.col("trend") > 0))
-        .orderBy(F.desc("trend"), "term")
+        .agg(F.greatest(F.lit(0.0), *map(evidence, sorted(sizes)[:-1])).alias("evidence"))
+        .where(F.col("evidence") >= training.min_evidence)
+        .orderBy(F.desc("evidence"), "term")
         .limit(training.max_terms)
     )
     return [row.term for row in leaders.collect()]
