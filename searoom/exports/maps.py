@@ -24,12 +24,12 @@ def map_features(encounters: DataFrame, encounter_tracks: DataFrame) -> DataFram
     return _vessel_features(encounters, encounter_tracks).unionByName(incidents)
 
 
-def write_maps(features: DataFrame, folder: Folder) -> None:
-    """Write one FeatureCollection per encounter, as encounter_<mmsi_a>_<mmsi_b>.geojson."""
+def write_maps(features: DataFrame, folder: Folder, file_name: Column | None = None) -> None:
+    """Write one FeatureCollection per file name, by default encounter_<mmsi_a>_<mmsi_b>.geojson."""
     members = F.array_join(F.sort_array(F.collect_list("geojson")), ",\n")
     collection = F.format_string('{"type":"FeatureCollection","features":[\n%s\n]}', members)
-    file_name = F.format_string("encounter_%d_%d.geojson", *PAIR).alias("file_name")
-    write_lines(features.groupBy(file_name).agg(collection.alias("line_text")), [], folder)
+    file_name = F.format_string("encounter_%d_%d.geojson", *PAIR) if file_name is None else file_name
+    write_lines(features.groupBy(file_name.alias("file_name")).agg(collection.alias("line_text")), [], folder)
 
 
 def _vessel_features(encounters: DataFrame, encounter_tracks: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ready-made exports of all qualifying encounters in a data set, with the default study.
 
-Each publishes a new edition of `output`, or of a scratch folder if none is given.
+Each publishes its files in `output` in place of the earlier ones, or in a scratch folder if none is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,8 @@ from searoom.encounters.pairs import PAIR
 from searoom.exports import maps, reports, track_files
 from searoom.operators.ranking import with_rank
 from searoom.plans.detection import Detection
-from searoom.storage.editions import new_edition
+from searoom.storage.folders import Folder
+from searoom.storage.publishing import publishing
 from searoom.storage.scratch import materialize, scratch_folder
 
 
@@ -18,17 +19,18 @@ def incident_report(spark: SparkSession, data_dir: str, output: str | None = Non
     detection = Detection.of_data_set(spark, data_dir)
     ranked = with_rank(detection.with_names(detection.encounters), ["dist_m", *PAIR], "pair_rank")
     written = reports.with_report_text(ranked)
-    with new_edition(spark, output or scratch_folder(spark, "reports")) as edition:
-        reports.write_reports(written, edition / "report")
+    with publishing(spark, output or scratch_folder(spark, "reports")) as folder:
+        reports.write_reports(written, folder / "report")
     return written.select(*PAIR, "pair_rank", "name_a", "name_b", "moment_ts", "dist_m", "report_text")
 
 
 def trajectory_csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Writes both vessels' tracks around each encounter as CSV files, and returns what these hold."""
     detection = Detection.of_data_set(spark, data_dir)
-    with new_edition(spark, output or scratch_folder(spark, "track-files")) as edition:
-        track_files.write_track_files(detection.tracks_around(detection.encounters), edition / "tracks")
-    return track_files.read_track_files(edition / "tracks")
+    output = output or scratch_folder(spark, "track-files")
+    with publishing(spark, output) as folder:
+        track_files.write_track_files(detection.tracks_around(detection.encounters), folder / "tracks")
+    return track_files.read_track_files(Folder(spark, output) / "tracks")
 
 
 def map_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,6 +39,6 @@ def map_features(spark: SparkSession, data_dir: str, output: str | None = None)
     encounters = detection.encounters
     features = maps.map_features(detection.with_names(encounters), detection.tracks_around(encounters))
     features = materialize(features, "features")
-    with new_edition(spark, output or scratch_folder(spark, "maps")) as edition:
-        maps.write_maps(features, edition / "map")
+    with publishing(spark, output or scratch_folder(spark, "maps")) as folder:
+        maps.write_maps(features, folder / "map")
     return features

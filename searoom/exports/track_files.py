@@ -1,6 +1,6 @@
-"""One time-ordered CSV file per encounter and vessel: track_<mmsi_a>_<mmsi_b>_<mmsi>.csv."""
+"""One time-ordered CSV file per encounter and vessel, by default track_<mmsi_a>_<mmsi_b>_<mmsi>.csv."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.encounters.pairs import PAIR
@@ -13,10 +13,11 @@ from searoom.tracks.steps import TRACK_ORDER
 _TRACK = (*PAIR, "mmsi")
 
 
-def write_track_files(encounter_tracks: DataFrame, folder: Folder) -> None:
+def write_track_files(encounter_tracks: DataFrame, folder: Folder, file_name: Column | None = None) -> None:
     """Write the tracks under the header ts,lat,lon,sog, with a line for every copy of a ping."""
+    file_name = F.format_string("track_%d_%d_%d.csv", *_TRACK) if file_name is None else file_name
     lines = unfold_copies(encounter_tracks).select(
-        F.concat(F.concat_ws("_", F.lit("track"), *_TRACK), F.lit(".csv")).alias("file_name"),
+        file_name.alias("file_name"),
         F.concat_ws(",", utc_text("ts"), "lat", "lon", "sog").alias("line_text"),
         *TRACK_ORDER,
     )

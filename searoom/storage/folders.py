@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def plain_path(self) -> str:
+        """The path as other programs name it: without a scheme if it is local."""
+        return self.path.removeprefix("file:")
+
     def exists(self) -> bool:
         """Whether the path names a folder, rather than a file or nothing."""
         return self._files.isDirectory(self._path)
@@ -40,6 +45,12 @@ class Folder:
         entries = self._files.listStatus(path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Move an entry into another folder of the same file system, which must not have one of its name."""
+        source, destination = (self._new_path(folder._path, name) for folder in (self, target.create()))
+        if self._files.exists(destination) or not self._files.rename(source, destination):
+            raise OSError(f"{self.path}/{name} could not be moved to {target.path}")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._new_path(self._path, name))

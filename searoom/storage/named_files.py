@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from searoom.storage.folders import Folder
 from searoom.storage.scratch import materialize
 
-# Files of up to this size may be read in one piece.
-SMALL_FILE_BYTES = 16 << 20
+# Options of a file stream. Spark would skip a file that is copied in with a week-old modification time.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _LINES_PER_WRITE = 10_000
 _TASKS_PER_CORE = 2
@@ -73,8 +73,17 @@ class TaskFolder:
 
 def source_file_name() -> Column:
     """The bare name of the file that a scanned row came from."""
-    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return decoded_file_name("_metadata.file_name")
+
+
+def decoded_file_name(name: str) -> Column:
+    """A file name from a scan, which gives it as part of a URI in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.col(name), F.lit("+"), F.lit("%2B")))
+
+
+def without_carriage_return(line: str) -> Column:
+    """A line that was cut off at its line feed, without the rest of a CRLF."""
+    return F.when(F.col(line).endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
 
 
 def write_lines(lines: DataFrame, order: Sequence[str], folder: Folder, header: str = "") -> None:
@@ -108,27 +117,20 @@ def for_each_task(rows: DataFrame, action: Callable[[Iterator[pa.RecordBatch]],
     rows.mapInArrow(run, "nothing boolean").write.format("noop").mode("append").save()
 
 
-def read_lines(spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """The lines of a text file, or of a folder's files, as file_name, line_no and line_text."""
-    # Spark would start a task for every few dozen files, however small they are.
-    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    files = spark.read.format("binaryFile").load(path).withColumn("file_name", source_file_name())
-    files = files.coalesce(tasks)
-    if files.where(F.col("length") > small_file_bytes).count():
-        return _read_lines_in_blocks(spark, path)
-    text = F.regexp_replace(F.col("content").cast("string"), r"\r?\n\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(text, r"\r?\n")).alias("place", "line_text"))
-    return lines.select("file_name", (F.col("place").cast("long") + 1).alias("line_no"), "line_text")
-
-
-def _read_lines_in_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """Read large files in parallel. Only each block's line count is gathered per file."""
-    lines = spark.read.text(path).select(
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file, or of a folder's files, as file_name, line_no and line_text.
+
+    Lines end in LF or CRLF. Large files are read in parallel blocks, of which only the line counts are
+    gathered per file.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
         source_file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+        without_carriage_return("value").alias("line_text"),
     )
+    # Spark would start a task for every few dozen files, however small they are.
+    lines = lines.coalesce(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    lines = lines.withColumn("serial", F.monotonically_increasing_id())
     lines = materialize(lines, "lines")
     up_to_block = Window.partitionBy("file_name").orderBy("block")
     blocks = (

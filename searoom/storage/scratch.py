@@ -1,13 +1,15 @@
 """Intermediate results, kept on shared storage so that they outlive any executor.
 
 Scratch folders are made under spark.checkpoint.dir. They are removed when the application ends or,
-if they were made inside a `scratch_scope`, when that ends. The library removes nothing else.
+if they were made inside a `scratch_scope`, when that ends. On a cluster the setting is required. Only
+a local session, whose one machine shares all its folders, may leave it unset.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,5 +59,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="searoom-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

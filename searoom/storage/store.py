@@ -4,6 +4,9 @@ A load writes new folders beside the old ones and then records, in one small fil
 make up each table. Readers therefore see all of a load or nothing of it, and a load that stopped
 midway can simply be run again. No file is ever changed or removed. One job writes at a time.
 
+A table without partitions is compacted as it is appended to, so the number of its folders, and with it
+the size of a record, grows only with the logarithm of the number of loads.
+
     <root>/<table>/write=<id>/[<column>=<day>/...]   the data
     <root>/_loads/<version>.json                     the tables after each load
 """
@@ -24,6 +27,10 @@ from searoom.storage.scratch import scratch_scope
 # Tables are divided by days only. A partition maps each dividing column to its day.
 Partition = dict[str, date]
 PartitionFilter = Callable[[Partition], bool]
+Merge = Callable[[DataFrame], DataFrame]
+
+# This many folders that stand for equally many appends are rewritten as one.
+FOLDERS_PER_COMPACTION = 16
 
 
 def _everywhere(partition: Partition) -> bool:
@@ -77,9 +84,24 @@ class Snapshot:
 class Load(Snapshot):
     """A load in progress. It reads its own writes, which nobody else sees before it ends."""
 
-    def append(self, table: str, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table that is divided by the date columns `by`. Returns them as stored."""
-        return self.replace(table, rows, by, where=lambda partition: False)
+    def record(self, load_id: str, serial: int) -> None:
+        """Keep a number under an id, for `last_serial`."""
+        self._state["loads"][load_id] = serial
+
+    def append(self, table: str, rows: DataFrame, by: Sequence[str] = (), merge: Merge | None = None) -> DataFrame:
+        """Add rows to a table that is divided by the date columns `by`. Returns them as stored.
+
+        A table of changes, which its readers `merge` into one row per key, is also merged when compacted.
+        """
+        appends = self._state["tables"].get(table, {}).get("appends", 0) + 1
+        added = self.replace(table, rows, by, where=lambda partition: False)
+        entry = self._state["tables"][table]
+        entry["appends"] = appends
+        while not by and appends % FOLDERS_PER_COMPACTION == 0:
+            newest = self._scan(table, entry["folders"][-FOLDERS_PER_COMPACTION:], rows.schema)
+            entry["folders"][-FOLDERS_PER_COMPACTION:] = self._write(table, merge(newest) if merge else newest)
+            appends //= FOLDERS_PER_COMPACTION
+        return added
 
     def replace(
         self,
@@ -89,6 +111,12 @@ class Load(Snapshot):
         where: PartitionFilter = _everywhere,
     ) -> DataFrame:
         """Like `append`, but in place of the whole table or of the partitions that `where` chooses."""
+        added = self._write(table, rows, by)
+        kept = [folder for folder in self._folders(table) if not where(_partition_of(folder))]
+        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": kept + added}
+        return self._scan(table, added, rows.schema)
+
+    def _write(self, table: str, rows: DataFrame, by: Sequence[str] = ()) -> list[str]:
         base, write = self._root / table, f"write={uuid4().hex}"
         # Rebalancing gathers each day into few files, but still spreads a large day over tasks.
         arranged = rows.hint("rebalance", *by) if by else rows
@@ -96,9 +124,7 @@ class Load(Snapshot):
         added = [write]
         for _ in by:
             added = [f"{path}/{name}" for path in added for name in base.names(path) if "=" in name]
-        kept = [folder for folder in self._folders(table) if not where(_partition_of(folder))]
-        self._state["tables"][table] = {"schema": rows.schema.jsonValue(), "folders": kept + added}
-        return self._scan(table, added, rows.schema)
+        return added
 
 
 class Store:

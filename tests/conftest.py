@@ -12,12 +12,19 @@ from tests.rough_seas import write_rough_data_set
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data sets sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # A zone with an odd offset and daylight saving, to show that no result depends on it.
     settings = {
         "spark.master": "local[8]",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.ui.showConsoleProgress": "false",
@@ -29,12 +36,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_set("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from searoom.session import overridden
-from searoom.storage.editions import current_edition, new_edition
+from searoom.storage import store as store_module
 from searoom.storage.folders import Folder
 from searoom.storage.named_files import TaskFolder, read_lines, write_lines
+from searoom.storage.publishing import publishing
 from searoom.storage.scratch import materialize, scratch_folder, scratch_scope
 from searoom.storage.store import Store
 from tests.fleet import values
@@ -64,17 +65,32 @@ def test_reading_a_table_that_was_never_loaded(spark, tmp_path):
         tables.read("numbers")
 
 
-def test_only_a_complete_edition_becomes_current(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        current_edition(spark, tmp_path)
-    for name in ("old.txt", "new.txt"):
-        with new_edition(spark, tmp_path) as edition:
-            edition.create_text(name, "Ærø")
-    with pytest.raises(InterruptedError), new_edition(spark, tmp_path) as edition:
-        edition.create_text("broken.txt")
+def test_appended_tables_stay_in_few_folders(spark, tmp_path, monkeypatch):
+    def merge(rows):
+        return rows.groupBy("day").agg(F.sum("n").alias("n")).select(rows.columns)
+
+    monkeypatch.setattr(store_module, "FOLDERS_PER_COMPACTION", 3)
+    store, folders = Store(spark, tmp_path), []
+    for n in range(10):
+        with store.load() as load:
+            load.append("sums", day_rows(spark, (n, FIRST)), merge=merge)
+        folders.append(len({Path(file).parent for file in store.read("sums").inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert values(store.read("sums"), "n") == [(9,), (36,)]
+
+
+def test_a_rerun_replaces_the_output_and_a_failed_run_leaves_it(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for name in ("old", "new"):
+        with publishing(spark, tmp_path) as folder:
+            folder.create_text(f"{name}.txt", f"{name} Ærø")
+            (folder / "parts").create_text(f"{name}.txt", f"{name} part")
+    with pytest.raises(InterruptedError), publishing(spark, tmp_path) as folder:
+        folder.create_text("broken.txt", "broken")
         raise InterruptedError
-    assert current_edition(spark, tmp_path).names() == ["_COMPLETE", "new.txt"]
-    assert current_edition(spark, tmp_path).read_text("new.txt") == "Ærø"
+    found = spark.read.text(str(tmp_path), recursiveFileLookup=True)
+    assert values(found, "value") == [("mine",), ("new part",), ("new Ærø",)]
+    assert (tmp_path / "_history/before-000002/parts/old.txt").read_text() == "old part"
 
 
 def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
@@ -92,16 +108,16 @@ def test_a_scratch_scope_removes_its_own_tables_only(spark):
     assert outside.count() == 3
 
 
-@pytest.mark.parametrize("small_file_bytes", [100, 100_000])
-def test_lines_keep_their_order_and_numbers(spark, tmp_path, small_file_bytes):
+@pytest.mark.parametrize("block_bytes", ["1000", "100000"])
+def test_lines_keep_their_order_and_numbers(spark, tmp_path, block_bytes):
     lines = spark.range(3000).select(
         F.when(F.col("id") % 3 == 0, "a b+%20.txt").otherwise("ø.txt").alias("file_name"),
         (-F.col("id")).alias("place"),
         F.when(F.col("id") % 100 == 1, "").otherwise(F.col("id").cast("string")).alias("line_text"),
     )
     write_lines(lines, ["place"], Folder(spark, tmp_path), header="top")
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        numbered = read_lines(spark, str(tmp_path), small_file_bytes)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        numbered = read_lines(spark, str(tmp_path))
         found = values(numbered, "file_name", "line_no", "line_text")
     assert (tmp_path / "a b+%20.txt").read_text().startswith("top\n2997\n2994\n")
     assert found == [
@@ -111,6 +127,11 @@ def test_lines_keep_their_order_and_numbers(spark, tmp_path, small_file_bytes):
     ]
 
 
+def test_only_a_line_feed_ends_a_line(spark, tmp_path):
+    (tmp_path / "text").write_bytes(b"a\rb\r\n\nc")
+    assert values(read_lines(spark, str(tmp_path)), "line_no", "line_text") == [(1, "a\rb"), (2, ""), (3, "c")]
+
+
 def test_a_file_name_cannot_lead_out_of_its_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="bare file name"):
         TaskFolder.of(Folder(spark, tmp_path)).has("../elsewhere.csv")
