@@ -1,23 +1,28 @@
 """Zipped daily CSV files. Spark has no zip codec, so tasks unpack them as streams.
 
 An archive counts only if all its members unpack completely with correct checksums, so it is read
-twice: once to verify it and once for its content. Neither pass holds a member in memory.
+twice: once to verify it and once for its content. Both passes deal the members out to all tasks, and
+neither holds a member in memory.
 """
 
 import io
 import lzma
+import posixpath
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import IO
-from zipfile import BadZipFile, ZipFile, ZipInfo
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from searoom.sources.csv_files import split_fields, to_records
+from searoom.sources.csv_files import parse_lines
 from searoom.storage.folders import Folder
 from searoom.storage.named_files import TaskFolder
 from searoom.storage.scratch import materialize
@@ -55,35 +60,44 @@ class Inspection:
 
 
 def inspect_archives(folder: Folder, names: Sequence[str] | None = None) -> Inspection:
-    """Verify the named archives of a folder, or all of them, in parallel."""
+    """Verify the named archives of a folder, or all of them, member by member in parallel."""
     spark, source = folder.spark, TaskFolder.of(folder)
     names = source.file_names(".zip") if names is None else names
-    tasks = max(1, min(len(names), 2 * spark.sparkContext.defaultParallelism))
+    tasks = spark.sparkContext.defaultParallelism
 
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [row for name in batch["name"].to_pylist() for row in _inspect(source, name)]
+            rows = [row for name in batch["name"].to_pylist() for row in _members_of(source, name)]
+            yield pa.RecordBatch.from_pylist(rows, _INSPECTION)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            for member, archive in _with_archives(source, (row for row in rows if not row["reason"])):
+                # The zip reader compares the checksum at the end of a member.
+                with _noting_damage(member), archive.open(archive.infolist()[member["member_no"]]) as content:
+                    while content.read(BLOCK_BYTES):
+                        pass
             yield pa.RecordBatch.from_pylist(rows, _INSPECTION)
 
     listing = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    inspected = listing.repartition(tasks).mapInArrow(inspect, from_arrow_schema(_INSPECTION))
-    inspected = materialize(inspected, "archives")
-    is_sound = F.col("reason").isNull()
+    schema = from_arrow_schema(_INSPECTION)
+    listed = _dealt_out(listing.mapInArrow(list_members, schema), tasks)
+    verified = materialize(listed.mapInArrow(verify, schema), "archives")
+    damaged = verified.where(F.col("reason").isNotNull())
+    members = verified.where(F.col("member_name").endswith(".csv")).drop("reason")
     return Inspection(
         source,
-        members=inspected.where(is_sound).drop("reason").repartition(tasks),
-        unreadable=inspected.where(~is_sound).select("archive_name", "reason"),
+        members=_dealt_out(members.join(damaged.select("archive_name"), "archive_name", "left_anti"), tasks),
+        unreadable=damaged.groupBy("archive_name").agg(F.min("reason").alias("reason")),
     )
 
 
-def open_members(
-    source: TaskFolder, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[dict, IO[bytes]]]:
+def open_members(source: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, IO[bytes]]]:
     """Inside a task: each row of an inspection's members, with a stream of its content."""
-    for member in (member for batch in batches for member in batch.to_pylist()):
-        with source.open(member["archive_name"]) as file, ZipFile(file) as archive:
-            with archive.open(archive.infolist()[member["member_no"]]) as content:
-                yield member, content
+    for member, archive in _with_archives(source, (row for batch in batches for row in batch.to_pylist())):
+        with archive.open(archive.infolist()[member["member_no"]]) as content:
+            yield member, content
 
 
 def read_members(inspection: Inspection, large_member_bytes: int = LARGE_MEMBER_BYTES) -> DataFrame:
@@ -94,14 +108,23 @@ def read_members(inspection: Inspection, large_member_bytes: int = LARGE_MEMBER_
         for member, content in open_members(source, batches):
             content.readline()
             while block := content.read(BLOCK_BYTES) + content.readline():
-                text = block.decode(errors="replace").replace("\r\n", "\n")
+                text = block.decode(errors="replace")
                 yield pa.record_batch({**{name: [member[name]] for name in origin}, "text": [text]})
 
     blocks = inspection.members.mapInArrow(unpack, "archive_name string, member_name string, text string")
     if not inspection.members.where(F.col("member_bytes") > large_member_bytes).isEmpty():
         blocks = blocks.hint("rebalance")
     lines = blocks.select(*origin, F.explode(F.split("text", "\n")).alias("line_text"))
-    return to_records(split_fields(lines.where(F.trim("line_text") != "")), origin)
+    return parse_lines(lines, origin)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The typed records of one archive, whatever its name. An unreadable one raises BadZipFile."""
+    folder, name = posixpath.split(Folder(spark, path).path)
+    inspection = inspect_archives(Folder(spark, folder), [name])
+    if damage := inspection.unreadable.first():
+        raise BadZipFile(f"{path} is unreadable: {damage.reason}")
+    return read_members(inspection)
 
 
 def ingest_archives(spark: SparkSession, folder: str, store: Store) -> None:
@@ -112,35 +135,42 @@ def ingest_archives(spark: SparkSession, folder: str, store: Store) -> None:
         load.replace(UNREADABLE_TABLE, inspection.unreadable)
 
 
-def _inspect(source: TaskFolder, name: str) -> list[dict]:
-    """A row per CSV member, or one with the reason. Errors of the storage itself fail the task."""
-    with source.open(name) as file:
-        try:
-            members = _verified_members(file)
-        except (*_DAMAGE, OSError) as error:
-            if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
-                raise
-            return [{"archive_name": name, "reason": f"{type(error).__name__}: {error}"}]
-    return [
-        {
-            "archive_name": name,
-            "member_no": number,
-            "member_name": member.filename,
-            "member_bytes": member.file_size,
-        }
-        for number, member in enumerate(members)
-        if member.filename.endswith(".csv")
-    ]
+def _dealt_out(members: DataFrame, tasks: int) -> DataFrame:
+    """The members spread evenly, and in an order that lets a task open each archive once."""
+    return members.repartition(tasks).sortWithinPartitions("archive_name", "member_no")
+
+
+def _members_of(source: TaskFolder, name: str) -> list[dict]:
+    """A row per member in an archive's directory, or one with the reason why that cannot be read."""
+    row = {"archive_name": name}
+    with source.open(name) as file, _noting_damage(row), _open_archive(file) as archive:
+        members = archive.infolist()
+        if not all(0 <= member.header_offset < file.size() for member in members):
+            raise BadZipFile("A member starts outside the file")
+        return [
+            row | {"member_no": number, "member_name": member.filename, "member_bytes": member.file_size}
+            for number, member in enumerate(members)
+        ]
+    return [row]
+
+
+def _with_archives(source: TaskFolder, members: Iterator[dict]) -> Iterator[tuple[dict, ZipFile]]:
+    for name, of_archive in groupby(members, itemgetter("archive_name")):
+        with source.open(name) as file, _open_archive(file) as archive:
+            yield from ((member, archive) for member in of_archive)
 
 
-def _verified_members(file: pa.NativeFile) -> list[ZipInfo]:
-    """Read every member to its end, where the zip reader compares its checksum."""
+def _open_archive(file: pa.NativeFile) -> ZipFile:
     # In a tiny archive the zip reader seeks to before the start, which Arrow's files do not allow.
-    with ZipFile(io.BytesIO(file.read()) if file.size() < BLOCK_BYTES else file) as archive:
-        for member in archive.infolist():
-            if not 0 <= member.header_offset < file.size():
-                raise BadZipFile(f"{member.filename!r} starts outside the file")
-            with archive.open(member) as content:
-                while content.read(BLOCK_BYTES):
-                    pass
-        return archive.infolist()
+    return ZipFile(io.BytesIO(file.read()) if file.size() < BLOCK_BYTES else file)
+
+
+@contextmanager
+def _noting_damage(row: dict) -> Iterator[None]:
+    """Record damage that the block meets as the row's reason. Errors of the storage itself fail the task."""
+    try:
+        yield
+    except (*_DAMAGE, OSError) as error:
+        if isinstance(error, OSError) and str(error) != _BZIP2_DAMAGE:
+            raise
+        row["reason"] = f"{type(error).__name__}: {error}"

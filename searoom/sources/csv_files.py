@@ -1,12 +1,15 @@
 """Raw AIS CSV: 26 fields that bind by position, whatever the header calls them.
 
-Fields are read as text and typed afterwards. Spark's own way of dropping malformed lines looks only
-at the columns that a query uses, so different queries would see different lines. In a file, the
-header is the first line that is not blank.
+Files, streams and archives are all cut into lines first and share one parser, so equal bytes give equal
+records. A line ends at a line feed, and a file's first line is its header whatever it holds. Spark's CSV
+reader would also end a line at a lone carriage return, take the first line that is not blank for the
+header, and judge a line malformed only by the columns that a query happens to use.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
@@ -14,29 +17,31 @@ from pyspark.sql.types import DoubleType, StringType
 from searoom.operators.once import compute_once
 from searoom.sources.schema import RECORD_FIELDS
 from searoom.storage.folders import Folder
-from searoom.storage.named_files import source_file_name
+from searoom.storage.named_files import ANY_FILE_AGE, decoded_file_name, without_carriage_return
 
 # A line is malformed if one of these is filled but does not fit its type. Other fields become null.
 ESSENTIAL_FIELDS = ("mmsi", "lat", "lon", "sog")
 
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in RECORD_FIELDS)
-# Backslashes are ordinary characters, and a line of countless commas must not stop the job.
-_DIALECT = {"escape": '"', "maxColumns": "1000000"}
+# A field with its closing comma: its content in the first group if it is quoted, else in the second.
+_FIELD = r'\G(?:"((?:[^"]|"")*+)"|([^,]*+)),'
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """The typed records of one file, or of a folder's *.csv files, each with its file_name."""
-    reader = spark.read.schema(_TEXT_SCHEMA).options(header=True, **_DIALECT)
-    if Folder(spark, path).exists():
-        reader = reader.option("pathGlobFilter", "*.csv")
-    return _file_records(reader.csv(path))
+    pattern = "*.csv" if Folder(spark, path).exists() else None
+    return _file_records(spark.read.text(path, lineSep="\n", pathGlobFilter=pattern))
 
 
 def watch_csv(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the typed records of the *.csv files that appear in a folder."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(header=True, **_DIALECT)
-    # A file copied in with an old modification time is still new to the stream.
-    return _file_records(reader.option("maxFileAge", "36500d").csv(folder, pathGlobFilter="*.csv"))
+    return _file_records(spark.readStream.options(**ANY_FILE_AGE).text(folder, lineSep="\n", pathGlobFilter="*.csv"))
+
+
+def parse_lines(lines: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """The typed records in line_text, without blank and malformed lines, beside their `origin` columns."""
+    bare = compute_once(lines, {"line_text": without_carriage_return("line_text")})
+    typed = with_types(split_fields(bare.where(F.trim("line_text") != "")))
+    return typed.where(F.col("malformed").isNull()).select(*origin, *RECORD_FIELDS)
 
 
 def is_data_line() -> Column:
@@ -45,9 +50,13 @@ def is_data_line() -> Column:
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
-    """Add the 26 fields of line_text as text columns."""
-    split = compute_once(lines, {"fields": F.from_csv("line_text", _TEXT_SCHEMA, _DIALECT)})
-    return split.select(*lines.columns, "fields.*")
+    """Add the 26 fields of line_text as text columns, null where empty. The rest is never split."""
+    line, parts = F.col("line_text"), len(RECORD_FIELDS) + 1
+    # No line holds a line feed, which can therefore stand in for the commas between quoted fields.
+    unquoted = F.replace(F.regexp_replace(F.concat(line, F.lit(",")), _FIELD, "$1$2\n"), F.lit('""'), F.lit('"'))
+    fields = F.when(line.contains('"'), F.split(unquoted, "\n", parts)).otherwise(F.split(line, ",", parts))
+    named = (F.nullif(F.get("fields", place), F.lit("")).alias(name) for place, name in enumerate(RECORD_FIELDS))
+    return compute_once(lines, {"fields": fields}).select(*lines.columns, *named)
 
 
 def with_types(fields: DataFrame) -> DataFrame:
@@ -60,11 +69,6 @@ def with_types(fields: DataFrame) -> DataFrame:
     return compute_once(fields, {**essential, "malformed": malformed}).withColumns(others)
 
 
-def to_records(fields: DataFrame, origin: Sequence[str]) -> DataFrame:
-    """Drop the malformed lines and type the others, keeping the columns that tell their origin."""
-    return with_types(fields).where(F.col("malformed").isNull()).select(*origin, *RECORD_FIELDS)
-
-
 def _typed(name: str) -> Column:
     """A text field as its proper type; null if it does not fit."""
     text, kind = F.col(name), RECORD_FIELDS[name]
@@ -76,5 +80,22 @@ def _typed(name: str) -> Column:
     return text.try_cast("int").cast(kind)
 
 
-def _file_records(fields: DataFrame) -> DataFrame:
-    return to_records(fields.withColumn("file_name", source_file_name()), ["file_name"])
+def _file_records(scan: DataFrame) -> DataFrame:
+    is_first_block = F.col("_metadata.file_block_start") == 0
+    lines = scan.select(
+        "_metadata.file_name",
+        F.col("value").alias("line_text"),
+        F.when(is_first_block, F.xxhash64("_metadata.file_path")).otherwise(0).alias("opened_file"),
+    )
+    headless = lines.mapInArrow(_drop_first_lines, "file_name string, line_text string")
+    return parse_lines(headless.withColumn("file_name", decoded_file_name("file_name")), ["file_name"])
+
+
+def _drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text scans do not number their lines, and no expression sees the row before without a shuffle."""
+    previous = 0
+    for batch in filter(len, batches):
+        opened = batch["opened_file"].to_numpy()
+        is_first = (opened != 0) & (np.diff(opened, prepend=previous) != 0)
+        previous, lines = opened[-1], batch.drop_columns("opened_file")
+        yield lines.filter(~is_first) if is_first.any() else lines

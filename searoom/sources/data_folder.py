@@ -85,7 +85,10 @@ def complete_folder(
     files, journal = TaskFolder.of(folder), _Journal(folder / _JOURNAL)
     complete = set(map(_day_of, files.file_names(".csv"))) - journal.unfinished()
     pending = {str(day) for day in days.days()} - complete
-    archives = [name for name in files.file_names(".zip") if _day_of(name) in pending]
+    archives = files.file_names(".zip")
+    if undated := [name for name in archives if not _day_of(name)]:
+        logger.warning("Archives without a day in their name are only read when named as input: %s", undated)
+    archives = [name for name in archives if _day_of(name) in pending]
 
     inspection = inspect_archives(folder, archives)
     bad = Counter(dict(inspection.unreadable.groupBy(_day_column("archive_name")).count().collect()))

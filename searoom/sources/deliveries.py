@@ -1,5 +1,7 @@
 """Deliveries: the messages that came with the files of one day, which is their file_day."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -7,21 +9,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.config import DayRange
-from searoom.storage.store import Store
+from searoom.storage.store import Load, Store
 
 
 @dataclass(frozen=True)
 class Pending:
-    """The messages of deliveries that a store lacks, and the ids under which to record their load."""
+    """The messages of deliveries that a store lacks, and their number under each delivery's load id."""
 
     messages: DataFrame
-    load_ids: list[str]
+    sizes: dict[str, int]
+
+    @contextmanager
+    def load_into(self, store: Store) -> Iterator[Load]:
+        """A load that records these deliveries with their sizes."""
+        with store.load() as load:
+            yield load
+            for load_id, size in self.sizes.items():
+                load.record(load_id, size)
 
 
 def delivered_in(days: DayRange) -> Column:
     """Whether a message came with one of the deliveries of a range of days."""
+    return day_in("file_day", days)
+
+
+def day_in(column: str, days: DayRange) -> Column:
+    """Whether a date lies in a range of days."""
     first, last = (F.lit(day.isoformat()).cast("date") for day in (days.first, days.last))
-    return F.col("file_day").between(first, last)
+    return F.col(column).between(first, last)
 
 
 def delivery_days(messages: DataFrame) -> list[date]:
@@ -32,10 +47,17 @@ def delivery_days(messages: DataFrame) -> list[date]:
 def pending_deliveries(messages: DataFrame, store: Store) -> Pending | None:
     """Those of some whole deliveries that the store has not taken in yet; None if no load is due.
 
-    A new store is always due a load, even an empty one, which creates its tables.
+    A new store is always due a load, even an empty one, which creates its tables. A delivery that comes
+    again with another number of messages raises ValueError, since the difference could never be taken in.
     """
-    loaded = store.snapshot()
-    days = [day for day in delivery_days(messages) if loaded.last_serial(f"delivery {day}") is None]
-    if not days and loaded.version > 0:
+    loaded, new = store.snapshot(), {}
+    for day, size in messages.groupBy("file_day").count().collect():
+        known = loaded.last_serial(f"delivery {day}")
+        if known is None:
+            new[day] = size
+        elif known != size:
+            raise ValueError(f"The delivery of {day} was loaded with {known} messages, and now has {size}")
+    if not new and loaded.version > 0:
         return None
-    return Pending(messages.where(F.col("file_day").isin(days)), [f"delivery {day}" for day in days])
+    sizes = {f"delivery {day}": size for day, size in new.items()}
+    return Pending(messages.where(F.col("file_day").isin(list(new))), sizes)

@@ -1,13 +1,15 @@
 """Rebuilding a folder of raw deliveries from the tables in which a data set keeps them."""
 
+import shutil
 from collections.abc import Iterator
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.sources.tables import read_table
 from searoom.storage.folders import Folder
-from searoom.storage.named_files import TaskFolder, for_each_task, write_lines
+from searoom.storage.named_files import TaskFolder, for_each_task, source_file_name, write_lines
 from searoom.storage.scratch import scratch_folder
 
 
@@ -39,3 +41,25 @@ def restore_data_folder(
     if archives:
         restore_archives(read_table(spark, data_dir, "ais_archives"), folder)
     return folder.path
+
+
+def restore_monthly_archive(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path of a new zip that holds all the data set's CSV files, as a month is delivered.
+
+    A zip is one stream, so one task writes it, a block at a time. Reading it is parallel.
+    """
+    csv_folder = Folder(spark, restore_data_folder(spark, data_dir, archives=False))
+    zip_folder = Folder(spark, scratch_folder(spark, "month"))
+    source, target = TaskFolder.of(csv_folder), TaskFolder.of(zip_folder)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> None:
+        with target.create(name) as file, ZipFile(file, "w", ZIP_DEFLATED, compresslevel=1) as archive:
+            archive.writestr("readme.txt", "Daily AIS position reports as CSV files. All times are UTC.\n")
+            for member in (member for batch in batches for member in batch["name"].drop_null().to_pylist()):
+                with source.open(member) as content, archive.open(member, "w", force_zip64=True) as packed:
+                    shutil.copyfileobj(content, packed)
+
+    members = spark.read.format("binaryFile").load(csv_folder.path).select(source_file_name().alias("name"))
+    # A task without rows never starts, and a month without files still has its archive.
+    for_each_task(members.union(spark.sql("SELECT string(NULL)")).repartition(1), pack)
+    return f"{zip_folder.path}/{name}"

@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 
 from searoom.config import DayRange
+from searoom.session import overridden
 from searoom.sources import archives, data_folder, quarantine, queries
-from searoom.sources.csv_files import read_csv
+from searoom.sources.csv_files import read_csv, watch_csv
 from searoom.sources.data_folder import complete_folder
 from searoom.storage.folders import Folder
 from searoom.storage.named_files import read_lines
@@ -44,6 +45,31 @@ def test_fields_bind_by_position_and_keep_their_text(spark, tmp_path):
     assert read_csv(spark, str(file)).select("imo").count() == 3
 
 
+@pytest.mark.parametrize("block_bytes", ["128m", "300k"])
+def test_files_streams_and_archives_give_the_same_records(spark, tmp_path, block_bytes):
+    wide = csv_line(message(BRAVO, vessel_name='"A", B')).replace('"A"', '""A""') + "," * 1_100_000
+    texts = {
+        "blank first line.csv": f"\n{csv_line(message(ALFA))}\r\n\t\n  \r\n",
+        "no header.csv": "\n".join([csv_line(message(ALFA)), wide, csv_line(message(ALFA, vessel_name="A\rB"))]),
+    }
+    folder = tmp_path / "files"
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    (tmp_path / "all.zip").write_bytes(zip_bytes(texts))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        stream = watch_csv(spark, str(folder)).writeStream.trigger(availableNow=True)
+        stream.start(str(tmp_path / "table"), checkpointLocation=str(tmp_path / "state")).awaitTermination()
+        zipped = archives.read_archive(spark, str(tmp_path / "all.zip")).withColumnRenamed("member_name", "file_name")
+        for found in (read_csv(spark, str(folder)), spark.read.parquet(str(tmp_path / "table")), zipped):
+            assert values(found, "file_name", "mmsi", "vessel_name", "ship_type") == [
+                ("blank first line.csv", ALFA, f"VESSEL {ALFA}", "Cargo"),
+                ("blank first line.csv", None, None, None),
+                ("no header.csv", ALFA, "A\rB", "Cargo"),
+                ("no header.csv", BRAVO, '"A", B', "Cargo"),
+            ]
+
+
 def test_every_line_of_real_files_is_stored_or_quarantined_once(spark, tmp_path):
     rows = [message(ALFA), message(None), message(ALFA, ts_text="junk"), message(None, lat="N/A")]
     (tmp_path / "day.csv").write_text(csv_text(rows) + f"\n{HEADER}\n")
