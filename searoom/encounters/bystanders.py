@@ -9,7 +9,7 @@ from searoom.feed import screening
 from searoom.functions.clock import HOUR, seconds_between
 from searoom.functions.geo import METRES_PER_NM, distance_m, is_located
 from searoom.operators.copies import fold_copies
-from searoom.operators.range_join import circle_spans, range_join, time_span
+from searoom.operators.range_join import circle_spans, in_touched_cells, range_join, time_span
 
 WITNESS_RADIUS_M = 5 * METRES_PER_NM
 RESPONSE_RADIUS_M = METRES_PER_NM
@@ -53,11 +53,11 @@ def _sightings(
 ) -> DataFrame:
     """The pings of third vessels near each incident in time and space, with their distance away_m."""
     scenes = incidents.select(*PAIR, "moment_ts", "mid_lat", "mid_lon")
-    positions = fold_copies(pings.where(is_located()), ["mmsi", "ts", "lat", "lon"])
     spans = [
         time_span("moment_ts", before_s, after_s, cell_s=before_s + after_s),
         *circle_spans("mid_lat", "mid_lon", radius_m, cell_m=2 * radius_m),
     ]
+    positions = fold_copies(in_touched_cells(scenes, pings.where(is_located()), spans), ["mmsi", "ts", "lat", "lon"])
     return (
         range_join(scenes, positions, spans)
         .where(~F.col("mmsi").isin(*map(F.col, PAIR)))

@@ -10,7 +10,7 @@ from searoom.functions.columns import sum_if
 from searoom.functions.geo import angle_between, bearing, distance_m
 from searoom.operators.copies import fold_copies
 from searoom.operators.pair_join import as_side
-from searoom.operators.range_join import range_join, time_span
+from searoom.operators.range_join import in_touched_cells, range_join, time_span
 from searoom.operators.ranking import with_rank
 from searoom.storage.scratch import materialize
 from searoom.tracks.resampling import MAX_LEG_S, to_fixes, to_legs, value_at
@@ -32,6 +32,12 @@ def around_moments(
     return range_join(vessels, rows, [span], ["mmsi"])
 
 
+def near_moments(encounters: DataFrame, rows: DataFrame, before_s: int, after_s: int) -> DataFrame:
+    """A cheap first cut: the rows that `around_moments` can match and a few more, each once."""
+    span = time_span("moment_ts", before_s, after_s, cell_s=before_s + after_s)
+    return in_touched_cells(by_vessel(encounters), rows, [span], ["mmsi"])
+
+
 def timed_frames(encounters: DataFrame, frames: DataFrame) -> DataFrame:
     """All frames of each encounter's pair, with their offset_s from its closest moment."""
     offset_s = seconds_between("moment_ts", halfway("ts_a", "ts_b")).alias("offset_s")
@@ -53,7 +59,8 @@ def signal_retention(encounters: DataFrame, pings: DataFrame, study: Study = DEF
     The pings must be unscreened, or a ship that merely stops would seem to have gone silent.
     """
     reach_s = study.track_reach_s
-    heard = around_moments(encounters, fold_copies(pings, ["mmsi", "ts"]), reach_s, reach_s)
+    seconds = fold_copies(near_moments(encounters, pings, reach_s, reach_s), ["mmsi", "ts"])
+    heard = around_moments(encounters, seconds, reach_s, reach_s)
     is_after = F.col("ts") > F.col("moment_ts")
     counts = {
         f"{phase}_{side}": sum_if(in_phase, of_side(side, "copies"))
@@ -107,7 +114,9 @@ def synchronized_approach(
     encounters: DataFrame, tracks: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The least distance between two vessels at one and the same second near their closest moment."""
-    stretches = _shared_stretches(encounters, to_legs(to_fixes(tracks)), study.track_reach_s)
+    with_legs_s = study.track_reach_s + MAX_LEG_S
+    legs = to_legs(to_fixes(near_moments(encounters, tracks, with_legs_s, with_legs_s)))
+    stretches = _shared_stretches(encounters, legs, study.track_reach_s)
     second = F.col("second")
     positions = (value_at(F.col(f"leg_{s}"), name, second) for s in "ab" for name in ("lat", "lon"))
     seconds = stretches.withColumn("second", F.explode(F.sequence("from_s", "to_s"))).select(

@@ -14,6 +14,7 @@ from searoom.functions.clock import clock_minute, halfway, minute_start, seconds
 from searoom.functions.columns import ColumnOrName, as_column, literal_rows, weighted_mean
 from searoom.functions.geo import mid_latitude, mid_longitude
 from searoom.operators.pair_join import pairs_within
+from searoom.operators.ranking import top_ranked_per
 
 PAIR = ["mmsi_a", "mmsi_b"]
 FRAME_PINGS = ("ts_a", "ts_b", "lat_a", "lon_a", "lat_b", "lon_b")
@@ -38,12 +39,11 @@ def frame_copies() -> Column:
 
 
 def pair_minutes(frames: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per pair and minute: its frames, least distance, mean speeds over frames and `closest` frame."""
+    """Per pair and minute: its frames, least distance and mean speeds over frames."""
     return frames.groupBy(*scope, *PAIR, "t_min").agg(
         F.sum("copies").alias("frames"),
         F.min("dist_m").alias("min_dist_m"),
         *(weighted_mean(f"sog_{side}", "copies").alias(f"mean_sog_{side}") for side in "ab"),
-        F.min(F.struct("dist_m", *FRAME_PINGS)).alias("closest"),
     )
 
 
@@ -53,20 +53,25 @@ def merge_minutes(parts: DataFrame, scope: Sequence[str]) -> DataFrame:
         F.sum("frames").alias("frames"),
         F.min("min_dist_m").alias("min_dist_m"),
         *(weighted_mean(f"mean_sog_{side}", "frames").alias(f"mean_sog_{side}") for side in "ab"),
-        F.min("closest").alias("closest"),
     )
 
 
 def summarise_pairs(minutes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per pair, over all its close minutes whether consecutive or not. Each minute weighs the same."""
-    return minutes.groupBy(*scope, *PAIR).agg(
+    """Per pair, over all its close minutes whether consecutive or not. Each minute weighs the same.
+
+    closest_minute is the first with the least distance. Its window has one row per minute, and Spark
+    leaves it out where that column is not used.
+    """
+    is_closest = F.col("min_dist_m") == F.min("min_dist_m").over(Window.partitionBy(*scope, *PAIR))
+    marked = minutes.withColumn("closest_minute", F.when(is_closest, F.col("t_min")))
+    return marked.groupBy(*scope, *PAIR).agg(
         F.min("min_dist_m").alias("min_dist_m"),
         F.count("*").alias("close_minutes"),
         *(F.avg(f"mean_sog_{side}").alias(f"mean_sog_{side}") for side in "ab"),
         F.sum("frames").alias("frames"),
         minute_start(F.min("t_min")).alias("start_ts"),
         minute_start(F.max("t_min") + 1).alias("end_ts"),
-        F.min("closest").alias("closest"),
+        F.min("closest_minute").alias("closest_minute"),
     )
 
 
@@ -87,9 +92,17 @@ def qualifies(study: Study = DEFAULT_STUDY) -> Column:
     return within_limits(study.min_close_minutes, study.max_close_minutes, study.min_mean_knots)
 
 
-def closest_moments(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """When and where each summarised pair was closest."""
-    return pairs.select(*scope, *PAIR, "closest.*", "close_minutes").select(
+def closest_moments(pairs: DataFrame, tracks: DataFrame, close_m: float, scope: Sequence[str] = ()) -> DataFrame:
+    """When and where each of some summarised pairs was closest.
+
+    Carrying a whole frame through the aggregations would make Spark sort all frames. Instead the one
+    minute that matters is paired again, for the chosen pairs alone.
+    """
+    minutes = pairs.select(*scope, *PAIR, "close_minutes", F.col("closest_minute").alias("t_min"))
+    sides = by_vessel(minutes).drop("side", "partner").withColumnsRenamed({"mmsi_a": "lower", "mmsi_b": "higher"})
+    pings = tracks.withColumn("t_min", clock_minute("ts")).join(sides, [*scope, "mmsi", "t_min"])
+    frames = pairs_within(pings, close_m, sides.drop("mmsi").columns)
+    return top_ranked_per(frames, [*scope, *PAIR], ["dist_m", *FRAME_PINGS], 1, "place").select(
         *scope,
         *PAIR,
         halfway("ts_a", "ts_b").alias("moment_ts"),

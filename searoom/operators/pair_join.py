@@ -8,7 +8,7 @@ That plain join compares all rows of a cell with each other, which is cheap in o
 cell is crowded, the join is done on *visits* instead, one row per vessel and cell with the box
 around its rows, and rows are attached only to visits that are near each other. However often a
 vessel reports, its rows are then never compared among themselves, and cells that hold very many
-vessels are split over several tasks. Both ways find all pairs within reach.
+vessels are split over several tasks, as are visits of very many rows. Both ways find all pairs.
 """
 
 from collections.abc import Sequence
@@ -46,7 +46,7 @@ class Axis:
 
 @dataclass(frozen=True)
 class Crowding:
-    """How many rows make a cell crowded, and how many of a cell's visits one task takes."""
+    """How many rows make a cell crowded, and how many of a cell's visits, or a visit's rows, a task takes."""
 
     rows_per_cell: int = 400
     visits_per_task: int = 500
@@ -157,29 +157,29 @@ def _pair_through_visits(placed: DataFrame, grid: _Grid, crowding: Crowding) ->
         *(F.max(at).alias(high) for at, high in zip(grid.positions, highs)),
     )
     copies = grid.spread(materialize(visits, "visits"), lows, highs)
-    left, right = _split_busy_cells(copies, grid.cell_key, crowding.visits_per_task)
+    left, right = _split_busy(copies, copies, grid.cell_key, crowding.visits_per_task)
     pairs = _meet(left, right, [*grid.cell_key, "_split"]).where(grid.within_reach(lows, highs))
-    for side in "ab":
-        on = [*grid.keys, *(f"{name}_{side}" for name in visit)]
-        pairs = pairs.join(as_side(placed, side, grid.keys), on)
-    return pairs
+    on_a, on_b = ([*grid.keys, *(f"{name}_{side}" for name in visit)] for side in "ab")
+    rows_a, rows_b = (as_side(placed, side, grid.keys) for side in "ab")
+    # Two vessels that both flood a cell make very many pairs out of one pair of visits.
+    rows_b, pairs = _split_busy(rows_b, pairs.join(rows_a, on_a), on_b, crowding.visits_per_task)
+    return pairs.join(rows_b.hint("merge"), [*on_b, "_split"])
 
 
-def _split_busy_cells(
-    visits: DataFrame, cell: Sequence[str], per_task: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a salted join: the left is dealt out to a cell's splits, the right goes to all."""
+def _split_busy(dealt: DataFrame, copied: DataFrame, key: Sequence[str], per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a salted join: one is dealt out to the splits of a busy key, the other goes to all."""
     splits = F.least(F.ceil(F.col("count") / per_task), F.lit(_MAX_SPLITS))
     busiest = (
-        visits.groupBy(*cell)
+        dealt.groupBy(*key)
         .count()
         .where(F.col("count") > per_task)
-        .orderBy(F.desc("count"), *cell)
+        .orderBy(F.desc("count"), *key)
         .limit(_MAX_SPLIT_CELLS)
-        .select(*cell, splits.cast("int").alias("_splits"))
+        .select(*key, splits.cast("int").alias("_splits"))
     )
-    sized = visits.join(F.broadcast(busiest), list(cell), "left").fillna({"_splits": 1})
+    dealt, copied = (side.join(F.broadcast(busiest), list(key), "left") for side in (dealt, copied))
+    splits = F.coalesce("_splits", F.lit(1))
     return (
-        sized.withColumn("_split", F.pmod(F.hash("mmsi"), F.col("_splits"))),
-        sized.withColumn("_split", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1))),
+        dealt.withColumn("_split", F.pmod(F.hash(*dealt.columns), splits)).drop("_splits"),
+        copied.withColumn("_split", F.explode(F.sequence(F.lit(0), splits - 1))).drop("_splits"),
     )

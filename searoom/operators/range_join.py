@@ -15,6 +15,8 @@ SLACK_M = 0.001
 
 # Lookup tables of up to this many rows are sent to every executor.
 MAX_BROADCAST_ROWS = 100_000
+# So are this many hashes of cells, at eight bytes each.
+MAX_BROADCAST_CELLS = 10_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,6 +31,11 @@ class Span:
     position: Column
     cell: Column | float
 
+    def touched_cells(self) -> Column:
+        """A generator of the cells that a range reaches into."""
+        touched = F.sequence(F.floor(self.low / self.cell), F.floor(self.high / self.cell))
+        return F.explode(F.when(self.low <= self.high, touched))
+
 
 def time_span(
     centre: ColumnOrName, before_s: Column | int, after_s: Column | int, cell_s: int
@@ -66,8 +73,7 @@ def range_join(
     """
     cells = [f"_cell{index}" for index in range(len(spans))]
     for cell, span in zip(cells, spans):
-        touched = F.sequence(F.floor(span.low / span.cell), F.floor(span.high / span.cell))
-        ranges = ranges.withColumn(cell, F.explode(F.when(span.low <= span.high, touched)))
+        ranges = ranges.withColumn(cell, span.touched_cells())
         ranges = ranges.withColumns({f"{cell}_low": span.low, f"{cell}_high": span.high})
         points = points.withColumn(f"{cell}_at", span.position)
         points = points.withColumn(cell, F.floor(F.col(f"{cell}_at") / span.cell))
@@ -79,6 +85,22 @@ def range_join(
     return points.join(ranges, [*keys, *cells]).where(inside).drop(*helpers)
 
 
+def in_touched_cells(
+    ranges: DataFrame, points: DataFrame, spans: Sequence[Span], keys: Sequence[str] = ()
+) -> DataFrame:
+    """The points that share a cell with some range, each once: all that `range_join` could match.
+
+    Placed straight after a scan, this spares shuffling the many points that concern no range.
+    """
+    cells = [f"_cell{index}" for index in range(len(spans))]
+    for cell, span in zip(cells, spans):
+        ranges = ranges.withColumn(cell, span.touched_cells())
+    alike = (F.col(key).cast(points.schema[key].dataType) for key in keys)
+    touched = ranges.select(F.xxhash64(*alike, *cells).alias("_touched"))
+    own = F.xxhash64(*keys, *(F.floor(span.position / span.cell) for span in spans))
+    return points.join(broadcast_if_small(touched, MAX_BROADCAST_CELLS), own == F.col("_touched"), "left_semi")
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a lookup table for broadcast if it is counted to be small; otherwise it is shuffled."""
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup

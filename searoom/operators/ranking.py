@@ -29,8 +29,8 @@ def with_rank(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Data
 
 
 def top_ranked(rows: DataFrame, order: Sequence[ColumnOrName], count: int, name: str) -> DataFrame:
-    """The first `count` rows, numbered from 1. Each task sends on only its own first rows."""
-    return with_rank(rows.orderBy(*order).limit(count), order, name)
+    """The first `count` rows, numbered from 1. Each task sends only its own first rows on to one last task."""
+    return rows.orderBy(*order).limit(count).withColumn(name, F.monotonically_increasing_id() + 1)
 
 
 def top_ranked_per(

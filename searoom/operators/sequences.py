@@ -27,21 +27,38 @@ def with_previous(
     `order` must tell all rows of a series apart. `piece` cuts the series into stretches that are
     contiguous in that order; by default it is the hour of the column ts.
     """
+    marked = look_back_in_pieces(rows, keys, order, columns, piece)
+    openers = look_back_across_pieces(marked, keys, order, columns)
+    return marked.where(~F.col("_opens")).unionByName(openers).drop("_opens", "_closes")
+
+
+def look_back_in_pieces(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    columns: Sequence[str],
+    piece: Column | None = None,
+) -> DataFrame:
+    """The first half of `with_previous`, which also marks the row that `_opens` and `_closes` each piece."""
     within = Window.partitionBy(*keys, "_piece").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy(*order)
-    marked = rows.withColumn("_piece", time_slice("ts", HOUR) if piece is None else piece).select(
-        "*",
+    return rows.withColumn("_piece", time_slice("ts", HOUR) if piece is None else piece).select(
+        *rows.columns,
         *(F.lag(name).over(within).alias(f"prev_{name}") for name in columns),
         F.lag("_piece").over(within).isNull().alias("_opens"),
         F.lead("_piece").over(within).isNull().alias("_closes"),
     )
-    opens = F.col("_opens")
-    openers = (
-        marked.where(opens | F.col("_closes"))
+
+
+def look_back_across_pieces(
+    marked: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: Sequence[str]
+) -> DataFrame:
+    """The second half: just the rows that open a piece, with the values that closed the piece before."""
+    across = Window.partitionBy(*keys).orderBy(*order)
+    return (
+        marked.where(F.col("_opens") | F.col("_closes"))
         .withColumns({f"prev_{name}": F.lag(name).over(across) for name in columns})
-        .where(opens)
+        .where("_opens")
     )
-    return marked.where(~opens).unionByName(openers).drop("_piece", "_opens", "_closes")
 
 
 def number_runs(

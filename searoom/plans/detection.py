@@ -15,7 +15,7 @@ from searoom.operators.copies import unfold_copies
 from searoom.operators.pair_join import as_side
 from searoom.sources.tables import read_messages
 from searoom.storage.scratch import materialize
-from searoom.tracks.steps import clean_tracks
+from searoom.tracks.steps import clean_tracks, store_clean_tracks
 
 
 class Detection:
@@ -54,7 +54,7 @@ class Detection:
     @cached_property
     def tracks(self) -> DataFrame:
         """The track table without GPS jumps."""
-        return materialize(self.unstored_tracks, "tracks")
+        return store_clean_tracks(self.pings, self.study, self.scope)
 
     @cached_property
     def frames(self) -> DataFrame:
@@ -80,21 +80,26 @@ class Detection:
     @cached_property
     def encounters(self) -> DataFrame:
         """The closest moment of each qualifying pair."""
-        return materialize(pairs.closest_moments(self.qualifying_pairs, self.scope), "encounters")
+        return materialize(self.closest_moments(materialize(self.qualifying_pairs, "pairs")), "encounters")
 
     @property
     def incidents(self) -> DataFrame:
         """The encounters that were close enough to have been collisions."""
         return self.encounters.where(F.col("dist_m") < self.study.collision_m)
 
+    def closest_moments(self, chosen: DataFrame) -> DataFrame:
+        """The closest moment of each pair in a stored part of `pairs`."""
+        return pairs.closest_moments(chosen, self.tracks, self.study.close_m, self.scope)
+
     def unfold_frames(self, frames: DataFrame) -> DataFrame:
         """Some of the frames with a row for each copy."""
         most_per_ping = self.tracks.agg(F.max("copies")).first()[0] or 0
         return unfold_copies(frames, known_bound=most_per_ping**2)
 
-    def with_names(self, chosen: DataFrame) -> DataFrame:
-        """Add name_a and name_b to a stored table of pairs; null for a vessel without a name."""
-        involved = self.pings.join(pairs.by_vessel(chosen).select("mmsi"), "mmsi", "left_semi")
+    def with_names(self, chosen: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        """Add name_a and name_b, null if never sent, to pairs that are stored or `among` stored ones."""
+        vessels = pairs.by_vessel(chosen if among is None else among).select("mmsi")
+        involved = self.pings.join(vessels, "mmsi", "left_semi")
         names = usual_value(involved, "vessel_name").select("mmsi", F.col("vessel_name").alias("name"))
         named = chosen
         for side in "ab":

@@ -16,8 +16,8 @@ from searoom.functions.geo import KM_PER_NM, distance_km
 from searoom.operators.copies import fold_copies
 from searoom.operators.once import compute_once
 from searoom.operators.range_join import broadcast_if_small
-from searoom.operators.sequences import with_previous
-from searoom.storage.scratch import materialize
+from searoom.operators.sequences import look_back_across_pieces, look_back_in_pieces, with_previous
+from searoom.storage.scratch import materialize, scratch_folder
 
 # Track order. Ordering by all four makes results independent of the order of arrival.
 TRACK_ORDER = ("ts", "lat", "lon", "sog")
@@ -85,6 +85,26 @@ def clean_tracks(
     return without_jumps(with_steps(to_tracks(pings, scope), scope), study, scope)
 
 
+def store_clean_tracks(pings: DataFrame, study: Study = DEFAULT_STUDY, scope: Sequence[str] = ()) -> DataFrame:
+    """The `clean_tracks` as a scratch table, for which all pings are sorted only once.
+
+    The first write judges every ping but the first of a vessel's hour, which it stores with no copies.
+    These few are judged from the stored ends of the hours, and appended.
+    """
+    spark, look_back = pings.sparkSession, ([*scope, "mmsi"], TRACK_ORDER, _POSITION)
+    path, remaining = scratch_folder(spark, "tracks"), F.col("copies") - is_jump(study).cast("long")
+
+    def append(chained: DataFrame, kept: Column) -> DataFrame:
+        rows = _measure(chained).select(*scope, *TRACK_COLUMNS, "copies", "_opens", "_closes", kept.alias("kept"))
+        rows.write.mode("append").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    marked = look_back_in_pieces(to_tracks(pings, scope), *look_back)
+    stored = append(marked, F.when(F.col("_opens"), 0).otherwise(remaining))
+    stored = append(look_back_across_pieces(stored, *look_back), remaining)
+    return stored.where(F.col("kept") > 0).select(*scope, *TRACK_COLUMNS, F.col("kept").alias("copies"))
+
+
 def steps_by_type(pings: DataFrame) -> DataFrame:
     """The step of every ping together with its declared ship_type, repeats in rows of their own."""
     return every_step(to_tracks(pings, ["ship_type"]), tie_break=["ship_type"])

@@ -82,6 +82,18 @@ def test_pair_join_does_not_compare_a_busy_vessel_with_itself(spark):
     assert pairs_within(points, 500, ["t_min"]).count() == 299_999
 
 
+def test_the_pairs_of_two_flooding_vessels_are_spread_over_tasks(spark, uncoalesced):
+    points = spark.range(2000).select(
+        F.lit(0).alias("t_min"),
+        (F.col("id") % 2).alias("mmsi"),
+        (55 + F.col("id") * 1e-9).alias("lat"),
+        F.lit(14.0).alias("lon"),
+    )
+    pairs = pairs_within(points, 500, ["t_min"], crowding=Crowding(visits_per_task=20))
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000**2 and max(sizes) < 0.6 * sum(sizes)
+
+
 def test_nearest_neighbours_at_every_distance(spark):
     places = scattered_points(400, vessels=400)
     places += [places[0] | {"mmsi": mmsi} for mmsi in (1000, 1001)]

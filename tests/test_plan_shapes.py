@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from searoom.config import DEFAULT_STUDY
+from searoom.encounters import bystanders, evidence
+from searoom.feed.pings import to_pings
 from searoom.feed.screening import screen
+from searoom.models import encounter_kinds
 from searoom.plans.detection import Detection
 from searoom.sources.csv_files import read_csv
 from searoom.sources.tables import read_messages
@@ -46,4 +50,21 @@ def test_repeats_are_folded_before_the_first_shuffle_and_tracks_are_cut(spark, s
 def test_pairs_come_from_an_equi_join_inside_the_jvm(spark, small_data, plan_of):
     plan = plan_of(Detection.of_data_set(spark, small_data).pairs)
     assert "SortMergeJoin" in plan
-    assert not re.search("Cartesian|NestedLoop|Python|Arrow|SinglePartition", plan)
+    assert not re.search("Cartesian|NestedLoop|Python|Arrow|SinglePartition|SortAggregate", plan)
+
+
+@pytest.fixture(scope="module")
+def encounters(spark, small_data):
+    return Detection.of_data_set(spark, small_data).encounters
+
+
+@pytest.mark.parametrize(
+    "gather",
+    [evidence.signal_retention, bystanders.witnesses, bystanders.responders, encounter_kinds._vessel_minutes],
+)
+def test_the_feed_is_cut_down_to_the_encounters_before_any_shuffle(spark, small_data, encounters, capsys, gather):
+    gather(encounters, to_pings(read_messages(spark, small_data)), DEFAULT_STUDY).explain()
+    lines = capsys.readouterr().out.splitlines()
+    scan = next(n for n, line in enumerate(lines) if "FileScan" in line and "ts_text" in line)
+    first_above = next(line for line in lines[scan::-1] if re.search("Join|Exchange|Aggregate", line))
+    assert re.search("BroadcastHashJoin.*LeftSemi", first_above)
