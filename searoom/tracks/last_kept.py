@@ -13,6 +13,8 @@ The result is exactly that of one pass over the whole track.
 
 import math
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -82,15 +84,12 @@ def _outcomes(key: tuple, batches: Batches, watch_s: int, max_knots: float) -> B
 
 def _chain(key: tuple, batches: Batches) -> Batches:
     """Follow one vessel's outcomes from watch to watch and give each watch its true anchor."""
-    outcomes: dict[int, dict[Anchor, Anchor]] = {}
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        outcomes.setdefault(row["watch"], {})[tuple(row["start"])] = tuple(row["end"])
-    anchor, found = _FORGOTTEN, []
-    for watch, ends in outcomes.items():
+    anchor, rows = _FORGOTTEN, (row for batch in batches for row in batch.to_pylist())
+    for watch, outcomes in groupby(rows, itemgetter("watch")):
+        ends = {tuple(row["start"]): tuple(row["end"]) for row in outcomes}
         start = anchor if anchor in ends else _FORGOTTEN
-        found.append({"mmsi": key[0], "watch": watch, "anchor": start})
+        yield pa.record_batch({"mmsi": [key[0]], "watch": [watch], "anchor": [start]})
         anchor = ends[start]
-    yield pa.RecordBatch.from_pylist(found)
 
 
 def _filter(key: tuple, batches: Batches, max_knots: float) -> Batches:

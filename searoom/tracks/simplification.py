@@ -6,33 +6,39 @@ vessel would have been at that time, had it sailed straight and steadily.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import DAY, seconds_between
+from searoom.functions.geo import distance_m
+from searoom.storage.scratch import materialize
 from searoom.tracks.arrays import metres_between, to_points
 from searoom.tracks.resampling import to_fixes
 from searoom.tracks.segments import with_voyages
 
 TOLERANCE_M = 25.0
+# A stretch of up to this many fixes is finished inside one task. Longer ones are split by all tasks.
+FIXES_PER_TASK = 250_000
 
+_STRETCH = ["mmsi", "voyage_no", "stretch"]
 
-def simplify(tracks: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
-    """The fixes of each voyage from which all its others follow to within the tolerance.
 
-    A voyage is thinned one day of sailing at a time, which bounds a piece to 86,400 fixes.
-    """
-    day_at_sea = F.floor(seconds_between("voyage_start", "ts") / DAY)
-    fix = F.struct(F.unix_seconds("ts").alias("second"), "lat", "lon")
-    pieces = (
-        with_voyages(to_fixes(tracks))
-        .groupBy("mmsi", "voyage_no", day_at_sea)
-        .agg(F.sort_array(F.collect_list(fix)).alias("fixes"))
-        .select("mmsi", "voyage_no", "fixes")
-    )
+def simplify(tracks: DataFrame, tolerance_m: float = TOLERANCE_M, fixes_per_task: int = FIXES_PER_TASK) -> DataFrame:
+    """The fixes of each voyage, however long, from which all its others follow to within the tolerance."""
+    fix = F.struct(F.unix_seconds("ts").alias("second"), "lat", "lon").alias("fix")
+    fixes = with_voyages(to_fixes(tracks)).select("mmsi", "voyage_no", F.lit(0).cast("long").alias("stretch"), fix)
+    short = []
+    while True:
+        fixes = materialize(fixes, "fixes")
+        sizes = fixes.groupBy(_STRETCH).count()
+        long = materialize(sizes.where(F.col("count") > max(fixes_per_task, 2)).drop("count"), "long-stretches")
+        short.append(fixes.join(long, _STRETCH, "left_anti"))
+        if long.isEmpty():
+            break
+        fixes = _split(fixes.join(long, _STRETCH, "left_semi"), tolerance_m)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -41,11 +47,44 @@ def simplify(tracks: DataFrame, tolerance_m: float = TOLERANCE_M) -> DataFrame:
             kept = _kept_fixes(to_points(pa.RecordBatch.from_struct_array(fixes)), piece, tolerance_m)
             yield batch.drop_columns("fixes").take(piece[kept]).append_column("fix", fixes.take(kept))
 
-    thinned = pieces.mapInArrow(
-        thin, "mmsi long, voyage_no long, fix struct<second: long, lat: double, lon: double>"
+    return (
+        reduce(DataFrame.unionByName, short)
+        .groupBy(_STRETCH)
+        .agg(F.sort_array(F.collect_list("fix")).alias("fixes"))
+        .drop("stretch")
+        .mapInArrow(thin, "mmsi long, voyage_no long, fix struct<second: long, lat: double, lon: double>")
+        .select("mmsi", F.timestamp_seconds("fix.second").alias("ts"), "voyage_no", "fix.lat", "fix.lon")
+        .distinct()
+    )
+
+
+def _split(fixes: DataFrame, tolerance_m: float) -> DataFrame:
+    """One step of the method for long stretches. One that is within the tolerance shrinks to its ends.
+
+    The others are cut at their worst fix, and also in the middle, or a ferry's zigzag would lose only one
+    crossing per step. A fix at a cut belongs to both sides.
+    """
+    second = F.col("fix.second")
+    progress = (second - F.col("first.second")) / (F.col("last.second") - F.col("first.second"))
+    expected = (F.col(f"first.{n}") + (F.col(f"last.{n}") - F.col(f"first.{n}")) * progress for n in ("lat", "lon"))
+    ends = fixes.groupBy(_STRETCH).agg(F.min("fix").alias("first"), F.max("fix").alias("last"))
+    cuts = (
+        fixes.join(materialize(ends, "stretch-ends"), _STRETCH)
+        .groupBy(*_STRETCH, "first", "last")
+        .agg(
+            F.max(F.struct(distance_m("fix.lat", "fix.lon", *expected).alias("error_m"), second)).alias("worst"),
+            F.min(F.struct(F.abs(progress - 0.5), second)).alias("middle"),
+        )
     )
-    return thinned.select(
-        "mmsi", F.timestamp_seconds("fix.second").alias("ts"), "voyage_no", "fix.lat", "fix.lon"
+    is_split, cut_seconds = F.col("worst.error_m") > tolerance_m, [F.col("worst.second"), F.col("middle.second")]
+    first_part = sum((is_split & (second > cut)).cast("int") for cut in cut_seconds)
+    last_part = sum((is_split & (second >= cut)).cast("int") for cut in cut_seconds)
+    return (
+        fixes.join(materialize(cuts, "stretch-cuts"), _STRETCH)
+        .where(is_split | second.isin(F.col("first.second"), F.col("last.second")))
+        .withColumn("part", F.explode(F.sequence(first_part, last_part)))
+        .withColumn("stretch", F.col("stretch") * 3 + F.col("part"))
+        .select(fixes.columns)
     )
 
 

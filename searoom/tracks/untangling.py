@@ -7,9 +7,11 @@ says little, so a ship is recognised by its name. Every step of a track is physi
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import compress
+from itertools import compress, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from searoom.storage.scratch import materialize
 from searoom.tracks.arrays import POINT_COLUMNS, can_sail, metres_between, to_points
 from searoom.tracks.reliability import shared_id_hours
 from searoom.tracks.steps import TRACK_ORDER, to_tracks
+from searoom.tracks.strands import spin_strands
 
 # A strand directly continues a track if it starts within this time and distance of its end.
 CONTINUATION_S = 600
@@ -49,7 +52,7 @@ def untangle(pings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
         timed,
         ["mmsi", "hour"],
         [*TRACK_ORDER, "vessel_name"],
-        partial(_spin_strands, max_knots=study.max_knots),
+        partial(spin_strands, max_knots=study.max_knots),
         StructType(list(timed.schema)).add("strand", "long"),
     )
     stranded = materialize(stranded, "strands")
@@ -61,9 +64,9 @@ def untangle(pings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
         F.mode(F.upper(F.trim("vessel_name")), deterministic=True).alias("name"),
     )
     numbers = map_ordered_groups(
-        strands,
+        strands.withColumn("reading", F.explode(F.lit([1, 2]))),
         ["mmsi"],
-        ["start", "strand"],
+        ["reading", "start", "strand"],
         partial(_join_strands, max_knots=study.max_knots),
         "mmsi long, hour long, strand long, track_no long",
     )
@@ -72,20 +75,6 @@ def untangle(pings: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     )
 
 
-def _spin_strands(key: tuple, batches: Batches, max_knots: float) -> Batches:
-    ends = np.empty((0, len(POINT_COLUMNS)))
-    for batch in batches:
-        strands = np.empty(len(batch), dtype=np.int64)
-        for row, point in enumerate(to_points(batch)):
-            in_reach = np.flatnonzero(can_sail(ends, point, max_knots))
-            if len(in_reach):
-                strands[row] = in_reach[metres_between(ends[in_reach], point).argmin()]
-                ends[strands[row]] = point
-            else:
-                strands[row], ends = len(ends), np.vstack([ends, point])
-        yield batch.append_column("strand", pa.array(strands))
-
-
 @dataclass
 class _Track:
     """One ship as known so far: its last point, the names it has used and how often it was heard."""
@@ -97,10 +86,11 @@ class _Track:
 
 
 def _join_strands(key: tuple, batches: Batches, max_knots: float) -> Batches:
-    table = pa.Table.from_batches(batches)
-    strands = table.to_pylist()
-    rivals, tracks, numbers = _rival_names(strands), [], []
-    for strand in strands:
+    """Read an id's strands twice, for its names and then for its tracks, and hold none of them."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    readings = (strands for _, strands in groupby(rows, itemgetter("reading")))
+    rivals, tracks = _rival_names(next(readings)), []
+    for strand in next(readings):
         eligible = [track for track in tracks if track.names.isdisjoint(rivals[strand["name"]])]
         track = _best_track(strand, eligible, max_knots)
         if track is None and strand["positions"] >= MIN_STRAND_POSITIONS:
@@ -109,11 +99,11 @@ def _join_strands(key: tuple, batches: Batches, max_knots: float) -> Batches:
             track.end = strand["end"]
             track.names |= {strand["name"]} - {None}
             track.positions += strand["positions"]
-        numbers.append(track and track.number)
-    yield from table.select(_STRAND).append_column("track_no", pa.array(numbers, pa.int64())).to_batches()
+        number = pa.array([track and track.number], pa.int64())
+        yield pa.record_batch({name: [strand[name]] for name in _STRAND} | {"track_no": number})
 
 
-def _rival_names(strands: list[dict]) -> dict[str | None, set[str]]:
+def _rival_names(strands: Iterator[dict]) -> dict[str | None, set[str]]:
     """For each name, the others that were in use at the same time and so belong to other ships."""
     rivals, running = defaultdict(set), {}
     for strand in strands:

@@ -1,16 +1,21 @@
 """Track cleaning, thinning and untangling against plain loops and known answers."""
 
 import random
+import time
 from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from searoom.feed.pings import to_pings
 from searoom.session import overridden
 from searoom.tracks import queries
 from searoom.tracks.resampling import resample
+from searoom.tracks.simplification import simplify
 from searoom.tracks.steps import to_tracks
+from searoom.tracks.strands import spin_strands
 from tests.comparing import plain_result
 from tests.fleet import ALFA, BRAVO, at, great_circle_m, message, messages, records, values, write_data_set
 
@@ -105,6 +110,27 @@ def test_simplified_tracks_are_within_tolerance_and_short(spark, request, tiny_b
     assert len(kept) <= 1.05 * yardstick
 
 
+@pytest.mark.parametrize("fixes_per_task", [250_000, 150])
+def test_long_voyages_are_thinned_as_a_whole(spark, fixes_per_task):
+    seconds = range(0, 3 * 86400, 600)
+    rows = [message(ALFA, second, north=second / 10) for second in seconds]
+    rows += [message(BRAVO, second, north=abs(second - 60_000) / 10) for second in seconds]
+    kept = values(simplify(to_tracks(to_pings(messages(spark, rows))), 25, fixes_per_task), "mmsi", "ts")
+    assert [ts for mmsi, ts in kept if mmsi == ALFA] == [at(0), at(seconds[-1])]
+    turning = [ts for mmsi, ts in kept if mmsi == BRAVO]
+    assert {at(0), at(60_000), at(seconds[-1])} <= set(turning) and len(turning) <= 4
+
+
+def test_a_million_pings_of_one_id_and_hour_are_untangled_in_seconds():
+    count = 1_000_000
+    second, place = np.divmod(np.arange(count), 278)
+    pings = pa.table({"second": second, "lat": 55 + place // 139 * 0.2 + place * 1e-7, "lon": 14 + second * 1e-4})
+    started = time.process_time()
+    strands = pa.Table.from_batches(spin_strands((), iter(pings.to_batches(10_000)), 60))["strand"]
+    assert time.process_time() - started < 20
+    assert (strands.to_numpy() == place // 139).all()
+
+
 def test_two_ships_under_one_id_get_a_track_each(spark, tmp_path, tiny_batches):
     # The ships swap places during a day of silence, so only their names can tell them apart.
     rows = [
