@@ -1 +1 @@
-"""Models learned from the feed. Each is saved as an edition of a folder and applied from there."""
+"""Models learned from the feed. Each is saved as an folder of a folder and applied from there."""

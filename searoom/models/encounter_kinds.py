@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.config import DEFAULT_STUDY, NO_SPEED, Study
-from searoom.encounters.evidence import around_moments
+from searoom.encounters.evidence import around_moments, near_moments
 from searoom.encounters.pairs import PAIR, of_side
 from searoom.feed import screening
 from searoom.functions.clock import HOUR, MINUTE, clock_minute, day_start, seconds_between
@@ -18,7 +18,7 @@ from searoom.functions.columns import contains_any, holds
 from searoom.functions.geo import angle_between, distance_m, is_located
 from searoom.models.forests import Forest, classifier_quality, feature_array
 from searoom.models.quality import report_quality
-from searoom.storage.editions import new_edition
+from searoom.storage.publishing import publishing
 from searoom.storage.scratch import materialize
 
 COLLISION, PASSING = "collision", "passing"
@@ -53,10 +53,10 @@ def classify_reviews(
     )
     cases = materialize(with_meeting_features(cases, pings, study), "meetings")
     is_test, has_verdict = F.col("is_test"), F.col("label").isNotNull()
-    with new_edition(reviews.sparkSession, output) as edition:
-        Forest.train(cases.where(has_verdict & ~is_test), fallback=PASSING).save(edition)
-        scored = Forest.load(edition).score(cases, COLLISION)
-        report_quality(edition, classifier_quality(scored.where(has_verdict & is_test), COLLISION))
+    with publishing(reviews.sparkSession, output) as folder:
+        Forest.train(cases.where(has_verdict & ~is_test), fallback=PASSING).save(folder)
+        scored = Forest.load(folder).score(cases, COLLISION)
+        report_quality(folder, classifier_quality(scored.where(has_verdict & is_test), COLLISION))
     return scored.select(
         "review_id",
         "is_test",
@@ -99,7 +99,7 @@ def _vessel_minutes(meetings: DataFrame, pings: DataFrame, study: Study) -> Data
         "length_m": F.col("length_m"),
         **{role: shows.cast("int") for role, shows in roles.items()},
     }
-    seconds = pings.groupBy("mmsi", "ts").agg(
+    seconds = near_moments(meetings, pings, HOUR, HOUR).groupBy("mmsi", "ts").agg(
         *(F.max(value).alias(name) for name, value in measures.items())
     )
     per_minute = {"lon": F.median, "lat": F.median, "cog": F.max}

@@ -9,14 +9,13 @@ import json
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.config import DEFAULT_STUDY, Study
 from searoom.functions.clock import HOUR, MINUTE, add_seconds, clock_minute, day_start
-from searoom.functions.columns import all_of
+from searoom.functions.columns import all_of, total
 from searoom.functions.geo import (
     METRES_PER_DEGREE,
     METRES_PER_NM,
@@ -27,8 +26,8 @@ from searoom.functions.geo import (
 )
 from searoom.models.quality import report_quality
 from searoom.operators.once import compute_once
-from searoom.storage.editions import new_edition
 from searoom.storage.folders import Folder
+from searoom.storage.publishing import publishing
 from searoom.storage.scratch import materialize
 from searoom.tracks.resampling import resample
 
@@ -38,10 +37,11 @@ SPANS = (1, 2, 4)
 
 _AXES = ("east", "north")
 _BLOCK_MINUTES = 360
-# An example that misses dead reckoning by more than this is a GPS fault or a sharp manoeuvre, and
-# would dominate a least-squares fit.
-_OUTLIER_M = 500.0
-_MIN_EXAMPLES = 100
+# An example that the model misses by this much weighs half. GPS faults and sharp manoeuvres, which miss
+# by far more, would dominate a plain least-squares fit.
+_HALF_WEIGHT_M = 50.0
+_REWEIGHTINGS = 4
+_RIDGE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -52,21 +52,30 @@ class Forecaster:
 
     @classmethod
     def train(cls, positions: DataFrame, study: Study = DEFAULT_STUDY) -> "Forecaster":
-        """Fit resampled positions. With too few examples the model stays plain dead reckoning."""
+        """Fit all resampled positions that have a history and a future, under a Cauchy loss.
+
+        Each round of reweighted least squares is one aggregation. Without examples the model stays plain
+        dead reckoning.
+        """
         moved = dict(zip(_AXES, plane_offset("lat", "lon", "ahead.lat", "ahead.lon")))
-        misses = {axis: moved[axis] - _dead_reckoning(axis) for axis in _AXES}
-        by_axis = (F.struct(F.col(axis).alias("pace"), misses[axis].alias("label")) for axis in _AXES)
+        by_axis = (F.struct(F.col(a).alias("pace"), (moved[a] - _dead_reckoning(a)).alias("miss")) for a in _AXES)
         examples = (
             _with_motion(positions, study)
-            .where(F.col("has_history") & (F.hypot(*misses.values()) <= _OUTLIER_M))
+            .where(F.col("has_history") & F.col("ahead").isNotNull())
             .select(F.inline(F.array(*by_axis)))
         )
-        examples = materialize(examples, "movements")
-        if examples.count() < _MIN_EXAMPLES:
-            return cls()
-        learner = LinearRegression(fitIntercept=False, solver="normal", regParam=1e-6)
-        fitted = learner.fit(examples.withColumn("features", array_to_vector("pace")))
-        return cls(tuple(fitted.coefficients.toArray().tolist()))
+        examples, model = materialize(examples, "movements"), cls()
+        paces, miss = [F.col("pace")[n] for n in range(len(SPANS))], F.col("miss")
+        for _ in range(_REWEIGHTINGS):
+            trust = 1 / (1 + ((miss - model._correction("pace")) / _HALF_WEIGHT_M) ** 2)
+            sums = examples.agg(*(total(trust * one * other) for one in paces for other in [*paces, miss])).first()
+            normal = np.reshape(sums, (len(SPANS), -1))
+            ridge = _RIDGE * (1 + normal.trace()) * np.eye(len(SPANS))
+            model = cls(tuple(np.linalg.solve(normal[:, :-1] + ridge, normal[:, -1]).tolist()))
+        return model
+
+    def _correction(self, paces: str) -> Column:
+        return sum(F.col(paces)[n] * weight for n, weight in enumerate(self.weights))
 
     def save(self, folder: Folder) -> None:
         """Write the model into an empty folder."""
@@ -79,10 +88,7 @@ class Forecaster:
 
     def predict(self, positions: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
         """Each resampled position with the predicted one and, where it is known, the true one."""
-        east, north = (
-            _dead_reckoning(axis) + sum(F.col(axis)[n] * weight for n, weight in enumerate(self.weights))
-            for axis in _AXES
-        )
+        east, north = (_dead_reckoning(axis) + self._correction(axis) for axis in _AXES)
         return _with_motion(positions, study).select(
             "mmsi",
             "ts",
@@ -100,13 +106,13 @@ def forecast_positions(
 ) -> DataFrame:
     """Train on the tracks before `test_from`, save the model, and forecast every minute from then."""
     is_test = F.col("ts") >= day_start(test_from)
-    with new_edition(tracks.sparkSession, output) as edition:
-        Forecaster.train(resample(tracks.where(~is_test)), study).save(edition)
+    with publishing(tracks.sparkSession, output) as folder:
+        Forecaster.train(resample(tracks.where(~is_test)), study).save(folder)
         # Older pings cannot bear on a forecast.
         recent = tracks.where(F.col("ts") >= add_seconds(day_start(test_from), -HOUR))
-        forecasts = Forecaster.load(edition).predict(resample(recent), study).where(is_test)
+        forecasts = Forecaster.load(folder).predict(resample(recent), study).where(is_test)
         forecasts = materialize(forecasts, "forecasts")
-        report_quality(edition, _errors(forecasts))
+        report_quality(folder, _errors(forecasts))
     return forecasts.drop("lat", "lon")
 
 

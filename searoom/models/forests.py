@@ -20,7 +20,6 @@ _DECIMALS = 4
 
 _TREES = 48
 _DEPTH = 8
-_MAX_CLASSES = 100
 _EXAMPLES_PER_TASK = 20_000
 
 
@@ -40,18 +39,18 @@ class Forest:
     @classmethod
     def train(cls, examples: DataFrame, fallback: str) -> "Forest":
         """Learn `label` from `features`. Without any example, the model always answers `fallback`."""
-        counts = examples.groupBy("label").count().limit(_MAX_CLASSES + 1).collect()
-        if len(counts) > _MAX_CLASSES:
-            raise ValueError(f"More than {_MAX_CLASSES} different labels")
+        counts = examples.groupBy("label").count().collect()
         classes = sorted(label for label, _ in counts) or [fallback]
         if len(classes) == 1:
             return cls(classes, None)
         # Bagging draws by position, so examples are put in an order that only their content decides.
         tasks = 1 + sum(count for _, count in counts) // _EXAMPLES_PER_TASK
         arranged = examples.repartition(tasks, "features").sortWithinPartitions("features", "label")
+        # Spark learns at most a hundred classes unless it is told their number.
+        described = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
         encoded = arranged.select(
             array_to_vector("features").alias("vector"),
-            (F.array_position(F.lit(classes), F.col("label")) - 1).alias("label"),
+            (F.array_position(F.lit(classes), F.col("label")) - 1).cast("double").alias("label", metadata=described),
         )
         learner = RandomForestClassifier(featuresCol="vector", numTrees=_TREES, maxDepth=_DEPTH, seed=0)
         return cls(classes, learner.fit(encoded))

@@ -2,8 +2,8 @@
 
 The model is a set of histograms of speed and of course, for three ever narrower contexts: a ship
 type, a map cell, and that type in that cell. A vessel has a weight of one in each cell that it
-visits, so a ferry cannot make its own habits the norm, and its own weight is taken out when it is
-judged. Where a narrow context has seen few vessels, the wider one fills in.
+visits, so a ferry cannot make its own habits the norm, and all its own weight is taken out when it
+is judged. Where a narrow context has seen few vessels, the wider one fills in.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from searoom.encounters.pairs import PAIR, by_vessel
 from searoom.functions.clock import MINUTE
 from searoom.functions.columns import literal_rows
 from searoom.functions.geo import grid_cells
-from searoom.storage.editions import new_edition
+from searoom.storage.publishing import publishing
 from searoom.storage.scratch import materialize
 from searoom.tracks.movements import to_movements
 
@@ -45,9 +45,9 @@ def score_encounters(
     """
     spark = encounters.sparkSession
     observations = materialize(observe(tracks, types, study), "observations")
-    with new_edition(spark, output) as edition:
-        learn_norms(observations).write.parquet(f"{edition.path}/norms")
-    norms = spark.read.parquet(f"{edition.path}/norms")
+    with publishing(spark, output) as folder:
+        learn_norms(observations).write.parquet(f"{folder.path}/norms")
+    norms = spark.read.parquet(f"{output}/norms")
 
     judged = around_moments(encounters, observations, study.track_reach_s, study.track_reach_s)
     scores = {
@@ -68,16 +68,21 @@ def score_encounters(
 
 
 def observe(tracks: DataFrame, types: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """One row per movement and measure: its bin, and that bin's own_share of the vessel's visit.
+    """One row per movement and measure: its bin and weight, and its vessel's whole weight in each context.
 
-    A vessel has one movement per three minutes at most, which bounds the windows.
+    own_in_bin and own_in_all have one entry per context. A vessel has one movement per three minutes at
+    most, which bounds the windows.
     """
     bins = {
         "speed": F.when(F.col("sog") >= 0, F.floor(F.least(F.col("sog") / KNOTS_PER_BIN, F.lit(BINS - 1)))),
         "course": F.floor(F.col("course") * BINS / 360 + 0.5) % BINS,
     }
     in_cell = F.count("*").over(Window.partitionBy("mmsi", *_HISTOGRAM))
-    in_bin = F.count("*").over(Window.partitionBy("mmsi", *_HISTOGRAM, "bin"))
+
+    def own_weights(*within: str) -> Column:
+        windows = (Window.partitionBy("mmsi", "measure", *context, *within) for context in _CONTEXTS)
+        return F.array(*(F.sum("weight").over(window) for window in windows))
+
     return (
         to_movements(tracks, _MOVEMENT_S, study)
         .join(types.select("mmsi", "ship_type"), "mmsi", "left")
@@ -85,7 +90,9 @@ def observe(tracks: DataFrame, types: DataFrame, study: Study = DEFAULT_STUDY) -
         .withColumns(grid_cells(COARSE_CELL))
         .select("mmsi", "ts", *_CONTEXTS[-1], literal_rows(["measure", "bin"], bins.items()))
         .where(F.col("bin").isNotNull())
-        .withColumns({"weight": 1 / in_cell, "own_share": in_bin / in_cell})
+        .repartition("mmsi", "measure")
+        .withColumn("weight", 1 / in_cell)
+        .withColumns({"own_in_bin": own_weights("bin"), "own_in_all": own_weights()})
     )
 
 
@@ -97,21 +104,21 @@ def learn_norms(observations: DataFrame) -> DataFrame:
 def with_surprisal(observations: DataFrame, norms: DataFrame) -> DataFrame:
     """Add minus the binary logarithm of each observation's probability among the other vessels."""
     scored = observations.withColumn("chance", F.lit(1 / BINS))
-    for context in _CONTEXTS:
+    for place, context in enumerate(_CONTEXTS):
         histogram = [*context, "measure"]
         counts = (
             norms.groupBy(*histogram, "bin")
             .agg(F.sum("vessels").alias("in_bin"))
             .withColumn("in_all", F.sum("in_bin").over(Window.partitionBy(*histogram)))
         )
-        alike = _others("in_bin", F.col("own_share")) + PRIOR_VESSELS * F.col("chance")
+        alike = _others("in_bin", place) + PRIOR_VESSELS * F.col("chance")
         scored = (
             scored.join(counts, [*histogram, "bin"])
-            .withColumn("chance", alike / (_others("in_all", F.lit(1.0)) + PRIOR_VESSELS))
+            .withColumn("chance", alike / (_others("in_all", place) + PRIOR_VESSELS))
             .drop("in_bin", "in_all")
         )
     return scored.withColumn("surprisal", -F.log2("chance")).drop("chance")
 
 
-def _others(weight: str, own: Column) -> Column:
-    return F.greatest(F.col(weight) - own, F.lit(0.0))
+def _others(weight: str, context_no: int) -> Column:
+    return F.greatest(F.col(weight) - F.col(f"own_{weight}")[context_no], F.lit(0.0))

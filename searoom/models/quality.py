@@ -12,7 +12,7 @@ _QUALITY_FILE = "quality.json"
 
 def report_quality(folder: Folder, figures: dict) -> None:
     """Log how a model did on held-out data, and keep the figures beside it."""
-    logger.info("Quality of the model in %s: %s", folder.path, figures)
+    logger.info("Quality of the model: %s", figures)
     folder.create_text(_QUALITY_FILE, json.dumps(figures, indent=2) + "\n")
 
 

@@ -1,7 +1,7 @@
 """Ready-made training and scoring runs on a data set.
 
-Each saves its model, with its quality where there is held-out data, as a new edition of `output`, or
-of a scratch folder if none is given.
+Each saves its model, with its quality where there is held-out data, in `output` in place of the
+earlier one, or in a scratch folder if none is given.
 """
 
 from datetime import date

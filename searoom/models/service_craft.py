@@ -15,7 +15,7 @@ from searoom.functions.columns import finite, holds
 from searoom.functions.geo import is_located
 from searoom.models.forests import Forest, classifier_quality, feature_array
 from searoom.models.quality import report_quality
-from searoom.storage.editions import new_edition
+from searoom.storage.publishing import publishing
 from searoom.storage.scratch import materialize
 
 SERVICE, OTHER = "service", "other"
@@ -38,10 +38,10 @@ def classify_vessels(pings: DataFrame, output: str, study: Study = DEFAULT_STUDY
     )
     is_test, is_declared = F.col("mmsi") % TEST_EVERY == 0, F.col("label").isNotNull()
     vessels = materialize(vessel_features(ships, study).join(declared, "mmsi", "left"), "vessels")
-    with new_edition(pings.sparkSession, output) as edition:
-        Forest.train(vessels.where(is_declared & ~is_test), fallback=OTHER).save(edition)
-        scored = Forest.load(edition).score(vessels, SERVICE)
-        report_quality(edition, classifier_quality(scored.where(is_declared & is_test), SERVICE))
+    with publishing(pings.sparkSession, output) as folder:
+        Forest.train(vessels.where(is_declared & ~is_test), fallback=OTHER).save(folder)
+        scored = Forest.load(folder).score(vessels, SERVICE)
+        report_quality(folder, classifier_quality(scored.where(is_declared & is_test), SERVICE))
     return scored.select(
         "mmsi",
         (F.col("label") == SERVICE).alias("declared_service"),

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from searoom.feed.pings import to_pings
-from searoom.models import encounter_kinds, lanes, queries, service_craft
+from searoom.models import encounter_kinds, lanes, normalcy, queries, service_craft
 from searoom.models.forecast import Forecaster
+from searoom.models.forests import Forest
 from searoom.models.quality import read_quality
 from searoom.plans.detection import Detection
 from searoom.sources.tables import read_messages, read_table
-from searoom.storage.editions import current_edition
+from searoom.storage.folders import Folder
 from searoom.tracks.resampling import resample
 from tests.comparing import plain_result
 from tests.fleet import ALFA, at, great_circle_m, message, messages, records, values, write_data_set
@@ -37,7 +38,7 @@ def test_encounter_classifier_on_later_verdicts(spark, large_data, tmp_path):
     accuracy = statistics.mean(row["predicted_verdict"] == row["verdict"] for row in tested)
     assert accuracy >= 0.85
     assert area_under_roc([(row["verdict"] == "collision", row["collision_score"]) for row in tested]) >= 0.85
-    assert read_quality(current_edition(spark, tmp_path))["accuracy"] == pytest.approx(accuracy)
+    assert read_quality(Folder(spark, tmp_path))["accuracy"] == pytest.approx(accuracy)
 
 
 def test_predictions_ignore_ids_order_of_vessels_and_later_verdicts(spark, small_data, tmp_path):
@@ -68,6 +69,13 @@ def test_reviews_without_messages_or_a_choice_of_verdicts(spark, tmp_path, verdi
     assert values(scored, "predicted_verdict", "collision_score") == [expected] * 2
 
 
+def test_a_forest_takes_any_number_of_labels(spark):
+    rows = [([0.0], "collision")] * 50 + [([1.0 + n], f"verdict {n}") for n in range(130)]
+    examples = spark.createDataFrame(rows, "features array<double>, label string")
+    scored = records(Forest.train(examples, "passing").score(examples, "collision"))
+    assert len(scored) == len(rows) and all(row["score"] > 0.5 for row in scored if row["label"] == "collision")
+
+
 def test_service_craft_classifier_on_held_out_vessels(spark, large_data, tmp_path):
     rows = records(queries.service_craft_classifier(spark, large_data, str(tmp_path)))
     heard = plain_result("vessel_table_upsert", large_data)["mmsi"].to_pylist()
@@ -75,7 +83,7 @@ def test_service_craft_classifier_on_held_out_vessels(spark, large_data, tmp_pat
     tested = [row for row in rows if row["mmsi"] % 5 == 0 and row["declared_service"] is not None]
     area = area_under_roc([(row["declared_service"], row["service_score"]) for row in tested])
     assert area >= 0.9
-    assert read_quality(current_edition(spark, tmp_path))["area_under_roc"] == pytest.approx(area)
+    assert read_quality(Folder(spark, tmp_path))["area_under_roc"] == pytest.approx(area)
 
 
 def test_vessel_features_ignore_names_and_types(spark, rough_data):
@@ -101,7 +109,15 @@ def test_forecasts_beat_standing_still(spark, large_data, tmp_path):
             errors.append(great_circle_m(row["pred_lat"], row["pred_lon"], *ahead))
             movements.append(great_circle_m(*here, *ahead))
     assert statistics.median(errors) <= statistics.median(movements) / 10
-    assert Forecaster.load(current_edition(spark, tmp_path)) != Forecaster()
+    assert Forecaster.load(Folder(spark, tmp_path)) != Forecaster()
+
+
+def test_a_forecast_learns_from_few_examples_and_from_large_misses(spark):
+    # A fast ship that gains speed steadily, which dead reckoning misses by 600 metres every time.
+    rows = [message(ALFA, 60 * minute, north=20 * minute**2) for minute in range(25)]
+    positions = resample(Detection.of_messages(messages(spark, rows)).tracks)
+    row = Forecaster.train(positions).predict(positions).where(F.col("ts") == at(600)).first()
+    assert great_circle_m(row.pred_lat, row.pred_lon, row.true_lat, row.true_lon) < 30
 
 
 def test_a_forecast_uses_nothing_later(spark, rough_data):
@@ -135,10 +151,19 @@ def test_crossing_and_parallel_lanes_are_told_apart(spark, tmp_path):
     _, *regular, stray = records(queries.traffic_lane_clusters(spark, data_dir, str(output)), "mmsi")
     assert [row["lane_no"] for row in regular] == [1] * 30 + [2] * 24 + [3] * 16
     assert all(row["follows_lane"] for row in regular) and not stray["follows_lane"]
-    axes = [(lane.axis_deg + 10) % 180 - 10 for lane in lanes.load_lanes(current_edition(spark, output))]
+    axes = [(lane.axis_deg + 10) % 180 - 10 for lane in lanes.load_lanes(Folder(spark, output))]
     assert axes == pytest.approx([0, 60, 60], abs=2)
-    rates = values(queries.lane_encounter_rates(spark, data_dir), "lane_no", "voyages", "encounters")
-    assert rates == [(0, 1, 0), (1, 31, 1), (2, 24, 0), (3, 16, 0)]
+    rates = queries.lane_encounter_rates(spark, data_dir)
+    assert values(rates, "lane_no", "voyages", "encounters") == [(0, 1, 0), (1, 31, 1), (2, 24, 0), (3, 16, 0)]
+    # Thirty ships sail 12 nautical miles each along the first lane.
+    assert rates.where("lane_no = 1").first().per_1000_km == pytest.approx(1000 / (30 * 12 * 1.852), rel=0.06)
+
+
+def test_a_small_lane_survives_any_other_traffic_and_wandering_forms_none(spark):
+    rows = [(0.0, 0.0, 0.0, 1e9), (40.0, 0.0, 90.0, lanes.MIN_LANE_KM * 1.0), (-40.0, 30.0, 45.0, 20.0)]
+    rows += [(70.0, 70.0, float(course), 1e6) for course in range(360)]
+    found = lanes.learn_lanes(spark.createDataFrame(rows, "x double, y double, course double, km double"))
+    assert [round(lane.axis_deg) for lane in found] == [0, 90]
 
 
 def test_a_fast_ship_across_the_lane_is_unusual_however_often_it_comes(spark, tmp_path):
@@ -148,3 +173,10 @@ def test_a_fast_ship_across_the_lane_is_unusual_however_often_it_comes(spark, tm
     assert (regular["mmsi"], crossing["mmsi"]) == (ALFA, ALFA + 99)
     for score in ("speed_score", "course_score", "anomaly_score"):
         assert regular[score] < 0.5 and crossing[score] > 4
+
+
+def test_the_only_ship_of_its_type_is_not_its_own_norm(spark):
+    tracks = Detection.of_messages(messages(spark, passage(ALFA, 0, 90, 0, sog=26.0))).tracks
+    observations = normalcy.observe(tracks, spark.createDataFrame([(ALFA, "HSC")], "mmsi long, ship_type string"))
+    surprisals = values(normalcy.with_surprisal(observations, normalcy.learn_norms(observations)), "surprisal")
+    assert surprisals and all(value == pytest.approx(math.log2(normalcy.BINS)) for (value,) in surprisals)
