@@ -2,9 +2,11 @@
 
 A new ping can change two minutes: its own, and that of the vessel's next ping, which now has another
 predecessor and may turn into a jump or stop being one. Only these minutes are paired again, and only
-the days that hold them are read.
+the days that hold them are read and rewritten. A changed pair is summarised anew from its sums per day,
+and only such pairs are written to the summary.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -12,20 +14,22 @@ from pyspark.sql import functions as F
 
 from searoom.config import DEFAULT_STUDY, Study
 from searoom.encounters import pairs
-from searoom.encounters.pairs import MINUTE_COLUMNS, PAIR, SUMMARY_COLUMNS
+from searoom.encounters.pairs import MINUTE_COLUMNS, PAIR
 from searoom.feed.screening import screen
 from searoom.functions.clock import clock_minute, minute_start, utc_day
-from searoom.functions.columns import holds
+from searoom.functions.columns import holds, total, weighted_mean
+from searoom.operators.ranking import top_ranked_per
 from searoom.sources.deliveries import pending_deliveries
 from searoom.storage.scratch import materialize
-from searoom.storage.store import Load, Partition, Store
+from searoom.storage.store import Load, PartitionFilter, Store
 from searoom.tracks.steps import TRACK_ORDER, to_tracks, with_steps, without_jumps
 
 SUMMARY_TABLE = "pair_summary"
-# What later loads need: all screened pings, each vessel's last ping per day, and the pair minutes.
+# What later loads need: all screened pings, each vessel's last ping per day, the pair minutes and their sums.
 TRACK_TABLE = "screened_tracks"
 DAY_END_TABLE = "day_ends"
 MINUTE_TABLE = "pair_minutes"
+PAIR_DAY_TABLE = "pair_days"
 
 
 def update_pair_summary(messages: DataFrame, store: Store, study: Study = DEFAULT_STUDY) -> None:
@@ -34,13 +38,13 @@ def update_pair_summary(messages: DataFrame, store: Store, study: Study = DEFAUL
     if pending is None:
         return
     before = store.snapshot()
-    with store.load(*pending.load_ids) as load:
+    with pending.load_into(store) as load:
         arrived = to_tracks(screen(pending.messages, study)).withColumn("ping_day", utc_day("ts"))
         arrived = load.append(TRACK_TABLE, arrived, by=["ping_day"])
         day_ends = _update_day_ends(load, arrived)
         days = _affected_days(day_ends)
 
-        known = before.read(TRACK_TABLE, arrived, lambda partition: partition["ping_day"] in days)
+        known = before.read(TRACK_TABLE, arrived, _on(days))
         # Rows without copies stand in for the other days, as predecessors only.
         elsewhere = day_ends.where(~F.col("ping_day").isin(days)).select(
             "mmsi", "last.*", F.lit(0).alias("copies"), "ping_day"
@@ -50,16 +54,23 @@ def update_pair_summary(messages: DataFrame, store: Store, study: Study = DEFAUL
         _update_summary(load, changed_pairs, study)
 
 
+def read_pair_summary(store: Store) -> DataFrame:
+    """The summary of all deliveries loaded so far."""
+    return _latest(store.read(SUMMARY_TABLE)).where(F.col("close_minutes") > 0).drop("load_no")
+
+
+def _on(days: Collection[date]) -> PartitionFilter:
+    return lambda partition: partition["ping_day"] in days
+
+
 def _update_day_ends(load: Load, arrived: DataFrame) -> DataFrame:
     """Each vessel's `last` ping per day, and whether this load `has_new` pings on that day."""
-    new = arrived.select(
-        "mmsi", "ping_day", F.struct(*TRACK_ORDER).alias("last"), F.lit(True).alias("has_new")
-    )
+    new = arrived.groupBy("mmsi", "ping_day").agg(F.max(F.struct(*TRACK_ORDER)).alias("last"))
     known = load.read(DAY_END_TABLE, like=new).withColumn("has_new", F.lit(False))
-    day_ends = known.unionByName(new).groupBy("mmsi", "ping_day").agg(
+    new = load.append(DAY_END_TABLE, new).withColumn("has_new", F.lit(True))
+    return known.unionByName(new).groupBy("mmsi", "ping_day").agg(
         F.max("last").alias("last"), F.some("has_new").alias("has_new")
     )
-    return load.replace(DAY_END_TABLE, day_ends)
 
 
 def _affected_days(day_ends: DataFrame) -> list[date]:
@@ -94,24 +105,33 @@ def _update_minutes(
     load: Load, tracks: DataFrame, minutes: DataFrame, days: list[date], study: Study
 ) -> DataFrame:
     """Pair the affected minutes again. Returns the pairs that had, or now have, a row in them."""
-
-    def is_affected(partition: Partition) -> bool:
-        return partition["ping_day"] in days
-
     fresh = pairs.pair_minutes(pairs.close_frames(tracks, study.close_m)).select(
-        *MINUTE_COLUMNS, "closest", utc_day(minute_start("t_min")).alias("ping_day")
+        *MINUTE_COLUMNS, utc_day(minute_start("t_min")).alias("ping_day")
     )
-    old = load.read(MINUTE_TABLE, fresh, is_affected)
+    old = load.read(MINUTE_TABLE, fresh, _on(days))
     untouched = old.join(minutes, "t_min", "left_anti")
-    new = load.replace(MINUTE_TABLE, fresh.unionByName(untouched), ["ping_day"], is_affected)
+    new = load.replace(MINUTE_TABLE, fresh.unionByName(untouched), ["ping_day"], _on(days))
+    pair_days = _add_up(new.withColumn("close_minutes", F.lit(1)), [*PAIR, "ping_day"])
+    load.replace(PAIR_DAY_TABLE, pair_days, ["ping_day"], _on(days))
     return old.unionByName(new).join(minutes, "t_min", "left_semi").select(*PAIR).distinct()
 
 
 def _update_summary(load: Load, changed_pairs: DataFrame, study: Study) -> None:
-    """Summarise the changed pairs anew. One that has lost all its minutes drops out."""
-    minutes = load.read(MINUTE_TABLE).join(changed_pairs, PAIR, "left_semi")
-    fresh = pairs.summarise_pairs(minutes).select(
-        *SUMMARY_COLUMNS, pairs.qualifies(study).alias("qualifies")
+    """Append the new summary of each changed pair. One that has lost all its minutes gets a row with none."""
+    pair_days = load.read(PAIR_DAY_TABLE).join(changed_pairs, PAIR, "left_semi")
+    summary = _add_up(pair_days.unionByName(changed_pairs, allowMissingColumns=True), PAIR)
+    changes = summary.withColumns({"qualifies": pairs.qualifies(study), "load_no": F.lit(load.version)})
+    load.append(SUMMARY_TABLE, changes, merge=_latest)
+
+
+def _add_up(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine summaries of different minutes of the same pairs."""
+    return parts.groupBy(*keys).agg(
+        F.min("min_dist_m").alias("min_dist_m"),
+        total("close_minutes").alias("close_minutes"),
+        *(weighted_mean(f"mean_sog_{side}", "close_minutes").alias(f"mean_sog_{side}") for side in "ab"),
     )
-    unchanged = load.read(SUMMARY_TABLE, like=fresh).join(changed_pairs, PAIR, "left_anti")
-    load.replace(SUMMARY_TABLE, unchanged.unionByName(fresh))
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    return top_ranked_per(changes, PAIR, [F.desc("load_no")], 1, "age").drop("age")

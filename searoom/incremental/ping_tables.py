@@ -7,7 +7,7 @@ from searoom.config import DayRange
 from searoom.feed.pings import PING_COLUMNS, to_pings
 from searoom.functions.clock import utc_day
 from searoom.functions.columns import sum_if
-from searoom.sources.deliveries import delivered_in, delivery_days
+from searoom.sources.deliveries import day_in, delivered_in, delivery_days
 from searoom.storage.store import Store
 
 BY_DELIVERY = "pings_by_delivery"
@@ -53,6 +53,12 @@ def merge_deliveries(messages: DataFrame, store: Store) -> None:
         )
 
 
+def read_report_days(store: Store, days: DayRange) -> DataFrame:
+    """The stored pings of a range of report days. The folders of other days are not even listed."""
+    wanted = store.snapshot().read(BY_REPORT_DAY, where=lambda part: days.first <= part["ping_day"] <= days.last)
+    return wanted.where(day_in("ping_day", days))
+
+
 def describe_report_days(store: Store) -> DataFrame:
     """For each report day, its pings and vessels and the deliveries that contributed to it."""
     per_delivery = store.read(BY_REPORT_DAY).groupBy("ping_day", "file_day", "mmsi").count()

@@ -78,7 +78,7 @@ def incremental_pair_summary(
     store = Store(spark, output or scratch_folder(spark, "pairs"))
     for days in schedule:
         pair_table.update_pair_summary(_deliveries(spark, data_dir, days), store)
-    return store.read(pair_table.SUMMARY_TABLE)
+    return pair_table.read_pair_summary(store)
 
 
 def _deliveries(spark: SparkSession, data_dir: str, days: DayRange) -> DataFrame:

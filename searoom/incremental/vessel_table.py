@@ -28,7 +28,7 @@ def upsert_vessels(messages: DataFrame, store: Store) -> None:
     )
     declaration = ["mmsi", *DECLARED_FIELDS]
     new = _add_up(sightings, declaration)
-    with store.load(*pending.load_ids) as load:
+    with pending.load_into(store) as load:
         known = load.read(TALLY_TABLE, like=new)
         tally = load.replace(TALLY_TABLE, _add_up(known.unionByName(new), declaration))
         load.replace(VESSEL_TABLE, _vessels(tally))

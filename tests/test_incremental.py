@@ -1,6 +1,7 @@
 """Stored tables under late, repeated and interrupted loads."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -56,7 +57,7 @@ def test_overlapping_loads_count_once_and_a_name_can_win_without_leading_any(spa
 def test_a_late_ping_removes_and_restores_a_pair_of_the_next_day(spark, store, monkeypatch):
     def load(rows: list[dict]) -> list:
         pair_table.update_pair_summary(messages(spark, rows), store)
-        return values(store.read(pair_table.SUMMARY_TABLE), "mmsi_a", "close_minutes")
+        return values(pair_table.read_pair_summary(store), "mmsi_a", "close_minutes")
 
     def files_of_other_days() -> set[str]:
         return {file for file in store.read(pair_table.MINUTE_TABLE).inputFiles() if "2021-12-08" in file}
@@ -77,3 +78,21 @@ def test_a_late_ping_removes_and_restores_a_pair_of_the_next_day(spark, store, m
     assert load(spike) == [(CHARLIE, 3)]
     assert load([message(ALFA, midnight - 10, file_day=DEC_16)]) == [(ALFA, 1), (CHARLIE, 3)]
     assert untouched and files_of_other_days() == untouched
+
+
+def test_a_load_reads_no_pair_minutes_of_other_days_and_writes_only_changed_pairs(spark, store):
+    earlier = meeting(ALFA, BRAVO, 10, start=-5 * DAY, sog=4.0) + meeting(CHARLIE, DELTA, 10, start=-4 * DAY)
+    pair_table.update_pair_summary(messages(spark, earlier), store)
+    # The earlier minutes are overwritten with made-up junk, so reading them would fail.
+    for file in store.read(pair_table.MINUTE_TABLE).inputFiles():
+        Path(file.removeprefix("file://")).write_text("junk")
+    pair_table.update_pair_summary(messages(spark, meeting(ALFA, BRAVO, 10, minutes=1, sog=8.0)), store)
+    summary = pair_table.read_pair_summary(store)
+    assert values(summary, "mmsi_a", "close_minutes", "mean_sog_a") == [(ALFA, 4, 5.0), (CHARLIE, 3, 10.0)]
+    assert values(store.read(pair_table.SUMMARY_TABLE), "load_no", "mmsi_a") == [(0, ALFA), (0, CHARLIE), (1, ALFA)]
+
+
+def test_a_delivery_that_has_changed_is_reported(spark, store):
+    vessel_table.upsert_vessels(messages(spark, [message(ALFA)]), store)
+    with pytest.raises(ValueError, match="2021-12-13 was loaded with 1 messages, and now has 2"):
+        vessel_table.upsert_vessels(messages(spark, [message(ALFA), message(BRAVO)]), store)
