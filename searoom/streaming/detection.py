@@ -1,20 +1,18 @@
 """The detection on a live feed. Each batch of whole minutes goes through the batch operators."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from searoom.config import Study
 from searoom.encounters import pairs
 from searoom.encounters.pairs import MINUTE_COLUMNS, PAIR
-from searoom.feed.pings import PING_COLUMNS, to_pings
-from searoom.feed.screening import screen
+from searoom.feed.screening import ALL_RULES, passes
 from searoom.functions.clock import MINUTE, clock_minute
+from searoom.functions.columns import ColumnOrName
 from searoom.operators.copies import unfold_copies
 from searoom.storage.scratch import materialize
 from searoom.storage.store import Load
-from searoom.streaming.feed import is_timely
-from searoom.streaming.jobs import OrderedJob, fold_in_windows, with_ts_restored
+from searoom.streaming.jobs import OrderedJob, second_and, with_ts_restored
 from searoom.tracks.steps import TRACK_ORDER, with_steps, without_jumps
 
 LAST_PING_TABLE = "last_pings"
@@ -24,28 +22,20 @@ OPEN_EPISODE_TABLE = "open_episodes"
 class ScreenedMinutes(OrderedJob):
     """A job on the timely screened pings, which it receives in whole minutes."""
 
-    def stream(self) -> DataFrame:
-        return fold_in_windows(screen(self.messages, self.study), MINUTE, ["mmsi", "lat", "lon", "sog"])
+    window_s = MINUTE
+
+    def concerns(self) -> Column:
+        return passes(ALL_RULES, self.study)
+
+    def keys(self) -> list[ColumnOrName]:
+        return second_and("mmsi", "lat", "lon", "sog")
 
 
 class JumpFilter(ScreenedMinutes):
-    """Appends the clean pings, and sets untimely pings aside in the Parquet folder `untimely_path`."""
+    """Appends the clean pings."""
 
     result_table = "clean_pings"
 
-    @property
-    def untimely_path(self) -> str:
-        """Where the pings that came too late, or before their own day, are kept."""
-        return f"{self.store.path}/untimely_pings"
-
-    def start(self, **trigger) -> list[StreamingQuery]:
-        queries = super().start(**trigger)
-        untimely = to_pings(self.messages).where(~is_timely()).select(*PING_COLUMNS, "file_day")
-        side_output = untimely.writeStream.trigger(**trigger).start(
-            self.untimely_path, "parquet", checkpointLocation=f"{self.checkpoint}_untimely"
-        )
-        return [*queries, side_output]
-
     def absorb(self, rows: DataFrame, load: Load) -> None:
         load.append(self.result_table, unfold_copies(_continue_tracks(rows, load, self.study)))
 

@@ -11,6 +11,7 @@ from searoom.config import DayRange
 from searoom.functions.clock import utc_day
 from searoom.sources.deliveries import delivered_in, delivery_days
 from searoom.sources.schema import MESSAGE_SCHEMA
+from searoom.storage.named_files import ANY_FILE_AGE
 
 # A ping is timely if it is delivered on the day of its report or at most this many days later.
 MAX_DELAY_DAYS = 1
@@ -18,7 +19,7 @@ MAX_DELAY_DAYS = 1
 
 def watch_feed(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The stream of messages in a folder, in batches of at most `max_files` files."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_FILE_AGE)
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searoom.config import DEFAULT_STUDY, Study
+from searoom.feed.pings import PING_COLUMNS, to_pings
+from searoom.functions.clock import DAY, time_slice
+from searoom.functions.columns import ColumnOrName
 from searoom.session import overridden
 from searoom.storage.scratch import materialize, scratch_scope
 from searoom.storage.store import Load, Store
@@ -16,7 +19,14 @@ from searoom.streaming.feed import MAX_DELAY_DAYS, is_timely
 logger = logging.getLogger(__name__)
 
 BATCH_LOAD = "micro-batch"
+SET_ASIDE_TABLE = "set_aside"
+
+# The store keeps the time of the newest ping that has counted, in seconds since 1970, under this id.
+FEED_CLOCK = "feed clock"
+
 _FINAL_LOAD = "end of feed"
+# Deliveries come in order, and the timely pings of one span its own day and the days of delay.
+_WATERMARK_S = (MAX_DELAY_DAYS + 1) * DAY
 
 
 class LiveJob(ABC):
@@ -43,23 +53,20 @@ class LiveJob(ABC):
     def absorb(self, rows: DataFrame, load: Load) -> None:
         """Bring the store's tables up to date with one batch of the stream."""
 
-    def start(self, **trigger) -> list[StreamingQuery]:
+    def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job. `trigger` is as for DataStreamWriter.trigger."""
         writer = self.stream().writeStream.trigger(**trigger)
         # A stream keeps a copy of the settings that it was started with.
         with overridden(self.store.spark, self.stream_settings):
-            return [writer.foreachBatch(self._take_batch).start(checkpointLocation=self.checkpoint)]
+            return writer.foreachBatch(self._take_batch).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and stop."""
-        queries = self.start(availableNow=True)
+        query = self.start(availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
-                _warn_of_dropped_rows(query)
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
     def finish(self) -> None:
         """Process what is left, and declare the feed ended."""
@@ -76,63 +83,115 @@ class LiveJob(ABC):
 
 
 class OrderedJob(LiveJob):
-    """A live job whose batches are complete time windows, in time order.
+    """A live job that absorbs complete time windows of `window_s` seconds, in time order.
 
-    Its stream is a windowed aggregation under a watermark. Spark's state store thus acts as the
+    Its pings pass through a windowed aggregation under a watermark. Spark's state store thus acts as the
     reorder buffer: it holds each window until no timely ping can belong to it any more, and is keyed
     by window, so a busy vessel's backlog is spread over all tasks.
+
+    Every batch also brings the pings as they arrive. The job can `preview` them, and those that cannot
+    count go to `SET_ASIDE_TABLE` with their reason: untimely, or out_of_order if their window had closed.
     """
 
-    def finish(self) -> None:
-        """Also release the windows that the watermark holds back. The job cannot run afterwards."""
-        if not self.store.has_load(_FINAL_LOAD):
-            super().finish()
-            state = self.store.spark.read.format("statestore").load(self.checkpoint)
-            held = state.select("key.*", "value.*").toDF(*self.stream().columns)
-            with self.store.load(_FINAL_LOAD) as load:
-                self.absorb_last(materialize(held, "batch"), load)
+    window_s: int
+
+    @abstractmethod
+    def concerns(self) -> Column:
+        """Whether a ping matters to the job."""
+
+    @abstractmethod
+    def keys(self) -> list[ColumnOrName]:
+        """What the pings of a window are grouped by."""
+
+    def measures(self) -> list[Column]:
+        """What is kept of each group: a count, a minimum or a maximum, whose state is also their result."""
+        return [F.count("*").alias("copies")]
+
+    def preview(self, rows: DataFrame, load: Load, clock_s: int) -> None:
+        """Take a first look at the windows of a batch's own pings, after which the feed is at `clock_s`."""
 
     def absorb_last(self, rows: DataFrame, load: Load) -> None:
         """Take in the windows after which nothing more will come."""
         self.absorb(rows, load)
 
-    def start(self, **trigger) -> list[StreamingQuery]:
+    def stream(self) -> DataFrame:
+        arrivals = to_pings(self.messages).where(self.concerns() | ~is_timely())
+        arrivals = arrivals.select(F.struct(*PING_COLUMNS, "file_day").alias("arrived"))
+        return self._windows().select(F.struct("*").alias("complete")).unionByName(arrivals, allowMissingColumns=True)
+
+    def start(self, **trigger) -> StreamingQuery:
         if self.store.has_load(_FINAL_LOAD):
             raise RuntimeError(f"The feed of {self.store.path} has been declared ended")
         return super().start(**trigger)
 
+    def finish(self) -> None:
+        """Also release the windows that the watermark holds back. The job cannot run afterwards."""
+        if not self.store.has_load(_FINAL_LOAD):
+            super().finish()
+            with self.store.load(_FINAL_LOAD) as load:
+                self.absorb_last(materialize(self._held_windows(), "batch"), load)
+
+    def _in_windows(self, pings: DataFrame) -> DataFrame:
+        return pings.groupBy(F.window("ts", f"{self.window_s} seconds"), *self.keys()).agg(*self.measures())
+
+    def _windows(self) -> DataFrame:
+        counting = to_pings(self.messages).where(self.concerns() & is_timely())
+        return self._in_windows(counting.withWatermark("ts", f"{_WATERMARK_S} seconds"))
+
+    def _held_windows(self) -> DataFrame:
+        """The rows in Spark's state store, which names its columns after the functions."""
+        state = self.store.spark.read.format("statestore").load(self.checkpoint)
+        held, windows = state.select("key.*", "value.*"), self._windows()
+        is_plain = set(state.select("value.*").columns) <= {"count", "min", "max"}
+        if not is_plain or [kind for _, kind in held.dtypes] != [kind for _, kind in windows.dtypes]:
+            raise TypeError(f"The state of {type(self).__name__} is not the result of its measures: {held.dtypes}")
+        return held.toDF(*windows.columns)
+
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The state advances only if the batch is computed, so even a replayed one is. It is read
         # back through the store's session, in which adaptive execution is not switched off.
         with scratch_scope():
             rows = materialize(batch, "batch", self.store.spark)
-            if not rows.isEmpty():
-                super()._take_batch(rows, batch_id)
-
-
-def in_windows(pings: DataFrame, seconds: int, keys: list, *measures: Column) -> DataFrame:
-    """Aggregate timely pings by `window` and keys, for an OrderedJob.
-
-    The measures may be one count, one minimum and one maximum: their state is also their result,
-    and is stored under the name of the function.
-    """
-    # Deliveries come in order, and the timely pings of one span its own day and the days of delay.
-    timely = pings.where(is_timely()).withWatermark("ts", f"{MAX_DELAY_DAYS + 1} days")
-    return timely.groupBy(F.window("ts", f"{seconds} seconds"), *keys).agg(*measures)
-
-
-def fold_in_windows(pings: DataFrame, seconds: int, columns: list[str]) -> DataFrame:
-    """Timely pings with their copies. The time is kept as `second`, since the window stands for ts."""
-    keys = [F.unix_seconds("ts").alias("second"), *columns]
-    return in_windows(pings, seconds, keys, F.count("*").alias("copies"))
+            if not self.store.has_load(BATCH_LOAD, batch_id):
+                with self.store.load(BATCH_LOAD, serial=batch_id) as load:
+                    self._sort_out(rows, load)
+
+    def _sort_out(self, batch: DataFrame, load: Load) -> None:
+        complete, arrived = (batch.where(F.col(part).isNotNull()).select(f"{part}.*") for part in batch.columns)
+        clock_s = load.last_serial(FEED_CLOCK)
+        window_end = (time_slice("ts", self.window_s) + 1) * self.window_s
+        is_behind = is_timely() & (window_end + _WATERMARK_S <= F.lit(clock_s))
+        n_complete, n_untimely, n_behind, newest_s = (
+            batch.select("complete", "arrived.*")
+            .agg(
+                F.count("complete.window.end"),
+                F.count_if(~is_timely()),
+                F.count_if(is_behind),
+                F.max(F.when(is_timely(), F.unix_seconds("ts"))),
+            )
+            .first()
+        )
+        if n_untimely:
+            load.append(SET_ASIDE_TABLE, arrived.where(~is_timely()).withColumn("reason", F.lit("untimely")))
+        if n_behind:
+            # A window behind the watermark either leaves with this very batch, or Spark has dropped its pings.
+            leaving = complete.select(F.unix_seconds("window.end").alias("leaving")).distinct()
+            dropped = arrived.where(is_behind).join(leaving, window_end == F.col("leaving"), "left_anti")
+            if count := load.append(SET_ASIDE_TABLE, dropped.withColumn("reason", F.lit("out_of_order"))).count():
+                logger.warning("A delivery came out of order, and %d of its pings were set aside", count)
+        if newest_s is not None:
+            clock_s = newest_s if clock_s is None else max(clock_s, newest_s)
+            self.preview(self._in_windows(arrived.where(is_timely())), load, clock_s)
+            load.record(FEED_CLOCK, clock_s)
+        if n_complete:
+            self.absorb(complete, load)
+
+
+def second_and(*columns: str) -> list[ColumnOrName]:
+    """Keys that keep a ping's own time as `second`, since the window stands for ts."""
+    return [F.unix_seconds("ts").alias("second"), *columns]
 
 
 def with_ts_restored(folded: DataFrame) -> DataFrame:
-    """A batch of `fold_in_windows` with ts in place of window and second."""
+    """Windows that are keyed by `second_and`, with ts in place of window and second."""
     return folded.withColumn("ts", F.timestamp_seconds("second")).drop("window", "second")
-
-
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        logger.warning("A delivery came out of order, and %d of its rows were too old to count", dropped)

@@ -8,55 +8,96 @@ from searoom.feed import screening
 from searoom.feed.areas import assign_areas
 from searoom.feed.pings import to_pings
 from searoom.functions.clock import HOUR, MINUTE, seconds_between
+from searoom.functions.columns import ColumnOrName, holds
 from searoom.functions.geo import is_located
 from searoom.storage.scratch import materialize
 from searoom.storage.store import Load, Store
-from searoom.streaming.jobs import LiveJob, OrderedJob, fold_in_windows, in_windows, with_ts_restored
+from searoom.streaming.jobs import FEED_CLOCK, LiveJob, OrderedJob, second_and, with_ts_restored
 from searoom.tracks.segments import SIGNAL_GAP_S
 
 
 class SilenceAlerts(OrderedJob):
     """Raises an alert when a ship under way in the area is not heard for more than ten minutes.
 
-    An alert is stored in `open_table` as soon as the silence is certain. When the ship is heard again
-    it moves, with its resumed_ts, to `result_table`. `result` reads both.
+    The batch that shows a silence appends a provisional alert to `provisional_table`, and the batch in
+    which the ship returns appends its resumed_ts. A late ping may yet fill the gap, so alerts are settled
+    at the watermark, in `result_table`. `result` has the settled alerts and the provisional ones after
+    them. Only changes are written: the two tables of last pings hold one row per vessel and batch.
     """
 
     result_table = "ended_silences"
-    open_table = "open_silences"
-    last_heard_table = "last_heard"
+    provisional_table = "provisional_silences"
+    settled_heard_table = "last_heard"
+    lately_heard_table = "lately_heard"
 
-    def stream(self) -> DataFrame:
-        is_under_way = screening.passes(screening.ALL_RULES, self.study) & (
-            F.col("sog") >= self.study.min_mean_knots
-        )
+    # No silence fits inside a window as long as the shortest one.
+    window_s = SIGNAL_GAP_S
+
+    def concerns(self) -> Column:
+        return F.lit(True)
+
+    def keys(self) -> list[ColumnOrName]:
+        return ["mmsi"]
+
+    def measures(self) -> list[Column]:
+        is_under_way = screening.passes(screening.ALL_RULES, self.study) & (F.col("sog") >= self.study.min_mean_knots)
         under_way = F.when(is_under_way, F.struct("lat", "lon", "sog"))
-        # No silence fits inside a window as long as the shortest one.
-        return in_windows(
-            to_pings(self.messages),
-            SIGNAL_GAP_S,
-            ["mmsi"],
-            F.min("ts").alias("first_ts"),
-            F.max(F.struct("ts", under_way.alias("under_way"))).alias("last"),
-        )
+        return [F.min("ts").alias("first_ts"), F.max(F.struct("ts", under_way.alias("under_way"))).alias("last")]
+
+    def preview(self, rows: DataFrame, load: Load, clock_s: int) -> None:
+        before, now = (F.timestamp_seconds(F.lit(s).cast("long")) for s in (load.last_serial(FEED_CLOCK), clock_s))
+        chained = self._continue(rows, load, self.lately_heard_table)
+        is_raised = F.col("resumed_ts").isNull() & holds(seconds_between("last.ts", before) > SIGNAL_GAP_S)
+        changed = self._silent_until(chained.where(~is_raised), F.coalesce("resumed_ts", now))
+        load.append(self.provisional_table, changed, merge=self._merge_alerts)
 
     def absorb(self, rows: DataFrame, load: Load) -> None:
-        new = rows.drop("window")
-        windows = load.read(self.last_heard_table, like=new).unionByName(new)
-        # A vessel has one row per ten minutes here, however often it reports.
-        next_heard = F.lead("first_ts").over(Window.partitionBy("mmsi").orderBy("first_ts"))
-        chained = windows.withColumn("resumed_ts", next_heard)
+        chained = self._continue(rows, load, self.settled_heard_table)
         load.append(self.result_table, self._silent_until(chained, F.col("resumed_ts")))
 
-        unheard = chained.where(F.col("resumed_ts").isNull()).drop("resumed_ts")
-        last_heard = load.replace(self.last_heard_table, unheard)
-        now = last_heard.agg(F.unix_seconds(F.max("last.ts"))).first()[0]
-        waiting = last_heard.withColumn("resumed_ts", F.lit(None).cast("timestamp"))
-        load.replace(self.open_table, self._silent_until(waiting, F.timestamp_seconds(F.lit(now))))
+    def absorb_last(self, rows: DataFrame, load: Load) -> None:
+        self.absorb(rows, load)
+        unheard = self._last_heard(load.read(self.settled_heard_table))
+        end = F.timestamp_seconds(F.lit(load.last_serial(FEED_CLOCK)).cast("long"))
+        never = F.lit(None).cast("timestamp")
+        load.replace(self.provisional_table, self._silent_until(unheard.withColumn("resumed_ts", never), end))
 
     def result(self) -> DataFrame:
         tables = self.store.snapshot()
-        return tables.read(self.result_table).unionByName(tables.read(self.open_table))
+        provisional = self._merge_alerts(tables.read(self.provisional_table))
+        settled = tables.read(self.settled_heard_table, like=self._last_heard(self._windows()))
+        unsettled = (
+            provisional.join(settled.groupBy("mmsi").agg(F.max("last.ts").alias("settled_ts")), "mmsi", "left")
+            .where(~holds(F.col("last_ts") < F.col("settled_ts")))
+            .drop("settled_ts")
+        )
+        return tables.read(self.result_table, like=unsettled).unionByName(unsettled)
+
+    def _continue(self, rows: DataFrame, load: Load, table: str) -> DataFrame:
+        """Each vessel's last known window and its newer ones, with the resumed_ts that follows each."""
+        new = rows.drop("window")
+        known = self._last_heard(load.read(table, like=new.drop("first_ts")))
+        load.append(table, self._last_heard(new), merge=self._last_heard)
+        # A vessel has one row per ten minutes here, however often it reports.
+        vessel = Window.partitionBy("mmsi")
+        known_ts = F.max(F.when(F.col("first_ts").isNull(), F.col("last.ts"))).over(vessel)
+        return (
+            known.unionByName(new, allowMissingColumns=True)
+            .withColumn("known_ts", known_ts)
+            .where(~holds(F.col("last.ts") < F.col("known_ts")))
+            .withColumn("resumed_ts", F.lead("first_ts").over(vessel.orderBy("last.ts", "first_ts")))
+        )
+
+    @staticmethod
+    def _last_heard(windows: DataFrame) -> DataFrame:
+        return windows.groupBy("mmsi").agg(F.max("last").alias("last"))
+
+    @staticmethod
+    def _merge_alerts(changes: DataFrame) -> DataFrame:
+        merged = changes.groupBy("mmsi", "last_ts").agg(
+            F.min("resumed_ts").alias("resumed_ts"), F.max(F.struct("lat", "lon", "sog")).alias("ping")
+        )
+        return merged.select("mmsi", "last_ts", "resumed_ts", "ping.*")
 
     @staticmethod
     def _silent_until(windows: DataFrame, time: Column) -> DataFrame:
@@ -68,7 +109,10 @@ class SilenceAlerts(OrderedJob):
 
 
 class LatestPositions(LiveJob):
-    """Upserts each transmitter's latest located ping and its ping count. Arrival order is irrelevant."""
+    """Upserts each transmitter's latest located ping and its ping count. Arrival order is irrelevant.
+
+    A batch writes rows only for the transmitters in it. Reading and compaction merge them with the rest.
+    """
 
     result_table = "latest_positions"
 
@@ -79,13 +123,14 @@ class LatestPositions(LiveJob):
         return located.select("mmsi", *self._POSITION, F.lit(1).alias("pings"))
 
     def absorb(self, rows: DataFrame, load: Load) -> None:
-        merged = (
-            load.read(self.result_table, like=rows)
-            .unionByName(rows)
-            .groupBy("mmsi")
-            .agg(F.max(F.struct(*self._POSITION)).alias("latest"), F.sum("pings").alias("pings"))
-        )
-        load.replace(self.result_table, merged.select("mmsi", "latest.*", "pings"))
+        load.append(self.result_table, self._merge(rows), merge=self._merge)
+
+    def result(self) -> DataFrame:
+        return self._merge(super().result())
+
+    def _merge(self, positions: DataFrame) -> DataFrame:
+        latest = F.max(F.struct(*self._POSITION)).alias("latest")
+        return positions.groupBy("mmsi").agg(latest, F.sum("pings").alias("pings")).select("mmsi", "latest.*", "pings")
 
 
 class AreaTraffic(OrderedJob):
@@ -94,8 +139,7 @@ class AreaTraffic(OrderedJob):
     result_table = "area_traffic"
     open_table = "open_hours"
 
-    WINDOW_S = HOUR
-    SLIDE_S = 15 * MINUTE
+    window_s = 15 * MINUTE
 
     def __init__(
         self, messages: DataFrame, store: Store, areas: DataFrame, study: Study = DEFAULT_STUDY
@@ -103,20 +147,22 @@ class AreaTraffic(OrderedJob):
         super().__init__(messages, store, study)
         self.areas = areas
 
-    def stream(self) -> DataFrame:
-        located = to_pings(self.messages.where(is_located()))
-        return fold_in_windows(located, self.SLIDE_S, ["mmsi", "lat", "lon"])
+    def concerns(self) -> Column:
+        return is_located()
+
+    def keys(self) -> list[ColumnOrName]:
+        return second_and("mmsi", "lat", "lon")
 
     def absorb(self, rows: DataFrame, load: Load) -> None:
         complete_until = rows.agg(F.unix_seconds(F.max("window.end"))).first()[0]
-        self._count(rows, load, F.unix_seconds("window_start") + self.WINDOW_S <= complete_until)
+        self._count(rows, load, F.unix_seconds("window_start") + HOUR <= complete_until)
 
     def absorb_last(self, rows: DataFrame, load: Load) -> None:
         self._count(rows, load, F.lit(True))
 
     def _count(self, rows: DataFrame, load: Load, is_complete: Column) -> None:
         """Publish the complete hours, and carry the others' counts per vessel to the next batch."""
-        sliding = F.window("ts", f"{self.WINDOW_S} seconds", f"{self.SLIDE_S} seconds")
+        sliding = F.window("ts", f"{HOUR} seconds", f"{self.window_s} seconds")
         new = (
             assign_areas(with_ts_restored(rows), self.areas)
             .groupBy("area_id", sliding["start"].alias("window_start"), "mmsi")

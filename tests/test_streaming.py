@@ -1,7 +1,9 @@
 """Live jobs: what they publish while they run, and how they resume."""
 
+import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from searoom.cli import main
@@ -9,9 +11,9 @@ from searoom.storage.store import Store
 from searoom.streaming.csv_ingest import read_ingested, start_csv_ingest
 from searoom.streaming.detection import EncounterAlerts, JumpFilter, PairMinutes
 from searoom.streaming.feed import watch_feed
-from searoom.streaming.jobs import BATCH_LOAD
+from searoom.streaming.jobs import BATCH_LOAD, SET_ASIDE_TABLE
 from searoom.streaming.monitors import LatestPositions, SilenceAlerts
-from tests.fleet import ALFA, BRAVO, CHARLIE, DELTA, at, csv_text, meeting, message, messages, values
+from tests.fleet import ALFA, BRAVO, CHARLIE, DELTA, at, csv_text, meeting, message, message_table, messages, values
 
 DAY = 86400
 BUOY = 219_000_099
@@ -47,7 +49,7 @@ def stopping_after_a_load(job_class):
     return Stopping
 
 
-def test_jump_filter_waits_for_predecessors_and_survives_a_replay(spark, deliver):
+def test_jump_filter_waits_for_predecessors_and_survives_a_replay(deliver):
     deliver(JumpFilter, [message(ALFA, 0), message(ALFA, 20), message(ALFA, 30), message(ALFA, 30)])
     late_spike = message(ALFA, 10, east=9000, file_day=date(2021, 12, 14))
     too_late = message(ALFA, 25, east=9000, file_day=date(2021, 12, 15))
@@ -55,7 +57,7 @@ def test_jump_filter_waits_for_predecessors_and_survives_a_replay(spark, deliver
         deliver(stopping_after_a_load(JumpFilter), [late_spike, too_late, tick(3 * DAY)])
     job = deliver(JumpFilter, [])
     assert values(job.result(), "ts") == [(at(0),), (at(30),), (at(30),)]
-    assert values(spark.read.parquet(job.untimely_path), "ts") == [(at(25),)]
+    assert values(job.store.read(SET_ASIDE_TABLE), "ts", "reason") == [(at(25), "untimely")]
 
     job.finish()
     job.finish()
@@ -64,7 +66,7 @@ def test_jump_filter_waits_for_predecessors_and_survives_a_replay(spark, deliver
         job.catch_up()
 
 
-def test_a_delivery_may_be_cut_anywhere_but_must_not_come_out_of_order(deliver, caplog):
+def test_a_delivery_may_be_cut_anywhere_and_one_out_of_order_is_set_aside(deliver, caplog):
     midnight, next_day = -2 * 3600, date(2021, 12, 14)
     deliver(PairMinutes, [message(ALFA, midnight), tick(midnight + 2 * DAY - 1)])
     job = deliver(PairMinutes, [message(BRAVO, midnight, file_day=next_day), tick(9 * DAY)])
@@ -72,6 +74,15 @@ def test_a_delivery_may_be_cut_anywhere_but_must_not_come_out_of_order(deliver,
     assert "out of order" not in caplog.text
     deliver(PairMinutes, [message(CHARLIE, midnight)])
     assert "out of order" in caplog.text
+    assert values(job.store.read(SET_ASIDE_TABLE), "mmsi", "reason") == [(CHARLIE, "out_of_order")]
+
+
+def test_a_file_with_an_old_modification_time_is_read(spark, deliver, tmp_path):
+    job = deliver(LatestPositions, [message(ALFA)])
+    pq.write_table(message_table([message(BRAVO)]), tmp_path / "feed/old.parquet")
+    os.utime(tmp_path / "feed/old.parquet", (at(0).timestamp(),) * 2)
+    job.catch_up()
+    assert values(job.result(), "mmsi") == [(ALFA,), (BRAVO,)]
 
 
 def test_episodes_are_judged_whole_across_batches(deliver):
@@ -83,12 +94,16 @@ def test_episodes_are_judged_whole_across_batches(deliver):
     assert values(job.result(), "mmsi_a", "start_ts", "close_minutes") == [(ALFA, at(38 * 60), 5)]
 
 
-def test_a_silence_is_raised_at_once_and_updated_on_return(deliver):
+def test_a_silence_is_raised_at_once_updated_on_return_and_corrected_by_a_late_ping(deliver):
     rows = [message(ALFA, 0), message(ALFA, 600), message(BRAVO, 0), message(BRAVO, 60, sog=0.0)]
-    job = deliver(SilenceAlerts, [*rows, tick(1201), tick(3 * DAY)])
+    job = deliver(SilenceAlerts, [*rows, tick(1201)])
     assert values(job.result(), "mmsi", "last_ts", "resumed_ts") == [(ALFA, at(600), None)]
-    job = deliver(SilenceAlerts, [message(ALFA, 4 * DAY, lat=None), tick(7 * DAY)])
-    assert values(job.result(), "mmsi", "last_ts", "resumed_ts") == [(ALFA, at(600), at(4 * DAY))]
+    job = deliver(SilenceAlerts, [tick(1300)])
+    assert job.store.read(job.provisional_table).count() == 1
+    job = deliver(SilenceAlerts, [message(ALFA, 2000, lat=None)])
+    assert values(job.result(), "mmsi", "last_ts", "resumed_ts") == [(ALFA, at(600), at(2000))]
+    job = deliver(SilenceAlerts, [message(ALFA, 1000), tick(3 * DAY)])
+    assert values(job.result(), "mmsi", "last_ts", "resumed_ts") == [(ALFA, at(1000), at(2000))]
 
 
 def test_latest_position_ignores_older_pings_and_counts_a_replay_once(spark, deliver, tmp_path):
