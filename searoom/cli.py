@@ -16,6 +16,7 @@ from searoom.plans import jobs
 from searoom.session import build_session
 from searoom.sources.data_folder import complete_folder
 from searoom.sources.deliveries import delivered_in
+from searoom.storage.folders import Folder
 from searoom.storage.store import Store
 from searoom.streaming.detection import EncounterAlerts, JumpFilter, PairMinutes
 from searoom.streaming.feed import watch_feed
@@ -54,9 +55,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _detect(arguments: argparse.Namespace) -> int:
     spark, study = _session(), _study(arguments)
+    is_zipped = arguments.format == "zip" or arguments.input.endswith(".zip")
     if arguments.format == "parquet":
         findings = jobs.detect_collision(spark.read.parquet(arguments.input), arguments.output, study)
-    elif arguments.format == "zip":
+    elif arguments.format == "store":
+        findings = jobs.detect_in_store(Store(spark, arguments.input), arguments.output, study)
+    elif is_zipped and not Folder(spark, arguments.input).exists():
+        findings = jobs.detect_in_archive(spark, arguments.input, arguments.output, study)
+    elif is_zipped:
         findings = jobs.unpack_and_detect(spark, arguments.input, arguments.output, study)
     else:
         findings = jobs.detect_in_files(spark, arguments.input, arguments.output, study)
@@ -158,9 +164,10 @@ def _parser() -> argparse.ArgumentParser:
     detect.add_argument("--output", required=True, help="the folder to publish the findings in")
     detect.add_argument(
         "--format",
-        choices=["csv", "zip", "parquet"],
+        choices=["csv", "zip", "parquet", "store"],
         default="csv",
-        help="zip first unpacks the days that have no CSV file",
+        help="zip reads one archive, or first unpacks the days of a folder that have no CSV file; "
+        "store reads what `load pings-by-report-day` keeps",
     )
     detect.set_defaults(run=_detect)
 

@@ -1,4 +1,14 @@
-"""The end-to-end jobs: from messages, CSV files or a half-unpacked folder to published findings."""
+"""The end-to-end jobs: from messages, raw files or stored pings to a published result.
+
+Each job replaces the files of the run before it in its output folder:
+
+    result.txt                the report on the closest encounter and the path of its map
+    collision_map.geojson     both tracks, their ends and the incident point
+    trajectory_<mmsi>.csv     the track of each of the two vessels
+    _summary.txt              remarks on the input, the counts of pings, frames and pairs, and the result
+
+If no pair qualifies, the two texts say so and there is neither map nor track.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -8,23 +18,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.config import DEFAULT_STUDY, UNKNOWN, Study
-from searoom.encounters.pairs import PAIR, closest_moments
+from searoom.encounters.pairs import PAIR
 from searoom.exports import maps, reports, track_files
-from searoom.feed.screening import screen
+from searoom.feed.screening import ALL_RULES, passes, screen
 from searoom.functions.columns import total
-from searoom.operators.ranking import top_ranked, with_rank
+from searoom.incremental.ping_tables import read_report_days
+from searoom.operators.counting import Counters
+from searoom.operators.ranking import with_rank
 from searoom.plans.detection import Detection
+from searoom.sources.archives import read_archive
 from searoom.sources.csv_files import read_csv
 from searoom.sources.data_folder import complete_folder
-from searoom.storage.editions import new_edition
+from searoom.storage.folders import Folder
+from searoom.storage.named_files import source_file_name
+from searoom.storage.publishing import publishing
 from searoom.storage.scratch import materialize
+from searoom.storage.store import Store
 from searoom.tracks.steps import TRACK_COLUMNS
 
 logger = logging.getLogger(__name__)
 
-SUMMARY_FILE = "summary.txt"
+RESULT_FILE = "result.txt"
+MAP_FILE = "collision_map.geojson"
+SUMMARY_FILE = "_summary.txt"
 NO_ENCOUNTER = "No pair of vessels qualifies."
 
+_MAP_LINE = "\nMap: "
+
 
 @dataclass(frozen=True)
 class Findings:
@@ -35,67 +55,87 @@ class Findings:
     folder: str
 
 
-def detect_collision(
-    messages: DataFrame,
-    output: str,
-    study: Study = DEFAULT_STUDY,
-    rank_all: bool = False,
-    remarks: Sequence[str] = (),
+def detect_collision(messages: DataFrame, output: str, study: Study = DEFAULT_STUDY) -> Findings:
+    """Find the closest qualifying encounter among raw messages."""
+    return detect(screen(messages, study), output, study)
+
+
+def detect_in_files(spark: SparkSession, path: str, output: str, study: Study = DEFAULT_STUDY) -> Findings:
+    """Find the closest qualifying encounter in one raw CSV file or a folder of them."""
+    return detect_collision(read_csv(spark, path), output, study)
+
+
+def unpack_and_detect(spark: SparkSession, folder: str, output: str, study: Study = DEFAULT_STUDY) -> Findings:
+    """Unpack the days of the study period that lack a CSV file, then rank all encounters."""
+    completion = complete_folder(spark, folder, study.period)
+    return detect(screen(read_csv(spark, folder), study), output, study, rank_all=True, remarks=completion.remarks())
+
+
+def detect_in_archive(spark: SparkSession, path: str, output: str, study: Study = DEFAULT_STUDY) -> Findings:
+    """Rank all encounters in one zip of CSV files, such as a month's. An unreadable one is an error."""
+    return detect(screen(read_archive(spark, path), study), output, study, rank_all=True)
+
+
+def detect_in_store(store: Store, output: str, study: Study = DEFAULT_STUDY) -> Findings:
+    """Rank all encounters in a table of pings by report day, reading only the days of the study period."""
+    pings = read_report_days(store, study.period)
+    return detect(pings.where(passes(ALL_RULES, study)), output, study, rank_all=True)
+
+
+def detect(
+    pings: DataFrame, output: str, study: Study = DEFAULT_STUDY, rank_all: bool = False, remarks: Sequence[str] = ()
 ) -> Findings:
-    """Find the closest qualifying encounter and publish it as a new edition of `output`.
+    """Publish the closest qualifying encounter of screened pings.
 
-    The edition holds summary.txt, report/, tracks/ and map/. The findings list the closest encounter
-    or, with `rank_all`, every one. `remarks` about the input are put at the head of the summary.
+    The findings list that encounter or, with `rank_all`, every one. `remarks` head the summary.
     """
-    # Stored once, so that counting and naming vessels do not parse the raw input again.
-    pings = materialize(screen(messages, study).select(*TRACK_COLUMNS, "vessel_name"), "screened")
+    spark = pings.sparkSession
+    screened = Counters(pings=F.count("*"))
+    paired = Counters(frames=total("frames"), qualifying=F.count_if("qualifies"))
+    # Stored once, so that naming the vessels does not parse the raw input again.
+    pings = materialize(screened.watch(pings.select(*TRACK_COLUMNS, "vessel_name")), "screened")
     detection = Detection(pings, study)
-    pairs = materialize(detection.pairs, "pairs")
-    frames, qualifying = pairs.agg(total("frames"), F.count_if("qualifies")).first()
+    chosen = paired.watch(detection.pairs).where("qualifies")
+    chosen = materialize(chosen if rank_all else chosen.orderBy("min_dist_m", *PAIR).limit(1), "pairs")
 
-    encounters, order = closest_moments(pairs.where("qualifies")), ["dist_m", *PAIR]
+    named = detection.with_names(detection.closest_moments(chosen), among=chosen)
     if rank_all:
-        ranked = with_rank(encounters, order, "pair_rank")
+        ranked = with_rank(named, ["dist_m", *PAIR], "pair_rank")
+        closest = spark.createDataFrame(ranked.where(F.col("pair_rank") == 1).toArrow())
     else:
-        ranked = top_ranked(encounters, order, 1, "pair_rank")
-    ranked = materialize(detection.with_names(ranked), "ranked")
-
-    closest = ranked.where(F.col("pair_rank") == 1)
-    report = reports.with_report_text(closest)
-    summary = "\n".join(
-        [
-            *remarks,
-            f"Screened pings: {pings.count()}",
-            f"Close frames: {frames}",
-            f"Qualifying pairs: {qualifying}",
-            report.first().report_text if qualifying else NO_ENCOUNTER,
-        ]
-    )
-    with new_edition(messages.sparkSession, output) as edition:
-        edition.create_text(SUMMARY_FILE, summary + "\n")
-        if qualifying:
+        ranked = closest = spark.createDataFrame(named.withColumn("pair_rank", F.lit(1).cast("long")).toArrow())
+
+    root, report = Folder(spark, output), reports.with_report_text(closest).select("report_text").first()
+    result = f"{report.report_text}{_MAP_LINE}{root.plain_path}/{MAP_FILE}" if report else NO_ENCOUNTER
+    counts = [
+        f"Screened pings: {screened['pings']}",
+        f"Close frames: {paired['frames']}",
+        f"Qualifying pairs: {paired['qualifying']}",
+    ]
+    summary = "\n".join([*remarks, *counts, result])
+    with publishing(spark, output) as folder:
+        folder.create_text(RESULT_FILE, result + "\n")
+        folder.create_text(SUMMARY_FILE, summary + "\n")
+        if report:
             tracks = detection.tracks_around(closest)
-            reports.write_reports(report, edition / "report")
-            track_files.write_track_files(tracks, edition / "tracks")
-            maps.write_maps(maps.map_features(closest, tracks), edition / "map")
-    logger.info("Published to %s\n%s", edition.path, summary)
-    return Findings(_listing(ranked, study), summary, edition.path)
-
-
-def detect_in_files(
-    spark: SparkSession, path: str, output: str, study: Study = DEFAULT_STUDY
-) -> Findings:
-    """Run the detection on one raw CSV file or a folder of them."""
-    return detect_collision(read_csv(spark, path), output, study)
-
-
-def unpack_and_detect(
-    spark: SparkSession, folder: str, output: str, study: Study = DEFAULT_STUDY
-) -> Findings:
-    """Unpack the days of the study period that lack a CSV file, then rank all encounters."""
-    completion = complete_folder(spark, folder, study.period)
-    return detect_collision(
-        read_csv(spark, folder), output, study, rank_all=True, remarks=completion.remarks()
+            track_files.write_track_files(tracks, folder, F.format_string("trajectory_%d.csv", "mmsi"))
+            maps.write_maps(maps.map_features(closest, tracks), folder, F.lit(MAP_FILE))
+    logger.info("Published to %s\n%s", root.plain_path, summary)
+    return Findings(_listing(ranked, study), summary, root.plain_path)
+
+
+def describe_result(spark: SparkSession, output: str) -> DataFrame:
+    """Each file that a reader of an output folder finds, with its number of records or its report."""
+    files = spark.read.text(output, wholetext=True, recursiveFileLookup=True)
+    name, text = source_file_name(), F.col("value")
+    features = F.json_array_length(F.get_json_object(text, "$.features"))
+    records = F.when(name == MAP_FILE, features).when(name.endswith(".csv"), F.regexp_count(text, F.lit("\n")) - 1)
+    parts = F.when((name == RESULT_FILE) & text.contains(_MAP_LINE), F.split(text, rf"{_MAP_LINE}(?=[^\n]*\n\z)"))
+    return files.select(
+        name.alias("file_name"),
+        records.cast("long").alias("records"),
+        parts[0].alias("report_text"),
+        F.regexp_extract(parts[1], r"([^/]*)\n", 1).alias("map_file"),
     )
 
 

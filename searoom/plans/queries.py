@@ -3,13 +3,30 @@
 Queries that publish files write them to `output`, or to a scratch folder if none is given.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from searoom.plans import dossier, funnel, jobs, sensitivity, wider
+from searoom.config import DEFAULT_STUDY, DayRange
+from searoom.incremental.ping_tables import merge_deliveries
+from searoom.plans import backtest, dossier, funnel, jobs, sensitivity, wider
 from searoom.plans.detection import Detection
-from searoom.sources.restore import restore_data_folder
+from searoom.sources.restore import restore_data_folder, restore_monthly_archive
 from searoom.sources.tables import read_messages, read_table
-from searoom.storage.scratch import scratch_folder
+from searoom.storage.scratch import materialize, scratch_folder
+from searoom.storage.store import Store
+
+
+def _december(first: int, last: int) -> DayRange:
+    return DayRange(date(2021, 12, first), date(2021, 12, last))
+
+
+NESTED_PERIODS = (_december(13, 13), _december(10, 15), _december(1, 31))
+HALF_MONTHS = (_december(1, 15), _december(16, 31))
 
 
 def collision_detection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,6 +50,45 @@ def acquire_and_detect(spark: SparkSession, data_dir: str, output: str | None =
     return jobs.unpack_and_detect(spark, folder, output or scratch_folder(spark, "collision")).encounters
 
 
+def detect_from_monthly_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """All encounters, ranked, straight from the month's one zip of daily CSV files. Reports the first."""
+    archive = restore_monthly_archive(spark, data_dir, f"ais-{DEFAULT_STUDY.period.first:%Y-%m}.zip")
+    return jobs.detect_in_archive(spark, archive, output or scratch_folder(spark, "collision")).encounters
+
+
+def detect_periods_from_store(
+    spark: SparkSession, data_dir: str, output: str | None = None, periods: Sequence[DayRange] = NESTED_PERIODS
+) -> DataFrame:
+    """Stores all pings by report day once, then ranks the encounters of several periods from that table."""
+    output = output or scratch_folder(spark, "studies")
+    store, studies = Store(spark, f"{output}/pings"), []
+    merge_deliveries(read_messages(spark, data_dir), store)
+    for study_no, period in enumerate(periods, start=1):
+        findings = jobs.detect_in_store(store, f"{output}/study-{study_no}", replace(DEFAULT_STUDY, period=period))
+        studies.append(findings.encounters.select(F.lit(study_no).alias("study_no"), "*"))
+    return reduce(DataFrame.union, studies)
+
+
+def publish_detection_result(
+    spark: SparkSession, data_dir: str, output: str | None = None, periods: Sequence[DayRange] = HALF_MONTHS
+) -> DataFrame:
+    """Publishes one period after the other in the same folder, and lists what a reader finds after each."""
+    output, runs = output or scratch_folder(spark, "collision"), []
+    for run_no, period in enumerate(periods, start=1):
+        jobs.detect_collision(read_messages(spark, data_dir), output, replace(DEFAULT_STUDY, period=period))
+        found = jobs.describe_result(spark, output).select(F.lit(run_no).alias("run_no"), "*")
+        runs.append(materialize(found, "published"))
+    return reduce(DataFrame.union, runs)
+
+
+def detection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each meeting that analysts reviewed, its rank in the detection or the stage that loses it."""
+    reviews = read_table(spark, data_dir, "encounter_reviews")
+    traced = materialize(backtest.trace_reviews(read_messages(spark, data_dir), reviews), "backtest")
+    backtest.report_outcomes(traced)
+    return traced
+
+
 def incident_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspected collisions ranked by their signs of impact: contact, silence, lost way and rescue."""
     return dossier.incident_dossiers(read_messages(spark, data_dir))

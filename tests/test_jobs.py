@@ -3,14 +3,19 @@
 import json
 from datetime import date
 from pathlib import Path
+from zipfile import BadZipFile
+
+import pytest
 
 from searoom.catalog import all_queries
 from searoom.cli import main
+from searoom.config import DayRange
 from searoom.exports import maps, reports
 from searoom.exports import queries as exports
+from searoom.incremental.ping_tables import read_report_days
 from searoom.plans import jobs, queries
 from searoom.plans.detection import Detection
-from searoom.storage.editions import current_edition
+from searoom.storage.store import Store
 from tests.comparing import assert_same_rows, plain_result
 from tests.fleet import (
     ALFA,
@@ -30,25 +35,26 @@ from tests.unpacking import archive_members, as_csv_data_set, csv_file_texts
 
 
 def published(spark, output: Path) -> dict[str, str]:
-    edition = Path(current_edition(spark, output).path.removeprefix("file:"))
-    files = (file for file in edition.rglob("[!._]*") if file.is_file())
-    return {str(file.relative_to(edition)): file.read_text() for file in sorted(files)}
+    """All that a recursive read of the output folder finds."""
+    found = spark.read.text(str(output), recursiveFileLookup=True).inputFiles()
+    files = sorted(Path(file.removeprefix("file://")) for file in found)
+    return {str(file.relative_to(output)): file.read_text() for file in files}
 
 
 def detect(folder: Path, *options: str) -> int:
-    return main(["detect", "--input", str(folder), "--output", str(folder / "_out"), *options])
+    return main(["detect", "--input", str(folder), "--output", str(folder / "_out/findings"), *options])
 
 
 def test_detection_publishes_report_tracks_and_map_and_a_rerun_replaces_them(spark, tmp_path):
     (tmp_path / "one.csv").write_text(csv_text(meeting(ALFA, BRAVO, metres=40)))
     assert detect(tmp_path) == 0
-    assert f"tracks/track_{ALFA}_{BRAVO}_{ALFA}.csv" in published(spark, tmp_path / "_out")
+    assert f"trajectory_{ALFA}.csv" in published(spark, tmp_path / "_out/findings")
 
     closer = meeting(CHARLIE, DELTA, metres=20, minutes=2, start=7200, vessel_name=None)
     closer[1] |= {"lat": 55.2001}
     (tmp_path / "ais-2021-12-13.zip").write_bytes(zip_bytes({"two.csv": csv_text(closer)}))
     assert detect(tmp_path, "--format", "zip") == 0
-    files = published(spark, tmp_path / "_out")
+    files = published(spark, tmp_path / "_out/findings")
     report = (
         f"Vessel A: UNKNOWN (MMSI {CHARLIE})\n"
         f"Vessel B: UNKNOWN (MMSI {DELTA})\n"
@@ -58,21 +64,66 @@ def test_detection_publishes_report_tracks_and_map_and_a_rerun_replaces_them(spa
         "Minimum distance: 11.1 m\n"
         "Close-approach duration: 2 minutes\n"
     )
-    assert files["summary.txt"].startswith("Missing days: 2021-12-01, ")
+    summary = (tmp_path / "_out/findings" / jobs.SUMMARY_FILE).read_text()
+    assert summary.startswith("Missing days: 2021-12-01, ")
     counts = "Screened pings: 10\nClose frames: 5\nQualifying pairs: 2\n"
-    assert files["summary.txt"].endswith(counts + report)
-    assert [text for name, text in files.items() if name.startswith("report/")] == [report + "\n"]
-    track = files[f"tracks/track_{CHARLIE}_{DELTA}_{DELTA}.csv"]
+    assert summary.endswith(counts + files["result.txt"]) and len(files) == 4
+    assert files["result.txt"] == f"{report}Map: {tmp_path}/_out/findings/collision_map.geojson\n"
+    track = files[f"trajectory_{DELTA}.csv"]
     assert track.startswith("ts,lat,lon,sog\n2021-12-13 04:00:01,55.2001,14.2,10.0\n")
-    assert len(json.loads(files[f"map/encounter_{CHARLIE}_{DELTA}.geojson"])["features"]) == 7
+    assert len(json.loads(files["collision_map.geojson"])["features"]) == 7
     assert not any(str(ALFA) in name + text for name, text in files.items())
 
 
 def test_detection_says_so_when_no_pair_qualifies(spark, tmp_path):
     (tmp_path / "one.csv").write_text(csv_text(meeting(ALFA, BRAVO, metres=40)))
+    assert detect(tmp_path) == 0
     assert detect(tmp_path, "--min-close-minutes", "4") == 1
     summary = f"Screened pings: 6\nClose frames: 3\nQualifying pairs: 0\n{jobs.NO_ENCOUNTER}\n"
-    assert published(spark, tmp_path / "_out") == {"summary.txt": summary}
+    assert (tmp_path / "_out/findings" / jobs.SUMMARY_FILE).read_text() == summary
+    assert published(spark, tmp_path / "_out/findings") == {"result.txt": f"{jobs.NO_ENCOUNTER}\n"}
+
+
+def test_a_meeting_runs_across_the_members_of_a_monthly_archive_and_damage_fails_by_name(spark, tmp_path):
+    rows, archive = meeting(ALFA, BRAVO, metres=40), tmp_path / "december.zip"
+    arguments = ["detect", "--input", str(archive), "--output", str(tmp_path / "out")]
+    archive.write_bytes(zip_bytes({"a.csv": csv_text(rows[::2]), "b.csv": csv_text(rows[1::2]), "readme.txt": ""}))
+    assert main(arguments) == 0
+    archive.write_bytes(archive.read_bytes()[:-30])
+    with pytest.raises(BadZipFile, match="december.zip"):
+        main(arguments)
+    assert "Minimum distance: 40.0 m" in published(spark, tmp_path / "out")["result.txt"]
+
+
+def test_studies_from_the_store_read_only_their_days_and_count_late_pings(spark, tmp_path, capsys):
+    rows = meeting(ALFA, BRAVO, 40, file_day=date(2021, 12, 20)) + meeting(CHARLIE, DELTA, 20, start=86400)
+    rows += meeting(ALFA, BRAVO, 10, minutes=2, start=9 * 86400)
+    found = queries.detect_periods_from_store(spark, write_data_set(tmp_path, rows), str(tmp_path))
+    assert values(found, "study_no", "pair_rank", "mmsi_a", "close_minutes") == [
+        (1, 1, ALFA, 3),
+        (2, 1, CHARLIE, 3),
+        (2, 2, ALFA, 3),
+        (3, 1, ALFA, 5),
+        (3, 2, CHARLIE, 3),
+    ]
+    assert f"trajectory_{DELTA}.csv" in published(spark, tmp_path / "study-2")
+    one_day = read_report_days(Store(spark, tmp_path / "pings"), DayRange.single(date(2021, 12, 13)))
+    one_day.explain("formatted")
+    assert "PartitionFilters: [isnotnull(ping_day" in capsys.readouterr().out
+    assert all("ping_day=2021-12-13" in file for file in one_day.inputFiles())
+    assert detect(tmp_path / "pings", "--format", "store", "--period", "2021-12-01", "2021-12-02") == 1
+
+
+def test_each_half_month_leaves_only_its_own_four_files(spark, tmp_path):
+    rows = meeting(ALFA, BRAVO, 40) + meeting(CHARLIE, DELTA, 20, minutes=5, start=9 * 86400)
+    found = queries.publish_detection_result(spark, write_data_set(tmp_path, rows))
+    expected = []
+    for run_no, pair, pings in [(1, (ALFA, BRAVO), 3), (2, (CHARLIE, DELTA), 5)]:
+        expected += [(run_no, jobs.MAP_FILE, 7, None), (run_no, jobs.RESULT_FILE, None, jobs.MAP_FILE)]
+        expected += [(run_no, f"trajectory_{mmsi}.csv", pings, None) for mmsi in pair]
+    assert values(found, "run_no", "file_name", "records", "map_file") == expected
+    (first,), _ = values(found.where("report_text IS NOT NULL"), "report_text")
+    assert first.startswith(f"Vessel A: VESSEL {ALFA}") and first.endswith("duration: 3 minutes")
 
 
 def encounters_in(files: dict[str, str], folder: Path):
@@ -87,6 +138,11 @@ def test_detection_from_csv_files(spark, small_data, tmp_path):
     assert_same_rows(found, encounters_in(csv_file_texts(small_data), tmp_path).select(found.columns)[:1])
 
 
+def test_detection_from_the_monthly_archive(spark, small_data, tmp_path):
+    found = queries.detect_from_monthly_archive(spark, small_data)
+    assert_same_rows(found, encounters_in(csv_file_texts(small_data), tmp_path).select(found.columns))
+
+
 def test_detection_from_a_half_unpacked_folder(spark, small_data, tmp_path):
     files = csv_file_texts(small_data)
     present = {name[:14] for name in files}
