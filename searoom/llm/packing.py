@@ -5,6 +5,9 @@ token of a sequence. A parallel sort then numbers the pieces, and each finds its
 that number. No length is ever gathered in one task, and the result does not depend on partitioning.
 """
 
+import os
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +17,7 @@ from tokenizers import Tokenizer
 
 from searoom.llm.batches import Batches, bounded, offsets_of
 from searoom.llm.bin_plan import Placement, plan_bins
-from searoom.llm.segments import BATCH_BYTES, Segments, read_tokenizer, valid_texts
+from searoom.llm.segments import BATCH_BYTES, Segments, by_segments, read_tokenizer, valid_texts
 from searoom.operators.ranking import with_rank
 from searoom.storage.scratch import materialize
 
@@ -22,7 +25,9 @@ PIECE_SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
 
-_SEGMENTS_PER_CALL = 1000
+_SEGMENTS_PER_CALL = 100
+# No segment can hold this, since it would be cut at the space.
+_DIVIDER = "\x01 \x02"
 _PROBE = "A probe,  with\n\nodd spacing: it's 12 \t words (or so).\n of the end "
 
 
@@ -36,15 +41,15 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     """
     tokenizer_json = read_tokenizer(tokenizer)
     _require_separate_words(_load(tokenizer_json))
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    encode = by_segments(docs.sparkSession, tokenizer_json, lambda settings: partial(_encode, _load(settings)))
 
     def cut(batches: Batches) -> Batches:
-        encoder = None
+        # Spark gives a task one core, so the library must not start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in bounded(batches, BATCH_BYTES):
-            segments, pieces, encoder = Segments.of(batch["text"]), [], encoder or _load(shared.value)
-            encoded = _encode(encoder, segments.distinct)
-            for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
-                ids = np.append(segments.gather(encoded, row), end_id).astype("<u4")
+            pieces = []
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
+                ids = np.append(text_ids, end_id).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
                     pieces.append((doc_id, piece, start, len(part), part.tobytes()))
@@ -105,18 +110,21 @@ def _load(tokenizer_json: str) -> Tokenizer:
     encoder = Tokenizer.from_str(tokenizer_json)
     encoder.no_truncation()
     encoder.no_padding()
+    encoder.add_special_tokens([_DIVIDER])
     return encoder
 
 
 def _encode(encoder: Tokenizer, segments: pa.Array) -> pa.Array:
-    """The list of token ids of each segment."""
-    ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    """The list of token ids of each segment. Many go into one call, with a divider after each."""
+    parts = [np.empty(0, np.uint32)]
     for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-        words = segments.slice(start, _SEGMENTS_PER_CALL).to_pylist()
-        encoding = encoder.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-    return pa.LargeListArray.from_arrays(offsets_of(np.concatenate(sizes)), np.concatenate(ids))
+        text = _DIVIDER.join([*segments.slice(start, _SEGMENTS_PER_CALL).to_numpy(zero_copy_only=False), ""])
+        (encoding,) = encoder.encode_batch_fast([text], add_special_tokens=False)
+        parts.append(np.array(encoding.ids, np.uint32))
+    ids = np.concatenate(parts)
+    is_divider = ids == encoder.token_to_id(_DIVIDER)
+    sizes = np.diff(np.flatnonzero(is_divider), prepend=-1) - 1
+    return pa.LargeListArray.from_arrays(offsets_of(sizes), ids[~is_divider])
 
 
 def _require_separate_words(encoder: Tokenizer) -> None:

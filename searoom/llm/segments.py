@@ -1,26 +1,37 @@
 """Tokenizer files, and texts cut into segments that can be tokenised one by one.
 
-Words repeat, so tokenising only the distinct segments of a batch saves most of the work.
+Words repeat, so tokenising only the segments that a worker has not met lately saves most of the work.
 """
 
+import json
 import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.llm.documents import text_or_empty
 
-# The text per batch. Larger batches repeat more of their segments, and need more memory.
 BATCH_BYTES = 20 << 20
+# A worker that remembers more than this starts again from the segments of its latest batch.
+MEMORY_BYTES = 96 << 20
+
+# From an array of segments to a list of numbers for each.
+SegmentFunction = Callable[[pa.Array], pa.Array]
 
 
 def read_tokenizer(path: str) -> str:
     """The JSON of a `tokenizers` file. A relative path starts at the folder in TOKENIZER_DIR, if set."""
-    return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
+    tokenizer_json = Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
+    added = [token["content"] for token in json.loads(tokenizer_json)["added_tokens"]]
+    if added and len(Segments.of(pa.array(added)).places) > len(added):
+        raise ValueError(f"An added token of {path} spans words")
+    return tokenizer_json
 
 
 def valid_texts(docs: DataFrame) -> DataFrame:
@@ -30,7 +41,7 @@ def valid_texts(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Segments:
-    """Texts cut before all ASCII white space that follows something else, so a word keeps its space."""
+    """Texts cut where ASCII white space begins, and before a comma or full stop that follows a to z."""
 
     distinct: pa.Array
     # For the segments of all texts in order, their places in `distinct`.
@@ -57,6 +68,47 @@ class Segments:
         return lists.take(self.places[self.borders[text] : self.borders[text + 1]]).values.to_numpy()
 
 
+class Remembering:
+    """A segment function that computes each segment once, within a bounded memory."""
+
+    def __init__(self, compute: SegmentFunction, memory_bytes: int = MEMORY_BYTES) -> None:
+        self._compute, self._memory_bytes = compute, memory_bytes
+        self._segments = pa.array([], pa.large_string())
+        self._lists = compute(self._segments)
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        wanted = pc.index_in(self._segments, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        is_new = places < 0
+        places[is_new] = len(self._segments) + np.arange(is_new.sum())
+        self._segments = pa.concat_arrays([self._segments, distinct.filter(is_new)])
+        self._lists = pa.concat_arrays([self._lists, self._compute(distinct.filter(is_new))])
+        lists = self._lists.take(places)
+        if self._segments.nbytes + self._lists.nbytes > self._memory_bytes:
+            self._segments, self._lists = distinct, lists
+        return lists
+
+
+def by_segments(
+    spark: SparkSession, tokenizer_json: str, load: Callable[[str], SegmentFunction]
+) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """A function for tasks that gives each text the numbers of its segments, end to end.
+
+    A worker keeps its copy of a broadcast between tasks, and with it what it has loaded and computed.
+    """
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer_json})
+
+    def per_text(texts: pa.Array) -> Iterator[np.ndarray]:
+        if "loaded" not in shared.value:
+            shared.value["loaded"] = Remembering(load(shared.value["tokenizer"]))
+        segments = Segments.of(texts)
+        lists = shared.value["loaded"](segments.distinct)
+        return (segments.gather(lists, text) for text in range(len(texts)))
+
+    return per_text
+
+
 def _cuts(content: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[:-1] = (content == 0x20) | (content - 0x09 <= 0x0D - 0x09)
@@ -64,4 +116,6 @@ def _cuts(content: np.ndarray) -> np.ndarray:
     # White space beyond ASCII starts with C2 if it has two bytes, and with E1 to E3 if it has three.
     is_cut[2:] &= content[:-1] != 0xC2
     is_cut[3:] &= content[:-2] - 0xE1 > 0xE3 - 0xE1
+    stops = np.flatnonzero((content[1:] == ord(",")) | (content[1:] == ord(".")))
+    is_cut[stops + 1] = content[stops] - ord("a") <= ord("z") - ord("a")
     return is_cut

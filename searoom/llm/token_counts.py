@@ -10,6 +10,7 @@ columns are ignored, and no rows give no rows.
 
 from array import array
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from searoom.llm.batches import Batches, bounded, offsets_of
 from searoom.llm.prefix_bpe import PrefixCounter
-from searoom.llm.segments import BATCH_BYTES, Segments, read_tokenizer, valid_texts
+from searoom.llm.segments import BATCH_BYTES, by_segments, read_tokenizer, valid_texts
 
 _SEGMENTS_PER_STEP = 20_000
 
@@ -64,33 +65,29 @@ def _map_tables(
     tokenizer_json = read_tokenizer(tokenizer)
     # An unsuitable file is refused here rather than in every task.
     PrefixCounter(tokenizer_json)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    changes = by_segments(docs.sparkSession, tokenizer_json, lambda loaded: partial(_changes, PrefixCounter(loaded)))
 
     def run(batches: Batches) -> Batches:
-        counter = None
         for batch in bounded(batches, BATCH_BYTES):
-            texts, counter = batch["text"], counter or PrefixCounter(shared.value)
-            yield pa.record_batch({"doc_id": batch["doc_id"]} | answer(texts, _tables(counter, texts)))
+            tables = (np.cumulative_sum(each, dtype=np.int32, include_initial=True) for each in changes(batch["text"]))
+            yield pa.record_batch({"doc_id": batch["doc_id"]} | answer(batch["text"], tables))
 
     return valid_texts(docs).mapInArrow(run, f"doc_id long, {columns}")
 
 
-def _tables(counter: PrefixCounter, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The prefix table of each text, summed up from the change at each character of its segments."""
-    segments = Segments.of(texts)
-    order = pc.sort_indices(segments.distinct)
-    in_order = segments.distinct.take(order)
+def _changes(counter: PrefixCounter, segments: pa.Array) -> pa.Array:
+    """For each segment, how each of its characters changes the count. A text's table is their running sum."""
+    order = pc.sort_indices(segments)
+    in_order = segments.take(order)
     counts = array("i")
     for start in range(0, len(in_order), _SEGMENTS_PER_STEP):
-        for segment in in_order.slice(start, _SEGMENTS_PER_STEP).to_pylist():
+        for segment in in_order.slice(start, _SEGMENTS_PER_STEP).to_numpy(zero_copy_only=False):
             counts.fromlist(counter.counts(segment))
     counts = np.array(counts, np.int32)
     # Only the empty prefix that opens each segment has no tokens.
     changes = np.diff(counts)[counts[1:] > 0]
     offsets = offsets_of(pc.utf8_length(in_order).to_numpy())
-    changes = pa.LargeListArray.from_arrays(offsets, changes).take(pc.sort_indices(order))
-    for text in range(len(texts)):
-        yield np.cumulative_sum(segments.gather(changes, text), dtype=np.int32, include_initial=True)
+    return pa.LargeListArray.from_arrays(offsets, changes).take(pc.sort_indices(order))
 
 
 def _longest_fit(table: np.ndarray, budget: int) -> int:
