@@ -13,7 +13,7 @@ from searoom.config import DEFAULT_STUDY, Study
 from searoom.functions.clock import clock_minute, halfway, minute_start, seconds_between
 from searoom.functions.columns import ColumnOrName, as_column, literal_rows, weighted_mean
 from searoom.functions.geo import mid_latitude, mid_longitude
-from searoom.operators.pair_join import pairs_within
+from searoom.operators.pair_join import Crowding, pairs_within
 from searoom.operators.ranking import top_ranked_per
 
 PAIR = ["mmsi_a", "mmsi_b"]
@@ -27,9 +27,16 @@ SUMMARY_COLUMNS = (*PAIR, "min_dist_m", "close_minutes", "mean_sog_a", "mean_sog
 COMPARED_DECIMALS = 9
 
 
-def close_frames(tracks: DataFrame, close_m: float, scope: Sequence[str] = ()) -> DataFrame:
+def with_minute(tracks: DataFrame) -> DataFrame:
+    """Add t_min, the clock minute of each ping."""
+    return tracks.withColumn("t_min", clock_minute("ts"))
+
+
+def close_frames(
+    tracks: DataFrame, close_m: float, scope: Sequence[str] = (), crowding: Crowding = Crowding()
+) -> DataFrame:
     """All frames under `close_m`, with the number of `copies` that repeated pings make of each."""
-    frames = pairs_within(tracks.withColumn("t_min", clock_minute("ts")), close_m, ["t_min", *scope])
+    frames = pairs_within(with_minute(tracks), close_m, ["t_min", *scope], crowding=crowding)
     return frames.withColumn("copies", frame_copies())
 
 
@@ -92,7 +99,9 @@ def qualifies(study: Study = DEFAULT_STUDY) -> Column:
     return within_limits(study.min_close_minutes, study.max_close_minutes, study.min_mean_knots)
 
 
-def closest_moments(pairs: DataFrame, tracks: DataFrame, close_m: float, scope: Sequence[str] = ()) -> DataFrame:
+def closest_moments(
+    pairs: DataFrame, tracks: DataFrame, close_m: float, scope: Sequence[str] = (), crowding: Crowding = Crowding()
+) -> DataFrame:
     """When and where each of some summarised pairs was closest.
 
     Carrying a whole frame through the aggregations would make Spark sort all frames. Instead the one
@@ -100,8 +109,8 @@ def closest_moments(pairs: DataFrame, tracks: DataFrame, close_m: float, scope:
     """
     minutes = pairs.select(*scope, *PAIR, "close_minutes", F.col("closest_minute").alias("t_min"))
     sides = by_vessel(minutes).drop("side", "partner").withColumnsRenamed({"mmsi_a": "lower", "mmsi_b": "higher"})
-    pings = tracks.withColumn("t_min", clock_minute("ts")).join(sides, [*scope, "mmsi", "t_min"])
-    frames = pairs_within(pings, close_m, sides.drop("mmsi").columns)
+    pings = with_minute(tracks).join(sides, [*scope, "mmsi", "t_min"])
+    frames = pairs_within(pings, close_m, sides.drop("mmsi").columns, crowding=crowding)
     return top_ranked_per(frames, [*scope, *PAIR], ["dist_m", *FRAME_PINGS], 1, "place").select(
         *scope,
         *PAIR,

@@ -50,6 +50,8 @@ class Crowding:
 
     rows_per_cell: int = 400
     visits_per_task: int = 500
+    # Whether any cell is crowded, if that is known already. Otherwise the join finds out.
+    is_crowded: bool | None = None
 
 
 def space_axes(reach_m: float) -> list[Axis]:
@@ -60,6 +62,12 @@ def space_axes(reach_m: float) -> list[Axis]:
     ]
 
 
+def survey_crowding(points: DataFrame, limit_m: float, keys: Sequence[str]) -> Crowding:
+    """Find out once what joins of these points, or of some of them, need to know."""
+    grid = _Grid(space_axes(limit_m), keys)
+    return Crowding(is_crowded=_has_crowded_cell(grid.place(points), grid, Crowding()))
+
+
 def pairs_within(
     points: DataFrame,
     limit_m: float,
@@ -135,6 +143,8 @@ class _Grid:
 
 
 def _has_crowded_cell(placed: DataFrame, grid: _Grid, crowding: Crowding) -> bool:
+    if crowding.is_crowded is not None:
+        return crowding.is_crowded
     sizes = placed.sample(_PROBE_SHARE, seed=0).groupBy(*grid.keys, *grid.homes).count()
     return not sizes.where(F.col("count") > crowding.rows_per_cell * _PROBE_SHARE).isEmpty()
 

@@ -12,7 +12,7 @@ from searoom.encounters.evidence import around_moments
 from searoom.feed.identity import usual_value
 from searoom.feed.screening import screen
 from searoom.operators.copies import unfold_copies
-from searoom.operators.pair_join import as_side
+from searoom.operators.pair_join import Crowding, as_side, survey_crowding
 from searoom.sources.tables import read_messages
 from searoom.storage.scratch import materialize
 from searoom.tracks.steps import clean_tracks, store_clean_tracks
@@ -56,10 +56,14 @@ class Detection:
         """The track table without GPS jumps."""
         return store_clean_tracks(self.pings, self.study, self.scope)
 
+    @cached_property
+    def _crowding(self) -> Crowding:
+        return survey_crowding(pairs.with_minute(self.tracks), self.study.close_m, ["t_min", *self.scope])
+
     @cached_property
     def frames(self) -> DataFrame:
         """Every two close pings of different vessels in one clock minute."""
-        return pairs.close_frames(self.tracks, self.study.close_m, self.scope)
+        return pairs.close_frames(self.tracks, self.study.close_m, self.scope, self._crowding)
 
     @cached_property
     def minutes(self) -> DataFrame:
@@ -89,7 +93,7 @@ class Detection:
 
     def closest_moments(self, chosen: DataFrame) -> DataFrame:
         """The closest moment of each pair in a stored part of `pairs`."""
-        return pairs.closest_moments(chosen, self.tracks, self.study.close_m, self.scope)
+        return pairs.closest_moments(chosen, self.tracks, self.study.close_m, self.scope, self._crowding)
 
     def unfold_frames(self, frames: DataFrame) -> DataFrame:
         """Some of the frames with a row for each copy."""

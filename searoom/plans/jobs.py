@@ -14,13 +14,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.config import DEFAULT_STUDY, UNKNOWN, Study
 from searoom.encounters.pairs import PAIR
 from searoom.exports import maps, reports, track_files
 from searoom.feed.screening import ALL_RULES, passes, screen
+from searoom.functions.clock import add_seconds
 from searoom.functions.columns import total
 from searoom.incremental.ping_tables import read_report_days
 from searoom.operators.counting import Counters
@@ -105,7 +106,8 @@ def detect(
     else:
         ranked = closest = spark.createDataFrame(named.withColumn("pair_rank", F.lit(1).cast("long")).toArrow())
 
-    root, report = Folder(spark, output), reports.with_report_text(closest).select("report_text").first()
+    root = Folder(spark, output)
+    report = reports.with_report_text(closest).withColumn("moment_us", F.unix_micros("moment_ts")).first()
     result = f"{report.report_text}{_MAP_LINE}{root.plain_path}/{MAP_FILE}" if report else NO_ENCOUNTER
     counts = [
         f"Screened pings: {screened['pings']}",
@@ -117,9 +119,9 @@ def detect(
         folder.create_text(RESULT_FILE, result + "\n")
         folder.create_text(SUMMARY_FILE, summary + "\n")
         if report:
-            tracks = detection.tracks_around(closest)
+            tracks = _tracks_of(report, detection)
             track_files.write_track_files(tracks, folder, F.format_string("trajectory_%d.csv", "mmsi"))
-            maps.write_maps(maps.map_features(closest, tracks), folder, F.lit(MAP_FILE))
+            maps.write_maps(maps.map_features(closest, tracks).coalesce(1), folder, F.lit(MAP_FILE))
     logger.info("Published to %s\n%s", root.plain_path, summary)
     return Findings(_listing(ranked, study), summary, root.plain_path)
 
@@ -139,6 +141,15 @@ def describe_result(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def _tracks_of(encounter: Row, detection: Detection) -> DataFrame:
+    """The tracks around one encounter. Unlike a join, constant filters let the scan skip all other data."""
+    moment, reach_s = F.timestamp_micros(F.lit(encounter.moment_us)), detection.study.track_reach_s
+    is_near = F.col("ts").between(add_seconds(moment, -reach_s), add_seconds(moment, reach_s))
+    side = F.when(F.col("mmsi") == encounter.mmsi_a, "a").otherwise("b")
+    tracks = detection.tracks.where(F.col("mmsi").isin(encounter.mmsi_a, encounter.mmsi_b) & is_near)
+    return tracks.withColumns({name: F.lit(encounter[name]) for name in PAIR} | {"side": side})
+
+
 def _listing(ranked: DataFrame, study: Study) -> DataFrame:
     return ranked.fillna(UNKNOWN, ["name_a", "name_b"]).select(
         *PAIR,

@@ -6,7 +6,9 @@ meetings across midnight, the date line and the pole, late and early deliveries,
 
 import math
 import random
-from datetime import timedelta
+from collections import defaultdict
+from contextlib import suppress
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -113,6 +115,7 @@ def write_rough_data_set(folder: Path) -> str:
         folder,
         rows,
         track_requests=_table("request_id mmsi centre_ts window_minutes", _numbered(requests)),
+        encounter_reviews=_reviews(rough_messages()),
         study_areas=_table("area_id sea_region centre_lat centre_lon radius_nm", areas),
         exclusion_rules=_table("rule_id sea_region applies_to match_regex", _numbered(rules)),
         speed_limits=_table("ship_type max_knots", limits),
@@ -182,3 +185,18 @@ def _numbered(rows: list[tuple]) -> list[tuple]:
 
 def _table(columns: str, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(columns.split(), row)) for row in rows])
+
+
+def _reviews(rows: list[dict]) -> pa.Table:
+    """Verdicts on vessels that were heard in the same minute, some repeated and some at the wrong time."""
+    chance, heard = random.Random(2), defaultdict(set)
+    for row in rows:
+        with suppress(TypeError, ValueError):
+            heard[datetime.strptime(row["ts_text"][:-3], "%d/%m/%Y %H:%M").replace(tzinfo=UTC)].add(row["mmsi"] or 0)
+    reviews = []
+    for minute in chance.choices(list(heard), [len(vessels) ** 2 for vessels in heard.values()], k=400):
+        one, other = chance.choices(sorted(heard[minute]), k=2)
+        event_ts = minute + timedelta(seconds=chance.choice([0, 0, 0, 600, -900, 90_000]))
+        verdict = chance.choice(["passing", "collision", None])
+        reviews.append({"mmsi_1": one, "mmsi_2": other, "event_ts": event_ts, "verdict": verdict})
+    return pa.Table.from_pylist([review | {"review_id": n} for n, review in enumerate(reviews + reviews[:9])])
