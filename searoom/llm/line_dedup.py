@@ -30,9 +30,10 @@ def drop_boilerplate_lines(
     protects small hosts. Lines end at line feeds and are compared without the white space around them.
     Blank lines stay, and so do the order and spacing of all kept lines, in texts of any length.
 
-    Every row is a page, also a repeated one or one without text; `page_id` only spreads the work. A null
-    text stays null and has no lines, an empty one has one. Rows without a host are left as they are.
-    Other columns pass through, and no rows give no rows.
+    Every row is a page, also a repeated one or one without text; `page_id` only spreads the work. A page
+    of nothing but boilerplate stays, with an empty text. A null text stays null and has no lines, and an
+    empty one has one. Rows without a host are left as they are. Other columns pass through, and no rows
+    give no rows.
     """
     sited = pages.select(as_column(host).alias("host"), F.struct("*").alias("page"))
     marked = lookup(sited, _boilerplate(sited, max_ratio, min_pages), ["host"], F.col("page")[page_id])

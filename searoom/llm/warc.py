@@ -62,7 +62,17 @@ def write_archives(
     than any other. Rows equal in id and html are one record, under the smallest url. Other columns are
     ignored, and no pages give no files. Records are dated `captured`, by default now.
     """
-    folder = Folder(pages.sparkSession, output)
+    write_chunks(_page_chunks(pages, chunk_bytes), output, captured)
+
+
+def write_chunks(chunks: DataFrame, output: str, captured: datetime | None = None) -> None:
+    """Write records of any size from their chunks, which may come in any order and more than once.
+
+    Beside chunk_no and data, each row describes its record: record_id (32 hexadecimal digits), page_id,
+    url, the payload's sha1 in hexadecimal, the stored_bytes of all its chunks together and, for a revisit,
+    the record_id that it refers_to_record. Every task writes one file, which is named only when whole.
+    """
+    folder = Folder(chunks.sparkSession, output)
     if folder.names():
         raise FileExistsError(f"{folder.path} is not empty")
     target = TaskFolder.of(folder.create())
@@ -73,13 +83,12 @@ def write_archives(
         for part, part_rows in groupby(rows, itemgetter("part")):
             with target.create(f"part-{part:05d}.warc.gz") as file, io.BufferedWriter(file, _BUFFER_BYTES) as archive:
                 for _, record_rows in groupby(part_rows, itemgetter("record_id")):
-                    chunks = (next(equal) for _, equal in groupby(record_rows, itemgetter("chunk_no")))
-                    first = next(chunks)
-                    block = chain([_HTTP_HEAD, first["data"]], map(itemgetter("data"), chunks))
+                    once = (next(equal) for _, equal in groupby(record_rows, itemgetter("chunk_no")))
+                    first = next(once)
+                    block = chain([_HTTP_HEAD, first["data"]], map(itemgetter("data"), once))
                     write_record(archive, _fields_of(first, date), block)
 
-    chunks = _page_chunks(pages, chunk_bytes).repartition("record_id")
-    in_order = chunks.sortWithinPartitions("record_id", "chunk_no", "url")
+    in_order = chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_no", "url")
     for_each_task(in_order.withColumn("part", F.spark_partition_id()), write)
 
 

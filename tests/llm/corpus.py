@@ -28,7 +28,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\n\x0b\x0c\r "),
     (4, "Word"),
-    (5, "ÄRGER über Zeichen\x1c 漢字 😀 it's <|endoftext|>\x00 end \n\n x"),
+    (5, "ÄRGER über\u00a0Zeichen\x1c 漢字 😀 it's <|endoftext|>\x00 end \n\n x"),
     (6, prose(6, 70)),
     (6, prose(6, 70)),
     (7, prose(6, 70)),

@@ -48,7 +48,7 @@ def cases(spark):
 
 
 def test_numbers_names_and_units_become_typed_placeholders(spark):
-    (row,) = with_template(spark.createDataFrame([("If Émile pays $1,200.50 for TWO kg, OK?",)], "text string")).collect()
+    (row,) = with_template(documents(spark, [(1, "If Émile pays $1,200.50 for TWO kg, OK?")])).collect()
     assert " ".join(row.template) == "if <name> pays <unit> <number> for <number> <unit> ok"
 
 

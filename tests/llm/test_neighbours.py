@@ -70,7 +70,8 @@ def test_the_ready_made_job_has_exact_scores_and_high_recall(spark, large_data):
     found = queries.nearest_neighbours(spark, large_data).orderBy("query_id", "rank").toPandas()
     hits = []
     for place in np.flatnonzero(ids % 20 == 0):
-        scores, own = np.where(ids == ids[place], -np.inf, vectors @ vectors[place]), found[found.query_id == ids[place]]
+        scores = np.where(ids == ids[place], -np.inf, vectors @ vectors[place])
+        own = found[found.query_id == ids[place]]
         assert own["rank"].tolist() == list(range(1, 21)) and own.score.is_monotonic_decreasing
         assert own.score.to_numpy() == pytest.approx(scores[np.searchsorted(ids, own.vec_id)], abs=1e-12)
         hits.append(np.isin(ids[np.argsort(scores)[-20:]], own.vec_id).mean())

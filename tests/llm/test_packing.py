@@ -89,7 +89,7 @@ def test_odd_rows_come_back_out_of_their_sequences(spark, name):
 
 
 def test_other_columns_pass_through_and_impossible_lengths_are_refused(spark):
-    pieces = spark.createDataFrame([(1, 0, 5, "a", "b")], "doc_id long, piece int, length long, size string, rank string")
+    pieces = spark.createDataFrame([(1, 0, 5, "a", "b")], ["doc_id", "piece", "length", "size", "rank"])
     assert tuples(pack_pieces(pieces, 5)) == [(1, 0, 5, "a", "b", 0, 0)]
     with pytest.raises(ValueError, match="length of 5"):
         pack_pieces(pieces, 4)

@@ -7,8 +7,8 @@ from searoom.llm.segments import Remembering, Segments
 
 
 def test_words_keep_their_space_and_lose_their_stops():
-    segments = Segments.of(pa.array(["skipped", "to be,  or  1.5 be.", "", "to"])[1:])
-    assert segments.distinct.to_pylist() == ["to", " be", ",", "  or  1.5", "."]
+    segments = Segments.of(pa.array(["skipped", "to be,  or\u00a0 1.5 be.", "", "to"])[1:])
+    assert segments.distinct.to_pylist() == ["to", " be", ",", "  or\u00a0 1.5", "."]
     assert (segments.places.to_pylist(), segments.borders.tolist()) == ([0, 1, 2, 3, 1, 4, 0], [0, 6, 6, 7])
 
 

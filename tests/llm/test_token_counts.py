@@ -15,7 +15,7 @@ from searoom.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, library_tokenizer, tuples
 
 # Fragments whose combinations split differently when they are cut short.
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　'.<|>0aelrsvé漢😀", "  ", "'re", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000'.<|>0aelrsvé漢😀", "  ", "'re", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -59,6 +59,19 @@ def test_chunks_are_bounded_and_carry_the_digest_so_far(spark, tmp_path):
     assert all(chunk.payload_digest == digest(LONG.encode()[: chunk.payload_bytes]) for chunk in chunks)
 
 
+def test_a_record_can_be_written_from_shuffled_chunks(spark, tmp_path):
+    parts = [bytes([n]) * 1000 for n in range(50)]
+    described = ("0" * 32, 1, "http://a.test/", hashlib.sha1(b"".join(parts)).hexdigest(), 50_000, None)
+    chunks = spark.createDataFrame(
+        [(*described, *chunk) for chunk in reversed(list(enumerate(parts)))],
+        "record_id string, page_id long, url string, sha1 string, stored_bytes long, refers_to_record string,"
+        "chunk_no long, data binary",
+    )
+    warc.write_chunks(chunks, str(tmp_path))
+    found = warc.page_records(warc.read_chunks(spark, str(tmp_path)))
+    assert tuples(found) == [(1, 50_000, digest(b"".join(parts)), "response", None, True)]
+
+
 def test_a_huge_record_is_never_held_in_memory():
     archive, megabytes = io.BytesIO(), 100
     tracemalloc.start()
