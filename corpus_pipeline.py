@@ -18,8 +18,9 @@ from searoom.storage.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the data set's labels calls toxic."""
-    return drop_toxic(docs, severity_model(docs, read_table(spark, sf_dir, "labels")))
+    """Drop the documents that a model learned from the data set's labelled documents calls toxic."""
+    model = severity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, model)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
