@@ -23,7 +23,7 @@ from searoom.config import DEFAULT_STUDY, Study
 from searoom.functions.clock import HOUR, time_slice
 from searoom.operators.ordered_groups import Batches, map_ordered_groups
 from searoom.storage.scratch import materialize
-from searoom.tracks.arrays import POINT_COLUMNS, can_sail, metres_between, to_points
+from searoom.tracks.arrays import POINT_COLUMNS, can_sail, metres_between
 from searoom.tracks.reliability import shared_id_hours
 from searoom.tracks.steps import TRACK_ORDER, to_tracks
 from searoom.tracks.strands import spin_strands

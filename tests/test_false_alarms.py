@@ -61,7 +61,8 @@ def test_leaving_a_rule_out_brings_its_alarm_back(spark, data_dir):
 
 
 def test_the_sweep_counts_only_the_minutes_within_each_distance(spark, data_dir):
-    outcomes = {row[:4]: (row.qualifying_pairs, row.mmsi_a) for row in queries.threshold_sweep(spark, data_dir).collect()}
+    rows = queries.threshold_sweep(spark, data_dir).collect()
+    outcomes = {row[:4]: (row.qualifying_pairs, row.mmsi_a) for row in rows}
     assert outcomes[500, 2, 30, 2] == outcomes[100, 3, 15, 1] == (1, COLLISION)
     assert outcomes[250, 3, 60, 1] == (3, MOORED)
     assert outcomes[500, 5, 30, 1] == (0, None)
