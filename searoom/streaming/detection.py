@@ -84,7 +84,11 @@ class EncounterAlerts(ScreenedMinutes):
 def _continue_tracks(rows: DataFrame, load: Load, study: Study) -> DataFrame:
     """Remove a batch's GPS jumps, with each vessel's last earlier ping as the first predecessor."""
     new = with_ts_restored(rows)
-    tracks = load.read(LAST_PING_TABLE, like=new).unionByName(new)
-    last_pings = tracks.groupBy("mmsi").agg(F.max(F.struct(*TRACK_ORDER)).alias("last"))
-    load.replace(LAST_PING_TABLE, last_pings.select("mmsi", "last.*", F.lit(0).alias("copies")))
-    return without_jumps(with_steps(tracks), study)
+    predecessors = _last_pings(load.read(LAST_PING_TABLE, like=new))
+    load.append(LAST_PING_TABLE, _last_pings(new), merge=_last_pings)
+    return without_jumps(with_steps(predecessors.unionByName(new)), study)
+
+
+def _last_pings(tracks: DataFrame) -> DataFrame:
+    latest = tracks.groupBy("mmsi").agg(F.max(F.struct(*TRACK_ORDER)).alias("last"))
+    return latest.select("mmsi", "last.*", F.lit(0).alias("copies"))
