@@ -4,7 +4,7 @@ Filters within a measured size are broadcast, and scoring then shuffles nothing.
 they are, and each text's keys travel to them. Both ways give the same scores.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,20 +15,22 @@ from pyspark.sql import functions as F
 from searoom.llm.batches import Batches, bounded, offsets_of
 from searoom.llm.documents import KEY, as_bytes, attach, keyed_texts
 from searoom.llm.log_bloom import LogBloom
-from searoom.llm.ngram_counts import NgramCounts, Ngrams, by_shard, exact_counts
+from searoom.llm.ngram_counts import NgramCounts, Ngrams, by_shard, exact_counts, shard_of
 from searoom.llm.skew import lookup
 from searoom.storage.scratch import materialize
 
 BROADCAST_BYTES = 256 << 20
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-_BATCH_BYTES = 4 << 20
-_REQUEST_BYTES_PER_LANE = 32 << 20
+_BATCH_BYTES = 2 << 20
+_REQUEST_BYTES_PER_LANE = 16 << 20
 _BYTES_PER_REQUEST_ROW = 64
 # What a shard knows of a key: its level in the filter, and its exact count if it is a word.
 _ANSWER = np.dtype([("key", np.uint64), ("level", np.uint8), ("count", np.int64)])
 
-Probe = Callable[[np.ndarray], np.ndarray]
+# All filters, each shard's first bit and size among them, and each shard's words and their counts.
+Gathered = tuple[bytearray, np.ndarray, dict[int, list[bytes]]]
+Probe = Callable[[np.ndarray, bool], np.ndarray]
 Scorer = Callable[[pa.RecordBatch, Probe], pa.RecordBatch]
 
 
@@ -68,13 +70,13 @@ def _scorer(counts: NgramCounts, smoothing: Smoothing) -> Scorer:
     rounded_total = counts.rounded_tokens + prior * (counts.vocabulary + 1)
 
     def score(batch: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
-        def read(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def read(keys: np.ndarray, has_words: bool = False) -> tuple[np.ndarray, np.ndarray]:
             distinct, places = np.unique(keys, return_inverse=True)
-            answers = probe(distinct)
+            answers = probe(distinct, has_words)
             return bloom.estimates(answers["level"])[places], answers["count"][places]
 
         ngrams = Ngrams.of(batch["text"].to_pylist(), order)
-        of_words, exact = read(ngrams.keys[0])
+        of_words, exact = read(ngrams.keys[0], has_words=True)
         seen, chance = of_words, (of_words + prior) / rounded_total
         for keys in ngrams.keys[1:]:
             history = ngrams.previous(seen, of_words)
@@ -96,23 +98,32 @@ def _scorer(counts: NgramCounts, smoothing: Smoothing) -> Scorer:
     return score
 
 
-def _answer(bloom: LogBloom, shard: dict | None, keys: np.ndarray) -> np.ndarray:
-    """What a shard knows of each key. A shard that no n-gram fell into is None."""
+def _gathered(shards: Iterable[tuple], n_shards: int) -> Gathered:
+    """Rows of the shard table with their filters end to end, so that all keys are probed together."""
+    # Shards that no n-gram fell into share an empty filter of one byte.
+    filters, extents, words = bytearray(1), np.tile(np.array([0, 8], np.uint64), (n_shards, 1)), {}
+    for shard, stored, *vocabulary in shards:
+        extents[shard], words[shard] = (8 * len(filters), 8 * len(stored)), vocabulary
+        filters += stored
+    return filters, extents, words
+
+
+def _answer(bloom: LogBloom, gathered: Gathered, keys: np.ndarray, has_words: bool = True) -> np.ndarray:
+    """What the shards know of each key."""
+    filters, extents, words = gathered
     answers = np.zeros(len(keys), _ANSWER)
-    answers["key"] = keys
-    if shard:
-        answers["level"] = bloom.read(shard["filter"], keys)
-        answers["count"] = exact_counts(shard["words"], shard["word_counts"], keys)
+    answers["key"], answers["level"] = keys, bloom.read(filters, keys, extents[shard_of(keys, len(extents))])
+    for shard, at in by_shard(keys, len(extents)) if has_words else ():
+        answers["count"][at] = exact_counts(*words.get(shard, (b"", b"")), keys[at])
     return answers
 
 
 def _score_by_broadcast(texts: DataFrame, counts: NgramCounts, scorer: Scorer) -> DataFrame:
-    bloom, n_shards = counts.bloom, counts.n_shards
-    rows = counts.shards.toLocalIterator(prefetchPartitions=True)
-    shards = texts.sparkSession.sparkContext.broadcast({row.shard: row.asDict() for row in rows})
+    bloom, rows = counts.bloom, counts.shards.toLocalIterator(prefetchPartitions=True)
+    shared = texts.sparkSession.sparkContext.broadcast(_gathered(rows, counts.n_shards))
 
-    def probe(keys: np.ndarray) -> np.ndarray:
-        return np.concatenate([_answer(bloom, shards.value.get(n), keys[at]) for n, at in by_shard(keys, n_shards)])
+    def probe(keys: np.ndarray, has_words: bool) -> np.ndarray:
+        return _answer(bloom, shared.value, keys, has_words)
 
     def score(batches: Batches) -> Batches:
         return (scorer(batch, probe) for batch in bounded(batches, _BATCH_BYTES))
@@ -135,7 +146,8 @@ def _score_by_routing(texts: DataFrame, counts: NgramCounts, scorer: Scorer) ->
 
     def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
         asked = requests["keys"].to_pylist()
-        answers = _answer(bloom, next(iter(shard.to_pylist()), None), np.frombuffer(b"".join(asked), np.uint64))
+        alone = _gathered(((0, row["filter"], row["words"], row["word_counts"]) for row in shard.to_pylist()), 1)
+        answers = _answer(bloom, alone, np.frombuffer(b"".join(asked), np.uint64))
         parts = np.split(answers, offsets_of([len(keys) // 8 for keys in asked]))[1:-1]
         return requests.select(KEY).append_column("answers", pa.array(map(np.ndarray.tobytes, parts), pa.binary()))
 
@@ -143,7 +155,7 @@ def _score_by_routing(texts: DataFrame, counts: NgramCounts, scorer: Scorer) ->
         for batch in bounded(batches, _BATCH_BYTES):
             answers = np.frombuffer(b"".join(batch["answers"].flatten().to_pylist()), _ANSWER)
             known, firsts = np.unique(answers["key"], return_index=True)
-            yield scorer(batch, lambda keys: answers[firsts[np.searchsorted(known, keys)]])
+            yield scorer(batch, lambda keys, _: answers[firsts[np.searchsorted(known, keys)]])
 
     requests = materialize(texts.mapInArrow(ask, "doc_id long, text_hash long, shard long, keys binary"), "probes")
     load = F.sum(F.length("keys") + _BYTES_PER_REQUEST_ROW)

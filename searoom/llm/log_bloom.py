@@ -10,6 +10,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from searoom.llm.batches import scramble
 
@@ -44,14 +45,16 @@ class LogBloom:
                 bits[places] = True
         return np.packbits(bits).tobytes()
 
-    def read(self, stored: bytes, keys: np.ndarray) -> np.ndarray:
-        """The level of each key in a filter."""
-        octets = np.frombuffer(stored, np.uint8)
-        levels, members, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
+    def read(self, stored: bytes, keys: np.ndarray, extents: np.ndarray | None = None) -> np.ndarray:
+        """The level of each key. If filters lie end to end, `extents` has the first bit and size of each key's."""
+        octets, levels = np.frombuffer(stored, np.uint8), np.zeros(len(keys), np.uint8)
+        extents = np.tile(np.array([0, 8 * len(octets)], np.uint64), (len(keys), 1)) if extents is None else extents
+        first_bits, sizes = np.ascontiguousarray(extents.T)
+        members, level = np.arange(len(keys)), 0
         while len(members) and level < np.iinfo(np.uint8).max:
             events = scramble(keys[members] + level)
             for _ in range(self.hashes):
-                events, places = _next_places(events, 8 * len(octets))
+                events, places = _next_places(events, sizes[members], first_bits[members])
                 is_set = np.flatnonzero(octets[places >> 3] << (places.astype(np.uint8) & 7) >= 0x80)
                 events, members = events[is_set], members[is_set]
             level += 1
@@ -62,7 +65,7 @@ class LogBloom:
         return np.unique(np.ceil(self.base ** np.arange(math.ceil(64 / math.log2(self.base)), dtype=float)))
 
 
-def _next_places(events: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _next_places(events: np.ndarray, size: ArrayLike, first_bit: ArrayLike = 0) -> tuple[np.ndarray, np.ndarray]:
     """Each event's next hash, and the bit that it picks in a filter of fewer than 2^32 bits."""
     events = events * 0x9E3779B97F4A7C15
-    return events, ((events >> 32) * size >> 32).view(np.int64)
+    return events, (first_bit + ((events >> 32) * size >> 32)).view(np.int64)

@@ -20,11 +20,11 @@ from searoom.llm.documents import as_bytes, keyed_texts
 from searoom.llm.log_bloom import LogBloom
 from searoom.storage.scratch import materialize
 
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 5 << 20
 # No word holds a space, so this cannot be mistaken for one.
 _END = b"<end of text>"
 # A shard takes as many n-grams as one order has in about this much text.
-_SHARD_TEXT_BYTES = 24 << 20
+_SHARD_TEXT_BYTES = 10 << 20
 _FEWEST_SHARDS = 8
 
 
@@ -119,9 +119,14 @@ def count_ngrams(docs: DataFrame, order: int = 2, bloom: LogBloom = LogBloom())
     return NgramCounts(shards, n_shards, stored_bytes, order, bloom, tokens, word_bytes // 8, rounded_tokens)
 
 
+def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each key. Shards hold consecutive ranges of keys."""
+    return ((keys >> 32) * n_shards >> 32).view(np.int64)
+
+
 def by_shard(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, slice]]:
     """The part of some sorted keys that belongs to each shard."""
-    shards = (keys >> 32) * n_shards >> 32
+    shards = shard_of(keys, n_shards)
     starts = run_starts(shards).tolist()
     return zip(shards[starts].tolist(), map(slice, starts, [*starts[1:], len(keys)]))
 
