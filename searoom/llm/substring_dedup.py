@@ -33,6 +33,7 @@ _BATCH_BYTES = 1 << 20
 _WINDOWS_PER_RUN = 1024
 _WINDOWS_PER_SORT = 50_000
 
+_VERDICTS = "doc_id long, text_hash long, starts array<int>, words int, digest binary"
 _CLEANED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -63,15 +64,17 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, lane_windows: int
         for buckets in _whole_buckets(batches):
             yield from _judge_windows(buckets, window)
 
-    verdicts = in_buckets.mapInArrow(judge, "doc_id long, text_hash long, start int, end int, digest binary")
-    # Rows without a digest are settled. The others are one lane's first occurrences of a window.
+    verdicts = in_buckets.mapInArrow(judge, _VERDICTS)
+    # Rows without a digest are settled. The others list where a window stands in one lane's first document.
     settled = F.col("digest").isNull()
     rivals = Window.partitionBy("digest", F.when(settled, F.col("doc_id")))
+    span = F.struct("start", (F.col("start") + F.col("words")).alias("end"))
     repeats = (
         verdicts.withColumn("first_doc", F.min("doc_id").over(rivals))
         .where(settled | (F.col("doc_id") > F.col("first_doc")))
+        .select(*KEY, F.explode("starts").alias("start"), "words")
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_set(span)).alias("spans"))
     )
     cleaned = as_bytes(attach(texts, repeats)).mapInArrow(_cut_spans, from_arrow_schema(_CLEANED))
     return cleaned.withColumn("text", F.col("text").cast("string"))
@@ -170,20 +173,23 @@ def _judge_windows(rows: pa.RecordBatch, window: int) -> Batches:
     np.minimum.at(first_doc, kind, doc_ids)
     is_repeat = doc_ids > first_doc[kind]
 
-    def spans(firsts: np.ndarray, lasts: np.ndarray, digests: list[bytes | None]) -> pa.RecordBatch:
-        starts, ends = start[firsts].astype(np.int32), (start[lasts] + window).astype(np.int32)
-        return _keyed_batch(rows, row[firsts], start=starts, end=ends, digest=pa.array(digests, pa.binary()))
+    def verdicts(windows: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, digests: list) -> pa.RecordBatch:
+        starts = pa.ListArray.from_arrays(np.append(firsts, len(windows)), start[windows].astype(np.int32))
+        columns = {"starts": starts, "words": sizes.astype(np.int32), "digest": pa.array(digests, pa.binary())}
+        return _keyed_batch(rows, row[windows[firsts]], **columns)
 
     firsts = run_starts(row, is_repeat)
-    lasts, repeated = np.append(firsts[1:], len(row)) - 1, is_repeat[firsts]
-    yield spans(firsts[repeated], lasts[repeated], [None] * int(repeated.sum()))
+    sizes = (np.diff(firsts, append=len(row)) + window - 1)[is_repeat[firsts]]
+    yield verdicts(firsts[is_repeat[firsts]], np.arange(len(sizes)), sizes, [None] * len(sizes))
 
     unsettled = np.flatnonzero(~is_repeat & (rows["lane"].to_numpy()[row] > 0))
     if len(unsettled):
-        content = b" ".join(rows["packed"].to_pylist())
-        borders = offsets_of(pc.binary_length(words).to_numpy() + 1)
-        extents = zip(borders[place[unsettled]].tolist(), borders[place[unsettled] + window].tolist())
-        yield spans(unsettled, unsettled, [sha256(content[begin : end - 1]).digest() for begin, end in extents])
+        texts = rows["text_hash"].to_numpy()[row]
+        unsettled = unsettled[np.lexsort([texts[unsettled], kind[unsettled]])]
+        firsts = run_starts(kind[unsettled], texts[unsettled])
+        content, borders = b" ".join(rows["packed"].to_pylist()), offsets_of(pc.binary_length(words).to_numpy() + 1)
+        digests = [sha256(content[borders[at] : borders[at + window] - 1]).digest() for at in place[unsettled[firsts]]]
+        yield verdicts(unsettled, firsts, np.full(len(firsts), window), digests)
 
 
 def _keyed_batch(source: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
