@@ -90,7 +90,7 @@ class OrderedJob(LiveJob):
     by window, so a busy vessel's backlog is spread over all tasks.
 
     Every batch also brings the pings as they arrive. The job can `preview` them, and those that cannot
-    count go to `SET_ASIDE_TABLE` with their reason: untimely, or out_of_order if their window had closed.
+    count are `set_aside` with their reason: untimely, or out_of_order if their window had closed.
     """
 
     window_s: int
@@ -131,6 +131,11 @@ class OrderedJob(LiveJob):
             with self.store.load(_FINAL_LOAD) as load:
                 self.absorb_last(materialize(self._held_windows(), "batch"), load)
 
+    def set_aside(self) -> DataFrame:
+        """The pings that could not count, each with its reason."""
+        pings = to_pings(self.messages).select(*PING_COLUMNS, "file_day", F.lit("").alias("reason"))
+        return self.store.snapshot().read(SET_ASIDE_TABLE, like=pings)
+
     def _in_windows(self, pings: DataFrame) -> DataFrame:
         return pings.groupBy(F.window("ts", f"{self.window_s} seconds"), *self.keys()).agg(*self.measures())
 

@@ -11,7 +11,7 @@ from searoom.storage.store import Store
 from searoom.streaming.csv_ingest import read_ingested, start_csv_ingest
 from searoom.streaming.detection import EncounterAlerts, JumpFilter, PairMinutes
 from searoom.streaming.feed import watch_feed
-from searoom.streaming.jobs import BATCH_LOAD, SET_ASIDE_TABLE
+from searoom.streaming.jobs import BATCH_LOAD
 from searoom.streaming.monitors import LatestPositions, SilenceAlerts
 from tests.fleet import ALFA, BRAVO, CHARLIE, DELTA, at, csv_text, meeting, message, message_table, messages, values
 
@@ -57,7 +57,7 @@ def test_jump_filter_waits_for_predecessors_and_survives_a_replay(deliver):
         deliver(stopping_after_a_load(JumpFilter), [late_spike, too_late, tick(3 * DAY)])
     job = deliver(JumpFilter, [])
     assert values(job.result(), "ts") == [(at(0),), (at(30),), (at(30),)]
-    assert values(job.store.read(SET_ASIDE_TABLE), "ts", "reason") == [(at(25), "untimely")]
+    assert values(job.set_aside(), "ts", "reason") == [(at(25), "untimely")]
 
     job.finish()
     job.finish()
@@ -71,10 +71,10 @@ def test_a_delivery_may_be_cut_anywhere_and_one_out_of_order_is_set_aside(delive
     deliver(PairMinutes, [message(ALFA, midnight), tick(midnight + 2 * DAY - 1)])
     job = deliver(PairMinutes, [message(BRAVO, midnight, file_day=next_day), tick(9 * DAY)])
     assert values(job.result(), "mmsi_a", "mmsi_b", "frames") == [(ALFA, BRAVO, 1)]
-    assert "out of order" not in caplog.text
+    assert "out of order" not in caplog.text and job.set_aside().isEmpty()
     deliver(PairMinutes, [message(CHARLIE, midnight)])
     assert "out of order" in caplog.text
-    assert values(job.store.read(SET_ASIDE_TABLE), "mmsi", "reason") == [(CHARLIE, "out_of_order")]
+    assert values(job.set_aside(), "mmsi", "reason") == [(CHARLIE, "out_of_order")]
 
 
 def test_a_file_with_an_old_modification_time_is_read(spark, deliver, tmp_path):
