@@ -28,7 +28,7 @@ _BYTES_PER_REQUEST_ROW = 64
 # What a shard knows of a key: its level in the filter, and its exact count if it is a word.
 _ANSWER = np.dtype([("key", np.uint64), ("level", np.uint8), ("count", np.int64)])
 
-# All filters, each shard's first bit and size among them, and each shard's words and their counts.
+# All filters, each shard's first cell and size among them, and each shard's words and their counts.
 Gathered = tuple[bytearray, np.ndarray, dict[int, list[bytes]]]
 Probe = Callable[[np.ndarray, bool], np.ndarray]
 Scorer = Callable[[pa.RecordBatch, Probe], pa.RecordBatch]
@@ -100,10 +100,10 @@ def _scorer(counts: NgramCounts, smoothing: Smoothing) -> Scorer:
 
 def _gathered(shards: Iterable[tuple], n_shards: int) -> Gathered:
     """Rows of the shard table with their filters end to end, so that all keys are probed together."""
-    # Shards that no n-gram fell into share an empty filter of one byte.
-    filters, extents, words = bytearray(1), np.tile(np.array([0, 8], np.uint64), (n_shards, 1)), {}
+    # Shards that no n-gram fell into share an empty filter of one cell.
+    filters, extents, words = bytearray(8), np.tile(np.array([0, 1], np.uint64), (n_shards, 1)), {}
     for shard, stored, *vocabulary in shards:
-        extents[shard], words[shard] = (8 * len(filters), 8 * len(stored)), vocabulary
+        extents[shard], words[shard] = (len(filters) // 8, len(stored) // 8), vocabulary
         filters += stored
     return filters, extents, words
 

@@ -17,12 +17,13 @@ from searoom.llm.batches import scramble
 
 @dataclass(frozen=True)
 class LogBloom:
-    """How counts are stored. The defaults read about one key in 120 a level too high."""
+    """How counts are stored. The defaults read about one key in a hundred a level too high."""
 
     # Each level's lowest count is this many times that of the level below.
     base: float = 1.5
     bits_per_event: int = 10
-    hashes: int = 6
+    # Each probe tests three bits of one 64-bit cell, since reaching a cell is what takes time.
+    probes: int = 2
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
         """The level of each count, 0 for none."""
@@ -36,27 +37,23 @@ class LogBloom:
 
     def build(self, keys: np.ndarray, levels: np.ndarray) -> bytes:
         """A filter of just the size that these keys and levels need."""
-        bits = np.zeros(64 * (int(levels.sum()) * self.bits_per_event // 64 + 1), bool)
+        cells = np.zeros(int(levels.sum()) * self.bits_per_event // 64 + 1, np.uint64)
         for level in range(levels.max(initial=0)):
             keys, levels = keys[levels > level], levels[levels > level]
-            events = scramble(keys + level)
-            for _ in range(self.hashes):
-                events, places = _next_places(events, len(bits))
-                bits[places] = True
-        return np.packbits(bits).tobytes()
+            for probe in range(self.probes):
+                np.bitwise_or.at(cells, *_marks(keys + (level * self.probes + probe), len(cells)))
+        return cells.tobytes()
 
     def read(self, stored: bytes, keys: np.ndarray, extents: np.ndarray | None = None) -> np.ndarray:
-        """The level of each key. If filters lie end to end, `extents` has the first bit and size of each key's."""
-        octets, levels = np.frombuffer(stored, np.uint8), np.zeros(len(keys), np.uint8)
-        extents = np.tile(np.array([0, 8 * len(octets)], np.uint64), (len(keys), 1)) if extents is None else extents
-        first_bits, sizes = np.ascontiguousarray(extents.T)
+        """The level of each key. If filters lie end to end, `extents` has the first cell and size of each key's."""
+        cells, levels = np.frombuffer(stored, np.uint64), np.zeros(len(keys), np.uint8)
+        extents = np.tile(np.array([0, len(cells)], np.uint64), (len(keys), 1)) if extents is None else extents
+        firsts, sizes = np.ascontiguousarray(extents.T)
         members, level = np.arange(len(keys)), 0
         while len(members) and level < np.iinfo(np.uint8).max:
-            events = scramble(keys[members] + level)
-            for _ in range(self.hashes):
-                events, places = _next_places(events, sizes[members], first_bits[members])
-                is_set = np.flatnonzero(octets[places >> 3] << (places.astype(np.uint8) & 7) >= 0x80)
-                events, members = events[is_set], members[is_set]
+            for probe in range(self.probes):
+                places, bits = _marks(keys[members] + (level * self.probes + probe), sizes[members], firsts[members])
+                members = members[cells[places] & bits == bits]
             level += 1
             levels[members] = level
         return levels
@@ -65,7 +62,8 @@ class LogBloom:
         return np.unique(np.ceil(self.base ** np.arange(math.ceil(64 / math.log2(self.base)), dtype=float)))
 
 
-def _next_places(events: np.ndarray, size: ArrayLike, first_bit: ArrayLike = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Each event's next hash, and the bit that it picks in a filter of fewer than 2^32 bits."""
-    events = events * 0x9E3779B97F4A7C15
-    return events, (first_bit + ((events >> 32) * size >> 32)).view(np.int64)
+def _marks(events: np.ndarray, size: ArrayLike, first: ArrayLike = 0) -> tuple[np.ndarray, np.ndarray]:
+    """For each event, one of `size` cells and three bits in it."""
+    mixed = scramble(events)
+    bits = 1 << (mixed & 63) | 1 << (mixed >> 6 & 63) | 1 << (mixed >> 12 & 63)
+    return (first + ((mixed >> 32) * size >> 32)).view(np.int64), bits

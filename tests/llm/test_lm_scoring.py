@@ -14,7 +14,7 @@ from searoom.llm.ngram_counts import count_ngrams
 from searoom.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, tuples
 
-FAULTLESS = LogBloom(bits_per_event=64, hashes=20)
+FAULTLESS = LogBloom(bits_per_event=64, probes=7)
 
 
 def tokens_of(text):
