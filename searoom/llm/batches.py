@@ -1,13 +1,17 @@
 """Arrow and NumPy helpers for the steps that run inside Python tasks."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
+from searoom.session import overridden
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -21,6 +25,11 @@ def bounded(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Batches:
             yield batch.slice(start, end - start)
 
 
+def sending_at_most(spark: SparkSession, batch_bytes: int) -> AbstractContextManager:
+    """For the actions in a `with` block, limit the batches that Spark hands to Python and both then hold."""
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)})
+
+
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where parts of these sizes start when laid end to end, and lastly where they end."""
     return np.cumulative_sum(np.asarray(sizes, np.int64), include_initial=True)

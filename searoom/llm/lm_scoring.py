@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.llm.batches import Batches, bounded, offsets_of
+from searoom.llm.batches import Batches, bounded, offsets_of, sending_at_most
 from searoom.llm.documents import KEY, as_bytes, attach, keyed_texts
 from searoom.llm.log_bloom import LogBloom
 from searoom.llm.ngram_counts import NgramCounts, Ngrams, by_shard, exact_counts, shard_of
@@ -126,9 +126,13 @@ def _score_by_broadcast(texts: DataFrame, counts: NgramCounts, scorer: Scorer) -
         return _answer(bloom, shared.value, keys, has_words)
 
     def score(batches: Batches) -> Batches:
-        return (scorer(batch, probe) for batch in bounded(batches, _BATCH_BYTES))
+        return (scorer(batch, probe) for batch in batches if len(batch))
 
-    return texts.drop("text_hash").mapInArrow(score, _SCORES)
+    # The scores are stored at once, so that the executors can let go of the filters.
+    with sending_at_most(texts.sparkSession, _BATCH_BYTES):
+        scores = materialize(texts.drop("text_hash").mapInArrow(score, _SCORES), "scores")
+    shared.destroy()
+    return scores
 
 
 def _score_by_routing(texts: DataFrame, counts: NgramCounts, scorer: Scorer) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.columns import total
-from searoom.llm.batches import Batches, bounded, run_starts, scramble, word_hashes
+from searoom.llm.batches import Batches, run_starts, scramble, sending_at_most, word_hashes
 from searoom.llm.documents import as_bytes, keyed_texts
 from searoom.llm.log_bloom import LogBloom
 from searoom.storage.scratch import materialize
@@ -82,7 +82,7 @@ def count_ngrams(docs: DataFrame, order: int = 2, bloom: LogBloom = LogBloom())
     n_shards = max(math.ceil(text_bytes * order / _SHARD_TEXT_BYTES), _FEWEST_SHARDS)
 
     def count(batches: Batches) -> Batches:
-        for batch in bounded(batches, _BATCH_BYTES):
+        for batch in filter(len, batches):
             for length, keys in enumerate(Ngrams.of(batch["text"].to_pylist(), order).keys, 1):
                 keys, counts = np.unique(keys, return_counts=True)
                 counts = counts.astype(np.uint32)
@@ -105,10 +105,12 @@ def count_ngrams(docs: DataFrame, order: int = 2, bloom: LogBloom = LogBloom())
         return pa.Table.from_pylist([shard])
 
     parts = texts.mapInArrow(count, "shard long, length long, keys binary, counts binary")
+    parts = parts.withColumn("shard", F.col("shard").cast("int")).repartitionById(n_shards, "shard")
     shards = parts.groupBy("shard").applyInArrow(
         build, "shard long, filter binary, words binary, word_counts binary, tokens long, rounded_tokens double"
     )
-    shards = materialize(shards, "ngrams")
+    with sending_at_most(docs.sparkSession, _BATCH_BYTES):
+        shards = materialize(shards, "ngrams")
     stored_bytes, tokens, word_bytes, rounded_tokens = shards.agg(
         total(F.length("filter") + F.length("words") + F.length("word_counts")),
         total("tokens"),
