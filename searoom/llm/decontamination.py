@@ -6,17 +6,17 @@ re-parameterisation does so consistently: one value is replaced by one value thr
 names stay different. All of this runs in built-in Spark functions.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.llm.documents import KEY, attach, keyed_texts, text_or_empty, without
-from searoom.llm.templates import NAME, is_slot, window_hash, with_template
+from searoom.llm.templates import NAME, is_slot, telling_hash, with_template
+from searoom.operators.once import compute_once
 from searoom.storage.scratch import materialize
 
-# Up to this many hashes of eight bytes are broadcast. Beyond it all windows of the corpus are shuffled.
+# The hashes of up to this many windows are broadcast. Beyond it all windows of the corpus are shuffled.
 BROADCAST_WINDOWS = 10_000_000
 
 _ITEM = ("item_id", "item_hash", "item_tokens")
@@ -48,10 +48,13 @@ def find_leaks(
     """
     item_windows = materialize(_item_windows(benchmark, matching), "benchmark")
     counts = dict(item_windows.groupBy("size").count().collect())
-    windows = _windows(with_template(keyed_texts(docs)), sorted(counts) or [matching.window])
+    sizes = F.explode(F.lit(sorted(counts) or [matching.window]))
+    windows = _windows(with_template(keyed_texts(docs)).withColumn("size", sizes))
     if sum(counts.values()) <= broadcast_windows:
-        windows = windows.join(F.broadcast(item_windows.select("window")), "window", "left_semi")
-    windows = windows.select(*KEY, "window", "size", "start", _in_window("words").alias("found"))
+        # The cheap hash comes first, so that the other is computed for very few windows.
+        for hashed in ("template_hash", "window"):
+            windows = windows.join(F.broadcast(item_windows.select(hashed)), hashed, "left_semi")
+    windows = windows.select(*KEY, "window", "size", "start", F.col("words").alias("found"))
     changed_place = F.when(F.col("given") != F.col("found"), F.col("place"))
     return (
         _alignments(windows.join(item_windows, ["window", "size"]))
@@ -98,50 +101,31 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows of each item, with the `given` words and their `kind` in the template.
 
-    A copy in another case shows no names, or nothing else. Items are therefore also read without
-    names and without any slots, which spares reading the corpus in more than one way.
+    A copy in another case shows no names, or little else. Items are therefore also read in lower case
+    and in title case, which spares reading the corpus in more than one way.
     """
     text = text_or_empty()
-    items = benchmark.select("item_id", F.xxhash64(text).alias("item_hash"), text.alias("text"))
-    nameless = with_template(items, find_names=False)
-    readings = (
-        with_template(items)
-        .unionByName(nameless)
-        .unionByName(nameless.withColumn("template", F.col("words")))
-        .withColumn("item_tokens", F.size("words"))
-    )
-    sizes = range(min(matching.shortest_item, matching.window), matching.window + 1)
+    cases = F.explode(F.array(text, F.lower(text), F.initcap(text)))
+    readings = with_template(benchmark.select("item_id", F.xxhash64(text).alias("item_hash"), cases.alias("text")))
+    readings = compute_once(readings, {"item_tokens": F.size("words")})
+    matchable = readings.where(F.col("item_tokens") >= matching.shortest_item)
     return (
-        _windows(readings, sizes)
-        .where(F.col("size") == F.least("item_tokens", F.lit(matching.window)))
-        .where(F.col("item_tokens") >= matching.shortest_item)
-        .select(
-            *_ITEM,
-            "window",
-            "size",
-            F.col("start").alias("item_start"),
-            _in_window("words").alias("given"),
-            _in_window("template").alias("kind"),
-        )
+        _windows(matchable.withColumn("size", F.least("item_tokens", F.lit(matching.window))))
+        .withColumnsRenamed({"start": "item_start", "words": "given", "template": "kind"})
         .distinct()
     )
 
 
-def _windows(templates: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Each row once per `window` of each `size`, with its `start`."""
+def _windows(templates: DataFrame) -> DataFrame:
+    """Each row once per window of its `size`, with the window's start, words, template and two hashes."""
     size, tokens = F.col("size"), F.size("words")
-    hashes = (F.when(size == each, window_hash(F.col("start"), each)) for each in sizes)
     return (
-        templates.withColumn("size", F.explode(F.lit(list(sizes))))
-        .withColumn("start", F.explode(F.when(tokens >= size, F.sequence(F.lit(0), tokens - size))))
-        .withColumn("window", F.coalesce(*hashes, F.lit(0)))
+        templates.withColumn("start", F.explode(F.when(tokens >= size, F.sequence(F.lit(0), tokens - size))))
+        .withColumns({name: F.slice(name, F.col("start") + 1, size) for name in ("words", "template")})
+        .withColumns({"template_hash": F.xxhash64("template"), "window": telling_hash("template", "words")})
     )
 
 
-def _in_window(tokens: str) -> Column:
-    return F.slice(tokens, F.col("start") + 1, F.col("size"))
-
-
 def _alignments(matches: DataFrame) -> DataFrame:
     """The paired `tokens` per document, item and shift. An item's length bounds their number."""
     pairs = matches.select(

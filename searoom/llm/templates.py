@@ -1,5 +1,7 @@
 """Texts as templates: words, with typed placeholders where numbers, names and units stood."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ _OPENERS = """
 """.split()
 
 
-def with_template(texts: DataFrame, find_names: bool = True) -> DataFrame:
+def with_template(texts: DataFrame) -> DataFrame:
     """Replace text with two arrays of equal length: its lower-case `words`, and their `template`.
 
     Punctuation and spacing are dropped. A name is a capitalised word that is not all capitals.
@@ -39,10 +41,9 @@ def with_template(texts: DataFrame, find_names: bool = True) -> DataFrame:
 
     def canonical(token: Column, word: Column) -> Column:
         starts_with_digit = (word < ":") & (word >= "0")
-        typed = F.when(starts_with_digit | word.isin(_NUMBER_WORDS), NUMBER).when(word.isin(units), UNIT)
-        if find_names:
-            typed = typed.when((token != word) & ~word.isin(_OPENERS) & token.rlike(r"^\p{Lu}\p{Ll}"), NAME)
-        return typed.otherwise(word)
+        is_measure = starts_with_digit | word.isin(*_NUMBER_WORDS, *units)
+        is_name = (token != word) & ~word.isin(_OPENERS) & token.rlike(r"^\p{Lu}\p{Ll}")
+        return F.when(is_measure, F.when(word.isin(units), UNIT).otherwise(NUMBER)).when(is_name, NAME).otherwise(word)
 
     return (
         texts.withColumn("text", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
@@ -57,13 +58,11 @@ def is_slot(token: Column) -> Column:
     return token.startswith("<")
 
 
-def window_hash(start: Column, size: int) -> Column:
-    """A hash of `size` template tokens from a position, counted from 0.
+def telling_hash(template: str, words: str) -> Column:
+    """What two windows must share to match: the hash of their template.
 
     A window that is mostly placeholders would match any table of figures or list of names, so it
     stands for its words instead.
     """
-    template = [F.get("template", start + offset) for offset in range(size)]
-    words = [F.get("words", start + offset) for offset in range(size)]
-    slots = sum(is_slot(token).cast("int") for token in template)
-    return F.when(slots * 2 > size, F.xxhash64(*words)).otherwise(F.xxhash64(*template))
+    literals = reduce(F.array_remove, (NUMBER, NAME, UNIT), F.col(template))
+    return F.when(2 * F.size(literals) < F.size(template), F.xxhash64(words)).otherwise(F.xxhash64(template))
