@@ -22,7 +22,9 @@ from searoom.llm.pruned_graph import NONE, build_graph, search_graph
 from searoom.operators.ranking import top_ranked_per
 from searoom.storage.scratch import materialize
 
-SHARD_ROWS = 5000
+# Every shard costs each query a search, so shards are as large as this unless that would leave cores idle.
+SHARD_ROWS = 20_000
+SMALLEST_SHARD_ROWS = 5000
 BLOCK_QUERIES = 20_000
 
 # Given a shard's vectors and links and a block of queries, some candidate nodes for each query.
@@ -41,8 +43,9 @@ def build_index(
     embeddings: DataFrame, degree: int = 32, beam: int = 48, slack: float = 1.2, shard_rows: int = SHARD_ROWS
 ) -> GraphIndex:
     """Index every usable row of vec_id and embedding. A shard's equal vectors share one node."""
-    vectors = _usable(embeddings)
-    n_shards = max(1, math.ceil(embeddings.count() / shard_rows))
+    vectors, count = _usable(embeddings), embeddings.count()
+    busy_cores = min(embeddings.sparkSession.sparkContext.defaultParallelism, count // SMALLEST_SHARD_ROWS)
+    n_shards = max(1, busy_cores, math.ceil(count / shard_rows))
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
@@ -68,7 +71,7 @@ def build_index(
 
 
 def search(
-    index: GraphIndex, queries: DataFrame, k: int, beam: int = 64, block_queries: int = BLOCK_QUERIES
+    index: GraphIndex, queries: DataFrame, k: int, beam: int = 128, block_queries: int = BLOCK_QUERIES
 ) -> DataFrame:
     """The k nearest found for each query (vec_id, embedding): query_id, rank, vec_id and score.
 
@@ -126,6 +129,7 @@ def _search(index: GraphIndex, queries: DataFrame, k: int, propose: Proposer, bl
         .applyInArrow(visit, "query_id long, vec_ids array<long>, score double")
         .select("query_id", F.explode("vec_ids").alias("vec_id"), "score")
         .where(F.col("vec_id") != F.col("query_id"))
+        .repartition("query_id")
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
     )
@@ -150,9 +154,10 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, key: str, groups: int) -> GroupedData:
-    """The rows grouped by a key. The groups are small but slow, so Spark must not merge their tasks."""
-    tasks = min(4 * groups, 64 * rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, "dimension", key).groupBy("dimension", key)
+    """The rows grouped by a key from 0 up. The groups are small but slow, so they are dealt to tasks evenly."""
+    tasks = min(groups, 64 * rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.withColumn("task", (F.col(key) % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "dimension", key)
 
 
 def _part_of(key: str, parts: int) -> Column:
