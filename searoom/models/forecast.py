@@ -54,7 +54,7 @@ class Forecaster:
     def train(cls, positions: DataFrame, study: Study = DEFAULT_STUDY) -> "Forecaster":
         """Fit all resampled positions that have a history and a future, under a Cauchy loss.
 
-        Each round of reweighted least squares is one aggregation. Without examples the model stays plain
+        Each step of reweighted least squares is one aggregation. Without examples the model stays plain
         dead reckoning.
         """
         moved = dict(zip(_AXES, plane_offset("lat", "lon", "ahead.lat", "ahead.lon")))

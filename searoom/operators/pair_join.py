@@ -62,7 +62,7 @@ def space_axes(reach_m: float) -> list[Axis]:
     ]
 
 
-def survey_crowding(points: DataFrame, limit_m: float, keys: Sequence[str]) -> Crowding:
+def probe_crowding(points: DataFrame, limit_m: float, keys: Sequence[str]) -> Crowding:
     """Find out once what joins of these points, or of some of them, need to know."""
     grid = _Grid(space_axes(limit_m), keys)
     return Crowding(is_crowded=_has_crowded_cell(grid.place(points), grid, Crowding()))

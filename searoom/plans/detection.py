@@ -12,7 +12,7 @@ from searoom.encounters.evidence import around_moments
 from searoom.feed.identity import usual_value
 from searoom.feed.screening import screen
 from searoom.operators.copies import unfold_copies
-from searoom.operators.pair_join import Crowding, as_side, survey_crowding
+from searoom.operators.pair_join import Crowding, as_side, probe_crowding
 from searoom.sources.tables import read_messages
 from searoom.storage.scratch import materialize
 from searoom.tracks.steps import clean_tracks, store_clean_tracks
@@ -58,7 +58,7 @@ class Detection:
 
     @cached_property
     def _crowding(self) -> Crowding:
-        return survey_crowding(pairs.with_minute(self.tracks), self.study.close_m, ["t_min", *self.scope])
+        return probe_crowding(pairs.with_minute(self.tracks), self.study.close_m, ["t_min", *self.scope])
 
     @cached_property
     def frames(self) -> DataFrame:

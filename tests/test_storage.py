@@ -1,4 +1,4 @@
-"""Stored tables, editions, scratch folders and named files."""
+"""Stored tables, published output, scratch folders and named files."""
 
 from datetime import date
 from pathlib import Path
