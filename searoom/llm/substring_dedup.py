@@ -25,8 +25,8 @@ from searoom.llm.documents import KEY, WORD, as_bytes, attach, keyed_texts
 from searoom.llm.skew import lookup
 from searoom.storage.scratch import materialize
 
-# A bucket with more windows than this is spread over lanes.
-LANE_WINDOWS = 8192
+# A bucket whose strings hold more words than this is spread over lanes.
+LANE_WORDS = 25_000
 
 _PHRASE_WORDS = 6
 _BATCH_BYTES = 1 << 20
@@ -45,19 +45,19 @@ _CLEANED = pa.schema(
 )
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 50, lane_windows: int = LANE_WINDOWS) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, window: int = 50, lane_words: int = LANE_WORDS) -> DataFrame:
     """Per input row: doc_id, n_words, n_removed, the removed `spans`, and the kept words as `text`.
 
     A word goes if a window of `window` words covers it that also occurs in a document with a smaller id.
     Windows are judged on the input. Spans are disjoint ranges of word positions, from `start` up to
-    `end`, and kept words are joined by single spaces. `lane_windows` changes only the plan.
+    `end`, and kept words are joined by single spaces. `lane_words` changes only the plan.
 
     Texts of any length are read whole, and a null one has no words. Rows with equal ids take nothing from
     each other, and a row with a null id neither loses words nor takes any. Other columns are ignored, and
     no rows give no rows.
     """
     texts = keyed_texts(docs)
-    super_kmers = _super_kmers(texts, window, lane_windows)
+    super_kmers = _super_kmers(texts, window, lane_words)
     in_buckets = super_kmers.repartition("minimiser", "lane").sortWithinPartitions("minimiser", "lane")
 
     def judge(batches: Batches) -> Batches:
@@ -80,7 +80,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, lane_windows: int
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
-def _super_kmers(texts: DataFrame, window: int, lane_windows: int) -> DataFrame:
+def _super_kmers(texts: DataFrame, window: int, lane_words: int) -> DataFrame:
     """The runs whose minimiser several documents share, each with its `packed` words and its lane."""
 
     def find(batches: Batches) -> Batches:
@@ -89,9 +89,9 @@ def _super_kmers(texts: DataFrame, window: int, lane_windows: int) -> DataFrame:
     runs = as_bytes(texts.where(F.col("doc_id").isNotNull())).mapInArrow(
         find, "doc_id long, text_hash long, minimiser long, start int, windows int"
     )
-    runs = materialize(runs, "runs")
+    runs, run_words = materialize(runs, "runs"), F.col("windows") + (window - 1)
     # In a huge bucket the lanes grow too, so that their number, which meets in one task, stays as small.
-    lanes = F.ceil(F.sum("windows") / F.greatest(F.lit(lane_windows), F.sqrt(F.sum("windows"))))
+    lanes = F.ceil(F.sum(run_words) / F.greatest(F.lit(lane_words), F.sqrt(F.sum(run_words))))
     shared = (
         runs.groupBy("minimiser")
         .agg(lanes.alias("lanes"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
@@ -103,7 +103,7 @@ def _super_kmers(texts: DataFrame, window: int, lane_windows: int) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("minimiser", lane.alias("lane"), "start", "windows")).alias("runs"))
     )
-    words = F.slice("words", F.col("start") + 1, F.col("windows") + (window - 1))
+    words = F.slice("words", F.col("start") + 1, run_words)
     return (
         attach(texts, wanted, "inner")
         .select(*KEY, "runs", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))

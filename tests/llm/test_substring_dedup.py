@@ -33,13 +33,13 @@ def test_fifty_shared_words_go_and_forty_nine_stay(spark):
     assert (result[7].text, result[7].spans) == ("a b c", [(2, 52), (53, 103)])
 
 
-@pytest.mark.parametrize(("window", "lane_windows"), [(1, 8192), (3, 5), (12, 8192), (12, 5)])
-def test_monotonous_texts_equal_brute_force_with_and_without_lanes(spark, without_broadcasts, window, lane_windows):
+@pytest.mark.parametrize(("window", "lane_words"), [(1, 8192), (3, 5), (12, 8192), (12, 5)])
+def test_monotonous_texts_equal_brute_force_with_and_without_lanes(spark, without_broadcasts, window, lane_words):
     chance = random.Random(window)
     rows = [(n, " ".join(chance.choices("ab", k=chance.randint(0, 90)))) for n in chance.sample(range(500), 80)]
     rows += [(600, "a " * 3000), (601, "a " * 2500)]
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        result = tuples(drop_repeated_passages(documents(spark, rows), window, lane_windows).drop("spans"))
+        result = tuples(drop_repeated_passages(documents(spark, rows), window, lane_words).drop("spans"))
     assert result == tuples(brute_force(rows, window))
 
 
