@@ -13,6 +13,8 @@ NONE = -1
 # Searches start from this many nodes, so that no single cluster can trap them.
 _ENTRIES = 32
 _SEARCHES_IN_STEP = 256
+# An unused place in a beam: it sorts last, counts as expanded, and has the node NONE.
+_VACANT = np.iinfo(np.int64).max
 # Inverting a tiny vector must not overflow single precision.
 _FURTHEST = 1e6
 
@@ -38,7 +40,7 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, slack: float) -> np
 
 
 def search_graph(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """For each query, the `beam` nodes of largest inner product that the search finds, in no order."""
+    """For each query, the `beam` nodes of largest inner product that the search finds, best first."""
     points = (vectors / np.abs(vectors).max()).astype(np.float32)
     targets = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
     no_bias = np.zeros(len(points), np.float32)
@@ -52,7 +54,7 @@ def robust_prune(
     """For each node, up to `degree` of its candidates, nearest first.
 
     A candidate is passed over if a kept one is closer to it than the node is. If that leaves room, a second
-    round passes over only those to which a kept one is `slack` times closer.
+    sweep passes over only those to which a kept one is `slack` times closer.
     """
     arrows = points[candidates] - points[nodes, None]
     squares = np.square(arrows).sum(axis=2)
@@ -85,35 +87,42 @@ def _inverted(vectors: np.ndarray) -> np.ndarray:
 def _beam_search(
     points: np.ndarray, bias: np.ndarray, links: np.ndarray, targets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Minimise bias - point . target for each target. Return the final beams and the expanded nodes."""
-    # The last column stands for NONE.
-    seen = np.zeros((len(targets), len(points) + 1), bool)
-    seen[:, NONE] = True
-    beam = np.full((len(targets), width), NONE, np.int32)
-    costs = np.full(beam.shape, np.inf, np.float32)
-    # The cost of each node in the beam until it has been expanded, and infinity afterwards.
-    waiting = costs.copy()
-    active, visited = np.arange(len(targets)), []
+    """Minimise bias - point . target for each target. Return the final beams and the expanded nodes.
+
+    An entry of a beam is one number that sorts by cost, and holds the node and whether it was expanded.
+    """
+    # Each target has a flag for NONE, which counts as seen, and then one per node.
+    seen = np.tile(np.arange(len(points) + 1) == 0, len(targets))
+    beams = np.full((len(targets), width), _VACANT)
+    active, beam, visited = np.arange(len(targets)), beams, []
     offered = np.tile(np.arange(min(_ENTRIES, len(points)), dtype=np.int32), (len(targets), 1))
     while len(active):
-        rows, local = active[:, None], np.arange(len(active))[:, None]
-        offered_costs = bias[offered] - (points.take(offered, axis=0) @ targets[active, :, None])[:, :, 0]
-        offered_costs[seen[rows, offered]] = np.inf
-        seen[rows, offered] = True
-        pool = np.hstack([costs[active], offered_costs])
-        best = np.argpartition(pool, width - 1, axis=1)[:, :width] + local * pool.shape[1]
-        costs[active] = pool.take(best)
-        beam[active] = np.hstack([beam[active], offered]).take(best)
-        waiting[active] = np.hstack([waiting[active], offered_costs]).take(best)
-
-        chosen = waiting[active].argmin(axis=1)
-        goes_on = waiting[active, chosen] < np.inf
-        active, chosen = active[goes_on], chosen[goes_on]
-        waiting[active, chosen] = np.inf
+        costs = bias.take(offered) - (points.take(offered, axis=0) @ targets[active, :, None])[:, :, 0]
+        flags = offered + (active[:, None] * (len(points) + 1) + 1)
+        entries = np.where(seen.take(flags), _VACANT, _sortable(costs) << 32 | offered << 1)
+        seen.put(flags, True)
+        beam = np.sort(np.hstack([beam, entries]), axis=1)[:, :width]
+
+        rows, chosen = np.arange(len(active)), (beam & 1).argmin(axis=1)
+        best = beam[rows, chosen]
+        beam[rows, chosen] = best | 1
+        if (is_done := best & 1 == 1).any():
+            beams[active[is_done]] = beam[is_done]
+            active, beam, best = active[~is_done], beam[~is_done], best[~is_done]
         visited.append(np.full(len(targets), NONE, np.int32))
-        visited[-1][active] = beam[active, chosen]
-        offered = links[beam[active, chosen]]
-    return np.where(costs < np.inf, beam, NONE), np.column_stack(visited)
+        visited[-1][active] = _node_of(best)
+        offered = links[_node_of(best)]
+    return _node_of(beams), np.column_stack(visited)
+
+
+def _sortable(costs: np.ndarray) -> np.ndarray:
+    """Whole numbers in the order of some single-precision ones."""
+    bits = costs.view(np.int32)
+    return (bits ^ (bits >> 31 & 0x7FFFFFFF)).astype(np.int64)
+
+
+def _node_of(entries: np.ndarray) -> np.ndarray:
+    return entries.astype(np.int32) >> 1
 
 
 def _link_back(points: np.ndarray, links: np.ndarray, new: np.ndarray, degree: int, slack: float) -> None:
