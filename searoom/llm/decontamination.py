@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from searoom.llm.documents import KEY, attach, keyed_texts, text_or_empty, without
 from searoom.llm.templates import NAME, is_slot, telling_hash, with_template
 from searoom.operators.once import compute_once
-from searoom.storage.scratch import materialize
+from searoom.storage.scratch import fits_broadcast, materialize
 
 # The hashes of up to this many windows are broadcast. Beyond it all windows of the corpus are shuffled.
 BROADCAST_WINDOWS = 10_000_000
 
+_SALTS = 8
 _ITEM = ("item_id", "item_hash", "item_tokens")
 
 
@@ -57,7 +58,7 @@ def find_leaks(
     windows = windows.select(*KEY, "window", "size", "start", F.col("words").alias("found"))
     changed_place = F.when(F.col("given") != F.col("found"), F.col("place"))
     return (
-        _alignments(windows.join(item_windows, ["window", "size"]))
+        _alignments(_matches(windows, item_windows))
         .where(_consistency(F.col("tokens")) >= matching.min_consistency)
         .select(*KEY, *_ITEM, F.inline("tokens"))
         .groupBy(*KEY, *_ITEM)
@@ -126,6 +127,14 @@ def _windows(templates: DataFrame) -> DataFrame:
     )
 
 
+def _matches(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Each window with the equal windows of items. Salting spreads an item that much of the corpus quotes."""
+    if fits_broadcast(item_windows):
+        return windows.join(F.broadcast(item_windows), ["window", "size"])
+    copies = item_windows.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return windows.withColumn("salt", F.pmod(F.hash(*KEY), _SALTS)).join(copies, ["window", "size", "salt"])
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """The paired `tokens` per document, item and shift. An item's length bounds their number."""
     pairs = matches.select(

@@ -64,9 +64,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Per input row: doc_id, fingerprint, and component_id, the smallest id that links lead to.
 
     Fingerprints link at `max_distance` differing bits or fewer. Texts of any length are read whole. Null
-    and empty ones have fingerprint zero, which links like any other. Repeated rows each get their row.
-    A row with a null id makes no links, and has a component only if a row with an id has the same
-    fingerprint. Other columns are ignored, and no rows give no rows.
+    and empty ones have fingerprint zero, which links like any other. Repeated rows each get their row,
+    and fingerprints whose smallest id is the same count as linked. A row with a null id makes no links,
+    and has a component only if a row with an id has the same fingerprint. Other columns are ignored, and
+    no rows give no rows.
     """
     return group_fingerprints(materialize(fingerprints(docs, shingle_words), "fingerprints"), max_distance)
 
