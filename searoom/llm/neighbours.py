@@ -22,9 +22,8 @@ from searoom.llm.pruned_graph import NONE, build_graph, search_graph
 from searoom.operators.ranking import top_ranked_per
 from searoom.storage.scratch import materialize
 
-# Every shard costs each query a search, so shards are as large as this unless that would leave cores idle.
+# Every shard costs each query a search, so shards are as large as the default beam can search well.
 SHARD_ROWS = 20_000
-SMALLEST_SHARD_ROWS = 5000
 BLOCK_QUERIES = 20_000
 
 # Given a shard's vectors and links and a block of queries, some candidate nodes for each query.
@@ -43,9 +42,8 @@ def build_index(
     embeddings: DataFrame, degree: int = 32, beam: int = 48, slack: float = 1.2, shard_rows: int = SHARD_ROWS
 ) -> GraphIndex:
     """Index every usable row of vec_id and embedding. A shard's equal vectors share one node."""
-    vectors, count = _usable(embeddings), embeddings.count()
-    busy_cores = min(embeddings.sparkSession.sparkContext.defaultParallelism, count // SMALLEST_SHARD_ROWS)
-    n_shards = max(1, busy_cores, math.ceil(count / shard_rows))
+    vectors = _usable(embeddings)
+    n_shards = max(1, math.ceil(embeddings.count() / shard_rows))
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("vec_id")
