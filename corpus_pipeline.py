@@ -5,6 +5,9 @@ extra ones included, and the last returns the place of every piece in the sequen
 repeated rows are treated as each stage's operator states, and no documents give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +16,12 @@ from searoom.llm.line_dedup import drop_boilerplate_lines
 from searoom.llm.queries import packing_manifest, severity_model
 from searoom.llm.simhash import drop_near_duplicates
 from searoom.llm.toxicity import drop_toxic
+from searoom.session import build_session
 from searoom.sources.tables import read_table
-from searoom.storage.scratch import materialize
+from searoom.storage.folders import Folder, TemporaryFolder
+from searoom.storage.scratch import scratch_folder, scratch_scope
+
+_SOURCE_FILE = "_source.txt"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +63,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the data set's documents. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the data set's documents. Each result is written as Parquet and read again.
+
+    Results go to `output`, or to a scratch folder, and get their stage's name only when whole. A rerun
+    into the same folder goes on after the last finished stage, so the data set must not change between
+    the two; a folder begun from another data set raises ValueError.
+    """
+    root, source = Folder(spark, output or scratch_folder(spark, "pipeline")), Folder(spark, sf_dir).path
+    if not root.has(_SOURCE_FILE):
+        root.create_text(_SOURCE_FILE, source)
+    if root.read_text(_SOURCE_FILE) != source:
+        raise ValueError(f"{root.path} holds results of another data set")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if not root.has(name):
+            draft = TemporaryFolder(root, "_draft")
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet((draft / name).path)
+            draft.move(name, root)
+            draft.remove()
+        docs = spark.read.parquet((root / name).path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on the data set that the arguments name."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder of the data set's Parquet tables")
+    parser.add_argument("--output", required=True, help="a folder for each stage's result; a rerun resumes there")
+    arguments = parser.parse_args(argv)
+    run(build_session("corpus-pipeline"), arguments.data, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
