@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage. The documents, labels and benchmark item are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from searoom.storage.scratch import materialize
@@ -47,6 +48,32 @@ def test_each_stage_removes_just_its_own_cases_and_keeps_the_columns(spark, data
     assert {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()} == ids
 
 
+def test_a_rerun_goes_on_after_the_last_finished_stage(spark, data_dir, tmp_path, monkeypatch):
+    def shorten(spark, docs, sf_dir):
+        return docs.where("doc_id BETWEEN 100 AND 109")
+
+    def fail(spark, docs, sf_dir):
+        return docs.where(F.assert_true(F.col("doc_id") != 105, "out of order").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", shorten), ("second", fail)])
+    with pytest.raises(Exception, match="out of order"):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    assert (tmp_path / "first").exists() and not (tmp_path / "second").exists()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fail), ("second", shorten)])
+    corpus_pipeline.main(["--data", data_dir, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "second")).count() == 10
+    with pytest.raises(ValueError, match="another data set"):
+        corpus_pipeline.run(spark, str(tmp_path / "elsewhere"), str(tmp_path))
+
+
+def test_a_data_set_without_documents_gives_no_pieces(spark, data_dir, tmp_path):
+    for table in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{data_dir}/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert pieces.isEmpty() and "sequence_id" in pieces.columns
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_without_documents(spark, data_dir, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, spark.createDataFrame([], SCHEMA), data_dir).isEmpty()
