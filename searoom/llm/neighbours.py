@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, on one robust-pruned graph per shard.
 
 Vectors are dealt to shards of bounded size by a hash of their id, so copies and clusters spread evenly.
-Queries visit every shard in blocks of bounded size, and only each shard's best go on to the final top k.
+Queries visit every shard in blocks of bounded size. A task takes one block to many shards, and sends only
+its k best per query on to the final ranking.
 
 A vector that is null, empty, zero or has a null or non-finite component takes no part, and neither does
 one with a null id. Vectors are compared only with those of their own dimension. Repeated rows count once,
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from searoom.llm.batches import offsets_of
+from searoom.llm.batches import offsets_of, ranges
 from searoom.llm.pruned_graph import NONE, build_graph, search_graph
 from searoom.operators.ranking import top_ranked_per
 from searoom.storage.scratch import materialize
@@ -26,6 +27,8 @@ from searoom.storage.scratch import materialize
 SHARD_ROWS = 20_000
 BLOCK_QUERIES = 20_000
 
+_FOUND = ["query_id", "vec_id", "score"]
+
 # Given a shard's vectors and links and a block of queries, some candidate nodes for each query.
 Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -110,36 +113,41 @@ def _search(index: GraphIndex, queries: DataFrame, k: int, propose: Proposer, bl
         if len(shard) and len(block):
             shard = shard.sort_by("node")
             vectors, targets = _matrix(shard["vector"]), _matrix(block["vector"])
-            proposed = propose(vectors, _matrix(shard["links"]), targets)
+            members, proposed = shard["vec_ids"].combine_chunks(), propose(vectors, _matrix(shard["links"]), targets)
             for query_id, target, candidates in zip(block["vec_id"].to_numpy(), targets, proposed):
-                best, best_scores = _best(vectors, candidates[candidates != NONE], target, k + 1)
+                vec_ids, products = _scored(vectors, members, candidates[candidates != NONE], target)
+                best = _best(vec_ids, products, query_id, k)
                 query_ids.append(np.full(len(best), query_id))
-                found.append(best)
-                scores.append(best_scores)
-        vec_ids = shard["vec_ids"].take(np.concatenate(found))
-        return pa.table({"query_id": np.concatenate(query_ids), "vec_ids": vec_ids, "score": np.concatenate(scores)})
+                found.append(vec_ids[best])
+                scores.append(products[best])
+        # Equal ids share a shard or a block, so all scores of one pair of ids arise in the same visit.
+        pairs = pa.table([np.concatenate(parts) for parts in (query_ids, found, scores)], _FOUND)
+        return pairs.group_by(_FOUND[:2], use_threads=False).aggregate([("score", "max")]).rename_columns(_FOUND)
 
     visits = index.n_shards * n_blocks
-    visit_no = F.col("shard").cast("long") * n_blocks + F.col("block")
+    visit_no = F.col("block").cast("long") * index.n_shards + F.col("shard")
     shards, blocks = (_dealt(side.withColumn("visit", visit_no), "visit", visits) for side in (nodes, asked))
-    candidates = (
-        shards.cogroup(blocks)
-        .applyInArrow(visit, "query_id long, vec_ids array<long>, score double")
-        .select("query_id", F.explode("vec_ids").alias("vec_id"), "score")
-        .where(F.col("vec_id") != F.col("query_id"))
-        .repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-    )
+    candidates = shards.cogroup(blocks).applyInArrow(visit, "query_id long, vec_id long, score double")
     ranked = top_ranked_per(candidates, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
-def _best(vectors: np.ndarray, nodes: np.ndarray, target: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `count` best nodes and all that tie with them. Sums run in order, so equal vectors score equally."""
-    scores = np.cumsum(vectors[nodes] * target, axis=1)[:, -1]
-    good = scores >= np.sort(scores)[-count:][0]
-    return nodes[good], scores[good]
+def _scored(
+    vectors: np.ndarray, members: pa.ListArray, nodes: np.ndarray, target: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids at some nodes, and their inner products. Sums run in order, so equal vectors score equally."""
+    offsets = members.offsets.to_numpy()
+    sizes = offsets[nodes + 1] - offsets[nodes]
+    products = np.cumsum(vectors[nodes] * target, axis=1)[:, -1]
+    return members.values.to_numpy()[ranges(offsets[nodes], sizes)], np.repeat(products, sizes)
+
+
+def _best(vec_ids: np.ndarray, scores: np.ndarray, own_id: int, k: int) -> np.ndarray:
+    """The places of the k best ids but the query's own, each id where its score is highest."""
+    order = np.lexsort([vec_ids, -scores])
+    order = order[vec_ids[order] != own_id]
+    _, firsts = np.unique(vec_ids[order], return_index=True)
+    return order[np.sort(firsts)[:k]]
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -152,9 +160,10 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, key: str, groups: int) -> GroupedData:
-    """The rows grouped by a key from 0 up. The groups are small but slow, so they are dealt to tasks evenly."""
+    """The rows grouped by a key from 0 up. The groups are small but slow, so each task gets an equal range."""
     tasks = min(groups, 64 * rows.sparkSession.sparkContext.defaultParallelism)
-    dealt = rows.withColumn("task", (F.col(key) % tasks).cast("int")).repartitionById(tasks, "task")
+    task = F.call_function("div", F.col(key).cast("long") * tasks, F.lit(groups))
+    dealt = rows.withColumn("task", task.cast("int")).repartitionById(tasks, "task")
     return dealt.groupBy("task", "dimension", key)
 
 

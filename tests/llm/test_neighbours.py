@@ -10,7 +10,7 @@ from searoom.llm import queries
 from searoom.llm.neighbours import build_index, exact_search, recall, search
 from searoom.llm.pruned_graph import NONE, build_graph, robust_prune, search_graph
 from searoom.sources.tables import read_table
-from tests.llm.corpus import tuples, with_clashes
+from tests.llm.corpus import plan_of, tuples, with_clashes
 
 
 def embeddings(spark, rows):
@@ -59,6 +59,20 @@ def test_odd_rows(spark):
     assert tuples(found) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 5, 2.0), (1, 4, 4, -1.0)]
 
 
+def test_an_id_with_many_vectors_takes_one_place_with_its_best_score(spark):
+    rows = embeddings(spark, [*((1, [float(n), 0.0]) for n in range(10, 20)), (2, [2.0, 0.0]), (3, [1.0, 5.0])])
+    asked = embeddings(spark, [(9, [1.0, 0.0]), (9, [1.0, 0.0]), (8, [1.0, 0.0]), (8, [0.0, 1.0])])
+    found = search(build_index(rows), asked, 2)
+    assert tuples(found) == [(8, 1, 1, 19.0), (8, 2, 3, 5.0), (9, 1, 1, 19.0), (9, 2, 2, 2.0)]
+
+
+def test_a_task_ranks_the_candidates_of_its_shards_before_they_are_shuffled(spark):
+    rows = embeddings(spark, [(1, [1.0]), (2, [2.0])])
+    above_visits, _ = plan_of(search(build_index(rows), rows, 1)).split("FlatMapCoGroupsInArrow")
+    _, before_shuffle = above_visits.split("Exchange")
+    assert "WindowGroupLimit" in before_shuffle
+
+
 def test_empty_tables(spark):
     nothing, one = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     assert search(build_index(nothing), one, 5).isEmpty() and search(build_index(one), nothing, 5).isEmpty()
