@@ -7,8 +7,14 @@ or shared with a different text, therefore still get their own finding, and equa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searoom.operators.range_join import broadcast_if_small
+from searoom.storage.scratch import materialize
+
 KEY = ("doc_id", "text_hash")
 
+# The keys of up to this many documents are broadcast, at sixteen bytes each.
+BROADCAST_KEYS = 1_000_000
+
 # A word is a run of anything but ASCII white space, which is also how Python splits bytes.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -40,7 +46,11 @@ def attach(texts: DataFrame, findings: DataFrame, how: str = "left") -> DataFram
 
 
 def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents that no finding names, with all their columns."""
+    """The documents that no finding names, with all their columns.
+
+    The findings are computed and counted now, so that the corpus is not shuffled for the sake of a few.
+    """
+    named = broadcast_if_small(materialize(findings.select(*KEY).distinct(), "findings"), BROADCAST_KEYS)
     same_id = F.col("doc.doc_id").eqNullSafe(F.col("finding.doc_id"))
     same_text = F.xxhash64(text_or_empty("doc.text")) == F.col("finding.text_hash")
-    return docs.alias("doc").join(findings.select(*KEY).alias("finding"), same_id & same_text, "left_anti")
+    return docs.alias("doc").join(named.alias("finding"), same_id & same_text, "left_anti")
