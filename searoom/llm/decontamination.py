@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.llm.documents import KEY, attach, keyed_texts, text_or_empty, without
+from searoom.llm.skew import lookup
 from searoom.llm.templates import NAME, is_slot, telling_hash, with_template
 from searoom.operators.once import compute_once
 from searoom.storage.scratch import fits_broadcast, materialize
 
 # The hashes of up to this many windows are broadcast. Beyond it all windows of the corpus are shuffled.
 BROADCAST_WINDOWS = 10_000_000
+# A window that more items than this share is a stock phrase. The number changes only the plan.
+STOCK_ITEMS = 16
 
 _SALTS = 8
 _ITEM = ("item_id", "item_hash", "item_tokens")
@@ -36,6 +39,10 @@ class Matching:
     # The share of an alignment's slots that must not contradict the others.
     min_consistency: float = 0.8
 
+    def needed(self, item_tokens: str) -> Column:
+        """How many tokens of an item of this length make a leak."""
+        return F.least(item_tokens, F.lit(self.min_tokens))
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), broadcast_windows: int = BROADCAST_WINDOWS
@@ -58,7 +65,7 @@ def find_leaks(
     windows = windows.select(*KEY, "window", "size", "start", F.col("words").alias("found"))
     changed_place = F.when(F.col("given") != F.col("found"), F.col("place"))
     return (
-        _alignments(_matches(windows, item_windows))
+        _alignments(_matches(windows, item_windows, matching))
         .where(_consistency(F.col("tokens")) >= matching.min_consistency)
         .select(*KEY, *_ITEM, F.inline("tokens"))
         .groupBy(*KEY, *_ITEM)
@@ -66,7 +73,7 @@ def find_leaks(
             F.size(F.collect_set("place")).alias("matched_tokens"),
             F.size(F.collect_set(changed_place)).alias("changed_slots"),
         )
-        .where(F.col("matched_tokens") >= F.least("item_tokens", F.lit(matching.min_tokens)))
+        .where(F.col("matched_tokens") >= matching.needed("item_tokens"))
         .drop("item_hash")
     )
 
@@ -127,12 +134,42 @@ def _windows(templates: DataFrame) -> DataFrame:
     )
 
 
-def _matches(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+def _matches(windows: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
+    """Each window with the equal windows of all items that its document may hold.
+
+    A stock phrase would pair every document that uses it with every item that does. Where such phrases
+    cannot make a leak alone, they are looked for only in documents that match the item elsewhere too.
+    """
+    items = item_windows.withColumn("item", F.struct(*_ITEM))
+    stock = _stock_phrases(items, matching)
+    if stock.isEmpty():
+        return _equal_windows(windows, item_windows)
+    windows = materialize(windows, "windows").withColumn("doc", F.struct(*KEY))
+    telling = items.join(stock.select(F.inline("phrases")), ["item", "window"], "left_anti")
+    leads = _equal_windows(windows, materialize(telling, "benchmark"))
+    wanted = lookup(leads.select("doc", "item").distinct(), stock, ["item"], "doc", "inner")
+    return leads.unionByName(windows.join(wanted.select("doc", F.inline("phrases")), ["doc", "window", "size"]))
+
+
+def _stock_phrases(items: DataFrame, matching: Matching) -> DataFrame:
+    """Per item, the windows that it shares with many others, if these `phrases` are too short for a leak."""
+    shared = items.groupBy("window").agg(F.count_distinct("item").alias("items")).where(F.col("items") > STOCK_ITEMS)
+    places = F.transform("phrases", lambda one: F.sequence(one["item_start"], one["item_start"] + one["size"] - 1))
+    return (
+        items.join(shared, "window", "left_semi")
+        .groupBy("item")
+        .agg(F.collect_list(F.struct(*items.columns)).alias("phrases"))
+        .where(F.size(F.array_distinct(F.flatten(places))) < matching.needed("item.item_tokens"))
+    )
+
+
+def _equal_windows(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Each window with the equal windows of items. Salting spreads an item that much of the corpus quotes."""
     if fits_broadcast(item_windows):
         return windows.join(F.broadcast(item_windows), ["window", "size"])
     copies = item_windows.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return windows.withColumn("salt", F.pmod(F.hash(*KEY), _SALTS)).join(copies, ["window", "size", "salt"])
+    salted = windows.withColumn("salt", F.pmod(F.hash(*KEY), _SALTS))
+    return salted.join(copies, ["window", "size", "salt"]).drop("salt")
 
 
 def _alignments(matches: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from searoom.llm import queries
+from searoom.llm import decontamination, queries
 from searoom.llm.decontamination import decontaminate, find_leaks, flag_contamination
 from searoom.llm.templates import with_template
 from searoom.sources.tables import read_table
@@ -66,12 +66,33 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same_leaks(cases, benchmar
     assert tuples(leaks) == tuples((n, item) for n, (_, items) in enumerate(CASES.values()) for item in items)
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_stock_phrase_counts_towards_a_leak_without_pairing_all_who_use_it(spark, request, monkeypatch, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
+    opening, instruction = prose(1000, 10), prose(1001, 13)
+    items = [(n or None, f"{opening} {prose(n, 20)}") for n in range(40)]
+    items += [(n, f"{instruction} {prose(n, 20)}") for n in range(40, 60)]
+    texts = [(n, f"{opening} unrelated {prose(n, 20)}") for n in range(100, 200)]
+    texts += [(1, f"{opening} {prose(7, 3)}"), (2, f"{opening} {prose(8, 2)}"), (3, instruction), (None, items[0][1])]
+    matched, align = [], decontamination._alignments
+    monkeypatch.setattr(decontamination, "_alignments", lambda matches: matched.append(matches) or align(matches))
+    leaks = find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    expected = [(1, 7, 13), (None, None, 30), *((3, n, 13) for n in range(40, 60))]
+    assert tuples(leaks.select("doc_id", "item_id", "matched_tokens")) == tuples(expected)
+    assert matched[0].where("doc_id >= 100").isEmpty()
+
+
 def test_odd_rows_stay_whole_while_leaks_go_even_under_a_null_or_shared_id(spark, benchmark):
     leaking = [(None, QUESTION), (8, QUESTION), (20, f"{prose(1, 60_000)} {QUESTION}")]
     kept = decontaminate(documents(spark, ODD_ROWS + leaking), benchmark)
     assert tuples(kept) == tuples(documents(spark, ODD_ROWS))
 
 
+def test_dropping_a_few_leaks_does_not_shuffle_the_corpus(cases, benchmark, without_broadcasts):
+    assert "hashpartitioning" not in plan_of(decontaminate(cases, benchmark))
+
+
 def test_empty_tables(spark, benchmark):
     assert flag_contamination(documents(spark, []), benchmark).isEmpty()
     assert decontaminate(documents(spark, [(1, QUESTION)]), benchmark.limit(0)).count() == 1
