@@ -1,36 +1,45 @@
 """Scoring texts with an n-gram model whose counts come from probing Bloom filters.
 
 Filters within a measured size are broadcast, and scoring then shuffles nothing. Larger ones stay where
-they are, and each text's keys travel to them. Both ways give the same scores.
+they are, and the distinct keys of each block of texts travel to them. Both ways give the same scores.
 """
 
+import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.llm.batches import Batches, bounded, offsets_of, sending_at_most
-from searoom.llm.documents import KEY, as_bytes, attach, keyed_texts
+from searoom.functions.columns import total
+from searoom.llm.batches import Batches, offsets_of, run_starts, sending_at_most
+from searoom.llm.documents import as_bytes, keyed_texts
 from searoom.llm.log_bloom import LogBloom
 from searoom.llm.ngram_counts import NgramCounts, Ngrams, by_shard, exact_counts, shard_of
-from searoom.llm.skew import lookup
-from searoom.storage.scratch import materialize
+from searoom.operators.copies import fold_copies, unfold_copies
+from searoom.storage.scratch import materialize, releasing_shuffles
 
 BROADCAST_BYTES = 256 << 20
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_LANE = ("shard", "lane")
 _BATCH_BYTES = 2 << 20
-_REQUEST_BYTES_PER_LANE = 16 << 20
-_BYTES_PER_REQUEST_ROW = 64
-# What a shard knows of a key: its level in the filter, and its exact count if it is a word.
-_ANSWER = np.dtype([("key", np.uint64), ("level", np.uint8), ("count", np.int64)])
+# A block's texts ask for each key once. A row weighs a little even if its text is empty.
+_BLOCK_BYTES = 5 << 20
+_BYTES_PER_ROW = 32
+# Blocks are scored in this many waves, and only one wave's keys are on disk at a time.
+_WAVES = 3
 
 # All filters, each shard's first cell and size among them, and each shard's words and their counts.
 Gathered = tuple[bytearray, np.ndarray, dict[int, list[bytes]]]
-Probe = Callable[[np.ndarray, bool], np.ndarray]
+# What the shards know of some keys: their levels in the filter, and their exact counts if they are words.
+Answers = tuple[np.ndarray, np.ndarray]
+Probe = Callable[[np.ndarray, int], Answers]
 Scorer = Callable[[pa.RecordBatch, Probe], pa.RecordBatch]
 
 
@@ -57,31 +66,31 @@ def score_texts(
     length are scored whole, and a null or empty one is just its end token. Each row is scored on its own,
     whatever its id. Other columns are ignored, and no rows give no rows.
     """
-    texts, scorer = as_bytes(keyed_texts(docs)), _scorer(counts, smoothing)
+    texts, scorer = as_bytes(keyed_texts(docs)).drop("text_hash"), _scorer(counts, smoothing)
     if counts.stored_bytes <= broadcast_bytes:
         return _score_by_broadcast(texts, counts, scorer)
     return _score_by_routing(texts, counts, scorer)
 
 
 def _scorer(counts: NgramCounts, smoothing: Smoothing) -> Scorer:
-    """A function that scores a batch, given a probe that answers for sorted, distinct keys."""
+    """A function that scores a batch, given a probe that answers for the sorted, distinct keys of one length."""
     order, bloom, prior = counts.order, counts.bloom, smoothing.word_prior
     exact_total = counts.tokens + prior * (counts.vocabulary + 1)
     rounded_total = counts.rounded_tokens + prior * (counts.vocabulary + 1)
 
     def score(batch: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
-        def read(keys: np.ndarray, has_words: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        def read(keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
             distinct, places = np.unique(keys, return_inverse=True)
-            answers = probe(distinct, has_words)
-            return bloom.estimates(answers["level"])[places], answers["count"][places]
+            levels, word_counts = probe(distinct, length)
+            return bloom.estimates(levels)[places], word_counts[places] if length == 1 else word_counts
 
         ngrams = Ngrams.of(batch["text"].to_pylist(), order)
-        of_words, exact = read(ngrams.keys[0], has_words=True)
+        of_words, exact = read(ngrams.keys[0], 1)
         seen, chance = of_words, (of_words + prior) / rounded_total
-        for keys in ngrams.keys[1:]:
+        for length, keys in enumerate(ngrams.keys[1:], 2):
             history = ngrams.previous(seen, of_words)
             # An n-gram is no more frequent than its parts, which undoes some of the filter's errors.
-            seen = np.minimum(read(keys)[0], np.minimum(seen, history))
+            seen = np.minimum(read(keys, length)[0], np.minimum(seen, history))
             per_sighting = smoothing.max_weight / (history + smoothing.half_trust)
             chance = per_sighting * seen + (1 - per_sighting * history) * chance
         starts = ngrams.starts()
@@ -108,65 +117,96 @@ def _gathered(shards: Iterable[tuple], n_shards: int) -> Gathered:
     return filters, extents, words
 
 
-def _answer(bloom: LogBloom, gathered: Gathered, keys: np.ndarray, has_words: bool = True) -> np.ndarray:
-    """What the shards know of each key."""
-    filters, extents, words = gathered
-    answers = np.zeros(len(keys), _ANSWER)
-    answers["key"], answers["level"] = keys, bloom.read(filters, keys, extents[shard_of(keys, len(extents))])
-    for shard, at in by_shard(keys, len(extents)) if has_words else ():
-        answers["count"][at] = exact_counts(*words.get(shard, (b"", b"")), keys[at])
-    return answers
-
-
 def _score_by_broadcast(texts: DataFrame, counts: NgramCounts, scorer: Scorer) -> DataFrame:
-    bloom, rows = counts.bloom, counts.shards.toLocalIterator(prefetchPartitions=True)
-    shared = texts.sparkSession.sparkContext.broadcast(_gathered(rows, counts.n_shards))
+    bloom, n_shards, rows = counts.bloom, counts.n_shards, counts.shards.toLocalIterator(prefetchPartitions=True)
+    shared = texts.sparkSession.sparkContext.broadcast(_gathered(rows, n_shards))
 
-    def probe(keys: np.ndarray, has_words: bool) -> np.ndarray:
-        return _answer(bloom, shared.value, keys, has_words)
+    def probe(keys: np.ndarray, length: int) -> Answers:
+        filters, extents, words = shared.value
+        word_counts = np.zeros(len(keys) if length == 1 else 0, np.int64)
+        for shard, at in by_shard(keys, n_shards) if length == 1 else ():
+            word_counts[at] = exact_counts(*words.get(shard, (b"", b"")), keys[at])
+        return bloom.read(filters, keys, extents[shard_of(keys, n_shards)]), word_counts
 
     def score(batches: Batches) -> Batches:
         return (scorer(batch, probe) for batch in batches if len(batch))
 
     # The scores are stored at once, so that the executors can let go of the filters.
     with sending_at_most(texts.sparkSession, _BATCH_BYTES):
-        scores = materialize(texts.drop("text_hash").mapInArrow(score, _SCORES), "scores")
+        scores = materialize(texts.mapInArrow(score, _SCORES), "scores")
     shared.destroy()
     return scores
 
 
 def _score_by_routing(texts: DataFrame, counts: NgramCounts, scorer: Scorer) -> DataFrame:
-    """A shard is copied to as many lanes as its requests need, so one with frequent words is no straggler."""
+    """A text's block follows from its content, so a retried task asks for the very same keys."""
+    spark = texts.sparkSession
+    text_bytes = texts.agg(total(F.length("text") + _BYTES_PER_ROW)).first()[0]
+    n_blocks = max(math.ceil(text_bytes / _BLOCK_BYTES), spark.sparkContext.defaultParallelism)
+    n_waves = min(n_blocks // spark.sparkContext.defaultParallelism, _WAVES)
+    per_wave = math.ceil(n_blocks / n_waves)
+    place = F.pmod(F.xxhash64("doc_id", "text"), n_waves * per_wave)
+    waves = []
+    for wave in range(n_waves):
+        blocks = texts.where(place % n_waves == wave).withColumn("block", (place / n_waves).cast("int"))
+        with releasing_shuffles(spark):
+            waves.append(materialize(_score_blocks(blocks, per_wave, counts, scorer), "scores"))
+    return unfold_copies(reduce(DataFrame.unionByName, waves))
+
+
+def _score_blocks(texts: DataFrame, n_blocks: int, counts: NgramCounts, scorer: Scorer) -> DataFrame:
+    """The scores of each distinct row, with its `copies`.
+
+    Answers come back in the order of the keys and without them, so most take a single byte. Where blocks
+    outnumber the shards, a shard is copied to several lanes, which bounds the keys that one task is asked.
+    """
     order, bloom, n_shards = counts.order, counts.bloom, counts.n_shards
+    n_lanes = math.ceil(n_blocks / n_shards)
 
-    def ask(batches: Batches) -> Batches:
-        for batch in bounded(batches, _BATCH_BYTES):
-            requests = []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                keys = np.unique(np.concatenate(Ngrams.of([text], order).keys))
-                requests += [(row, n, keys[at].tobytes()) for n, at in by_shard(keys, n_shards)]
-            rows, shards, keys = map(pa.array, zip(*requests))
-            yield batch.select(KEY).take(rows).append_column("shard", shards).append_column("keys", keys)
+    def ask(block: pa.Table) -> pa.Table:
+        number, requests = block["block"][0].as_py(), []
+        for length, keys in enumerate(Ngrams.of(block["text"].to_pylist(), order).keys, 1):
+            keys = np.sort(keys)
+            keys = keys[run_starts(keys)]
+            requests += [(number, n, length, keys[at].tobytes()) for n, at in by_shard(keys, n_shards)]
+        return pa.table(list(zip(*requests)), ["block", "shard", "length", "keys"])
 
     def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        asked = requests["keys"].to_pylist()
-        alone = _gathered(((0, row["filter"], row["words"], row["word_counts"]) for row in shard.to_pylist()), 1)
-        answers = _answer(bloom, alone, np.frombuffer(b"".join(asked), np.uint64))
-        parts = np.split(answers, offsets_of([len(keys) // 8 for keys in asked]))[1:-1]
-        return requests.select(KEY).append_column("answers", pa.array(map(np.ndarray.tobytes, parts), pa.binary()))
+        # A shard that no n-gram fell into has no row, and answers like an empty filter of one cell.
+        stored = shard.to_pylist()[0] if len(shard) else {"filter": bytes(8), "words": b"", "word_counts": b""}
+        keys, sizes = _joined(requests["keys"], np.uint64), pc.binary_length(requests["keys"]).to_numpy() // 8
+        has_words = requests["length"].to_numpy() == 1
+        word_counts = exact_counts(stored["words"], stored["word_counts"], keys[np.repeat(has_words, sizes)])
+        return (
+            requests.select(["block", "shard", "length"])
+            .append_column("levels", _cut(bloom.read(stored["filter"], keys), sizes))
+            .append_column("word_counts", _cut(word_counts.astype(np.int64), sizes * has_words))
+        )
 
-    def score(batches: Batches) -> Batches:
-        for batch in bounded(batches, _BATCH_BYTES):
-            answers = np.frombuffer(b"".join(batch["answers"].flatten().to_pylist()), _ANSWER)
-            known, firsts = np.unique(answers["key"], return_index=True)
-            yield scorer(batch, lambda keys, _: answers[firsts[np.searchsorted(known, keys)]])
-
-    requests = materialize(texts.mapInArrow(ask, "doc_id long, text_hash long, shard long, keys binary"), "probes")
-    load = F.sum(F.length("keys") + _BYTES_PER_REQUEST_ROW)
-    lanes = requests.groupBy("shard").agg(F.ceil(load / _REQUEST_BYTES_PER_LANE).alias("lanes"))
-    requests = lookup(requests, lanes, ["shard"], "doc_id").withColumn("lane", F.pmod(F.xxhash64(*KEY), "lanes"))
-    copies = counts.shards.join(lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    replies = requests.groupBy("shard", "lane").cogroup(copies.drop("lanes").groupBy("shard", "lane"))
-    answers = replies.applyInArrow(reply, "doc_id long, text_hash long, answers binary")
-    by_text = answers.groupBy(*KEY).agg(F.collect_set("answers").alias("answers"))
-    return attach(texts, by_text).mapInArrow(score, _SCORES)
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        def probe(_: np.ndarray, length: int) -> Answers:
+            parts = answers.filter(answers["length"].to_numpy() == length).sort_by("shard")
+            return _joined(parts["levels"], np.uint8), _joined(parts["word_counts"], np.int64)
+
+        (batch,) = block.combine_chunks().to_batches()
+        return pa.table(scorer(batch, probe).append_column("copies", batch["copies"]))
+
+    blocks = fold_copies(texts.repartitionById(n_blocks, "block"), ["block", "doc_id", "text"])
+    requests = blocks.groupBy("block").applyInArrow(ask, "block long, shard long, length long, keys binary")
+    requests = requests.withColumn("lane", (F.col("block") % n_lanes).cast("int"))
+    lanes = counts.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    requests, lanes = (side.repartition(n_blocks, *_LANE).groupBy(*_LANE) for side in (requests, lanes))
+    answers = requests.cogroup(lanes).applyInArrow(
+        reply, "block long, shard long, length long, levels binary, word_counts binary"
+    )
+    answers = answers.withColumn("block", F.col("block").cast("int")).repartitionById(n_blocks, "block")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, f"{_SCORES}, copies long")
+
+
+def _joined(parts: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts.to_pylist()), kind)
+
+
+def _cut(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    parts = pairwise(offsets_of(sizes).tolist())
+    return pa.array([numbers[start:end].tobytes() for start, end in parts], pa.binary())

@@ -18,7 +18,7 @@ from searoom.functions.columns import total
 from searoom.llm.batches import Batches, run_starts, scramble, sending_at_most, word_hashes
 from searoom.llm.documents import as_bytes, keyed_texts
 from searoom.llm.log_bloom import LogBloom
-from searoom.storage.scratch import materialize
+from searoom.storage.scratch import materialize, releasing_shuffles
 
 _BATCH_BYTES = 5 << 20
 # No word holds a space, so this cannot be mistaken for one.
@@ -109,7 +109,7 @@ def count_ngrams(docs: DataFrame, order: int = 2, bloom: LogBloom = LogBloom())
     shards = parts.groupBy("shard").applyInArrow(
         build, "shard long, filter binary, words binary, word_counts binary, tokens long, rounded_tokens double"
     )
-    with sending_at_most(docs.sparkSession, _BATCH_BYTES):
+    with sending_at_most(docs.sparkSession, _BATCH_BYTES), releasing_shuffles(docs.sparkSession):
         shards = materialize(shards, "ngrams")
     stored_bytes, tokens, word_bytes, rounded_tokens = shards.agg(
         total(F.length("filter") + F.length("words") + F.length("word_counts")),

@@ -7,11 +7,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from searoom.llm import queries
+from searoom.llm import lm_scoring, queries
 from searoom.llm.lm_scoring import Smoothing, score_texts
 from searoom.llm.log_bloom import LogBloom
 from searoom.llm.ngram_counts import count_ngrams
 from searoom.sources.tables import read_table
+from tests.effort import effort_of
 from tests.llm.corpus import ODD_ROWS, documents, tuples
 
 FAULTLESS = LogBloom(bits_per_event=64, probes=7)
@@ -79,6 +80,26 @@ def test_odd_rows_score_the_same_whether_or_not_the_filters_are_broadcast(spark)
     assert tuples(score_texts(docs, counts, broadcast_bytes=0)) == tuples(scores)
 
 
+def test_filters_too_large_to_broadcast_cost_less_disk_than_twice_the_texts(spark):
+    # The texts are made up, of words whose frequencies fall off as in a language.
+    chance = np.random.default_rng(3)
+    rows = [(n, " ".join(f"word{rank}" for rank in chance.zipf(1.5, 100))) for n in range(4000)]
+    docs = documents(spark, rows)
+    counts = count_ngrams(docs)
+    effort = effort_of(spark, lambda: score_texts(docs, counts, broadcast_bytes=0).collect())
+    assert effort.disk_bytes < 2 * sum(len(text) for _, text in rows)
+
+
+@pytest.mark.parametrize("learned_from", [0, 200])
+def test_waves_and_lanes_give_the_scores_of_broadcast_filters(spark, monkeypatch, learned_from):
+    monkeypatch.setattr(lm_scoring, "_BLOCK_BYTES", 600)
+    chance = np.random.default_rng(4)
+    rows = [(n, " ".join(chance.choice(list("abcdefg"), chance.integers(0, 30)))) for n in range(300)]
+    docs = documents(spark, rows + rows[:5])
+    counts = count_ngrams(documents(spark, rows[:learned_from]), order=3)
+    assert tuples(score_texts(docs, counts, broadcast_bytes=0)) == tuples(score_texts(docs, counts))
+
+
 def test_empty_tables(spark):
     nothing = count_ngrams(documents(spark, []))
     assert score_texts(documents(spark, []), nothing).isEmpty()
