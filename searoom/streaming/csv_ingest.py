@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from searoom.feed.pings import PING_COLUMNS, to_pings
+from searoom.session import overridden
 from searoom.sources.csv_files import watch_csv
 from searoom.sources.schema import RECORD_FIELDS
 
 _TABLE_SCHEMA = "file_name string, ts timestamp, " + ", ".join(
     f"{name} {RECORD_FIELDS[name].simpleString()}" for name in PING_COLUMNS if name != "ts"
 )
+_OPEN_COST_BYTES = 64 << 10
 
 
 def start_csv_ingest(spark: SparkSession, folder: str, output: str, **trigger) -> StreamingQuery:
@@ -23,6 +25,25 @@ def start_csv_ingest(spark: SparkSession, folder: str, output: str, **trigger) -
     )
 
 
+def ingest_arrived(spark: SparkSession, folder: str, output: str) -> None:
+    """Append the pings of all files that have arrived since the last run, and stop.
+
+    The number of tasks follows the bytes of the backlog. Left alone, Spark starts one task per file just
+    to look up its size, and one more for every few dozen files to read them, however small they are.
+    """
+    by_size = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+    }
+    # A file source goes by the session's settings and not by the stream's copy, so they hold to the end.
+    with overridden(spark, by_size):
+        query = start_csv_ingest(spark, folder, output, availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The pings of all batches that the ingest has completed."""
     return spark.read.schema(_TABLE_SCHEMA).parquet(f"{output}/pings")

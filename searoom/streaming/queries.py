@@ -14,7 +14,7 @@ from searoom.sources.tables import read_messages, read_table
 from searoom.storage.folders import Folder
 from searoom.storage.scratch import scratch_folder
 from searoom.storage.store import Store
-from searoom.streaming.csv_ingest import read_ingested, start_csv_ingest
+from searoom.streaming.csv_ingest import ingest_arrived, read_ingested
 from searoom.streaming.detection import EncounterAlerts, JumpFilter, PairMinutes
 from searoom.streaming.feed import replay, watch_feed
 from searoom.streaming.jobs import LiveJob
@@ -32,7 +32,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     instalment = F.pmod(F.hash("file_name"), F.lit(INSTALMENTS))
     for number in range(INSTALMENTS):
         restore_csv_files(lines.where(instalment == number), Folder(spark, watched))
-        start_csv_ingest(spark, watched, output, availableNow=True).awaitTermination()
+        ingest_arrived(spark, watched, output)
     return read_ingested(spark, output)
 
 
