@@ -1,23 +1,26 @@
 """The detection under several sets of rules at once, for little more than the price of one.
 
-For most vessels the rule sets make no difference. A vessel therefore gets one track for each group
-of variants that admit exactly the same of its pings, marked with a bit per variant. Jumps are removed
-once per such track and the proximity join runs once; only pair minutes are copied per variant.
+Each ping stays one row, marked with a bit for every variant that admits it, and is judged against its
+predecessor in each of them. The proximity join runs once; only pair minutes are copied per variant.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from searoom.config import Study
 from searoom.encounters import pairs
+from searoom.functions.clock import HOUR, time_slice
 from searoom.operators.once import compute_once
+from searoom.operators.sizing import in_bounded_tasks
 from searoom.storage.scratch import materialize
-from searoom.tracks.steps import TRACK_COLUMNS, is_jump, to_tracks, with_steps
+from searoom.tracks.steps import TRACK_COLUMNS, TRACK_ORDER, jumps_from, to_tracks
 
 _MAX_VARIANTS = 31
+_ORDER = (*TRACK_ORDER, "admitted_by")
+_VESSEL_HOUR = ("mmsi", "hour")
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,33 +48,60 @@ def pairs_by_variant(pings: DataFrame, variants: Sequence[Variant], study: Study
 def _shared_tracks(pings: DataFrame, variants: Sequence[Variant], study: Study) -> DataFrame:
     """Clean tracks whose column `variants` has a bit for each variant that a row belongs to."""
     bits = {1 << index: variant for index, variant in enumerate(variants)}
-    admitted_by, group = F.col("admitted_by"), F.col("variants")
+    admitted_by, copies = F.col("admitted_by"), F.col("copies")
     admissions = sum(F.when(variant.admits, bit).otherwise(0) for bit, variant in bits.items())
     marked = compute_once(pings, {"admitted_by": admissions}).where(admitted_by != 0)
     tracks = materialize(to_tracks(marked, ["admitted_by"]), "admitted")
 
-    # The group of a variant: those that admit a vessel's ping whenever it does, and only then.
-    agreeing = (
-        F.when(admitted_by.bitwiseAND(bit) != 0, admitted_by).otherwise(F.bitwise_not(admitted_by))
-        for bit in bits
-    )
-    groups = tracks.groupBy("mmsi").agg(
-        F.array_distinct(F.array(*(F.bit_and(same) for same in agreeing))).alias("groups")
+    # A ping loses its first copy only in the variants in which it jumps and which remove jumps.
+    removed = F.col("jumps").bitwiseAND(sum(bit for bit, variant in bits.items() if variant.removes_jumps))
+    shares = F.array(
+        F.struct((admitted_by - removed).alias("variants"), copies),
+        F.struct(removed.alias("variants"), (copies - 1).alias("copies")),
     )
-    grouped = (
-        tracks.join(groups, "mmsi")
-        .withColumn("variants", F.explode("groups"))
-        .where(group.bitwiseAND(admitted_by) != 0)
-        .drop("groups")
+    shared = _with_jumps(tracks, list(bits), study).select(*TRACK_COLUMNS, F.inline(shares))
+    return materialize(shared.where((F.col("variants") != 0) & (copies > 0)), "tracks")
+
+
+def _with_jumps(tracks: DataFrame, bits: Sequence[int], study: Study) -> DataFrame:
+    """Add `jumps` to stored tracks: the bits of the variants in which a jump leads to the row.
+
+    Each hour of a vessel is judged on its own. Only the rows that open or close an hour in some variant
+    meet again, so no task sorts the whole track of a busy vessel.
+    """
+    admitted_by, opens, hour = F.col("admitted_by"), F.col("opens"), Window.partitionBy(*_VESSEL_HOUR)
+    later = hour.orderBy(*map(F.desc, _ORDER)).rowsBetween(Window.unboundedPreceding, -1)
+    closes = admitted_by.bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or(admitted_by).over(later), F.lit(0))))
+    hours = in_bounded_tasks(tracks.withColumn("hour", time_slice("ts", HOUR)), _VESSEL_HOUR, tracks.count())
+    jumps = _variants_where(lambda origin: jumps_from(origin, study))
+    judged = _with_origins(hours.withColumn("closes", closes), hour, bits).select(
+        *tracks.columns, "closes", _variants_where(F.isnull).alias("opens"), jumps.alias("jumps")
     )
+    judged = materialize(judged, "judged")
+    ends = _with_origins(judged.where(opens.bitwiseOR(F.col("closes")) != 0), Window.partitionBy("mmsi"), bits)
+    openers = ends.where(opens != 0).withColumn("jumps", F.col("jumps") + jumps.bitwiseAND(opens))
+    return judged.where(opens == 0).unionByName(openers.select(*judged.columns)).drop("opens", "closes")
 
-    # The copy that a jump removes lives on in the variants that do not remove jumps.
-    lenient = sum(bit for bit, variant in bits.items() if not variant.removes_jumps)
-    jumped = F.col("jumped")
-    shares = F.array(
-        F.struct(group, (F.col("copies") - jumped).alias("copies")),
-        F.struct(group.bitwiseAND(lenient).alias("variants"), jumped.alias("copies")),
+
+def _with_origins(tracks: DataFrame, series: WindowSpec, bits: Sequence[int]) -> DataFrame:
+    """Add the `previous` row of the series, and as `origins` the last one before that each variant admits."""
+    in_order, ping = series.orderBy(*_ORDER), F.struct("ts", "lat", "lon", "admitted_by")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def origin(bit: int) -> Column:
+        admitted = F.when(F.col("admitted_by").bitwiseAND(bit) != 0, ping)
+        return F.struct(F.lit(bit).alias("bit"), F.last(admitted, ignorenulls=True).over(earlier).alias("ping"))
+
+    return tracks.withColumns({"previous": F.lag(ping).over(in_order), "origins": F.array(*map(origin, bits))})
+
+
+def _variants_where(holds: Callable[[Column], Column]) -> Column:
+    """The bits of the variants that admit a row, and in which something holds of its predecessor."""
+    admitted_by, previous = F.col("admitted_by"), F.col("previous")
+    one_by_one = F.aggregate(
+        "origins", F.lit(0), lambda found, origin: found + F.when(holds(origin["ping"]), origin["bit"]).otherwise(0)
     )
-    steps = with_steps(grouped, scope=["variants"], tie_break=["admitted_by"])
-    shared = steps.withColumn("jumped", is_jump(study).cast("long")).select(*TRACK_COLUMNS, F.inline(shares))
-    return materialize(shared.where((group != 0) & (F.col("copies") > 0)), "tracks")
+    # Most rows have the same predecessor in all their variants, which is then tested only once.
+    is_shared = previous["admitted_by"].bitwiseAND(admitted_by) == admitted_by
+    at_once = F.when(holds(previous), admitted_by).otherwise(0)
+    return F.when(is_shared, at_once).otherwise(one_by_one.bitwiseAND(admitted_by))
