@@ -37,8 +37,9 @@ def pairs_by_variant(pings: DataFrame, variants: Sequence[Variant], study: Study
         raise ValueError(f"At most {_MAX_VARIANTS} variants can run together")
     frames = pairs.close_frames(_shared_tracks(pings, variants, study), study.close_m)
     shared = frames.withColumn("variants", F.col("variants_a").bitwiseAND(F.col("variants_b")))
+    parts = materialize(pairs.pair_minutes(shared.where(F.col("variants") != 0), ["variants"]), "minutes")
     minutes = (
-        pairs.pair_minutes(shared.where(F.col("variants") != 0), ["variants"])
+        in_bounded_tasks(parts, pairs.PAIR, parts.count() * len(variants))
         .withColumn("variant", F.explode(F.lit(list(range(len(variants))))))
         .where(F.getbit("variants", "variant") == 1)
     )

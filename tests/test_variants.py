@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from searoom.config import DEFAULT_STUDY
 from searoom.encounters.pairs import SUMMARY_COLUMNS
 from searoom.feed.pings import to_pings
+from searoom.operators import sizing
 from searoom.plans.detection import Detection
 from searoom.plans.variants import Variant, _shared_tracks, pairs_by_variant
-from tests.fleet import ALFA, BRAVO, CHARLIE, message, messages, values
+from tests.fleet import ALFA, BRAVO, CHARLIE, meeting, message, messages, values
 
 
 def test_a_ping_stays_one_row_however_many_variants_differ_on_its_vessel(spark):
@@ -36,3 +37,11 @@ def test_each_variant_equals_a_detection_of_its_own_across_the_ends_of_hours(spa
         for row in values(Detection(pings.where(variant.admits)).pairs, *SUMMARY_COLUMNS, "frames")
     ]
     assert len(expected) == 9 and found == expected
+
+
+def test_pair_minutes_are_dealt_out_by_their_number_before_they_are_copied_per_variant(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 40)
+    rows = [row for n in range(60) for row in meeting(ALFA + 2 * n, BRAVO + 2 * n, 40, start=600 * n)]
+    summary = pairs_by_variant(to_pings(messages(spark, rows)), [Variant(F.lit(True))] * 4, DEFAULT_STUDY)
+    sizes = [size for _, size in summary.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 240 and max(sizes) <= 40
