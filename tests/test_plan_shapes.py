@@ -13,7 +13,7 @@ from searoom.plans.detection import Detection
 from searoom.sources.csv_files import read_csv
 from searoom.sources.tables import read_messages
 from searoom.tracks.steps import clean_tracks
-from tests.fleet import ALFA, csv_text, message
+from tests.fleet import ALFA, BRAVO, csv_text, meeting, message, write_data_set
 
 
 @pytest.fixture
@@ -68,3 +68,14 @@ def test_the_feed_is_cut_down_to_the_encounters_before_any_shuffle(spark, small_
     scan = next(n for n, line in enumerate(lines) if "FileScan" in line and "ts_text" in line)
     first_above = next(line for line in lines[scan::-1] if re.search("Join|Exchange|Aggregate", line))
     assert re.search("BroadcastHashJoin.*LeftSemi", first_above)
+
+
+def test_compared_seconds_are_summed_up_without_being_sorted(spark, tmp_path, capsys):
+    detection = Detection.of_data_set(spark, write_data_set(tmp_path, meeting(ALFA, BRAVO, 40)))
+    evidence.synchronized_approach(detection.encounters, detection.tracks).explain()
+    lines = capsys.readouterr().out.splitlines()
+    unfoldings = [n for n, line in enumerate(lines) if "Generate explode(sequence(from_s" in line]
+    assert unfoldings
+    for unfolding in unfoldings:
+        first_above = next(line for line in lines[unfolding::-1] if re.search("Sort|Exchange|Aggregate", line))
+        assert "HashAggregate" in first_above
