@@ -17,6 +17,7 @@ from searoom.operators.range_join import broadcast_if_small, range_join, time_sp
 from searoom.operators.ranking import exact_median, top_ranked, with_rank
 from searoom.operators.sequences import number_runs, with_previous
 from searoom.session import overridden
+from tests.effort import effort_of
 from tests.fleet import at, great_circle_m, records, values
 
 # Mid latitudes, where a fixed grid of degrees works, and the places where it loses pairs.
@@ -94,6 +95,24 @@ def test_the_pairs_of_two_flooding_vessels_are_spread_over_tasks(spark, uncoales
     assert sum(sizes) == 1000**2 and max(sizes) < 0.6 * sum(sizes)
 
 
+def test_one_crowded_cell_adds_no_shuffles_of_the_rows_in_open_water(spark):
+    # Two vessels in one spot report 400 times each in minute 0, and once in each of the other minutes.
+    points = spark.range(40_800).select(
+        F.greatest(F.floor(F.col("id") / 2) - 399, F.lit(0)).alias("t_min"),
+        (F.col("id") % 2).alias("mmsi"),
+        (55 + F.col("id") * 1e-9).alias("lat"),
+        F.lit(14.0).alias("lon"),
+    )
+
+    def shuffled_rows(crowding):
+        def join():
+            assert pairs_within(points, 500, ["t_min"], crowding=crowding).count() == 400**2 + 20_000
+
+        return effort_of(spark, join).shuffled_rows
+
+    assert shuffled_rows(Crowding()) < 1.5 * shuffled_rows(NEVER_CROWDED)
+
+
 def test_nearest_neighbours_at_every_distance(spark):
     places = scattered_points(400, vessels=400)
     places += [places[0] | {"mmsi": mmsi} for mmsi in (1000, 1001)]
